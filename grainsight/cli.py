@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from typing import Any, get_args
+from typing import Any
 
 from grainsight.catalog import Job, jobs
 from grainsight.operators.columns import MissingColumnsError
@@ -83,8 +83,8 @@ def _parameter(job: Job, text: str) -> tuple[str, Any]:
     known = {p.name: p for p in inspect.signature(job).parameters.values() if p.kind is p.KEYWORD_ONLY}
     if name not in known:
         raise argparse.ArgumentTypeError(f"{job.__name__} has no parameter {name}; it takes: {', '.join(known)}")
-    annotation = known[name].annotation
-    if annotation is str or (str in get_args(annotation) and not value.startswith("[")):
+    # Text is taken as it is, since codes such as 2022_1 or 007 look like numbers.
+    if known[name].annotation not in (int, float, bool) and not value.startswith("["):
         return name, value
     try:
         return name, json.loads(value)

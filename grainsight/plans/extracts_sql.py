@@ -99,7 +99,8 @@ WITH chosen AS (
     QUALIFY is_benchmark OR row_number() OVER (PARTITION BY year, is_benchmark ORDER BY value DESC, area) <= 31)
 SELECT *, row_number() OVER (PARTITION BY year ORDER BY is_benchmark, value DESC, area)::int AS position FROM chosen"""
 
-EXPORT_IMPORT_DEPENDENCE = IMPORT_DEPENDENCE
+EXPORT_IMPORT_DEPENDENCE = f"""
+SELECT * REPLACE (nullif(area, '') AS area, nullif(fertiliser, '') AS fertiliser) FROM ({IMPORT_DEPENDENCE})"""
 
 EXPORT_PHASE_COUNTS = f"""
 SELECT record_id, to_date, phase, people

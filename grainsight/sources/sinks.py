@@ -60,7 +60,7 @@ def write_csv_per_value(df: DataFrame, path: str, name: str) -> None:
 
 
 def read_csv_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back an output of either CSV writer. Columns go by position."""
+    """Read back an output of either CSV writer. Columns go by position, and empty text becomes null."""
     return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, recursiveFileLookup=True)
 
 

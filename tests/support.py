@@ -1,11 +1,15 @@
-"""Comparing results, and running SQL over a folder of tables."""
+"""Reading and comparing results, and running SQL over a folder of tables."""
 
+import contextlib
+import csv
+import io
 import math
 import os
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 _SQL_TYPES = {
@@ -65,6 +69,35 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+def read_csv_files(folder: Path | str) -> tuple[list[str], list[list[str]]]:
+    """The header that all files of a CSV output share and their records, read without Spark."""
+    headers, records = [], []
+    for path in sorted(Path(folder).rglob("*.csv")):
+        with open(path, newline="", encoding="utf-8") as file:
+            header, *rest = csv.reader(file)
+        headers.append(header)
+        records += rest
+    assert headers and all(header == headers[0] for header in headers)
+    return headers[0], records
+
+
+def rejects(output_dir: str, name: str, *columns: str) -> list[tuple]:
+    """Some columns of the input that a job set aside, sorted."""
+    return sorted(tuple(row[column] for column in columns) for row in stored_rows(f"{output_dir}/rejected/{name}"))
+
+
+def stored_rows(path: Path | str) -> list[dict]:
+    """The rows of a Parquet table, read without Spark."""
+    return pq.read_table(path).to_pylist()
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The text of ``explain("formatted")``."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return [value is None for value in row], exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
