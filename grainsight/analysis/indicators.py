@@ -79,29 +79,6 @@ def fill_gaps(wide: DataFrame) -> DataFrame:
     )
 
 
-def trends(wide: DataFrame) -> DataFrame:
-    """Per area and series with two figures or more, the least-squares and the Theil-Sen slope per year."""
-    total = "aggregate(points, 0D, (total, p) -> total + {})".format
-    slopes = """sort_array(flatten(transform(points, (late, i) ->
-        transform(slice(points, 1, i), early -> (late.value - early.value) / (late.year - early.year)))))"""
-    fitted = (
-        mean_cells(wide)
-        .selectExpr(*AREA_SERIES, f"explode(array({observations(wide)})) AS points")
-        .where("size(points) >= 2")
-        .selectExpr("*", f"{total('p.year')} / size(points) AS mean_year", f"{slopes} AS slopes")
-        .selectExpr(
-            *AREA_SERIES,
-            "size(points) AS years",
-            "points[0].year AS first_year",
-            "element_at(points, -1).year AS last_year",
-            f"""{total("(p.year - mean_year) * (p.value - points[0].value)")}
-                / {total("(p.year - mean_year) * (p.year - mean_year)")} AS slope""",
-            "(slopes[(size(slopes) - 1) div 2] + slopes[size(slopes) div 2]) / 2 AS robust_slope",
-        )
-    )
-    return fitted.withColumns({name: snap_to_zero(name) for name in ("slope", "robust_slope")})
-
-
 def with_gdp_of_year(wide: DataFrame, outlook_wide: DataFrame, release: str, max_age: int) -> DataFrame:
     """Every figure with its area's latest GDP per person from that year or up to ``max_age`` before.
 

@@ -7,25 +7,38 @@ seeing one twice, so batches can come late or be applied again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grainsight.datasets import outlook
 from grainsight.operators.columns import select_strict
 from grainsight.operators.filters import drop_missing
 from grainsight.operators.latest import latest_one
+from grainsight.operators.reshape import year_columns
 
 OUTLOOK_KEY = ("iso_code", "indicator", "year")
 FERTILIZER_KEY = ("area", "item", "element", "year")
 
 
-def outlook_changes(figures: DataFrame) -> DataFrame:
-    """The outlook figures that differ from the nearest earlier release that has them."""
-    per_release = figures.groupBy(*OUTLOOK_KEY, "release_code").agg(F.expr("max_by(value, row_id) AS value"))
-    earlier = f"OVER (PARTITION BY {', '.join(OUTLOOK_KEY)} ORDER BY release_code)"
+def outlook_changes(wide: DataFrame) -> DataFrame:
+    """The outlook figures that differ from the nearest earlier release that has them.
+
+    A series crosses the shuffles as one row per release; only then are its years taken apart.
+    """
+    years = list(year_columns(wide, "outlook_wide"))
+    by_year = ", ".join(f"max_by(value, if(year = {year}, row_id, NULL))" for year in years)
     return (
-        per_release.selectExpr(
+        outlook.figures(wide)
+        .groupBy("iso_code", "indicator", "release_code")
+        .agg(F.expr(f"array({by_year}) AS cells"))
+        .groupBy("iso_code", "indicator")
+        .agg(F.expr("sort_array(collect_list(struct(release_code, cells))) AS releases"))
+        .selectExpr("*", f"posexplode(array({', '.join(map(str, years))})) AS (place, year)")
+        .selectExpr(*OUTLOOK_KEY, "place", "filter(releases, r -> r.cells[place] IS NOT NULL) AS versions")
+        .selectExpr("*", "posexplode(versions) AS (i, version)")
+        .selectExpr(
             *OUTLOOK_KEY,
-            "release_code",
-            f"lag(release_code) {earlier} AS previous_release",
-            f"lag(value) {earlier} AS previous_value",
-            "value",
+            "version.release_code",
+            "get(versions, i - 1).release_code AS previous_release",
+            "get(versions, i - 1).cells[place] AS previous_value",
+            "version.cells[place] AS value",
         )
         .where("value != previous_value")
         .selectExpr("*", "value - previous_value AS revision")

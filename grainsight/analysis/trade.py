@@ -83,10 +83,15 @@ def export_concentration(facts: DataFrame, countries: DataFrame, years: Collecti
 
 def product_sketches(facts: DataFrame) -> DataFrame:
     """Per area and year, the number of figures and a HyperLogLog ``sketch`` of the products reported."""
-    # Items are hashed first because the sketch would skip an empty text.
-    sketch = F.expr(f"hll_sketch_agg(xxhash64(item), {_SKETCH_PRECISION}) AS sketch")
-    reported = drop_missing(facts, "area", "item", "year", "value")
-    return reported.groupBy("area", "year").agg(F.expr("count(*) AS row_count"), sketch)
+    # Items are hashed because the sketch would skip an empty text. Counting them first lets a plain hash
+    # aggregation absorb the repeats, where building sketches for many groups would sort every row.
+    return (
+        drop_missing(facts, "area", "item", "year", "value")
+        .groupBy("area", "year", F.xxhash64("item").alias("product"))
+        .count()
+        .groupBy("area", "year")
+        .agg(F.expr("sum(count) AS row_count"), F.expr(f"hll_sketch_agg(product, {_SKETCH_PRECISION}) AS sketch"))
+    )
 
 
 def products_over(sketches: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from grainsight.functions.dates import month_number, parse_period_code
 from grainsight.functions.names import snake_case
 from grainsight.functions.numbers import parse_decimal
+from grainsight.operators.columns import compute_once
 from grainsight.operators.filters import filter_positive
 from grainsight.operators.grids import cells_by_position, named_sheets, promote_header, unpivot_by_header
 
@@ -50,7 +51,7 @@ def price_cells(
     """``path``, ``row_idx``, ``commodity``, ``period`` and ``price`` of every cell of the price sheets."""
     sheets = named_sheets(grid, PRICES_SHEET).withColumn("period", parse_period_code(F.get("cells", 0)))
     cells = unpivot_by_header(sheets, header_row, first_data_row, renames).where("period IS NOT NULL")
-    priced = cells.withColumn("price", parse_decimal("cell"))
+    priced = compute_once(cells, "price", parse_decimal("cell"))
     return priced.selectExpr("path", "row_idx", "heading AS commodity", "period", "price")
 
 

@@ -16,6 +16,7 @@ from grainsight.operators.filters import drop_missing, filter_values
 from grainsight.operators.latest import latest_with_ties
 from grainsight.operators.ranking import append_benchmark, top_k_per_group
 from grainsight.operators.reshape import latest_year_cell, unpivot_years, year_columns
+from grainsight.runtime import materialize
 
 MAIN_DATABASE = 2
 STUNTING = "SH.STA.STNT.ME.ZS"
@@ -74,7 +75,8 @@ def observations(wide: DataFrame) -> str:
 def latest_cells(wide: DataFrame) -> DataFrame:
     """Every filled cell of the latest year that an area has in a series; repeated rows all stay."""
     require_columns(wide.columns, ID_COLUMNS, "indicator_wide")
-    return latest_with_ties(latest_year_cell(wide, ID_COLUMNS), AREA_SERIES, "year")
+    # The cells are read more than once, and are a fraction of the wide rows' size.
+    return latest_with_ties(materialize(latest_year_cell(wide, ID_COLUMNS)), AREA_SERIES, "year")
 
 
 def latest_means(wide: DataFrame, keys: Sequence[str] = AREA_SERIES) -> DataFrame:
@@ -85,6 +87,6 @@ def latest_means(wide: DataFrame, keys: Sequence[str] = AREA_SERIES) -> DataFram
 def country_ranking(wide: DataFrame, countries: DataFrame, count: int, benchmark: str) -> DataFrame:
     """Per series, the ``count`` countries with the highest latest value, then the ``benchmark`` area."""
     ties = ["iso_code", "country_name"]
-    top = top_k_per_group(latest_cells(keep_countries(wide, countries)), SERIES, "value", count, ties)
-    region = latest_cells(filter_values(wide, "iso_code", benchmark))
-    return append_benchmark(top, region, SERIES, "value", ties)
+    latest = latest_cells(keep_countries(wide, countries, also=[benchmark]))
+    top = top_k_per_group(keep_countries(latest, countries), SERIES, "value", count, ties)
+    return append_benchmark(top, filter_values(latest, "iso_code", benchmark), SERIES, "value", ties)

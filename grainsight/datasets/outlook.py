@@ -9,7 +9,7 @@ from grainsight.functions.arithmetic import scale_units
 from grainsight.functions.names import column
 from grainsight.functions.numbers import parse_number_lenient
 from grainsight.functions.text import recode
-from grainsight.operators.columns import require_columns
+from grainsight.operators.columns import compute_once, require_columns
 from grainsight.operators.filters import drop_missing, filter_range, filter_values
 from grainsight.operators.joins import lookup
 from grainsight.operators.latest import as_of_year
@@ -54,7 +54,7 @@ def figures(wide: DataFrame, min_year: int = 1, max_year: int = 9999) -> DataFra
     if len(unwanted) < len(years):
         wide = wide.drop(*unwanted)
     cells = unpivot_years(drop_missing(wide, "iso", "subject_code"), KEY_COLUMNS)
-    numbers = filter_range(cells, "year", min_year, max_year).withColumn("value", parse_number_lenient("value"))
+    numbers = compute_once(filter_range(cells, "year", min_year, max_year), "value", parse_number_lenient("value"))
     return drop_missing(numbers, "value").withColumnsRenamed(PANEL_NAMES)
 
 

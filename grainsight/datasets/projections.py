@@ -9,6 +9,7 @@ from grainsight.functions.records import parse_json_array
 from grainsight.operators.columns import require_columns
 from grainsight.operators.filters import filter_values
 from grainsight.operators.reshape import record_to_rows
+from grainsight.runtime import spread
 
 INDICATORS = (
     "projected_period_dates",
@@ -24,7 +25,7 @@ INDICATORS = (
 def records(responses: DataFrame) -> DataFrame:
     """``response_id``, ``record_no`` from 1 and the ``record`` as a struct of text, for sound answers."""
     require_columns(responses.columns, ["response_id", "body"], "population_responses")
-    rows = responses.select("response_id", F.posexplode(_parsed_body()).alias("place", "record"))
+    rows = spread(responses).select("response_id", F.posexplode(_parsed_body()).alias("place", "record"))
     return rows.selectExpr("response_id", "place + 1 AS record_no", "record")
 
 

@@ -4,9 +4,11 @@ The dimension has one row per country: ``iso3``, ``iso2``, ``name_short``, ``nam
 regular expression) and any number of attributes such as ``continent``.
 """
 
+import re
 from collections.abc import Collection, Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from grainsight.functions.names import column, quoted, quoted_list
@@ -21,9 +23,14 @@ MAX_COUNTRIES = 2000
 _IDENTIFIERS = ("iso3", "iso2", "name_short")
 
 
-def keep_countries(df: DataFrame, countries: DataFrame, code: str = "iso_code") -> DataFrame:
-    """Keep the rows whose code is a country's ``iso3``, and so drop aggregates and districts."""
-    return lookup(df, select_strict(countries, ["iso3"], "countries").toDF(code), [code], "left_semi")
+def keep_countries(
+    df: DataFrame, countries: DataFrame, code: str = "iso_code", *, also: Sequence[str] = ()
+) -> DataFrame:
+    """Keep the rows whose code is a country's ``iso3`` or in ``also``; drop other aggregates and districts."""
+    codes = select_strict(countries, ["iso3"], "countries")
+    if also:
+        codes = codes.union(df.sparkSession.tvf.explode(F.lit(list(also))))
+    return lookup(df, codes.toDF(code), [code], "left_semi")
 
 
 def filter_by_attribute(
@@ -58,7 +65,7 @@ def convert_code(
     if len(match_on) > 1:
         known = first_per_key(known, [code], ["_precedence"])
 
-    def default(attribute: str):
+    def default(attribute: str) -> Column:
         if fallback is not None:
             return F.lit(fallback)
         return column(code) if attribute in _IDENTIFIERS else F.lit(NOT_FOUND)
@@ -76,15 +83,10 @@ def match_names(names: DataFrame, countries: DataFrame, name: str) -> DataFrame:
     Case is ignored. The patterns become part of one expression, so each is compiled once per task
     and names are never joined with countries pair by pair. Pass distinct names.
     """
-    tests = []
-    for iso3, pattern in _read_dimension(countries, "name_pattern"):
-        if pattern.isascii() and pattern.isalpha():
-            test = f"contains(_lower, {_text(pattern.lower())})"
-        else:
-            test = f"_lower RLIKE {_text('(?iud)' + pattern)}"
-        tests.append(f"if({test}, {_text(iso3)}, NULL)")
+    tests = (f"if({_occurs(pattern)}, {_text(iso3)}, NULL)" for iso3, pattern in _read_dimension(countries, "name_pattern"))
     matches = F.expr(f"array_compact(CAST(array({', '.join(tests)}) AS array<string>))")
-    return compute_once(names.withColumn("_lower", F.lower(column(name))), "matches", matches).drop("_lower")
+    folded = names.withColumn("_folded", F.translate(column(name), ascii_uppercase, ascii_lowercase))
+    return compute_once(folded, "matches", matches).drop("_folded")
 
 
 def resolve_distinct_names(
@@ -135,6 +137,23 @@ def _read_dimension(countries: DataFrame, attribute: str) -> list[Row]:
     return sorted(rows)
 
 
+def _occurs(pattern: str) -> str:
+    """SQL that looks for a pattern in ``_folded``, a name with its ASCII letters in lower case.
+
+    A search for plain words is many times cheaper than a regular expression. Where each alternative
+    of the pattern has a word that it can't match without, that search goes first.
+    """
+    if re.fullmatch("[a-z]+", pattern):
+        return f"contains(_folded, '{pattern}')"
+    search = f"_folded RLIKE {_text('(?iud)' + pattern)}"
+    required = re.sub(r"\([\w| ]*\)|\.\*|\^", " ", pattern)
+    if not re.fullmatch(r"[\w| ]*", required):
+        return search
+    words = (max(re.findall("[a-z]+", alternative), key=len, default="") for alternative in required.split("|"))
+    has_word = " OR ".join(f"contains(_folded, '{word}')" for word in words)
+    return f"({has_word}) AND {search}"
+
+
 def _text(value: str) -> str:
     """A Spark SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

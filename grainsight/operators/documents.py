@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainsight.functions.names import quoted
+from grainsight.runtime import spread
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -23,7 +24,8 @@ def csv_lines(files: DataFrame, fields: Sequence[str], skip_lines: int) -> DataF
     # later filter on one of its fields.
     parsed = F.inline(F.array(F.from_csv("_line", schema, {"escape": '"'})))
     return (
-        files.select("*", lines.alias("_index", "_line"))
+        spread(files)
+        .select("*", lines.alias("_index", "_line"))
         .where(f"_index >= {int(skip_lines)} AND _line != ''")
         .selectExpr("* EXCEPT (body, _index)", "_index + 1 AS line_no")
         .select("*", parsed)

@@ -10,7 +10,7 @@ from grainsight.datasets import commodities as markets
 from grainsight.functions.dates import Day, as_date
 from grainsight.operators.filters import filter_range
 from grainsight.operators.grids import named_sheets, sheets_of_other_width
-from grainsight.runtime import folder_or_new, materialize
+from grainsight.runtime import folder_or_new
 from grainsight.sources.sinks import report_rejects, write_csv
 from grainsight.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def commodity_price_history(
 ) -> DataFrame:
     """Monthly prices of the chosen commodities in every market. Writes ``food_commodity_chart``."""
     table = markets.price_table(read_table(spark, data_dir, "sheet_rows"), commodities)
-    report = materialize(filter_range(table, "period", low=as_date(start_date)).selectExpr("*", "period AS date_popup"))
+    report = filter_range(table, "period", low=as_date(start_date)).selectExpr("*", "period AS date_popup")
     labels = markets.price_columns(commodities)
     write_csv(
         report,
@@ -72,7 +72,7 @@ def commodity_index_history(
 ) -> DataFrame:
     """The chosen monthly indices in every market. Writes ``index_chart``."""
     table = markets.index_table(read_table(spark, data_dir, "sheet_rows"), indices).drop("row_idx")
-    report = materialize(filter_range(table, "period", low=as_date(start_date)))
+    report = filter_range(table, "period", low=as_date(start_date))
     labels = {name: label for label, name in markets.INDICES.items()}
     write_csv(
         report,

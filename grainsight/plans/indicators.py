@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grainsight.analysis import coverage
+from grainsight.analysis import coverage, trends
 from grainsight.analysis import indicators as analysis
 from grainsight.datasets import indicators, outlook, places
 from grainsight.datasets.indicators import ID_COLUMNS, MAIN_DATABASE, SERIES, SUB_SAHARAN_AFRICA
@@ -24,12 +24,11 @@ def indicator_panel(
 ) -> DataFrame:
     """All wide extracts as one long table, stored as ``indicator_panel``; see :func:`read_series`.
 
-    The table has a folder per database and is sorted by series within its files. Reading one series
-    thus skips most data, without thousands of tiny folders or a shuffle on series of uneven size.
+    Each file is sorted by series, so its statistics let a reader of one series skip the others. A folder
+    per series would mean either thousands of tiny files or a shuffle on series of very uneven size.
     """
-    wide = read_input(spark, data_dir, "indicator_wide", landed)
-    panel = indicators.panel(wide).sortWithinPartitions(*SERIES)
-    return write_table(panel, f"{folder_or_new(spark, output_dir)}/{PANEL_TABLE}", partition_by=["db"])
+    wide = read_input(spark, data_dir, "indicator_wide", landed).sortWithinPartitions(*SERIES)
+    return write_table(indicators.panel(wide), f"{folder_or_new(spark, output_dir)}/{PANEL_TABLE}")
 
 
 def read_series(spark: SparkSession, output_dir: str, series: str, db: int = MAIN_DATABASE) -> DataFrame:
@@ -116,7 +115,7 @@ def indicator_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast every series is rising or falling in every area."""
-    return analysis.trends(read_table(spark, data_dir, "indicator_wide"))
+    return trends.yearly_slopes(read_table(spark, data_dir, "indicator_wide"))
 
 
 def _one_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:

@@ -58,8 +58,9 @@ def stunting_map(
 ) -> DataFrame:
     """Every map shape with its latest stunting rate. Writes ``stunting_map``."""
     rows = indicators.one_series(read_input(spark, data_dir, "indicator_wide", landed))
-    outlines = places.map_outlines(read_input(spark, data_dir, "map_shapes", landed_shapes))
-    report = materialize(attach_geometry(indicators.latest_cells(rows).drop(*SERIES), outlines))
+    outlines = materialize(places.map_outlines(read_input(spark, data_dir, "map_shapes", landed_shapes)))
+    on_the_map = lookup(rows, outlines.select("iso_code"), ["iso_code"], "left_semi")
+    report = materialize(attach_geometry(indicators.latest_cells(on_the_map).drop(*SERIES), outlines))
     write_csv(report, f"{folder_or_new(spark, output_dir)}/stunting_map")
     return report
 

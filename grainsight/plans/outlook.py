@@ -51,7 +51,7 @@ def gdp_latest(
 
 def outlook_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure that changed from one release to the next."""
-    return revisions.outlook_changes(outlook.figures(read_table(spark, data_dir, "outlook_wide")))
+    return revisions.outlook_changes(read_table(spark, data_dir, "outlook_wide"))
 
 
 def outlook_release_upsert(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:

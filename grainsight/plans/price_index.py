@@ -80,7 +80,7 @@ def export_restrictions(
 ) -> DataFrame:
     """The weekly share of trade under export limits in three crises. Writes ``ifpri_restriction``."""
     downloads = read_input(spark, data_dir, "downloads", landed, dataset=restrictions.DATASET)
-    report = materialize(restrictions.weekly_shares(downloads).drop("line_no"))
+    report = restrictions.weekly_shares(downloads).drop("line_no")
     headers = {"download_id": "download_id", "week": "Week", **restrictions.CRISES}
     write_csv(report, f"{folder_or_new(spark, output_dir)}/{RESTRICTIONS_OUTPUT}", headers=headers)
     return report

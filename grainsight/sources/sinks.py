@@ -48,12 +48,12 @@ def write_csv(
 def write_csv_per_value(df: DataFrame, path: str, name: str) -> None:
     """Overwrite ``path`` with one CSV folder per value of a column, in one pass without a shuffle.
 
-    Folders are called ``folder=<value>``. Since file systems limit and fold names, the value is
-    simplified there and given a hash; the files keep it exactly. Null and empty values share a folder.
+    File systems limit and fold names, so a folder is called ``folder=<first word>-<hash>`` and the
+    files keep the exact value. Null and empty values share ``folder=none``.
     """
     value = column(name).cast("string")
-    readable = F.substring(F.regexp_replace(value, "[^A-Za-z0-9]+", "_"), 1, 80)
-    folder = F.when(value != "", F.concat_ws("-", readable, F.hex(F.xxhash64(value)))).otherwise("none")
+    first_word = F.regexp_extract(F.substring(value, 1, 40), r"\w*", 0)
+    folder = F.when(value != "", F.concat_ws("-", first_word, F.hex(F.xxhash64(value)))).otherwise("none")
     writer = df.withColumn(_FOLDER, folder).write.partitionBy(_FOLDER)
     writer.options(**_DIALECT, **_WRITING).csv(path, mode="overwrite")
     logger.info("Wrote %s", path)

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +124,14 @@ def test_names_resolve_to_the_lowest_matching_code_in_any_case(spark, dimension)
     assert_rows(countries.resolve_name(names, dimension, "name", {"code": "iso3"}), expected)
 
 
+def test_patterns_of_any_form_match_as_regular_expressions(spark):
+    patterns = ["ab", "a(b|é)c", "^ab.*d|cd", "é", "(ab|cd)", "ab?c", "a(b(c|d))", "(ab)?cd", "[a|]d", r"\bAB\b", "d'a", "ab|"]
+    names = ["AB", "xabd", "AÉC", "ac", "c d", "cd", "|d", "D'A", "ab\nd", ""]
+    dimension = frame(spark, "iso3 string, name_pattern string", [(pattern, pattern) for pattern in patterns])
+    matched = countries.match_names(frame(spark, "name string", [(name,) for name in names]), dimension, "name")
+    assert_rows(matched, [(name, sorted(p for p in patterns if re.search(p, name, re.IGNORECASE))) for name in names])
+
+
 def test_an_oversized_dimension_is_refused(spark):
     huge = spark.range(countries.MAX_COUNTRIES + 1).selectExpr("string(id) AS iso3", "'x' AS name_pattern")
     with pytest.raises(ValueError, match="one per country"):
