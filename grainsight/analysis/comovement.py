@@ -17,7 +17,7 @@ from grainsight.analysis.prices import SERIES, with_returns
 from grainsight.datasets.commodities import PRICES_HEADER_ROW, PRICES_SHEET, monthly_prices
 from grainsight.operators.grids import named_sheets
 from grainsight.operators.joins import lookup
-from grainsight.runtime import ship_library
+from grainsight.runtime import portable
 
 SERIES_PER_TILE = 256
 
@@ -34,11 +34,13 @@ def comovement_groups(
     over at least ``min_months`` common months. A group is everything that chains of links join.
     """
 
+    @portable
     def group_tiles(table: pa.Table) -> pa.Table:
         names = table["commodity"].to_pylist()
         first, second = np.nonzero(np.triu(_links(_return_matrix(table), min_correlation, min_months), 1))
         return _as_groups(table["path"][0], names, ((names[a], names[b]) for a, b in zip(first, second)))
 
+    @portable
     def join_groups(table: pa.Table) -> pa.Table:
         names = table["commodity"].to_pylist()
         return _as_groups(table["path"][0], names, zip(names, table["group_name"].to_pylist()))
@@ -54,7 +56,6 @@ def comovement_groups(
         .selectExpr("path", f"ceil(size(cells) / {int(series_per_tile)}) AS tiles")
     )
     schema = "path string, commodity string, group_name string, group_size int"
-    ship_library(grid.sparkSession)
     return (
         lookup(series, tile_counts, ["path"], "inner")
         .selectExpr("*", "pmod(hash(commodity), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from grainsight.datasets.indicators import AREA_SERIES, mean_cells
 from grainsight.functions.arithmetic import snap_to_zero
 from grainsight.operators.reshape import year_columns
-from grainsight.runtime import ship_library
+from grainsight.runtime import portable
 
 _MEASURES = "years int, first_year int, last_year int, slope double, robust_slope double"
 
@@ -23,6 +23,7 @@ def yearly_slopes(wide: DataFrame) -> DataFrame:
     columns = year_columns(wide, "indicator_wide")
     years = np.array(list(columns), dtype=np.int32)
 
+    @portable
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in columns.values()])
@@ -31,7 +32,6 @@ def yearly_slopes(wide: DataFrame) -> DataFrame:
             yield pa.record_batch(keys | _slopes(years, values[enough]))
 
     means = mean_cells(wide)
-    ship_library(wide.sparkSession)
     fitted = means.mapInArrow(fit, f"{means.select(*AREA_SERIES).schema.toDDL()}, {_MEASURES}")
     return fitted.withColumns({name: snap_to_zero(name) for name in ("slope", "robust_slope")})
 

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from grainsight.functions.names import quoted, quoted_list
 from grainsight.operators.columns import select_strict
+from grainsight.operators.reshape import union_all
 from grainsight.runtime import input_bytes, materialize
 
 BROADCAST_LIMIT_SETTING = "spark.grainsight.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+
 ROWS_PER_SLICE = 100_000
+# Where both sides repeat a key, a task's work is the product of two slices.
+ROWS_PER_PAIRED_SLICE = 5_000
 
 # Allowance for how much larger than its compressed files a table may be in memory.
 _EXPANSION = 64
@@ -24,15 +28,9 @@ _MAX_HOT_KEYS = 10_000
 
 
 def lookup(
-    df: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    null_safe: bool = False,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, null_safe: bool = False
 ) -> DataFrame:
-    """Join ``df`` to ``table``, which should be the smaller side, and keep ``df``'s columns first.
+    """Join ``df`` to a ``table`` that has one row per key, and keep ``df``'s columns first.
 
     ``table`` is broadcast if it fits ``spark.grainsight.broadcastLimitBytes``, so that ``df`` isn't
     shuffled at all. One that is read from tiny files is known to fit; any other is computed once
@@ -41,11 +39,10 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Null keys match nothing unless
     ``null_safe`` is set.
     """
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if input_bytes(table) * _EXPANSION > limit:
+    if not _is_tiny(table):
         table = materialize(table)
-        if _measured_bytes(table) > limit:
-            return salted_join(df, table, keys, how, null_safe=null_safe, rows_per_slice=rows_per_slice)
+        if _measured_bytes(table) > _broadcast_limit(table):
+            return salted_join(df, table, keys, how, null_safe=null_safe)
     return _join(df, F.broadcast(table), keys, how, null_safe)
 
 
@@ -63,42 +60,41 @@ def salted_join(
     Only the rows of ``table`` that have a hot key are copied, once to each of its slices. The
     result equals that of a plain join.
     """
-    # The limit bounds the broadcast. A key beyond it holds under 1/10,000 of the rows and is simply
-    # joined in one piece.
-    hot_keys = materialize(
-        df.groupBy(*map(quoted, keys))
-        .agg(F.expr("count(*) AS _rows"))
-        .where(f"_rows > {rows_per_slice}")
-        .orderBy(F.desc("_rows"))
-        .limit(_MAX_HOT_KEYS)
-        .selectExpr(*map(quoted, keys), f"least(ceil(_rows / {rows_per_slice}), {_MAX_SLICES}) AS _slices")
-    )
+    df, table = _cut(df, table, _hot_keys([df], keys, rows_per_slice), keys, side=0)
+    return _join(df, table.hint("merge"), [*keys, "_salt_0"], how, null_safe).drop("_salt_0")
 
-    def with_salt(side: DataFrame, salt: str) -> DataFrame:
-        sliced = _join(side, F.broadcast(hot_keys), keys, "left", null_safe=True)
-        return sliced.withColumn("_salt", F.expr(salt)).drop("_slices")
 
-    # The salt ignores row order, so a retried task sends each row where the lost one did. The
-    # partition number spreads rows that are exact copies.
-    hashable = quoted_list(name for name, kind in df.dtypes if "map<" not in kind)
-    left = with_salt(df, f"coalesce(pmod(xxhash64({hashable}, spark_partition_id()), _slices), 0)")
-    right = with_salt(table, "explode(sequence(0, coalesce(_slices, 1) - 1))")
-    return _join(left, right.hint("merge"), [*keys, "_salt"], how, null_safe).drop("_salt")
+def many_to_many_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    *,
+    null_safe: bool = False,
+    rows_per_slice: int = ROWS_PER_PAIRED_SLICE,
+) -> DataFrame:
+    """Inner join of two growing tables in which a key may be hot on either side, or on both.
 
+    Each side's rows of a hot key are cut into slices, and every pair of slices is joined on its own.
+    """
+    if _is_tiny(left) and _is_tiny(right):
+        return _join(left, right, keys, "inner", null_safe)
+    hot_keys = _hot_keys([left, right], keys, rows_per_slice)
+    left, right = _cut(left, right, hot_keys, keys, side=0)
+    right, left = _cut(right, left, hot_keys, keys, side=1)
+    salts = ("_salt_0", "_salt_1")
+    return _join(left, right.hint("merge"), [*keys, *salts], "inner", null_safe).drop(*salts)
 
-def pair_measures(
-    first: DataFrame, second: DataFrame, keys: Sequence[str], suffixes: tuple[str, str]
-) -> DataFrame:
+
+def pair_measures(first: DataFrame, second: DataFrame, keys: Sequence[str], suffixes: tuple[str, str]) -> DataFrame:
     """Put two measures side by side. Other columns get the suffixes; null keys match each other.
 
-    Repeated keys multiply, which is why this is a join and not a pivot, and why hot keys are cut
-    into small slices.
+    Repeated keys multiply, which is why this is a join and not a pivot.
     """
     left, right = (
         side.withColumnsRenamed({name: name + suffix for name in side.columns if name not in keys})
         for side, suffix in zip((first, second), suffixes)
     )
-    return lookup(left, right, keys, "inner", null_safe=True, rows_per_slice=1000)
+    return many_to_many_join(left, right, keys, null_safe=True)
 
 
 def attach_geometry(df: DataFrame, shapes: DataFrame, key: str = "iso_code") -> DataFrame:
@@ -108,9 +104,46 @@ def attach_geometry(df: DataFrame, shapes: DataFrame, key: str = "iso_code") ->
     on a few hundred codes. Instead the blank shapes are added to an inner join.
     """
     filled = lookup(df, shapes, [key], "inner", null_safe=True)
-    blank = _join(shapes, filled.select(quoted(key)).distinct(), [key], "left_anti", null_safe=True)
+    blank = _join(shapes, df.select(quoted(key)).distinct(), [key], "left_anti", null_safe=True)
     columns = [*shapes.columns, *(name for name in df.columns if name != key)]
-    return select_strict(filled.unionByName(blank, allowMissingColumns=True), columns)
+    return select_strict(union_all([filled, blank]), columns)
+
+
+def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """The keys that are too frequent for one slice, with the ``_slices`` that each side needs.
+
+    The limit bounds the broadcast of this table. A key beyond it holds no more than a ten-thousandth
+    of the rows, and is simply joined in one piece.
+    """
+    names = [quoted(key) for key in keys]
+    counts = ", ".join(f"count_if(_side = {side})" for side in range(len(sides)))
+    return materialize(
+        union_all(rows.selectExpr(*names, f"{side} AS _side") for side, rows in enumerate(sides))
+        .groupBy(*names)
+        .agg(F.expr(f"array({counts}) AS _rows"))
+        .where(f"array_max(_rows) > {rows_per_slice}")
+        .orderBy(F.array_max("_rows").desc())
+        .limit(_MAX_HOT_KEYS)
+        .selectExpr(*names, f"transform(_rows, n -> least(1 + n div {rows_per_slice}, {_MAX_SLICES})) AS _slices")
+    )
+
+
+def _cut(
+    sliced: DataFrame, copied: DataFrame, hot_keys: DataFrame, keys: Sequence[str], side: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt_<side>``: a row of ``sliced`` goes to one slice of its key, a row of ``copied`` to all."""
+
+    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
+        marked = _join(rows, F.broadcast(hot_keys), keys, "left", null_safe=True)
+        return marked.withColumn(f"_salt_{side}", F.expr(salt)).drop("_slices")
+
+    # The salt ignores row order, so a retried task sends each row where the lost one did. The
+    # partition number spreads rows that are exact copies.
+    content = quoted_list(name for name, kind in sliced.dtypes if "map<" not in kind)
+    return (
+        with_salt(sliced, f"coalesce(pmod(xxhash64({content}, spark_partition_id()), _slices[{side}]), 0)"),
+        with_salt(copied, f"explode(sequence(0, coalesce(_slices[{side}], 1) - 1))"),
+    )
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
@@ -120,6 +153,14 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null
     return left.join(right.withColumnsRenamed(right_keys), F.expr(condition), how).drop(*right_keys.values())
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _is_tiny(table: DataFrame) -> bool:
+    return input_bytes(table) * _EXPANSION <= _broadcast_limit(table)
+
+
 def _measured_bytes(table: DataFrame) -> int:
     row_bytes = f"octet_length(CAST(struct(*) AS STRING)) + {_ROW_OVERHEAD_BYTES}"
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

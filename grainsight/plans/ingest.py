@@ -5,20 +5,21 @@ from pyspark.sql import SparkSession
 from grainsight.plans.workbooks import workbook_scan
 from grainsight.sources import filesystem
 from grainsight.sources.inputs import LANDED_READERS
-from grainsight.sources.tables import table_path, write_table
+from grainsight.sources.tables import table_path
 
 
 def ingest(spark: SparkSession, landing_dir: str, data_dir: str) -> list[str]:
-    """Overwrite the input table of every folder in ``landing_dir`` that is named after one.
+    """Create an input table from every folder in ``landing_dir`` that is named after one.
 
-    Workbooks are also opened, into ``sheet_rows``. Returns the names of the tables written.
+    Workbooks are also opened, into ``sheet_rows``. A table that already exists is an error, since
+    it may hold data that no publisher offers any more. Returns the names of the tables written.
     """
     names = [name for name in filesystem.child_names(spark, landing_dir) if name in LANDED_READERS]
     if not names:
         raise FileNotFoundError(f"{landing_dir} has none of the folders {', '.join(LANDED_READERS)}.")
     for name in names:
-        write_table(LANDED_READERS[name](spark, f"{landing_dir}/{name}"), table_path(data_dir, name))
+        LANDED_READERS[name](spark, f"{landing_dir}/{name}").write.parquet(table_path(data_dir, name))
     if "workbooks" in names:
-        write_table(workbook_scan(spark, data_dir, output_dir=data_dir), table_path(data_dir, "sheet_rows"))
+        workbook_scan(spark, data_dir, output_dir=data_dir).write.parquet(table_path(data_dir, "sheet_rows"))
         names.append("sheet_rows")
     return names

@@ -1,15 +1,13 @@
 """What jobs need from the cluster: shared scratch space, checkpoints, input sizes, parallel actions."""
 
+import sys
 import tempfile
 import uuid
-import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from pathlib import Path
 from typing import Any
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Smaller inputs are done before a shuffle would pay off; larger ones come in enough splits anyway.
@@ -70,19 +68,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     return [action.result() for action in running]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in tasks, whether or not the executors have it installed."""
-    _ship_once(spark.sparkContext)
+def portable(function: Callable) -> Callable:
+    """Make a function usable in tasks on executors that don't have this package installed.
 
-
-@cache
-def _ship_once(context: SparkContext) -> None:
-    package = Path(__file__).parent
-    if not package.is_dir():
-        return
-    # Spark serves the archive to executors itself, so it needn't lie in the shared folder.
-    archive = Path(tempfile.mkdtemp(prefix="grainsight-code-")) / "grainsight-library.zip"
-    with zipfile.ZipFile(archive, "w") as files:
-        for module in package.rglob("*.py"):
-            files.write(module, module.relative_to(package.parent))
-    context.addPyFile(str(archive))
+    The helpers of its module then travel with it, instead of being imported there.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function

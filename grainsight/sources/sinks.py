@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,9 +67,7 @@ def read_csv_output(spark: SparkSession, path: str, schema: StructType | str) ->
 def report_rejects(rejects: DataFrame, output_dir: str, name: str) -> int:
     """Store input that a job set aside as the table ``rejected/<name>``, and warn if there is any."""
     path = f"{output_dir}/rejected/{name}"
-    written = Observation()
-    write_table(rejects.observe(written, F.expr("count(*) AS rows")), path)
-    count = written.get["rows"]
+    count = write_table(rejects, path).count()
     if count:
         logger.warning("%s: %d set aside in %s", name, count, path)
     return count

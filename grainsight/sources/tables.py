@@ -1,7 +1,5 @@
 """Parquet tables. An input folder holds each table as a file or folder called ``<name>.parquet``."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Some clusters switch the marker off, and stored state relies on it.
@@ -18,9 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> DataFrame:
+def write_table(df: DataFrame, path: str, **options) -> DataFrame:
     """Overwrite the table at ``path`` and return its stored rows."""
-    writer = df.write.options(partitionOverwriteMode="static", **_MARK_SUCCESS, **options)
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    return stored.select(df.columns) if partition_by else stored
+    df.write.options(**_MARK_SUCCESS, **options).parquet(path, mode="overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,7 +16,7 @@ from xml.etree.ElementTree import Element
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from grainsight.runtime import ship_library, spread
+from grainsight.runtime import portable, spread
 
 _SCHEMA = "path string, sheet string, row_idx int, cells array<string>, error string"
 _ARROW_SCHEMA = pa.schema(
@@ -44,6 +44,7 @@ def open_workbooks(workbooks: DataFrame, sheets: Collection[str] | None = None)
     """
     wanted = None if sheets is None else frozenset(sheets)
 
+    @portable
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for batch in batches:
@@ -55,7 +56,6 @@ def open_workbooks(workbooks: DataFrame, sheets: Collection[str] | None = None)
         if rows:
             yield pa.record_batch(list(zip(*rows)), _ARROW_SCHEMA)
 
-    ship_library(workbooks.sparkSession)
     return spread(workbooks.select("path", "content")).mapInArrow(unpack, _SCHEMA)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from grainsight.datasets.price_index import BASE_URL, FILES, LINK_LABEL, PAGES
 from grainsight.functions.links import extract_link
 from grainsight.operators.filters import filter_range
-from grainsight.operators.joins import lookup
+from grainsight.operators.joins import many_to_many_join
 from grainsight.runtime import folder_or_new
 from grainsight.sources.keyed_table import BatchLog
 from grainsight.sources.schemas import DOWNLOADS
@@ -42,8 +42,7 @@ def stream_link_downloads(
         new = fetches.append(batch, batch_id)
         nearby = new.selectExpr("min(slot) - 1", "max(slot) + 1").first()
         old = filter_range(fetches.read(before=batch_id), "slot", *nearby)
-        pairs = _pairs(new.unionByName(old), new, max_delay).unionByName(_pairs(new, old, max_delay))
-        matches.append(pairs, batch_id)
+        matches.append(_new_pairs(new, old, max_delay), batch_id)
 
     process_available(stream, apply_batch, job_dir)
     matched = matches.read()
@@ -66,18 +65,24 @@ def _fetches(downloads: DataFrame, label: str, base_url: str, max_delay: int) ->
     )
 
 
-def _pairs(with_pages: DataFrame, with_files: DataFrame, max_delay: int) -> DataFrame:
-    """The matches between the pages of one table of fetches and the files of another.
+def _new_pairs(new: DataFrame, old: DataFrame, max_delay: int) -> DataFrame:
+    """The matches among the fetches in which the page or the file is new.
 
     A page can only match files in its own slot or the next. Joining on the slot too keeps an address
     that is fetched very often from pairing all its pages with all its files.
     """
-    pages = with_pages.where("is_page").selectExpr(
-        "download_id AS page_id", "link", "micros AS page_micros", "explode(array(slot, slot + 1)) AS slot"
+    fetches = new.selectExpr("*", "true AS is_new").unionByName(old.selectExpr("*", "false AS is_new"))
+    pages = fetches.where("is_page").selectExpr(
+        "link", "explode(array(slot, slot + 1)) AS slot", "struct(download_id, micros, is_new) AS page"
     )
-    files = with_files.where("NOT is_page").selectExpr("download_id AS file_id", "link", "micros", "slot")
+    files = fetches.where("NOT is_page").selectExpr("link", "slot", "struct(download_id, micros, is_new) AS file")
     return (
-        lookup(pages, files, ["link", "slot"], "inner", rows_per_slice=1000)
-        .where(f"micros - page_micros BETWEEN 0 AND {max_delay}")
-        .selectExpr("page_id", "link", "file_id", f"(micros - page_micros) div {_MICROSECONDS} AS delay_seconds")
+        many_to_many_join(pages, files, ["link", "slot"])
+        .where(f"(page.is_new OR file.is_new) AND file.micros - page.micros BETWEEN 0 AND {max_delay}")
+        .selectExpr(
+            "page.download_id AS page_id",
+            "link",
+            "file.download_id AS file_id",
+            f"(file.micros - page.micros) div {_MICROSECONDS} AS delay_seconds",
+        )
     )

@@ -24,14 +24,13 @@ def stream_import_dependence(
 ) -> DataFrame:
     """Import dependence of every area and fertilizer, kept current as reports arrive.
 
-    The stored table holds each pair's running sums and counts, to which a batch adds its own.
+    Beside its dependence, each stored pair has running sums and counts, to which a batch adds its own.
     """
     job_dir = f"{folder_or_new(spark, state_dir)}/import_dependence"
     reports = usable_facts(read_arrivals(spark, data_dir, "fertilizer_facts", FERTILIZER_FACTS, job_dir, batches))
-    totals = KeyedTable(spark, f"{job_dir}/table", _pair_totals(reports).schema, _add_pair_totals)
-    process_available(reports, lambda batch, batch_id: totals.upsert(_pair_totals(batch), batch_id), job_dir)
-    means = totals.read().selectExpr("*", *(f"try_divide({name}_sum, {name}_count) AS {name}" for name in FLOWS))
-    return means.select(*PAIR, "row_count", "last_fetched_at", dependence().alias("dependence"))
+    pairs = KeyedTable(spark, f"{job_dir}/table", _pair_totals(reports).schema, _add_pair_totals)
+    process_available(reports, lambda batch, batch_id: pairs.upsert(_pair_totals(batch), batch_id), job_dir)
+    return pairs.read().select(*PAIR, "row_count", "last_fetched_at", "dependence")
 
 
 def stream_feed_monitor(
@@ -54,12 +53,17 @@ def stream_feed_monitor(
 
 def _pair_totals(reports: DataFrame) -> DataFrame:
     overall = F.expr("max(fetched_at) AS last_fetched_at"), F.expr("count(*) AS row_count")
-    return reports.groupBy(*PAIR).agg(*overall, *flow_totals())
+    return _with_dependence(reports.groupBy(*PAIR).agg(*overall, *flow_totals()))
 
 
 def _add_pair_totals(totals: DataFrame) -> DataFrame:
-    sums = (F.expr(f"sum({name}) AS {name}") for name in totals.columns if name not in (*PAIR, "last_fetched_at"))
-    return totals.groupBy(*PAIR).agg(F.expr("max(last_fetched_at) AS last_fetched_at"), *sums)
+    sums = (F.expr(f"sum({name}) AS {name}") for name in totals.columns if name.endswith(("_sum", "_count")))
+    return _with_dependence(totals.groupBy(*PAIR).agg(F.expr("max(last_fetched_at) AS last_fetched_at"), *sums))
+
+
+def _with_dependence(totals: DataFrame) -> DataFrame:
+    means = totals.selectExpr("*", *(f"try_divide({name}_sum, {name}_count) AS {name}" for name in FLOWS))
+    return means.withColumn("dependence", dependence()).drop(*FLOWS)
 
 
 def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def test_on_sample_tables(spark, name):
     assert_matches_sql(JOBS[name](spark, data_dir), statement_of(name), data_dir)
 
 
-@pytest.mark.parametrize("name", ["add_gdp", "commodity_prices", "pair_measures", "stunting_map"])
+@pytest.mark.parametrize("name", ["add_gdp", "commodity_prices", "pair_measures", "stream_link_downloads", "stunting_map"])
 def test_when_nothing_fits_a_broadcast(spark, awkward_dir, no_broadcast, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), statement_of(name), awkward_dir)
 

@@ -1,6 +1,13 @@
 import pytest
 
-from grainsight.operators.joins import BROADCAST_LIMIT_SETTING, attach_geometry, lookup, pair_measures, salted_join
+from grainsight.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    attach_geometry,
+    lookup,
+    many_to_many_join,
+    pair_measures,
+    salted_join,
+)
 from tests.builders import frame
 from tests.support import assert_rows, physical_plan
 
@@ -16,6 +23,14 @@ def test_a_salted_join_equals_a_plain_one(spark, how, null_safe):
     assert_rows(salted, facts.join(table, condition, how).drop(table.key))
 
 
+def test_slicing_both_sides_gives_every_pair_once(spark, no_broadcast):
+    sizes = {"both": (45, 35), "left": (60, 2), "right": (1, 70), None: (25, 25), "lonely": (30, 0), "rare": (2, 2)}
+    left, right = ([(key, i % 9) for key, size in sizes.items() for i in range(size[side])] for side in (0, 1))
+    sides = frame(spark, "key string, a int", left), frame(spark, "key string, b int", right)
+    joined = many_to_many_join(*sides, ["key"], null_safe=True, rows_per_slice=10)
+    assert_rows(joined, [(key, a, b) for key, a in left for other, b in right if key == other])
+
+
 def test_a_hot_key_of_exact_copies_is_spread_over_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     facts = spark.range(0, 90_000, 1, 64).selectExpr("if(id % 3 = 0, -1, id) AS key")
