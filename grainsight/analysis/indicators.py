@@ -22,6 +22,7 @@ from grainsight.datasets.places import add_income_level
 from grainsight.functions.arithmetic import snap_to_zero
 from grainsight.functions.names import column, quoted
 from grainsight.operators.aggregates import roll_up
+from grainsight.operators.columns import compute_once
 from grainsight.operators.filters import drop_missing, filter_values
 from grainsight.operators.joins import lookup
 from grainsight.operators.reshape import unpivot_years, year_columns
@@ -61,16 +62,15 @@ def fill_gaps(wide: DataFrame) -> DataFrame:
     last_year = max(year_columns(wide, "indicator_wide"))
     # Each observation yields its own year and the missing ones up to the next observation.
     return (
-        mean_cells(wide)
-        .selectExpr(*AREA_SERIES, f"{observations(wide)} AS points")
-        .selectExpr("*", "posexplode(points) AS (place, point)")
+        compute_once(mean_cells(wide), "points", F.expr(observations(wide)))
+        .selectExpr(*AREA_SERIES, "points", "posexplode(points) AS (place, point)")
         .selectExpr(*AREA_SERIES, "point", "get(points, place + 1) AS next")
         .selectExpr("*", f"explode(sequence(point.year, coalesce(next.year - 1, {last_year}))) AS year")
+        .selectExpr("*", "(next.value - point.value) * (year - point.year) / (next.year - point.year) AS rise")
         .selectExpr(
             *AREA_SERIES,
             "year",
-            """if(year = point.year OR next IS NULL, point.value,
-                  point.value + (next.value - point.value) * (year - point.year) / (next.year - point.year)) AS value""",
+            "point.value + coalesce(rise, 0) AS value",
             """CASE WHEN year = point.year THEN 'observed'
                     WHEN next IS NULL THEN 'carried'
                     ELSE 'interpolated' END AS method""",
@@ -105,9 +105,10 @@ def correlates(wide: DataFrame, series: str, db: int) -> DataFrame:
     """Pearson's correlation of every other series with one, over their common areas and years."""
     target = mean_cells(one_series(wide, series, db), ["iso_code"]).selectExpr("iso_code", f"{year_values(wide)} AS y")
     others = wide.where((column("db") != db) | (column("series") != series))
+    common_years = "filter(arrays_zip(x, y), p -> p.x IS NOT NULL AND p.y IS NOT NULL)"
     return (
         lookup(mean_cells(others).selectExpr(*AREA_SERIES, f"{year_values(wide)} AS x"), target, ["iso_code"], "inner")
-        .selectExpr(*SERIES, "posexplode(filter(arrays_zip(x, y), p -> p.x IS NOT NULL AND p.y IS NOT NULL)) AS (place, p)")
+        .selectExpr(*SERIES, f"posexplode({common_years}) AS (place, p)")
         .groupBy(*SERIES)
         .agg(
             F.expr("count(*) AS pairs"),

@@ -84,7 +84,12 @@ def _profile_rows(grid: DataFrame) -> DataFrame:
         .withColumns({"filled": F.size("values"), "figures": F.size(is_figure)})
         .selectExpr("*", "coalesce(get(cells, 0) != '', false) AND figures > 0 AND 2 * figures >= filled AS is_figures")
         .selectExpr(
-            *SHEET, "row_idx", "filled", "is_figures", "size(cells) AS width", "if(is_figures OR filled = 0, NULL, cells) AS labels"
+            *SHEET,
+            "row_idx",
+            "filled",
+            "is_figures",
+            "size(cells) AS width",
+            "if(is_figures OR filled = 0, NULL, cells) AS labels",
         )
     )
 

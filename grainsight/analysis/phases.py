@@ -55,11 +55,11 @@ def valid_totals_by_month(records: DataFrame) -> DataFrame:
     flat = phase_feed.flatten(records).withColumn("as_of", F.expr("trunc(date(fetched_at), 'month')"))
     first, last = (F.lit(day).cast("date") for day in flat.selectExpr("min(as_of)", "max(as_of)").first())
 
-    fetched = flat.where("country IS NOT NULL").selectExpr("country", "as_of", *phase_feed.RECENCY, "source", "phase_3plus")
+    fetched = flat.selectExpr("country", "as_of", *phase_feed.RECENCY, "source", "phase_3plus")
     so_far = Window.partitionBy("country").orderBy("as_of")
     latest = F.expr(f"max_by(struct(to_date, source, phase_3plus), {order_key(phase_feed.RECENCY, nulls_high=True)})")
     spells = (
-        phase_feed.keep_latest(fetched, "country", "as_of")
+        phase_feed.keep_latest(fetched.where("country IS NOT NULL"), "country", "as_of")
         .select("as_of", F.lead("as_of").over(so_far).alias("next_fetch"), latest.over(so_far).alias("latest"))
         .select("as_of", "next_fetch", "latest.*")
         .withColumn(

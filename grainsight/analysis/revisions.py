@@ -32,7 +32,7 @@ def outlook_changes(wide: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(release_code, cells))) AS releases"))
         .selectExpr("*", f"posexplode(array({', '.join(map(str, years))})) AS (place, year)")
         .selectExpr(*OUTLOOK_KEY, "place", "filter(releases, r -> r.cells[place] IS NOT NULL) AS versions")
-        .selectExpr("*", "posexplode(versions) AS (i, version)")
+        .selectExpr("*", "posexplode_outer(versions) AS (i, version)")
         .selectExpr(
             *OUTLOOK_KEY,
             "version.release_code",
@@ -54,7 +54,9 @@ def merge_outlook(versions: DataFrame) -> DataFrame:
     """The last row of the latest release wins; ``first_release`` stays the earliest."""
     return (
         versions.groupBy(*OUTLOOK_KEY)
-        .agg(F.expr("max(struct(release_code, row_id, value)) AS newest"), F.expr("min(first_release) AS first_release"))
+        .agg(
+            F.expr("max(struct(release_code, row_id, value)) AS newest"), F.expr("min(first_release) AS first_release")
+        )
         .selectExpr(*OUTLOOK_KEY, "newest.value", "newest.release_code", "first_release", "newest.row_id")
     )
 
@@ -74,7 +76,10 @@ def merge_fertilizer(versions: DataFrame) -> DataFrame:
     """The newest report wins as a whole, then the highest value and flag; the first fetch is kept."""
     return (
         versions.groupBy(*FERTILIZER_KEY)
-        .agg(F.expr("max(struct(fetched_at, value, flag)) AS newest"), F.expr("min(first_fetched_at) AS first_fetched_at"))
+        .agg(
+            F.expr("max(struct(fetched_at, value, flag)) AS newest"),
+            F.expr("min(first_fetched_at) AS first_fetched_at"),
+        )
         .selectExpr(*FERTILIZER_KEY, "newest.value", "newest.flag", "newest.fetched_at", "first_fetched_at")
     )
 

@@ -31,11 +31,10 @@ def moving_dependence(facts: DataFrame, window_years: int) -> DataFrame:
     """Import dependence per area, fertilizer and year, from all figures of the window ending then."""
     yearly = usable_facts(facts, years=None).groupBy(*PAIR, "year").agg(*flow_totals())
     window = f"OVER (PARTITION BY area, fertiliser ORDER BY year RANGE {int(window_years) - 1} PRECEDING)"
-    means = yearly.selectExpr(
-        *PAIR, "year", *(f"try_divide(sum({name}_sum) {window}, sum({name}_count) {window}) AS {name}" for name in FLOWS)
-    )
+    means = (f"try_divide(sum({name}_sum) {window}, sum({name}_count) {window}) AS {name}" for name in FLOWS)
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FLOWS))
-    return means.select(*PAIR, "year", dependence().alias("dependence"), complete.alias("complete"))
+    flows = yearly.selectExpr(*PAIR, "year", *means)
+    return flows.select(*PAIR, "year", dependence().alias("dependence"), complete.alias("complete"))
 
 
 def continent_dependence(facts: DataFrame, countries: DataFrame, years: Collection[int] = YEARS) -> DataFrame:

@@ -7,7 +7,7 @@ from grainsight.functions.arithmetic import sum_columns
 from grainsight.functions.dates import Day, as_date, parse_month_label, shift_month_start
 from grainsight.functions.names import column
 from grainsight.functions.phases import CRISIS_PHASES, PHASES, classify_source, flatten_phases
-from grainsight.operators.columns import require_columns, select_strict
+from grainsight.operators.columns import compute_once, require_columns, select_strict
 from grainsight.operators.countries import convert_code
 from grainsight.operators.latest import latest_one
 
@@ -87,6 +87,7 @@ def measurable(records: DataFrame) -> DataFrame:
 
 def with_problems(records: DataFrame) -> DataFrame:
     """The records, unchanged, with the names of the rules that each breaks as ``problems``."""
+    bad_counts = (f"(size(phases) > {place} AND coalesce({name} < 0, true))" for place, name in enumerate(PHASES))
     rules = {
         "no_country": "country IS NULL OR country = ''",
         "no_year": "year IS NULL",
@@ -94,7 +95,8 @@ def with_problems(records: DataFrame) -> DataFrame:
         "bad_period": "from_date IS NULL OR to_date IS NULL",
         "reversed_period": "to_date < from_date",
         "short_phases": f"phases IS NULL OR size(phases) < {len(PHASES)}",
-        "bad_population": f"exists(slice(phases.population, 1, {len(PHASES)}), n -> n IS NULL OR n < 0)",
+        "bad_population": " OR ".join(bad_counts),
     }
     broken = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in rules.items())
-    return flatten(records).select(*records.columns, F.expr(f"array_compact(array({broken})) AS problems"))
+    checked = compute_once(flatten(records), "problems", F.expr(f"array_compact(array({broken}))"))
+    return select_strict(checked, [*records.columns, "problems"])

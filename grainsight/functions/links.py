@@ -26,8 +26,13 @@ def extract_link(page: ColumnOrName, label: str, base_url: str = "") -> Column:
     text = "|".join(re.escape(form) for form in dict.fromkeys([label, html.escape(label, quote=False)]))
     anchor = rf"<[aA](?=[\s>])({_ATTRIBUTES})>{_INNER_TAGS}(?:{text}){_INNER_TAGS}</[aA]\s*>"
     attributes = F.regexp_extract(F.regexp_replace(column(page), _HIDDEN, ""), anchor, 1)
-    href = _decode_entities(F.regexp_extract(attributes, _HREF, 2))
-    return F.when(attributes.rlike(_HREF), F.concat(F.lit(base_url), href))
+
+    def link(found: Column) -> Column:
+        href = _decode_entities(F.regexp_extract(found, _HREF, 2))
+        return F.when(found.rlike(_HREF), F.concat(F.lit(base_url), href))
+
+    # Passing the attributes through a one-element array has the page searched only once.
+    return F.transform(F.array(attributes), link)[0]
 
 
 def _decode_entities(text: Column) -> Column:

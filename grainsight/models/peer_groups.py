@@ -86,7 +86,7 @@ def _with_new_seeds(points: DataFrame, centres: Centres, k: int) -> Centres:
 
 
 def _nearest(centres: Centres) -> str:
-    options = (f"struct({_distance(centre)} AS distance, {label} AS label)" for label, centre in sorted(centres.items()))
+    options = (f"struct({_distance(centres[label])} AS distance, {label} AS label)" for label in sorted(centres))
     return f"array_min(array({', '.join(options)})).label"
 
 

@@ -83,7 +83,8 @@ def match_names(names: DataFrame, countries: DataFrame, name: str) -> DataFrame:
     Case is ignored. The patterns become part of one expression, so each is compiled once per task
     and names are never joined with countries pair by pair. Pass distinct names.
     """
-    tests = (f"if({_occurs(pattern)}, {_text(iso3)}, NULL)" for iso3, pattern in _read_dimension(countries, "name_pattern"))
+    patterns = _read_dimension(countries, "name_pattern")
+    tests = (f"if({_occurs(pattern)}, {_text(iso3)}, NULL)" for iso3, pattern in patterns)
     matches = F.expr(f"array_compact(CAST(array({', '.join(tests)}) AS array<string>))")
     folded = names.withColumn("_folded", F.translate(column(name), ascii_uppercase, ascii_lowercase))
     return compute_once(folded, "matches", matches).drop("_folded")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grainsight.functions.names import quoted
 from grainsight.functions.text import recode
-from grainsight.operators.columns import select_strict
+from grainsight.operators.columns import compute_once, select_strict
 from grainsight.operators.filters import filter_values
 from grainsight.operators.joins import lookup
 
@@ -53,16 +53,13 @@ def unpivot_by_header(
     Column A and columns without a heading are left out. Of columns that have the same heading after
     ``renames``, the first counts. A sheet without the header row gives nothing.
     """
-    headings = F.transform(F.expr("filter(cells, (cell, i) -> i > 0)"), lambda cell: recode(cell, renames or {}))
-    headers = (
-        _header_rows(grid, header_row)
-        .select(*SHEET, headings.alias("_headings"))
-        .selectExpr(
-            *SHEET,
-            """transform(array_distinct(filter(_headings, heading -> heading != '')),
-                         heading -> (heading, int(array_position(_headings, heading)))) AS _columns""",
-        )
+    renamed = F.transform("cells", lambda cell, i: F.when(i > 0, recode(cell, renames or {})))
+    first_columns = F.expr(
+        """transform(array_distinct(filter(cells, heading -> heading != '')),
+                     heading -> (heading, int(array_position(cells, heading)) - 1))"""
     )
+    headers = _header_rows(grid, header_row).withColumn("cells", renamed)
+    headers = compute_once(headers, "_columns", first_columns).select(*SHEET, "_columns")
     return (
         lookup(_data_rows(grid, first_data_row), headers, SHEET, "inner")
         .selectExpr("* EXCEPT (_columns)", "inline(_columns) AS (heading, _place)")

@@ -4,7 +4,8 @@ from grainsight.plans.shared_sql import decimal, month_code, snapped
 
 PRICE_ROWS = f"""(
     SELECT r.path, r.row_idx, r.cells, header.cells AS names, {month_code("r.cells[1]")} AS period
-    FROM sheet_rows r LEFT JOIN sheet_rows header ON header.path = r.path AND header.sheet = r.sheet AND header.row_idx = 4
+    FROM sheet_rows r
+    LEFT JOIN sheet_rows header ON header.path = r.path AND header.sheet = r.sheet AND header.row_idx = 4
     WHERE r.sheet = 'Monthly Prices' AND r.row_idx >= 7)"""
 
 
@@ -65,7 +66,8 @@ SELECT path, commodity, arg_min(price, period) AS base_price, max(period) AS lat
        arg_max(price, period) AS latest_price, first(period ORDER BY price DESC, period) AS peak_period,
        max(price) AS peak_price, 100 * (latest_price - base_price) / base_price AS change_percent,
        peak_price >= 2 * base_price AS doubled
-FROM {MONTHLY_PRICES} WHERE period >= DATE '2020-03-01' GROUP BY path, commodity HAVING min(period) = DATE '2020-03-01'"""
+FROM {MONTHLY_PRICES} WHERE period >= DATE '2020-03-01'
+GROUP BY path, commodity HAVING min(period) = DATE '2020-03-01'"""
 
 PRICE_MOMENTUM = f"""
 WITH prices AS {MONTHLY_PRICES},

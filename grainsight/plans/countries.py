@@ -62,5 +62,7 @@ def country_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _values_in_use(spark: SparkSession, data_dir: str, columns: dict[str, str], name: str) -> DataFrame:
     """The distinct values in one column each of several tables, with their ``row_count``."""
-    values = union_all(read_table(spark, data_dir, table).select(source).toDF(name) for table, source in columns.items())
+    values = union_all(
+        read_table(spark, data_dir, table).select(source).toDF(name) for table, source in columns.items()
+    )
     return drop_missing(values, name).groupBy(name).agg(F.expr("count(*) AS row_count"))

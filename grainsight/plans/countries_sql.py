@@ -27,7 +27,8 @@ FROM codes LEFT JOIN countries three ON three.iso3 = code LEFT JOIN countries tw
 
 COUNTRY_PROFILE = f"""
 WITH rates AS (
-    SELECT iso_code, year AS stunting_year, avg(value) AS stunting FROM {LATEST_CELLS} WHERE {IS_STUNTING} GROUP BY ALL),
+    SELECT iso_code, year AS stunting_year, avg(value) AS stunting
+    FROM {LATEST_CELLS} WHERE {IS_STUNTING} GROUP BY ALL),
 crisis AS (
     SELECT country AS iso2, phase_3plus FROM {FLAT_RECORDS}
     QUALIFY row_number() OVER (PARTITION BY country ORDER BY {NEWEST_FIRST}) = 1)

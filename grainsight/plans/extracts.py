@@ -41,7 +41,7 @@ from grainsight.operators.joins import attach_geometry
 from grainsight.operators.latest import first_per_key
 from grainsight.operators.ranking import append_benchmark, sort_rows, top_k, top_k_per_group, top_k_per_measure
 from grainsight.operators.reshape import union_all, unpivot_years
-from grainsight.runtime import folder_or_new
+from grainsight.runtime import folder_or_new, materialize
 from grainsight.sources.sinks import read_csv_output, write_csv, write_csv_per_value
 from grainsight.sources.tables import read_table
 
@@ -183,7 +183,8 @@ def fertilizer_means(spark: SparkSession, data_dir: str, *, years: Collection[in
 
 def yearly_fertilizer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use, trade and production side by side for every area, fertilizer and single year."""
-    return pivot_elements(read_table(spark, data_dir, "fertilizer_facts"), ["area", "item", "year"], fertilizer.ELEMENTS)
+    facts = read_table(spark, data_dir, "fertilizer_facts")
+    return pivot_elements(facts, ["area", "item", "year"], fertilizer.ELEMENTS)
 
 
 def food_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,9 +195,10 @@ def food_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crisis_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every map shape with the people in crisis in its country's latest analysis."""
-    snapshot = phase_feed.snapshot(read_table(spark, data_dir, "phase_records"), read_table(spark, data_dir, "countries"))
+    records = read_table(spark, data_dir, "phase_records")
+    snapshot = phase_feed.snapshot(records, read_table(spark, data_dir, "countries"))
     outlines = places.map_outlines(read_table(spark, data_dir, "map_shapes"))
-    return attach_geometry(snapshot.select("iso_code", "to_date", "phase_3plus"), outlines)
+    return attach_geometry(materialize(snapshot.select("iso_code", "to_date", "phase_3plus")), outlines)
 
 
 # Order

@@ -54,7 +54,8 @@ SELECT country, year, to_date, record_id FROM {FLAT_RECORDS} WHERE country IS NO
 QUALIFY row_number() OVER (PARTITION BY country ORDER BY {NEWEST_FIRST}) = 1"""
 
 FIRST_FEED_RECORDS = """
-SELECT country, record_id, fetched_at FROM phase_records QUALIFY record_id = min(record_id) OVER (PARTITION BY country)"""
+SELECT country, record_id, fetched_at FROM phase_records
+QUALIFY record_id = min(record_id) OVER (PARTITION BY country)"""
 
 ALL_AREA_FACTS = f"""
 SELECT area, item, year::varchar AS year, value, element FROM fertilizer_facts

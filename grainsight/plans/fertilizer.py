@@ -56,7 +56,8 @@ def dependence_map(
     by_area = import_dependence(spark, data_dir, years=years, fertilizers=[item], landed=landed)
     coded = places.with_area_country(by_area, countries, {"iso_code": "iso3"}).select("iso_code", "dependence")
     mapped = attach_geometry(filter_not_equal(materialize(coded), "iso_code", NOT_FOUND), outlines)
-    named = convert_code(mapped, countries, "iso_code", {"country": "name_short"}, match_on=["iso3"], fallback=NOT_FOUND)
+    names = {"country": "name_short"}
+    named = convert_code(mapped, countries, "iso_code", names, match_on=["iso3"], fallback=NOT_FOUND)
     report = materialize(named.select("geom", "iso_code", "country", "dependence"))
     write_csv(report, f"{folder_or_new(spark, output_dir)}/{MAP_OUTPUT}")
     return report

@@ -60,9 +60,11 @@ FROM {PAIR_MEANS} JOIN countries USING (iso3)
 WHERE imports IS NOT NULL AND exports IS NOT NULL AND farm_use > 0 GROUP BY continent, fertiliser"""
 
 EXPORTER_CONCENTRATION = f"""
-WITH by_country AS (SELECT fertiliser, iso3, sum(exports) AS sold FROM {PAIR_MEANS} WHERE iso3 IS NOT NULL GROUP BY ALL),
+WITH by_country AS (
+    SELECT fertiliser, iso3, sum(exports) AS sold FROM {PAIR_MEANS} WHERE iso3 IS NOT NULL GROUP BY ALL),
 shares AS (SELECT *, 100 * sold / sum(sold) OVER (PARTITION BY fertiliser) AS share FROM by_country WHERE sold > 0)
-SELECT fertiliser, count(*) AS exporters, sum(sold) AS total_exports, first(iso3 ORDER BY sold DESC, iso3) AS top_exporter,
+SELECT fertiliser, count(*) AS exporters, sum(sold) AS total_exports,
+       first(iso3 ORDER BY sold DESC, iso3) AS top_exporter,
        max(share) AS top_share, sum(share * share) AS concentration
 FROM shares GROUP BY fertiliser"""
 

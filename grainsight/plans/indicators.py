@@ -52,7 +52,8 @@ def top_k_per_series(
     """The country ranking with its regional benchmark for every series. Writes ``series_rankings``."""
     wide, dimension = (read_table(spark, data_dir, name) for name in ("indicator_wide", "countries"))
     ranking = indicators.country_ranking(wide, dimension, count, benchmark)
-    report = materialize(ranking.selectExpr(*SERIES, "position", "iso_code", "country_name", "year", "value", "is_benchmark"))
+    columns = (*SERIES, "position", "iso_code", "country_name", "year", "value", "is_benchmark")
+    report = materialize(ranking.selectExpr(*columns))
     write_csv(report, f"{folder_or_new(spark, output_dir)}/series_rankings", order_by=[*SERIES, "position"])
     return report
 

@@ -25,7 +25,8 @@ WITH chosen AS (
     UNION ALL
     SELECT *, true FROM {LATEST_CELLS} WHERE iso_code = 'SSF')
 SELECT db, series,
-       row_number() OVER (PARTITION BY db, series ORDER BY is_benchmark, value DESC, iso_code, country_name)::int AS position,
+       row_number() OVER (
+           PARTITION BY db, series ORDER BY is_benchmark, value DESC, iso_code, country_name)::int AS position,
        iso_code, country_name, year, value, is_benchmark
 FROM chosen"""
 
@@ -33,7 +34,8 @@ FILTER_BY_ATTRIBUTE = f"""
 SELECT * FROM {_KNOWN_CELLS} WHERE iso_code IN (SELECT iso3 FROM countries WHERE continent = 'Africa')"""
 
 ADD_GDP = f"""
-SELECT db, series, iso_code, country_name, y2022 AS value, total.figure * 1e9 AS gdp, per_person.figure AS gdp_per_capita
+SELECT db, series, iso_code, country_name, y2022 AS value,
+       total.figure * 1e9 AS gdp, per_person.figure AS gdp_per_capita
 FROM indicator_wide
 LEFT JOIN {latest_figure("NGDPD")} total USING (iso_code)
 LEFT JOIN {latest_figure("NGDPDPC")} per_person USING (iso_code)"""

@@ -37,7 +37,8 @@ def stunting_panel_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stunting_gdp_robust_fit(spark: SparkSession, data_dir: str, *, threshold: float = 5.0) -> DataFrame:
     """The trend line of stunting on log GDP per person. Errors beyond ``threshold`` count only linearly."""
-    stunting = indicators.latest_means(indicators.one_series(read_table(spark, data_dir, "indicator_wide")), ["iso_code"])
+    rows = indicators.one_series(read_table(spark, data_dir, "indicator_wide"))
+    stunting = indicators.latest_means(rows, ["iso_code"])
     gdp = outlook.gdp_by_area(read_table(spark, data_dir, "outlook_wide"), ["gdp_per_capita"])
     points = stunting.join(filter_positive(gdp, "gdp_per_capita"), "iso_code")
     line = fit_huber_line(points.selectExpr("ln(gdp_per_capita) AS x", "value AS y"), threshold)

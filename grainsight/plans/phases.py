@@ -170,9 +170,8 @@ def phase_rankings_export(
     output_dir = folder_or_new(spark, output_dir)
     lines = phase_export(spark, data_dir, landed=landed, output_dir=output_dir)
     ranked = top_k_per_measure(lines, RANKED_PHASES, count, ["country", "line_no"], group=["download_id"])
-    rankings = materialize(
-        ranked.selectExpr("download_id", "measure AS phase", "position", "country", "value AS people", *_RANKING_DETAILS)
-    )
+    columns = ("download_id", "measure AS phase", "position", "country", "value AS people", *_RANKING_DETAILS)
+    rankings = materialize(ranked.selectExpr(*columns))
     _write_rankings(rankings, output_dir, group=["download_id"])
     return rankings
 

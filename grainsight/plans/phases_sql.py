@@ -59,8 +59,8 @@ FROM placed UNPIVOT (area FOR level IN (region, continent, world)) p GROUP BY le
 
 PHASE_VALIDITY_BACKFILL = f"""
 WITH months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(fetched_at)), max(fetched_at), INTERVAL 1 MONTH))::date AS as_of
-    FROM phase_records),
+    SELECT unnest(generate_series(min(fetch_month), max(fetch_month), INTERVAL 1 MONTH))::date AS as_of
+    FROM (SELECT date_trunc('month', fetched_at) AS fetch_month FROM phase_records)),
 latest AS (
     FROM months JOIN {FLAT_RECORDS} ON fetched_at < as_of + INTERVAL 1 MONTH WHERE country IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY as_of, country ORDER BY {NEWEST_FIRST}) = 1),
@@ -138,7 +138,8 @@ def projection_rows(condition: str) -> str:
     """The indicator rows of the projection answers that meet a condition."""
     return f"""
 WITH answers AS (
-    SELECT response_id, CASE WHEN json_valid(body) THEN body::json END AS doc FROM population_responses WHERE {condition}),
+    SELECT response_id, CASE WHEN json_valid(body) THEN body::json END AS doc
+    FROM population_responses WHERE {condition}),
 arrays AS (SELECT response_id, json_extract(doc, '$[*]') AS items FROM answers WHERE json_type(doc) = 'ARRAY'),
 records AS (
     SELECT response_id, generate_subscripts(items, 1)::int AS record_no, unnest(items) AS item FROM arrays

@@ -7,10 +7,13 @@ PAGE_LINKS = r"""(
         SELECT *, regexp_extract(body, '<[aA](\s[^>]*)?>CSV</[aA]\s*>', 1) AS attributes
         FROM downloads WHERE dataset = 'price_page'),
     hrefs AS (SELECT *, regexp_extract(attributes, '(?i)\shref\s*=\s*("[^"]*"|''[^'']*'')', 1) AS href FROM anchors)
-    SELECT download_id, url, fetched_at, 'https://stats.example/' || replace(nullif(href, '')[2:-2], '&amp;', '&') AS link
+    SELECT download_id, url, fetched_at,
+           'https://stats.example/' || replace(nullif(href, '')[2:-2], '&amp;', '&') AS link
     FROM hrefs)"""
 
-ISO_MONTH = "CASE WHEN regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}(-[0-9]{2})?') THEN try_cast((f[1] || '-01')[:10] AS date) END"
+ISO_MONTH = """
+    CASE WHEN regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}(-[0-9]{2})?')
+         THEN try_cast((f[1] || '-01')[:10] AS date) END"""
 
 _INDICES = "food_price_index, meat, dairy, cereals, vegetable_oil, sugar"
 

@@ -13,12 +13,12 @@ def comma_decimal(text: str) -> str:
 
 def month_label(text: str) -> str:
     """``Nov 2022`` as a date."""
-    return f"CASE WHEN regexp_full_match({text}, '[A-Za-z]{{3}} [0-9]{{4}}') THEN try_strptime({text}, '%b %Y')::date END"
+    return f"if(regexp_full_match({text}, '[A-Za-z]{{3}} [0-9]{{4}}'), try_strptime({text}, '%b %Y')::date, NULL)"
 
 
 def month_code(text: str) -> str:
     """``2010M01`` as a date."""
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}M[0-9]{{2}}') THEN try_strptime({text}, '%YM%m')::date END"
+    return f"if(regexp_full_match({text}, '[0-9]{{4}}M[0-9]{{2}}'), try_strptime({text}, '%YM%m')::date, NULL)"
 
 
 def snapped(number: str) -> str:
@@ -33,7 +33,8 @@ def resolved(name: str) -> str:
 
 def plain_area(area: str) -> str:
     """The area label with the two Chinese ones replaced."""
-    return f"CASE {area} WHEN 'China, mainland' THEN 'China' WHEN 'China, Taiwan Province of' THEN 'Taiwan' ELSE {area} END"
+    return f"""
+    CASE {area} WHEN 'China, mainland' THEN 'China' WHEN 'China, Taiwan Province of' THEN 'Taiwan' ELSE {area} END"""
 
 
 def csv_lines(dataset: str) -> str:

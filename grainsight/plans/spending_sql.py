@@ -6,7 +6,8 @@ SPENDING_CELLS = """(
     SELECT path, sheet, r.row_idx, r.cells[1] AS label,
            r.cells[list_position(names, 'Expenditure on food2')] AS food_exp,
            r.cells[list_position(names, 'Consumer expenditures3')] AS total_cons_exp
-    FROM sheet_rows r LEFT JOIN (SELECT path, sheet, cells AS names FROM sheet_rows WHERE row_idx = 2) USING (path, sheet)
+    FROM sheet_rows r
+    LEFT JOIN (SELECT path, sheet, cells AS names FROM sheet_rows WHERE row_idx = 2) USING (path, sheet)
     WHERE regexp_full_match(sheet, '[0-9]{4}') AND r.row_idx >= 3)"""
 
 PLACE_ROWS = f"""(

@@ -77,7 +77,9 @@ def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _quality_marks(reports: DataFrame) -> DataFrame:
-    return reports.selectExpr("fetch_date", *(f"if({test}, 1L, 0L) AS {name}" for name, test in _QUALITY_COUNTS.items()))
+    return reports.selectExpr(
+        "fetch_date", *(f"if({test}, 1L, 0L) AS {name}" for name, test in _QUALITY_COUNTS.items())
+    )
 
 
 def _add_daily_counts(counts: DataFrame) -> DataFrame:

@@ -45,7 +45,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "phase_records": [_feed_record(rng, record_id) for record_id in rng.sample(range(-99, 10**6), 400)],
         "population_responses": [(i, rng.choice([2021, 2022, 2022]), _answer(rng)) for i in range(60)],
         "downloads": [_download(rng, download_id) for download_id in rng.sample(range(999), 120)],
-        "sheet_rows": [row for (path, name), rows in sheets.items() for row in sheet(path, name, rows) if rng.random() > 0.03],
+        "sheet_rows": [
+            row for (path, name), rows in sheets.items() for row in sheet(path, name, rows) if rng.random() > 0.03
+        ],
         "workbooks": [
             *((f"{name} {path}", workbook({name: rows})) for (path, name), rows in sheets.items()),
             ("absent", None),
@@ -90,7 +92,17 @@ def _hunger_fact(rng: Random) -> tuple:
         "Prevalence of undernourishment (percent) (annual value)",
         "Number of people undernourished (million) (annual value)",
     ]
-    notes = ['said "no", twice', "two\nlines", "dos\r\nline", "lone\rreturn", " padded ", "back\\slash\\", '"', "NA", ""]
+    notes = [
+        'said "no", twice',
+        "two\nlines",
+        "dos\r\nline",
+        "lone\rreturn",
+        " padded ",
+        "back\\slash\\",
+        '"',
+        "NA",
+        "",
+    ]
     return (
         rng.choice([*_AREAS, "World", "#1"]),
         rng.choice([*items * 4, "a/b=c", "A/B=C", "long " * 80, "", None]),
@@ -102,7 +114,8 @@ def _hunger_fact(rng: Random) -> tuple:
 
 
 def _indicator_row(rng: Random) -> tuple:
-    series = [STUNTING] * 3 + ["DM.PPL.ALL", "NU.THIN.PC", "WS.PIPED.PC", "PV.POOR.PC", "FLAT", f"RARE.{rng.randrange(30)}"]
+    rare = f"RARE.{rng.randrange(30)}"
+    series = [STUNTING] * 3 + ["DM.PPL.ALL", "NU.THIN.PC", "WS.PIPED.PC", "PV.POOR.PC", "FLAT", rare]
     code, density = rng.choice(series), rng.choice([0, 0.05, 0.2, 0.9])
     values = [4.0] if code == "FLAT" else [0.0, -2.5, 10.0, 10.0, 37.25, 64.0]
     cells = (rng.choice(values) if rng.random() < density else None for _ in INDICATOR_YEARS)
@@ -122,7 +135,8 @@ def _outlook_row(rng: Random, row_id: int) -> dict:
 
 
 def _feed_record(rng: Random, record_id: int) -> tuple:
-    entries = [{"population": count} for count in [0, 0, 0, 10, 10, 40, 40, 40, 300, 3 * 10**9] * 3 + [-5, None]] + [None]
+    counts = [0, 0, 0, 10, 10, 40, 40, 40, 300, 3 * 10**9] * 3 + [-5, None]
+    entries = [{"population": count} for count in counts] + [None]
     phases = [rng.choice(entries) for _ in range(rng.choice([0, 4, 5, 5, 5, 5, 5, 6]))]
     return (
         record_id,
@@ -148,7 +162,17 @@ def _answer(rng: Random) -> str | None:
     }
     records = [dict(rng.sample(list(fields.items()), rng.randrange(7))) for _ in range(rng.randrange(4))]
     body = json.dumps(records, indent=rng.choice([None, 1]))
-    broken = [body[:-1], body + " busy", body + "]", json.dumps(fields), '[{"population": 1}, 5]', "[null]", "<p>", "", None]
+    broken = [
+        body[:-1],
+        body + " busy",
+        body + "]",
+        json.dumps(fields),
+        '[{"population": 1}, 5]',
+        "[null]",
+        "<p>",
+        "",
+        None,
+    ]
     return rng.choice(broken) if rng.random() < 0.4 else f" {body}\n"
 
 
@@ -174,14 +198,27 @@ def _page(rng: Random) -> list[str]:
 
 
 def _index_file(rng: Random) -> list[str]:
-    dates = ["1999-12", "2000-01", "2009-12-31", "2010-01", "2010-01-01", '"2010-02"', "2010-13", "2010-02-30", "2010", ""]
+    dates = [
+        "1999-12",
+        "2000-01",
+        "2009-12-31",
+        "2010-01",
+        "2010-01-01",
+        '"2010-02"',
+        "2010-13",
+        "2010-02-30",
+        "2010",
+        "",
+    ]
     lines = ([rng.choice(dates), *(_cell(rng, '"8"') or "" for _ in range(rng.choice([3, 6, 9])))] for _ in range(9))
     return ["2001-01,1,1", rng.choice(['"Base, nominal"', ""]), "Date,Food Price Index", *map(",".join, lines)]
 
 
 def _export_file(rng: Random) -> list[str]:
     def line() -> str:
-        counts = (rng.choice(["0", "10", "50", "1,200", "3,000,000,000", ""] * 12 + ["many", "-4", " 7"]) for _ in range(5))
+        counts = (
+            rng.choice(["0", "10", "50", "1,200", "3,000,000,000", ""] * 12 + ["many", "-4", " 7"]) for _ in range(5)
+        )
         country = rng.choice([*_AREAS, "Central African Republic", 'The ""Horn""'])
         fields = [country, *counts, rng.choice(_MONTHS), rng.choice(_MONTHS), rng.choice(["IPC", "CH", "CH", ""])]
         return ",".join(f'"{field or ""}"' for field in fields)
@@ -196,7 +233,12 @@ def _restrictions_file(rng: Random) -> list[str]:
     return ["Week,2008,2020,2022", *map(",".join, lines)]
 
 
-_BODIES = {"price_page": _page, "price_index": _index_file, "phase_export": _export_file, "restrictions": _restrictions_file}
+_BODIES = {
+    "price_page": _page,
+    "price_index": _index_file,
+    "phase_export": _export_file,
+    "restrictions": _restrictions_file,
+}
 
 
 def _sheets(rng: Random) -> dict[tuple[str, str], list[list]]:

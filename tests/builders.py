@@ -155,4 +155,6 @@ def _row_xml(cells: list) -> str:
 
 
 def _arrow_table(rows: list, schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )

@@ -4,6 +4,7 @@ from grainsight.operators.joins import BROADCAST_LIMIT_SETTING
 from grainsight.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +54,17 @@ def settings(spark):
 def no_broadcast(settings):
     """Makes every table count as too large to broadcast."""
     settings({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def whole_plan(spark, monkeypatch):
+    """Gives a result's plan together with those of the checkpoints made during the test."""
+    frame_type = type(spark.range(0))
+    checkpoint, plans = frame_type.checkpoint, []
+
+    def record(df):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame_type, "checkpoint", record)
+    return lambda result: "\n".join([*plans, physical_plan(result)])

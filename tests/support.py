@@ -5,6 +5,7 @@ import csv
 import io
 import math
 import os
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -98,6 +99,12 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def assert_scales(plan: str) -> None:
+    """The plan joins only on keys, has no window over all rows and calls no Python row by row."""
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return [value is None for value in row], exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]

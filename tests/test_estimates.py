@@ -21,7 +21,9 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, tables):
     rng = Random(5)
     large = [indicator(None, {2005: rng.lognormvariate(0, 2)}, "LARGE") for _ in range(30_000)]
     data_dir = tables(indicator_wide=ROWS["indicator_wide"] + large)
-    cells = f"SELECT db, series, year, list(value ORDER BY value) FROM {shared_sql.INDICATOR_PANEL} WHERE value IS NOT NULL GROUP BY ALL"
+    cells = f"""
+        SELECT db, series, year, list(value ORDER BY value) FROM {shared_sql.INDICATOR_PANEL}
+        WHERE value IS NOT NULL GROUP BY ALL"""
     groups = {tuple(key): values for *key, values in run_sql(cells, data_dir)}
     for *key, size, p10, p50, p90 in rows_of(indicators.indicator_quantiles(spark, data_dir)):
         values = groups.pop(tuple(key))
@@ -34,8 +36,14 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, tables):
 
 
 def test_product_counts_are_close_for_any_span_of_years(spark, tables, out):
-    many = [("Hub", None, f"Blend {i}", year, 1.0, None, NOON) for year in (2010, 2011, 2012) for i in range(0, 40_000, year - 2008)]
-    data_dir = tables(fertilizer_facts=[*ROWS["fertilizer_facts"], *many, ("Nameless", None, "", 2010, 1.0, None, NOON)])
+    many = [
+        ("Hub", None, f"Blend {i}", year, 1.0, None, NOON)
+        for year in (2010, 2011, 2012)
+        for i in range(0, 40_000, year - 2008)
+    ]
+    data_dir = tables(
+        fertilizer_facts=[*ROWS["fertilizer_facts"], *many, ("Nameless", None, "", 2010, 1.0, None, NOON)]
+    )
     exact = """
         SELECT area, coalesce(year::varchar, 'all'), count(*), count(DISTINCT item) FROM fertilizer_facts
         WHERE area IS NOT NULL AND item IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL
@@ -60,12 +68,16 @@ def edit_distance(first: str, second: str) -> int:
 def test_suggestions_are_the_nearest_short_names(spark, tables):
     names = ["Adlora", "BÈVANIA", "Port,  Tiawan , Rep.", ",", "Cihna\t", "Dunholm", "😀hina", "x" * 150]
     data_dir = tables(
-        countries=COUNTRIES, undernourishment_facts=[(name,) for name in names], fertilizer_facts=ROWS["fertilizer_facts"]
+        countries=COUNTRIES, undernourishment_facts=[(name,) for name in names], fertilizer_facts=ROWS[
+            "fertilizer_facts"
+        ]
     )
     expected = []
     for (name,) in run_sql(f"SELECT name FROM ({countries_sql.RESOLVE_NAME}) WHERE match_count = 0", data_dir):
         parts = [part.strip(" ").lower() for part in name.split(",")]
-        distance, iso3, short = min((edit_distance(part, c[2].lower()), c[0], c[2]) for part in parts for c in COUNTRIES)
+        distance, iso3, short = min(
+            (edit_distance(part, c[2].lower()), c[0], c[2]) for part in parts for c in COUNTRIES
+        )
         expected.append((name, iso3, short, distance))
     assert ("BÈVANIA", "BEV", "Bévania", 1) in expected
     assert_rows(countries.name_suggestions(spark, data_dir), expected)

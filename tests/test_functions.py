@@ -25,7 +25,9 @@ def check(spark):
 
 
 def test_only_plain_decimals_are_numbers(check):
-    others = dict.fromkeys(["..", "NA", "NaN", "inf", "1d", "1e3", "1,000", ".5", "5.", "+5", "7\n", "\t7", "٣", "", None])
+    others = dict.fromkeys(
+        ["..", "NA", "NaN", "inf", "1d", "1e3", "1,000", ".5", "5.", "+5", "7\n", "\t7", "٣", "", None]
+    )
     check(numbers.parse_decimal, {"13": 13.0, " -3.2  ": -3.2, "007": 7.0, **others})
 
 
@@ -52,7 +54,10 @@ def test_counts_are_digits_only(check):
 
 
 def test_period_codes(check):
-    check(dates.parse_period_code, {"2010M01": date(2010, 1, 1), **dict.fromkeys(["2010M13", "2010M1", "2010m01", " 2010M01"])})
+    check(
+        dates.parse_period_code,
+        {"2010M01": date(2010, 1, 1), **dict.fromkeys(["2010M13", "2010M1", "2010m01", " 2010M01"])},
+    )
 
 
 def test_month_labels_in_any_case(check):
@@ -76,7 +81,11 @@ def test_a_range_of_years_is_no_year(check):
 
 def test_bounds_keep_missing_figures_missing(check):
     check(lambda c: arithmetic.cap_value(c, 100.0), {120.0: 100.0, -50.0: -50.0, None: None}, "double")
-    check(lambda c: arithmetic.net_floor_zero(c, arithmetic.scale_units(c, 2)), {1.0: 0.0, -1.0: 1.0, None: None}, "double")
+    check(
+        lambda c: arithmetic.net_floor_zero(c, arithmetic.scale_units(c, 2)),
+        {1.0: 0.0, -1.0: 1.0, None: None},
+        "double",
+    )
 
 
 def test_filling_spares_negative_infinity(check):
@@ -90,7 +99,9 @@ def test_a_percentage_of_nothing_is_missing(check):
 
 def test_labels_are_replaced_as_whole_cells(check):
     check(lambda c: text.recode(c, {"China, mainland": "China"}), {"China, mainland": "China", "mainland": "mainland"})
-    check(lambda c: text.bucket_categories(c, {"poor": ["low", "lower"]}), {"lower": "poor", "high": "high", None: None})
+    check(
+        lambda c: text.bucket_categories(c, {"poor": ["low", "lower"]}), {"lower": "poor", "high": "high", None: None}
+    )
     check(text.sentinel_to_null, {"..": None, "...": "..."})
 
 
@@ -99,12 +110,16 @@ def test_source_depends_on_the_case_of_the_title(check):
 
 
 def test_phases_go_by_position_and_absent_ones_are_null(spark):
-    records = frame(spark, "phases array<struct<population: bigint>>", [([{"population": 0}, None, {"population": 3}],), (None,)])
+    records = frame(
+        spark, "phases array<struct<population: bigint>>", [([{"population": 0}, None, {"population": 3}],), (None,)]
+    )
     assert rows_of(records.select(*flatten_phases("phases").values())) == [(0, None, 3, None, None), (None,) * 5]
 
 
 def test_json_must_be_an_array_as_a_whole(check):
-    broken = dict.fromkeys(['{"a": "x"}', '[{"a": "x"}] busy', "[{}]]", '[{"a": "x"', "[null]", "[{}, 5]", "[{'a': 1}]", "null", "", None])
+    broken = dict.fromkeys(
+        ['{"a": "x"}', '[{"a": "x"}] busy', "[{}]]", '[{"a": "x"', "[null]", "[{}, 5]", "[{'a': 1}]", "null", "", None]
+    )
     check(lambda c: parse_json_array(c, "map<string, string>"), {' [{"a": 1}]\n': [{"a": "1"}], "[]": [], **broken})
 
 
@@ -126,8 +141,12 @@ def test_the_first_anchor_with_exactly_the_label_gives_the_link(check):
 
 
 def test_a_link_label_is_literal_text(check):
-    check(lambda c: extract_link(c, "A & B (.csv)"), {'<a href="x">A &amp; B (.csv)</a>': "x", '<a href="x">A & B xcsv</a>': None})
+    check(
+        lambda c: extract_link(c, "A & B (.csv)"),
+        {'<a href="x">A &amp; B (.csv)</a>': "x", '<a href="x">A & B xcsv</a>': None},
+    )
 
 
 def test_labels_become_plain_column_names():
-    assert [snake_case(label) for label in ("Palm oil", "Oils & Meals", "Urea [bulk]")] == ["palm_oil", "oils_meals", "urea_bulk"]
+    labels = ("Palm oil", "Oils & Meals", "Urea [bulk]")
+    assert [snake_case(label) for label in labels] == ["palm_oil", "oils_meals", "urea_bulk"]

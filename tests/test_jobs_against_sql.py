@@ -7,7 +7,7 @@ import pytest
 
 from grainsight.catalog import jobs
 from tests.builders import COUNTRIES, SCHEMAS, write_tables
-from tests.support import assert_matches_sql, sample_tables
+from tests.support import assert_matches_sql, assert_scales, sample_tables
 
 JOBS = jobs()
 
@@ -27,8 +27,10 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), statement_of(name), awkward_dir)
+def test_on_awkward_tables(spark, awkward_dir, whole_plan, name):
+    result = JOBS[name](spark, awkward_dir)
+    assert_scales(whole_plan(result))
+    assert_matches_sql(result, statement_of(name), awkward_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in WITH_SQL if name not in SINGLE_STEPS])
@@ -37,7 +39,9 @@ def test_on_sample_tables(spark, name):
     assert_matches_sql(JOBS[name](spark, data_dir), statement_of(name), data_dir)
 
 
-@pytest.mark.parametrize("name", ["add_gdp", "commodity_prices", "pair_measures", "stream_link_downloads", "stunting_map"])
+@pytest.mark.parametrize(
+    "name", ["add_gdp", "commodity_prices", "pair_measures", "stream_link_downloads", "stunting_map"]
+)
 def test_when_nothing_fits_a_broadcast(spark, awkward_dir, no_broadcast, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), statement_of(name), awkward_dir)
 

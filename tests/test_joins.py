@@ -15,9 +15,13 @@ from tests.support import assert_rows, physical_plan
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_a_salted_join_equals_a_plain_one(spark, how, null_safe):
-    rows = [(key, i % 7) for key, copies in [("hot", 90), (None, 40), ("unknown", 30), ("rare", 1)] for i in range(copies)]
+    rows = [
+        (key, i % 7) for key, copies in [("hot", 90), (None, 40), ("unknown", 30), ("rare", 1)] for i in range(copies)
+    ]
     facts = frame(spark, "key string, n int", rows)
-    table = frame(spark, "key string, label string", [("hot", "a"), ("hot", "b"), (None, "c"), ("rare", "d"), ("unused", "e")])
+    table = frame(
+        spark, "key string, label string", [("hot", "a"), ("hot", "b"), (None, "c"), ("rare", "d"), ("unused", "e")]
+    )
     condition = facts.key.eqNullSafe(table.key) if null_safe else facts.key == table.key
     salted = salted_join(facts, table, ["key"], how, null_safe=null_safe, rows_per_slice=10)
     assert_rows(salted, facts.join(table, condition, how).drop(table.key))
@@ -35,7 +39,9 @@ def test_a_hot_key_of_exact_copies_is_spread_over_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     facts = spark.range(0, 90_000, 1, 64).selectExpr("if(id % 3 = 0, -1, id) AS key")
     joined = salted_join(facts, spark.range(-1, 90_000).toDF("key"), ["key"], "inner", rows_per_slice=100)
-    sizes = [row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    sizes = [
+        row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    ]
     assert sum(sizes) == 90_000 and max(sizes) < 20_000
 
 
@@ -58,4 +64,6 @@ def test_repeated_and_null_keys_pair_up(spark):
 def test_every_shape_stays_and_data_without_a_shape_is_lost(spark):
     data = frame(spark, "value int, iso_code string", [(1, "ALD"), (2, "ALD"), (3, "SSF")])
     shapes = frame(spark, "geom string, iso_code string", [("a", "ALD"), ("b", "BEV"), ("c", None)])
-    assert_rows(attach_geometry(data, shapes), [("a", "ALD", 1), ("a", "ALD", 2), ("b", "BEV", None), ("c", None, None)])
+    assert_rows(
+        attach_geometry(data, shapes), [("a", "ALD", 1), ("a", "ALD", 2), ("b", "BEV", None), ("c", None, None)]
+    )

@@ -25,7 +25,9 @@ def feed_json(*records: tuple[str, int]) -> str:
 
 def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path):
     files = {"a b+c.csv": f'{BOM}"Week",Extra,Share\r\n1,"x, y",NA\r\n', "other.csv": "SHARE,week\n0.5,2"}
-    rows = scan_csv(spark, write_files(tmp_path, files), "week int, share double, note string", optional=["note"], null_value="NA")
+    rows = scan_csv(
+        spark, write_files(tmp_path, files), "week int, share double, note string", optional=["note"], null_value="NA"
+    )
     assert_rows(rows.drop("modified_at"), [(1, None, None), (2, 0.5, None)])
 
 
@@ -35,8 +37,14 @@ def test_a_csv_cell_of_the_wrong_type_fails_the_job(spark, tmp_path):
 
 
 def test_hunger_facts_keep_their_text(spark, tmp_path, out):
-    text = 'Domain,AREA,Item,Year,Value,Note\nx,"China, mainland",i,2004-2006,<2.5,"two\nlines"\nx,NA,i,2000,13,\nx,a,i,2000,lots,\n'
-    cleaned = nutrition.undernourishment(spark, NO_TABLES, landed=write_files(tmp_path / "in", {"f.csv": text}), output_dir=out)
+    lines = [
+        "Domain,AREA,Item,Year,Value,Note",
+        'x,"China, mainland",i,2004-2006,<2.5,"two\nlines"',
+        "x,NA,i,2000,13,",
+        "x,a,i,2000,lots,",
+    ]
+    folder = write_files(tmp_path / "in", {"facts.csv": "\n".join(lines)})
+    cleaned = nutrition.undernourishment(spark, NO_TABLES, landed=folder, output_dir=out)
     assert_rows(cleaned, [("China", "i", "2004-2006", 2.5, "<2.5"), ("NA", "i", "2000", 13.0, "13")])
     assert rejects(out, "undernourishment_facts", "area", "value") == [("a", "lots")]
 
@@ -49,7 +57,9 @@ def test_one_file_without_a_needed_column_is_an_error(spark, tmp_path):
 
 def test_the_dependence_map_from_csv_facts_and_json_shapes(spark, tables, tmp_path):
     flows = {"Import Quantity": 50, "Export Quantity": 10, "Agricultural Use": 80}
-    facts = "Area,Element,Item,Year,Unit,Value\n" + "".join(f"Aldora,{e},{POTASH},2018,t,{v}\n" for e, v in flows.items())
+    facts = "Area,Element,Item,Year,Unit,Value\n" + "".join(
+        f"Aldora,{e},{POTASH},2018,t,{v}\n" for e, v in flows.items()
+    )
     shapes = json.dumps([["outline", "BEV"], ['{"a": [1,2]}', "ALD"], ["second", "ALD"], ["sea", None]])
     folder = write_files(tmp_path, {"facts.csv": facts, "shapes.json": shapes})
     result = fertilizer.dependence_map(
@@ -91,7 +101,10 @@ def test_extracts_bring_their_own_years(spark, tmp_path, out):
         "db=11/series=B.C/a.csv": "code,name,2030\nNA,,2\n",
     }
     panel = indicators.indicator_panel(spark, NO_TABLES, landed=write_files(tmp_path / "in", files), output_dir=out)
-    assert_rows(panel.where("value IS NOT NULL"), [(2, "007", "ALD", "Aldora, Rep.", 1999, 1.5), (11, "B.C", "NA", None, 2030, 2.0)])
+    assert_rows(
+        panel.where("value IS NOT NULL"),
+        [(2, "007", "ALD", "Aldora, Rep.", 1999, 1.5), (11, "B.C", "NA", None, 2030, 2.0)],
+    )
     assert_rows(indicators.read_series(spark, out, "007").select("year", "value"), [(1999, 1.5), (2030, None)])
     with pytest.raises(LookupError, match="no series B.C in database 2"):
         indicators.read_series(spark, out, "B.C")
@@ -108,12 +121,18 @@ def test_an_outlook_release_in_any_dialect(spark, tmp_path, sep, encoding):
     folder = write_files(tmp_path, {"release.csv": "\r\n".join(map(sep.join, lines)).encode(encoding)})
     options = {"release": "2030_2", "landed": f"{folder}/release.csv", "sep": sep, "encoding": encoding}
     subject = ("ALD", "DEBT", "Dette à terme", "Percent", None)
-    assert_rows(outlook.outlook_panel(spark, NO_TABLES, **options), [(1, 2021, *subject, -1003.2), (1, 2022, *subject, None)])
-    assert_rows(outlook.outlook_panel(spark, NO_TABLES, strip_sign=True, **options).select("value"), [(1003.2,), (None,)])
+    assert_rows(
+        outlook.outlook_panel(spark, NO_TABLES, **options), [(1, 2021, *subject, -1003.2), (1, 2022, *subject, None)]
+    )
+    assert_rows(
+        outlook.outlook_panel(spark, NO_TABLES, strip_sign=True, **options).select("value"), [(1003.2,), (None,)]
+    )
 
 
 def test_price_index_files_with_another_number_of_titles(spark, tmp_path):
-    folder = write_files(tmp_path, {"index.csv": f"{BOM}Title\r\nDate,Food Price Index\r\n2010-01,1,2,3,4,5,6,,\r\nNote,7"})
+    folder = write_files(
+        tmp_path, {"index.csv": f"{BOM}Title\r\nDate,Food Price Index\r\n2010-01,1,2,3,4,5,6,,\r\nNote,7"}
+    )
     rows = price_index.food_price_index(spark, NO_TABLES, title_lines=1, landed=folder)
     assert_rows(rows, [(1, 3, "index.csv", date(2010, 1, 1), 1.0, 2.0, 3.0, 4.0, 5.0, 6.0)])
 

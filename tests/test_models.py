@@ -43,7 +43,9 @@ def test_panel_effects_equal_a_regression_on_dummies(spark, data_dir):
 
     observed = {(code, year): value for code, year, value in cells}
     codes, years = map(set, zip(*observed))
-    expected = [(c, y, observed.get((c, y)), float(effects[terms[c]] + effects[terms[y]])) for c in codes for y in years]
+    expected = [
+        (c, y, observed.get((c, y)), float(effects[terms[c]] + effects[terms[y]])) for c in codes for y in years
+    ]
     assert_rows(models.stunting_panel_effects(spark, data_dir), expected)
 
 
@@ -55,14 +57,22 @@ def test_panel_effects_stay_within_linked_years(spark, tables):
         indicator("D", {}),
     ]
     fitted = models.stunting_panel_effects(spark, tables(indicator_wide=rows)).select("iso_code", "year", "fitted")
-    linked = [("A", 2000, 10.0), ("A", 2001, 12.0), ("A", 2005, 11.0), ("B", 2000, -1.0), ("B", 2001, 1.0), ("B", 2005, 0.0)]
+    linked = [
+        ("A", 2000, 10.0),
+        ("A", 2001, 12.0),
+        ("A", 2005, 11.0),
+        ("B", 2000, -1.0),
+        ("B", 2001, 1.0),
+        ("B", 2005, 0.0),
+    ]
     assert_rows(fitted, [*linked, ("C", 2010, 7.0)])
 
 
 def assert_minimizes_huber_loss(spark, data_dir: str) -> tuple:
     points = f"""
         SELECT ln(any_value(figure)), arg_max(value, year)
-        FROM {STUNTING_MEANS} JOIN {shared_sql.latest_figure("NGDPDPC")} USING (iso_code) WHERE figure > 0 GROUP BY iso_code"""
+        FROM {STUNTING_MEANS} JOIN {shared_sql.latest_figure("NGDPDPC")} USING (iso_code)
+        WHERE figure > 0 GROUP BY iso_code"""
     x, y = np.array(run_sql(points, data_dir)).T
     areas, intercept, slope, loss = models.stunting_gdp_robust_fit(spark, data_dir).first()
     errors = y - intercept - slope * x
@@ -97,7 +107,10 @@ def test_there_is_no_line_through_a_single_income(spark, tables):
 def test_clusters_are_settled_ordered_and_tighter_than_quartiles(spark, tables):
     result = sorted(rows_of(models.area_clusters(spark, sample_tables("sf0.01"))), key=lambda row: (row[1], row[0]))
     latest = ", ".join(f"arg_max(value, year) FILTER (series = '{code}')" for code in PROFILE_SERIES.values())
-    profiles = run_sql(f"SELECT iso_code, {latest} FROM {shared_sql.INDICATOR_MEANS} WHERE db = 2 GROUP BY ALL", sample_tables("sf0.01"))
+    profiles = run_sql(
+        f"SELECT iso_code, {latest} FROM {shared_sql.INDICATOR_MEANS} WHERE db = 2 GROUP BY ALL",
+        sample_tables("sf0.01"),
+    )
     assert_rows([row[:5] for row in result], [profile for profile in profiles if None not in profile])
 
     points, labels = np.array([row[1:5] for row in result]), np.array([row[5] - 1 for row in result])
@@ -168,7 +181,8 @@ def test_the_forecast_beats_no_change_without_seeing_its_own_month(spark, tables
 
 def test_the_worsening_model_beats_the_base_rate_without_seeing_the_outcome(spark, tables, out):
     result = sorted(rows_of(models.phase_worsening_model(spark, sample_tables("sf0.01"), output_dir=out)))
-    changes = f"SELECT country, to_date, share_change > 0 FROM ({phases_sql.PHASE_CHANGES}) WHERE share_change IS NOT NULL"
+    changes = f"""
+        SELECT country, to_date, share_change > 0 FROM ({phases_sql.PHASE_CHANGES}) WHERE share_change IS NOT NULL"""
     cases = run_sql(changes, sample_tables("sf0.01"))
     assert_rows([row[:3] for row in result], [case for case in cases if case[1].year >= 2022])
     base_rate = np.mean([worsened for _, end, worsened in cases if end.year < 2022])
@@ -194,7 +208,9 @@ def test_without_a_past_the_models_fall_back_on_their_baselines(spark, tables, o
         sheet_rows=sheet("m", "Monthly Prices", price_sheet_cells({"Maize": [2, 4, None, 8]}, first_year=2022)),
         phase_records=[feed_record(1, "AL", 2022, "Jan 2022"), feed_record(2, "AL", 2022, "Jun 2022")],
     )
-    assert_rows(models.stunting_nowcast(spark, data_dir, output_dir=out), [("A", 30.0, None, 30.0), ("B", 140.0, None, 100.0)])
+    assert_rows(
+        models.stunting_nowcast(spark, data_dir, output_dir=out), [("A", 30.0, None, 30.0), ("B", 140.0, None, 100.0)]
+    )
     assert models.stunting_nowcast(spark, data_dir, saved_model=f"{out}/stunting_nowcast_model").count() == 2
     assert_rows(models.price_forecast(spark, data_dir).select("actual", "forecast"), [(4.0, 2.0)])
     assert_rows(models.phase_worsening_model(spark, data_dir).select("worsened", "probability"), [(False, 0.5)])

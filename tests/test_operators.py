@@ -34,7 +34,9 @@ def test_headers_are_tidied(spark):
 
 
 def test_not_equal_keeps_nulls(spark):
-    assert_rows(filters.filter_not_equal(frame(spark, "a string", [("x",), ("y",), (None,)]), "a", "x"), [("y",), (None,)])
+    assert_rows(
+        filters.filter_not_equal(frame(spark, "a string", [("x",), ("y",), (None,)]), "a", "x"), [("y",), (None,)]
+    )
 
 
 def test_a_null_wins_or_loses_the_latest_place_as_asked(spark):
@@ -65,7 +67,8 @@ def test_missing_values_sort_last_both_ways(spark):
 
 def test_the_benchmark_comes_last_even_if_highest(spark):
     schema = "list int, name string, value int"
-    top, region = frame(spark, schema, [(1, "a", 5), (1, "a", 5), (1, "b", 7)]), frame(spark, schema, [(1, "all", 9)] * 2)
+    top = frame(spark, schema, [(1, "a", 5), (1, "a", 5), (1, "b", 7)])
+    region = frame(spark, schema, [(1, "all", 9)] * 2)
     result = ranking.append_benchmark(top, region, ["list"], "value", ["name"])
     assert_rows(result.select("position", "name"), [(1, "b"), (2, "a"), (3, "a"), (4, "all"), (5, "all")])
 
@@ -73,7 +76,8 @@ def test_the_benchmark_comes_last_even_if_highest(spark):
 def test_rows_are_numbered_across_partitions(spark):
     many = spark.range(0, 300_000, 1, 8).selectExpr("299999 - id AS place", "sha2(string(id), 256) AS ballast")
     numbered = ranking.number_rows(many, ["place"], "number")
-    wrong, partitions = numbered.selectExpr("*", "spark_partition_id() AS part").selectExpr("count_if(number != place + 1)", "count(DISTINCT part)").first()
+    placed = numbered.selectExpr("*", "spark_partition_id() AS part")
+    wrong, partitions = placed.selectExpr("count_if(number != place + 1)", "count(DISTINCT part)").first()
     assert wrong == 0 and partitions > 1
 
 
@@ -92,7 +96,9 @@ def test_chosen_keys_of_a_map_become_rows(spark):
 
 
 def test_a_pooled_share_is_a_ratio_of_sums(spark):
-    rows = frame(spark, "place string, food int, total int", [("a", 10, 100), ("a", 90, 300), ("b", 1, 0), (None, 1, 2)])
+    rows = frame(
+        spark, "place string, food int, total int", [("a", 10, 100), ("a", 90, 300), ("b", 1, 0), (None, 1, 2)]
+    )
     assert_rows(aggregates.pooled_share(rows, ["place"], "food", "total"), [("a", 100, 400, 25.0), ("b", 1, 0, None)])
 
 
@@ -107,7 +113,10 @@ def test_unknown_codes_pass_through_or_take_the_fallback(spark, dimension):
     known = [("NA", "BEV", "Africa"), ("ALD", "ALD", "Africa")]
     passed = countries.convert_code(codes, dimension, "code", targets)
     assert_rows(passed, [*known, ("LAC", "LAC", "not found"), (None, None, "not found")])
-    assert_rows(countries.convert_code(codes, dimension, "code", targets, fallback="?"), [*known, ("LAC", "?", "?"), (None, "?", "?")])
+    assert_rows(
+        countries.convert_code(codes, dimension, "code", targets, fallback="?"),
+        [*known, ("LAC", "?", "?"), (None, "?", "?")],
+    )
 
 
 def test_names_resolve_to_the_lowest_matching_code_in_any_case(spark, dimension):
@@ -125,7 +134,20 @@ def test_names_resolve_to_the_lowest_matching_code_in_any_case(spark, dimension)
 
 
 def test_patterns_of_any_form_match_as_regular_expressions(spark):
-    patterns = ["ab", "a(b|é)c", "^ab.*d|cd", "é", "(ab|cd)", "ab?c", "a(b(c|d))", "(ab)?cd", "[a|]d", r"\bAB\b", "d'a", "ab|"]
+    patterns = [
+        "ab",
+        "a(b|é)c",
+        "^ab.*d|cd",
+        "é",
+        "(ab|cd)",
+        "ab?c",
+        "a(b(c|d))",
+        "(ab)?cd",
+        "[a|]d",
+        r"\bAB\b",
+        "d'a",
+        "ab|",
+    ]
     names = ["AB", "xabd", "AÉC", "ac", "c d", "cd", "|d", "D'A", "ab\nd", ""]
     dimension = frame(spark, "iso3 string, name_pattern string", [(pattern, pattern) for pattern in patterns])
     matched = countries.match_names(frame(spark, "name string", [(name,) for name in names]), dimension, "name")
@@ -139,7 +161,9 @@ def test_an_oversized_dimension_is_refused(spark):
 
 
 def test_filtering_by_attribute_leaves_the_columns_alone(spark, dimension):
-    rows = frame(spark, "un_region string, iso_code string", [("own", "ALD"), ("own", "ALD"), ("own", "DUN"), ("East", None)])
+    rows = frame(
+        spark, "un_region string, iso_code string", [("own", "ALD"), ("own", "ALD"), ("own", "DUN"), ("East", None)]
+    )
     assert_rows(countries.filter_by_attribute(rows, dimension, "un_region", ["East"]), [("own", "ALD")] * 2)
     with pytest.raises(ValueError, match="planet"):
         countries.filter_by_attribute(rows, dimension, "planet", ["Earth"])

@@ -94,15 +94,20 @@ def test_validity_depends_on_the_given_day_and_never_falls_back(spark, tables):
         feed_record(5, "DU", 2021, "Jul 2019", title="Other"),
     ]
     data_dir = tables(countries=COUNTRIES, phase_records=records)
-    assert_rows(phases.phase_snapshot_valid(spark, data_dir, as_of="2020-01-31").select("iso_code"), [("CHN",), ("BEV",)])
-    assert_rows(phases.filter_still_valid(spark, data_dir, as_of=date(2020, 1, 1)).select("record_id"), [(1,), (3,), (4,)])
+    assert_rows(
+        phases.phase_snapshot_valid(spark, data_dir, as_of="2020-01-31").select("iso_code"), [("CHN",), ("BEV",)]
+    )
+    assert_rows(
+        phases.filter_still_valid(spark, data_dir, as_of=date(2020, 1, 1)).select("record_id"), [(1,), (3,), (4,)]
+    )
 
 
 def test_every_record_is_either_accepted_or_in_quarantine(spark, awkward_dir, out):
     phases.phase_record_validation(spark, awkward_dir, output_dir=out)
     accepted, quarantine = (stored_rows(f"{out}/phase_records_{name}") for name in ("accepted", "quarantine"))
     assert accepted and quarantine and all(record.pop("problems") for record in quarantine)
-    assert sorted(accepted + quarantine, key=repr) == sorted(stored_rows(f"{awkward_dir}/phase_records.parquet"), key=repr)
+    records = stored_rows(f"{awkward_dir}/phase_records.parquet")
+    assert sorted(accepted + quarantine, key=repr) == sorted(records, key=repr)
 
 
 def test_dependence_is_filled_before_it_is_capped(spark, tables):
@@ -115,16 +120,27 @@ def test_dependence_is_filled_before_it_is_capped(spark, tables):
         (50, 10, None): (40.0, 40.0, 0.0),
         (50, 10, -80): (40.0, 40.0, -50.0),
     }
-    facts = [(str(flows), element, POTASH, 2011, value, None, NOON) for flows in cases for element, value in zip(FLOWS.values(), flows)]
-    others = [("elsewhere", "Production", "Urea", 2011, 1, None, NOON), ("later", "Production", POTASH, 2018, 1, None, NOON)]
-    result = fertilizer.import_dependence(spark, tables(fertilizer_facts=facts + others), years=[2011], fertilizers=[POTASH])
+    facts = [
+        (str(flows), element, POTASH, 2011, value, None, NOON)
+        for flows in cases
+        for element, value in zip(FLOWS.values(), flows)
+    ]
+    others = [
+        ("elsewhere", "Production", "Urea", 2011, 1, None, NOON),
+        ("later", "Production", POTASH, 2018, 1, None, NOON),
+    ]
+    result = fertilizer.import_dependence(
+        spark, tables(fertilizer_facts=facts + others), years=[2011], fertilizers=[POTASH]
+    )
     figures = result.select("area", "net_import_quantity", "net_import_quantity_adj", "dependence")
     assert_rows(figures, [(str(flows), *expected) for flows, expected in cases.items()])
 
 
 def test_facts_without_a_needed_column_are_an_error(spark, tables):
     data_dir = tables(countries=COUNTRIES)
-    spark.sql("SELECT 'a' AS area, 'b' AS item, 2018 AS year, 1D AS value").write.parquet(f"{data_dir}/fertilizer_facts.parquet")
+    spark.sql("SELECT 'a' AS area, 'b' AS item, 2018 AS year, 1D AS value").write.parquet(
+        f"{data_dir}/fertilizer_facts.parquet"
+    )
     with pytest.raises(MissingColumnsError, match=r"fertilizer_facts lacks the column\(s\) element"):
         fertilizer.fertilizer_balance(spark, data_dir)
 
@@ -132,7 +148,9 @@ def test_facts_without_a_needed_column_are_an_error(spark, tables):
 def test_any_commodities_can_be_asked_for(spark, tables, out):
     cells = price_sheet_cells({"Rice, Thai 5%": [330], "Potash, std. grade": [400]})
     data_dir = tables(sheet_rows=sheet("market", "Monthly Prices", cells))
-    commodities.commodity_price_history(spark, data_dir, commodities=["Potash, std. grade", "Tea", "Rice "], output_dir=out)
+    commodities.commodity_price_history(
+        spark, data_dir, commodities=["Potash, std. grade", "Tea", "Rice "], output_dir=out
+    )
     assert read_csv_files(f"{out}/food_commodity_chart") == (
         ["path", "period", "Potash, std. grade", "Tea", "Rice", "date_popup"],
         [["market", "2015-01-01", "400.0", "", "330.0", "2015-01-01"]],
@@ -151,7 +169,8 @@ def test_price_sheets_may_have_other_offsets_and_base_months(spark, tables):
 
 
 def test_an_unknown_index_is_an_error(spark, awkward_dir):
-    assert commodities.commodity_index_history(spark, awkward_dir, indices=["Other Raw Mat."]).columns[2:] == ["other_raw_mat"]
+    history = commodities.commodity_index_history(spark, awkward_dir, indices=["Other Raw Mat."])
+    assert history.columns[2:] == ["other_raw_mat"]
     with pytest.raises(ValueError, match="Spices"):
         commodities.commodity_index_history(spark, awkward_dir, indices=["Food", "Spices"])
 
@@ -166,13 +185,17 @@ def test_spending_sheets_without_a_column_are_reported(spark, tables, out):
     rows = sheet("budgets", "2019", [[], [], [None, "Expenditure on food2", "All spending"], ["Aldora", "1", "2"]])
     data_dir = tables(sheet_rows=rows, countries=COUNTRIES, outlook_wide=[], income_groups=[])
     assert spending.food_share_vs_income(spark, data_dir, output_dir=out).isEmpty()
-    assert rejects(out, "spending_sheets", "path", "sheet", "missing") == [("budgets", "2019", ["Consumer expenditures3"])]
+    reported = rejects(out, "spending_sheets", "path", "sheet", "missing")
+    assert reported == [("budgets", "2019", ["Consumer expenditures3"])]
 
 
 def test_gdp_of_another_release_and_span(spark, tables):
     cells = {"iso": "ALD", "subject_code": "NGDPD", "y2014": "1", "y2015": "1,002.5", "y2016": "--", "y2017": "3"}
     data_dir = tables(outlook_wide=[{"row_id": 1, "release_code": "2021_2", **cells}])
-    assert_rows(outlook.gdp_latest(spark, data_dir, release="2021_2", target_year=2016, min_year=2014), [("ALD", "gdp", 2015, 1002.5e9)])
+    assert_rows(
+        outlook.gdp_latest(spark, data_dir, release="2021_2", target_year=2016, min_year=2014),
+        [("ALD", "gdp", 2015, 1002.5e9)],
+    )
     assert outlook.gdp_latest(spark, data_dir, release="2021_2", target_year=2016).isEmpty()
 
 
@@ -180,7 +203,11 @@ def test_an_export_leaves_no_folder_of_an_earlier_run(spark, tables, settings, o
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     nutrition.csv_fanout_round_trip(spark, tables(undernourishment_facts=[("a", "old item")]), output_dir=out)
     note = 'a "long", long\nnote ' * 5000
-    facts = [("a", "rate (%)", "2000", "1,020.5", None, note), ("NA", None, None, None, None, None), ("b", "", "", "13", " ", None)]
+    facts = [
+        ("a", "rate (%)", "2000", "1,020.5", None, note),
+        ("NA", None, None, None, None, None),
+        ("b", "", "", "13", " ", None),
+    ]
     read_back = nutrition.csv_fanout_round_trip(spark, tables(undernourishment_facts=facts), output_dir=out)
     assert_rows(read_back, [*facts[:2], ("b", None, None, "13", " ", None)])
     no_item, rate = sorted(Path(out, "undernourishment_by_item").glob("folder=*"))

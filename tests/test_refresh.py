@@ -6,7 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from grainsight.cli import main
-from grainsight.plans import commodities_sql, fertilizer, fertilizer_sql, nutrition_sql, phases_sql, price_index_sql, spending_sql
+from grainsight.plans import (
+    commodities_sql,
+    fertilizer,
+    fertilizer_sql,
+    nutrition_sql,
+    phases_sql,
+    price_index_sql,
+    spending_sql,
+)
 from grainsight.plans.refresh import refresh_all_reports
 from tests.support import assert_rows, read_csv_files, run_sql, stored_rows
 

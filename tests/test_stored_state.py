@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grainsight.analysis import phase_history
-from grainsight.plans import fertilizer, fertilizer_sql, outlook, outlook_sql, phases, phases_sql, price_index, price_index_sql
+from grainsight.plans import (
+    fertilizer,
+    fertilizer_sql,
+    outlook,
+    outlook_sql,
+    phases,
+    phases_sql,
+    price_index,
+    price_index_sql,
+)
 from grainsight.sources import keyed_table
 from grainsight.sources.keyed_table import KeyedTable, no_rows
 from grainsight.sources.tables import read_table, write_table
@@ -50,7 +59,8 @@ def test_small_batches_are_stored_as_changes_and_folded_in_later(spark, out):
     large, small = spark.range(50_000).selectExpr("id", "1L AS n"), frame(spark, "id bigint, n bigint", [(7, 10)])
     for batch_id, batch in [(0, large), (1, small), (1, small), (0, large), (2, large), (3, small)]:
         table.upsert(batch, batch_id)
-    assert [folder.name.partition("-")[2] for folder in sorted(Path(out).iterdir())] == ["full", "changes", "changes", "full"]
+    kinds = [folder.name.partition("-")[2] for folder in sorted(Path(out).iterdir())]
+    assert kinds == ["full", "changes", "changes", "full"]
     assert_rows(table.read().where("id IN (7, 8)"), [(7, 22), (8, 2)])
     assert len(table.superseded()) == 3
 
@@ -64,7 +74,9 @@ def test_small_batches_are_stored_as_changes_and_folded_in_later(spark, out):
     ],
     ids=["fertilizer", "outlook", "price index"],
 )
-def test_upserts_survive_a_stop_late_rows_and_a_replay(spark, tables, awkward_dir, out, stop_during_write, job, table, sql):
+def test_upserts_survive_a_stop_late_rows_and_a_replay(
+    spark, tables, awkward_dir, out, stop_during_write, job, table, sql
+):
     first, second = tables(**{table: ROWS[table][::2]}), tables(**{table: ROWS[table][1::2]})
     stop_during_write(2)
     with pytest.raises(OSError, match="on purpose"):

@@ -22,8 +22,16 @@ EVERY_KIND_OF_CELL = """
 
 def test_cells_give_their_stored_values(spark, tables):
     content = workbook({"Kinds & more": EVERY_KIND_OF_CELL, "Empty": ""}, SHARED_STRINGS)
-    expected = [[], [None, " Öl & fat ", "two runs"], [], ["2.50", "text"], ["inline", *[None] * 26, "line\r\nbreak _x0041_"]]
-    assert_rows(workbooks.workbook_scan(spark, tables(workbooks=[("a", content)])), sheet("a", "Kinds & more", expected))
+    expected = [
+        [],
+        [None, " Öl & fat ", "two runs"],
+        [],
+        ["2.50", "text"],
+        ["inline", *[None] * 26, "line\r\nbreak _x0041_"],
+    ]
+    assert_rows(
+        workbooks.workbook_scan(spark, tables(workbooks=[("a", content)])), sheet("a", "Kinds & more", expected)
+    )
 
 
 def test_unreadable_workbooks_give_no_rows_and_are_reported(spark, tables, out):
@@ -59,7 +67,9 @@ def test_ingested_prices_equal_those_of_the_opened_sheets(spark, tables, awkward
 
 def test_sheets_come_back_as_they_were_written(spark, tables):
     rows = [[*(cell or None for cell in cells), "end"] for *_, cells in awkward_tables(seed=2)["sheet_rows"]]
-    assert_rows(workbooks.workbook_scan(spark, tables(workbooks=[("a", workbook({"All": rows}))])), sheet("a", "All", rows))
+    assert_rows(
+        workbooks.workbook_scan(spark, tables(workbooks=[("a", workbook({"All": rows}))])), sheet("a", "All", rows)
+    )
 
 
 def test_income_groups_come_from_the_first_columns_of_their_names(spark, tables, out):
@@ -77,7 +87,9 @@ def test_income_groups_come_from_the_first_columns_of_their_names(spark, tables,
         ("no sheet", workbook({"Notes": economies})),
     ]
     levels = workbooks.income_levels(spark, tables(workbooks=files), output_dir=out)
-    assert_rows(levels, [("full", 1, "ALD", "Low income"), ("full", 4, None, " High income"), ("full", 5, "ALD", "Low income")])
+    assert_rows(
+        levels, [("full", 1, "ALD", "Low income"), ("full", 4, None, " High income"), ("full", 5, "ALD", "Low income")]
+    )
     assert rejects(out, "economy_sheets", "path", "missing") == [("no code", ["Code"])]
 
 
@@ -93,7 +105,9 @@ def test_changed_layouts_are_found_and_flagged(spark, tables):
         *sheet("narrow", "Monthly Indices", [*[[]] * 10, ["2020M01", "1", "2"]]),
         *sheet("prose", "Notes", [["Some text"]]),
     ]
-    economies = workbook({"List of economies": [["Code", "Income group"], ["ALD", "Low income"], [], ["BEV", "High income"]]})
+    economies = workbook(
+        {"List of economies": [["Code", "Income group"], ["ALD", "Low income"], [], ["BEV", "High income"]]}
+    )
     layouts = workbooks.sheet_layout_detection(spark, tables(sheet_rows=rows, workbooks=[("unopened", economies)]))
     assert_rows(
         layouts.select("path", "header_row", "first_data_row", "last_data_row", "data_rows", "status"),
