@@ -35,7 +35,7 @@ def new_versions(history: DataFrame, records: DataFrame, ids_per_block: int = ID
     Batches must come in feed order. Records up to an area's current one count as seen, so a batch
     that is applied again gives no rows.
     """
-    current = history.where("is_current")
+    current = materialize(history.where("is_current"))
     batch = phase_feed.flatten(records).where("country IS NOT NULL").selectExpr(*_CONTENT)
     unseen = lookup(batch, current.selectExpr("country", "record_id AS seen_id"), ["country"]).where(
         "seen_id IS NULL OR record_id > seen_id"

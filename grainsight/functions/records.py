@@ -11,14 +11,19 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_json_array(text: ColumnOrName, element_type: str) -> Column:
     """The elements of a JSON array, or null unless the whole text is an array of ``element_type``.
 
-    On its own, ``from_json`` takes a lone object for an array and ignores whatever follows the
-    array. Here the text is parsed as the first of two arrays, which neither of these survives.
+    On its own, ``from_json`` takes a lone object for an array and ignores whatever follows the array.
+    So the text is parsed inside ``{"text": [...], "<hash>": []}``. Only one whole array leaves that frame
+    intact, and no text can supply its own hash.
     """
-    nested = F.concat(F.lit("["), column(text), F.lit(",[]]"))
-    parsed = F.from_json(nested, f"array<array<{element_type}>>", _STRICT_JSON)
-
-    def is_whole(pair: Column) -> Column:
-        return (F.size(pair) == 2) & F.forall(F.get(pair, 0), lambda element: element.isNotNull())
-
-    # Filtering a one-element array lets the check and the result share a single parse.
-    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0), 0)
+    text = column(text)
+    end_mark = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit('{"text":['), text, F.lit('],"'), end_mark, F.lit('":[]}'))
+    parsed = F.from_json(framed, f"map<string, array<array<{element_type}>>>", _STRICT_JSON)
+
+    def unframe(frame: Column) -> Column:
+        elements = F.get(frame["text"], 0)
+        intact = (F.size(frame) == 2) & (F.size(frame["text"]) == 1) & F.map_contains_key(frame, end_mark)
+        return F.when(intact & F.forall(elements, lambda element: element.isNotNull()), elements)
+
+    # Passing the result through a one-element array has the text parsed only once.
+    return F.transform(F.array(parsed), unframe)[0]

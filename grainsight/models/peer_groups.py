@@ -34,7 +34,7 @@ def assign_clusters(profiles: DataFrame, key: str, measures: Sequence[str], k: i
     size, scaled = _standardize(ranked, measures)
     points = ranked.selectExpr("*", *(f"{value} AS _z{i}" for i, value in enumerate(scaled)))
 
-    assignment = f"int((_rank - 1) * {k} div {max(size, 1)})"
+    assignment = _equal_groups(size, k)
     centres, _ = _reassign(points, assignment, assignment, len(measures))
     for _ in range(_MAX_PASSES if size else 0):
         seeded = _with_new_seeds(points, centres, k)
@@ -49,6 +49,12 @@ def assign_clusters(profiles: DataFrame, key: str, measures: Sequence[str], k: i
     return points.select(*map(quoted, profiles.columns), cluster.alias("cluster"))
 
 
+def _equal_groups(size: int, k: int) -> str:
+    """SQL that cuts the ranks into ``k`` groups as ``ntile`` would, counting from 0."""
+    ends = (group * (size // k) + min(group, size % k) for group in range(1, k + 1))
+    return " + ".join(f"int(_rank > {end})" for end in ends)
+
+
 def _standardize(rows: DataFrame, measures: Sequence[str]) -> tuple[int, list[str]]:
     """The number of rows, and SQL for each measure's z-score."""
     names = [quoted(name) for name in measures]

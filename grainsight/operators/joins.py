@@ -101,7 +101,8 @@ def attach_geometry(df: DataFrame, shapes: DataFrame, key: str = "iso_code") ->
     """Every shape with its rows of ``df``. Shapes without data stay; data without a shape is lost.
 
     Spark cannot broadcast the preserved side of an outer join, so a plain one would shuffle ``df``
-    on a few hundred codes. Instead the blank shapes are added to an inner join.
+    on a few hundred codes. Instead the blank shapes are added to an inner join. That reads both inputs
+    twice, so materialize them if they are costly.
     """
     filled = lookup(df, shapes, [key], "inner", null_safe=True)
     blank = _join(shapes, df.select(quoted(key)).distinct(), [key], "left_anti", null_safe=True)

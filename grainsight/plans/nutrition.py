@@ -60,7 +60,7 @@ def stunting_map(
     rows = indicators.one_series(read_input(spark, data_dir, "indicator_wide", landed))
     outlines = materialize(places.map_outlines(read_input(spark, data_dir, "map_shapes", landed_shapes)))
     on_the_map = lookup(rows, outlines.select("iso_code"), ["iso_code"], "left_semi")
-    report = materialize(attach_geometry(indicators.latest_cells(on_the_map).drop(*SERIES), outlines))
+    report = attach_geometry(materialize(indicators.latest_cells(on_the_map).drop(*SERIES)), outlines)
     write_csv(report, f"{folder_or_new(spark, output_dir)}/stunting_map")
     return report
 

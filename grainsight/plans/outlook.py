@@ -1,10 +1,13 @@
 """The economic outlook and its releases."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grainsight.analysis import revisions
 from grainsight.datasets import outlook
 from grainsight.datasets.outlook import MIN_YEAR, RELEASE, TARGET_YEAR
+from grainsight.operators.filters import filter_values
 from grainsight.runtime import folder_or_new
 from grainsight.sources.inputs import read_input
 from grainsight.sources.keyed_table import KeyedTable
@@ -54,13 +57,18 @@ def outlook_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.outlook_changes(read_table(spark, data_dir, "outlook_wide"))
 
 
-def outlook_release_upsert(spark: SparkSession, data_dir: str, *, state_dir: str | None = None) -> DataFrame:
-    """The current value of every figure: a stored table, to which the releases are applied in turn."""
-    wide = read_table(spark, data_dir, "outlook_wide")
+def outlook_release_upsert(
+    spark: SparkSession, data_dir: str, *, releases: Collection[str] | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """The current value of every figure: a stored table, to which the releases are applied in turn.
+
+    To bring an existing table up to date, it is enough to name the new ``releases``.
+    """
+    wide = filter_values(read_table(spark, data_dir, "outlook_wide"), "release_code", releases)
     versions = revisions.outlook_versions(outlook.figures(wide))
     path = f"{folder_or_new(spark, state_dir)}/outlook_current"
     table = KeyedTable(spark, path, versions.schema, revisions.merge_outlook)
     # There are two releases a year, so their codes are a short list however large each one is.
     for (release,) in sorted(wide.select("release_code").distinct().collect()):
-        table.upsert(versions.where(versions.release_code == release))
+        table.upsert(filter_values(versions, "release_code", release))
     return table.read().drop("row_id")

@@ -51,8 +51,12 @@ def income_levels(
 def sheet_layout_detection(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Where the header and the data of every sheet are, opened or not, found without fixed offsets.
 
-    A ``status`` other than ``ok`` or ``not_read`` means that a report would misread the sheet.
+    A ``status`` other than ``ok`` or ``not_read`` means that a job would misread the sheet. Those
+    sheets are also reported.
     """
+    output_dir = folder_or_new(spark, output_dir)
     opened = named_sheets(read_table(spark, data_dir, "sheet_rows"), None)
     grid = opened.unionByName(workbook_scan(spark, data_dir, output_dir=output_dir))
-    return check_layouts(detect_layouts(grid))
+    layouts = materialize(check_layouts(detect_layouts(grid)))
+    report_rejects(layouts.where("status NOT IN ('ok', 'not_read')"), output_dir, "sheet_layouts")
+    return layouts

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark drops a checkpoint once no DataFrame needs it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh compiles several hundred classes, which the default cache of 100 would keep evicting.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites makes every column expression several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

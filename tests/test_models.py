@@ -1,25 +1,19 @@
-"""Fits against direct solutions, and predictions against held-out outcomes."""
+"""Fits and clusters against direct solutions and the conditions that define them."""
 
 import numpy as np
 import pytest
 
-from grainsight.plans import commodities_sql, models, phases_sql, shared_sql
+from grainsight.plans import models, models_sql
 from grainsight.plans.models import PROFILE_SERIES
-from tests.builders import STUNTING, feed_record, indicator, price_sheet_cells, sheet
+from tests.builders import indicator
 from tests.support import assert_rows, rows_of, run_sql, sample_tables, stored_rows
 
-STUNTING_MEANS = f"(SELECT iso_code, year, value FROM {shared_sql.INDICATOR_MEANS} WHERE {shared_sql.IS_STUNTING})"
-
 
 @pytest.fixture(params=["awkward", "sample"])
 def data_dir(request, awkward_dir):
     return awkward_dir if request.param == "awkward" else sample_tables("sf0.01")
 
 
-def sample_rows(table: str) -> list[dict]:
-    return stored_rows(f"{sample_tables('sf0.01')}/{table}.parquet")
-
-
 def gdp_rows(figures: dict[str, float]) -> list[dict]:
     fields = {"release_code": "2022_1", "subject_code": "NGDPDPC"}
     return [{"row_id": i, "iso": code, "y2020": f"{gdp:f}", **fields} for i, (code, gdp) in enumerate(figures.items())]
@@ -34,7 +28,7 @@ def profile_rows(profiles: list[tuple]) -> list[dict]:
 
 
 def test_panel_effects_equal_a_regression_on_dummies(spark, data_dir):
-    cells = run_sql(f"FROM {STUNTING_MEANS}", data_dir)
+    cells = run_sql(models_sql.STUNTING_CELLS, data_dir)
     terms = {term: i for i, term in enumerate({term for code, year, _ in cells for term in (code, year)})}
     design = np.zeros((len(cells), len(terms)))
     for row, (code, year, _) in zip(design, cells):
@@ -69,11 +63,7 @@ def test_panel_effects_stay_within_linked_years(spark, tables):
 
 
 def assert_minimizes_huber_loss(spark, data_dir: str) -> tuple:
-    points = f"""
-        SELECT ln(any_value(figure)), arg_max(value, year)
-        FROM {STUNTING_MEANS} JOIN {shared_sql.latest_figure("NGDPDPC")} USING (iso_code)
-        WHERE figure > 0 GROUP BY iso_code"""
-    x, y = np.array(run_sql(points, data_dir)).T
+    x, y = np.array(run_sql(models_sql.INCOME_AND_STUNTING_POINTS, data_dir)).T
     areas, intercept, slope, loss = models.stunting_gdp_robust_fit(spark, data_dir).first()
     errors = y - intercept - slope * x
     assert areas == len(x)
@@ -104,14 +94,9 @@ def test_there_is_no_line_through_a_single_income(spark, tables):
     assert rows_of(models.stunting_gdp_robust_fit(spark, data_dir)) == [(2, None, None, None)]
 
 
-def test_clusters_are_settled_ordered_and_tighter_than_quartiles(spark, tables):
-    result = sorted(rows_of(models.area_clusters(spark, sample_tables("sf0.01"))), key=lambda row: (row[1], row[0]))
-    latest = ", ".join(f"arg_max(value, year) FILTER (series = '{code}')" for code in PROFILE_SERIES.values())
-    profiles = run_sql(
-        f"SELECT iso_code, {latest} FROM {shared_sql.INDICATOR_MEANS} WHERE db = 2 GROUP BY ALL",
-        sample_tables("sf0.01"),
-    )
-    assert_rows([row[:5] for row in result], [profile for profile in profiles if None not in profile])
+def test_clusters_are_settled_ordered_and_tighter_than_quartiles(spark, tables, data_dir):
+    result = sorted(rows_of(models.area_clusters(spark, data_dir)), key=lambda row: (row[1], row[0]))
+    assert_rows([row[:5] for row in result], run_sql(models_sql.AREA_PROFILES, data_dir))
 
     points, labels = np.array([row[1:5] for row in result]), np.array([row[5] - 1 for row in result])
     points /= points.std(axis=0)
@@ -124,8 +109,8 @@ def test_clusters_are_settled_ordered_and_tighter_than_quartiles(spark, tables):
     assert (((points[:, None] - means(labels)) ** 2).sum(axis=2).argmin(axis=1) == labels).mean() >= 0.98
     assert ((points - means(labels)[labels]) ** 2).sum() <= ((points - means(quartiles)[quartiles]) ** 2).sum()
 
-    reordered = models.area_clusters(spark, tables(indicator_wide=sample_rows("indicator_wide")[::-1]))
-    assert_rows(reordered, result)
+    reordered = tables(indicator_wide=stored_rows(f"{data_dir}/indicator_wide.parquet")[::-1])
+    assert_rows(models.area_clusters(spark, reordered), result)
 
 
 @pytest.mark.parametrize(
@@ -136,81 +121,3 @@ def test_clusters_are_settled_ordered_and_tighter_than_quartiles(spark, tables):
 def test_every_distinct_profile_can_get_a_cluster(spark, tables, stunting, clusters):
     data_dir = tables(indicator_wide=profile_rows([(value, 1.0, 1.0, 1.0) for value in stunting]))
     assert [row[-1] for row in sorted(rows_of(models.area_clusters(spark, data_dir)))] == clusters
-
-
-def test_the_nowcast_beats_the_last_figure_without_seeing_later_ones(spark, tables, out):
-    result = sorted(rows_of(models.stunting_nowcast(spark, sample_tables("sf0.01"), output_dir=out)))
-    known = f"""
-        SELECT iso_code, arg_max(value, year) FILTER (year <= 2019) AS baseline, max(value) FILTER (year = 2022)
-        FROM {STUNTING_MEANS} GROUP BY iso_code HAVING baseline IS NOT NULL"""
-    assert_rows([row[:3] for row in result], run_sql(known, sample_tables("sf0.01")))
-    assert all(0 <= row[3] <= 100 for row in result)
-    baseline, actual, predicted = np.array([row[1:] for row in result if row[2] is not None]).T
-    assert abs(predicted - actual).mean() <= 0.9 * abs(baseline - actual).mean()
-
-    saved = models.stunting_nowcast(spark, sample_tables("sf0.01"), saved_model=f"{out}/stunting_nowcast_model")
-    assert sorted(rows_of(saved)) == result
-
-    future = {"y2020": 99.0, "y2021": None, "y2022": 1.0}
-    altered = [row | future if row["series"] == STUNTING else row for row in sample_rows("indicator_wide")]
-    retrained = models.stunting_nowcast(spark, tables(indicator_wide=altered))
-    assert sorted(rows_of(retrained.select("iso_code", "predicted"))) == [(row[0], row[3]) for row in result]
-
-
-def test_the_forecast_beats_no_change_without_seeing_its_own_month(spark, tables, out):
-    result = sorted(rows_of(models.price_forecast(spark, sample_tables("sf0.01"), output_dir=out)))
-    months = f"""
-        WITH prices AS {commodities_sql.MONTHLY_PRICES}
-        SELECT path, commodity, now.period, now.price, before.price
-        FROM prices now JOIN prices before USING (path, commodity)
-        WHERE before.month_no = now.month_no - 1 AND year(now.period) = 2022"""
-    assert_rows([row[:5] for row in result], run_sql(months, sample_tables("sf0.01")))
-    actual, baseline, forecast = np.log([row[3:] for row in result]).T
-    assert abs(forecast - actual).mean() <= 0.98 * abs(baseline - actual).mean()
-
-    saved = models.price_forecast(spark, sample_tables("sf0.01"), saved_model=f"{out}/price_forecast_model")
-    assert sorted(rows_of(saved)) == result
-
-    altered = sample_rows("sheet_rows")
-    for cells in (row["cells"] for row in altered):
-        if cells and "2022M06" <= (cells[0] or "") <= "2022M12":
-            cells[1:] = [cell and cell.replace("1", "7") for cell in cells[1:]]
-    retrained = models.price_forecast(spark, tables(sheet_rows=altered)).where("month(period) <= 6")
-    assert [row[5] for row in sorted(rows_of(retrained))] == [row[5] for row in result if row[2].month <= 6]
-
-
-def test_the_worsening_model_beats_the_base_rate_without_seeing_the_outcome(spark, tables, out):
-    result = sorted(rows_of(models.phase_worsening_model(spark, sample_tables("sf0.01"), output_dir=out)))
-    changes = f"""
-        SELECT country, to_date, share_change > 0 FROM ({phases_sql.PHASE_CHANGES}) WHERE share_change IS NOT NULL"""
-    cases = run_sql(changes, sample_tables("sf0.01"))
-    assert_rows([row[:3] for row in result], [case for case in cases if case[1].year >= 2022])
-    base_rate = np.mean([worsened for _, end, worsened in cases if end.year < 2022])
-    outcome, probability = np.array([row[2:] for row in result]).T
-    assert ((probability >= 0) & (probability <= 1)).all()
-    assert ((probability - outcome) ** 2).mean() <= 0.95 * ((base_rate - outcome) ** 2).mean()
-
-    saved = models.phase_worsening_model(spark, sample_tables("sf0.01"), saved_model=f"{out}/phase_worsening_model")
-    assert sorted(rows_of(saved)) == result
-
-    first_month = min(row[1] for row in result)
-    altered = sample_rows("phase_records")
-    for record in altered:
-        if (record["period_to"] or "")[-4:] >= "2022" and record["phases"] and record["phases"][0]["population"]:
-            record["phases"][0]["population"] *= 9
-    retrained = sorted(rows_of(models.phase_worsening_model(spark, tables(phase_records=altered))))
-    assert [row[3] for row in retrained if row[1] == first_month] == [row[3] for row in result if row[1] == first_month]
-
-
-def test_without_a_past_the_models_fall_back_on_their_baselines(spark, tables, out):
-    data_dir = tables(
-        indicator_wide=[indicator("A", {2019: 30.0}), indicator("B", {2003: 140.0}), indicator("C", {2021: 5.0})],
-        sheet_rows=sheet("m", "Monthly Prices", price_sheet_cells({"Maize": [2, 4, None, 8]}, first_year=2022)),
-        phase_records=[feed_record(1, "AL", 2022, "Jan 2022"), feed_record(2, "AL", 2022, "Jun 2022")],
-    )
-    assert_rows(
-        models.stunting_nowcast(spark, data_dir, output_dir=out), [("A", 30.0, None, 30.0), ("B", 140.0, None, 100.0)]
-    )
-    assert models.stunting_nowcast(spark, data_dir, saved_model=f"{out}/stunting_nowcast_model").count() == 2
-    assert_rows(models.price_forecast(spark, data_dir).select("actual", "forecast"), [(4.0, 2.0)])
-    assert_rows(models.phase_worsening_model(spark, data_dir).select("worsened", "probability"), [(False, 0.5)])

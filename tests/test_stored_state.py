@@ -85,6 +85,13 @@ def test_upserts_survive_a_stop_late_rows_and_a_replay(
     assert_matches_sql(job(spark, first, state_dir=out), sql, awkward_dir)
 
 
+def test_releases_can_be_applied_by_name_in_any_order(spark, awkward_dir, out):
+    newest = outlook.outlook_release_upsert(spark, awkward_dir, releases=["2022_2"], state_dir=out)
+    assert_rows(newest.select("first_release").distinct(), [("2022_2",)])
+    table = outlook.outlook_release_upsert(spark, awkward_dir, releases=["2021_2", "2022_1"], state_dir=out)
+    assert_matches_sql(table, outlook_sql.OUTLOOK_RELEASE_UPSERT, awkward_dir)
+
+
 def test_facts_without_a_key_are_reported(spark, awkward_dir, out):
     fertilizer.fertilizer_revision_upsert(spark, awkward_dir, batches=1, state_dir=out)
     keyless = [row for row in ROWS["fertilizer_facts"] if None in row[:4]]

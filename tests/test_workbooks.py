@@ -93,7 +93,7 @@ def test_income_groups_come_from_the_first_columns_of_their_names(spark, tables,
     assert rejects(out, "economy_sheets", "path", "missing") == [("no code", ["Code"])]
 
 
-def test_changed_layouts_are_found_and_flagged(spark, tables):
+def test_changed_layouts_are_found_and_flagged(spark, tables, out):
     prices = [*price_sheet_cells({"Maize": [1, None, 3], "Rice": [4, None, 6]}), [], ["A note"]]
     budgets = [["Budgets"], [], [None, "Food", "Consumer expenditures3"], [None, "$", "$"], ["Aldora", "1", "2"]]
     rows = [
@@ -108,7 +108,9 @@ def test_changed_layouts_are_found_and_flagged(spark, tables):
     economies = workbook(
         {"List of economies": [["Code", "Income group"], ["ALD", "Low income"], [], ["BEV", "High income"]]}
     )
-    layouts = workbooks.sheet_layout_detection(spark, tables(sheet_rows=rows, workbooks=[("unopened", economies)]))
+    data_dir = tables(sheet_rows=rows, workbooks=[("unopened", economies)])
+    layouts = workbooks.sheet_layout_detection(spark, data_dir, output_dir=out)
+    assert len(rejects(out, "sheet_layouts", "path")) == 5
     assert_rows(
         layouts.select("path", "header_row", "first_data_row", "last_data_row", "data_rows", "status"),
         [
