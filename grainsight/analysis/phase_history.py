@@ -9,32 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from grainsight.datasets import phase_feed
+from grainsight.operators.batches import equal_blocks
 from grainsight.operators.joins import lookup
 from grainsight.operators.latest import latest_one, order_key
 from grainsight.runtime import materialize
 
-SCHEMA = (
+_SCHEMA = (
     "country string, version int, record_id bigint, replaced_by bigint, is_current boolean, "
     "year int, to_date date, phase_3plus bigint"
 )
-
-# Record ids are unique, so this is also the most rows that a block can have.
-IDS_PER_BLOCK = 65_536
-
 _CONTENT = ("country", "record_id", "year", "to_date", "phase_3plus")
 
 
 def history_schema() -> StructType:
     """The columns of the history."""
-    return StructType.fromDDL(SCHEMA)
+    return StructType.fromDDL(_SCHEMA)
 
 
-def new_versions(history: DataFrame, records: DataFrame, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
+def new_versions(history: DataFrame, records: DataFrame, blocks: int | None = None) -> DataFrame:
     """The rows that ``records`` add to ``history``, and the versions that they close.
 
     Batches must come in feed order. Records up to an area's current one count as seen, so a batch
-    that is applied again gives no rows.
+    that is applied again gives no rows. By default there are four ``blocks`` per shuffle partition.
     """
+    blocks = blocks or 4 * int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     current = materialize(history.where("is_current"))
     batch = phase_feed.flatten(records).where("country IS NOT NULL").selectExpr(*_CONTENT)
     unseen = lookup(batch, current.selectExpr("country", "record_id AS seen_id"), ["country"]).where(
@@ -44,7 +42,7 @@ def new_versions(history: DataFrame, records: DataFrame, ids_per_block: int = ID
     rows = current.selectExpr(*_CONTENT, "version AS step", "false AS is_new").unionByName(
         unseen.selectExpr(*_CONTENT, "1 AS step", "true AS is_new")
     )
-    candidates = materialize(_runs_within_blocks(rows, ids_per_block))
+    candidates = materialize(_runs_within_blocks(equal_blocks(records, "record_id", blocks).transform(rows)))
     return (
         candidates.join(_surviving_runs(candidates), "run_id")
         .selectExpr("*", "coalesce(next_in_run, next_run_id) AS replaced_by")
@@ -65,7 +63,7 @@ def merge_versions(rows: DataFrame) -> DataFrame:
     return latest_one(rows, ["country", "version"], ["replaced_by"])
 
 
-def _runs_within_blocks(rows: DataFrame, ids_per_block: int) -> DataFrame:
+def _runs_within_blocks(rows: DataFrame) -> DataFrame:
     """The rows that no earlier row of their block outranks.
 
     Those of equal recency form a run, which is named by its first record. Earlier blocks can only
@@ -75,7 +73,7 @@ def _runs_within_blocks(rows: DataFrame, ids_per_block: int) -> DataFrame:
     in_run = "OVER (PARTITION BY country, block, recency ORDER BY record_id)"
     recency = order_key(["year", "to_date"], nulls_high=True)
     return (
-        rows.selectExpr("*", f"record_id - pmod(record_id, {int(ids_per_block)}) AS block", f"{recency} AS recency")
+        rows.selectExpr("*", f"{recency} AS recency")
         .selectExpr("*", f"max(recency) {in_block} AS highest")
         .where("recency = highest")
         .selectExpr(

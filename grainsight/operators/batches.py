@@ -1,9 +1,12 @@
-"""Cutting a table into consecutive batches."""
+"""Cutting a table into consecutive parts."""
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainsight.functions.names import column
+from grainsight.functions.names import column, quoted
 
 
 def split_by_range(df: DataFrame, name: str, batches: int) -> list[DataFrame]:
@@ -20,3 +23,9 @@ def split_by_range(df: DataFrame, name: str, batches: int) -> list[DataFrame]:
         parts.append(rest.where(value <= bound))
         rest = df.where(value > bound)
     return [*parts, rest]
+
+
+def equal_blocks(df: DataFrame, name: str, blocks: int) -> Bucketizer:
+    """A step that adds ``block``, which rises with a numeric column and cuts ``df`` into about equal parts."""
+    bounds = df.approxQuantile(quoted(name), [i / blocks for i in range(blocks)], 0.1 / blocks)
+    return Bucketizer(splits=[-math.inf, *sorted(set(bounds) or [0]), math.inf], inputCol=name, outputCol="block")

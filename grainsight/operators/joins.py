@@ -27,6 +27,11 @@ _MAX_SLICES = 8192
 _MAX_HOT_KEYS = 10_000
 
 
+def is_tiny(table: DataFrame) -> bool:
+    """Whether everything that ``table`` reads is so small that it fits one task, even unpacked."""
+    return input_bytes(table) * _EXPANSION <= _broadcast_limit(table)
+
+
 def lookup(
     df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, null_safe: bool = False
 ) -> DataFrame:
@@ -39,7 +44,7 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Null keys match nothing unless
     ``null_safe`` is set.
     """
-    if not _is_tiny(table):
+    if not is_tiny(table):
         table = materialize(table)
         if _measured_bytes(table) > _broadcast_limit(table):
             return salted_join(df, table, keys, how, null_safe=null_safe)
@@ -76,7 +81,7 @@ def many_to_many_join(
 
     Each side's rows of a hot key are cut into slices, and every pair of slices is joined on its own.
     """
-    if _is_tiny(left) and _is_tiny(right):
+    if is_tiny(left) and is_tiny(right):
         return _join(left, right, keys, "inner", null_safe)
     hot_keys = _hot_keys([left, right], keys, rows_per_slice)
     left, right = _cut(left, right, hot_keys, keys, side=0)
@@ -158,10 +163,6 @@ def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def _is_tiny(table: DataFrame) -> bool:
-    return input_bytes(table) * _EXPANSION <= _broadcast_limit(table)
-
-
 def _measured_bytes(table: DataFrame) -> int:
     row_bytes = f"octet_length(CAST(struct(*) AS STRING)) + {_ROW_OVERHEAD_BYTES}"
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

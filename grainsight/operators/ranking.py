@@ -1,13 +1,14 @@
 """Sorting, numbering and top-k. Missing values always sort last."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainsight.functions.names import column, quoted
+from grainsight.functions.names import ColumnOrName, column, quoted
 from grainsight.operators.filters import drop_missing, filter_positive
-from grainsight.operators.joins import lookup
+from grainsight.operators.joins import is_tiny, lookup
 from grainsight.runtime import materialize
 
 
@@ -59,44 +60,41 @@ def append_benchmark(
     """Put each group's benchmark rows after its ranking, whatever their value.
 
     The result has the columns of ``benchmark``, then ``is_benchmark`` and ``position``, which runs
-    through both parts. Identical rows cross the shuffle as one row with a count.
+    through both parts.
     """
     columns = [quoted(name) for name in benchmark.columns]
     rows = ranking.selectExpr(*columns, "false AS is_benchmark").unionByName(
         benchmark.selectExpr(*columns, "true AS is_benchmark")
     )
-    so_far = (
-        Window.partitionBy(*map(quoted, group))
-        .orderBy("is_benchmark", *_ordering([measure], ties))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        rows.groupBy(*columns, "is_benchmark")
-        .agg(F.expr("count(*) AS _copies"))
-        .withColumn("_last", F.sum("_copies").over(so_far))
-        .withColumn("position", F.expr("explode(sequence(int(_last - _copies + 1), int(_last)))"))
-        .drop("_copies", "_last")
-    )
+    return number_within(rows, group, [column("is_benchmark"), *_ordering([measure], ties)], "position")
+
+
+def number_within(df: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """``row_number`` within each group, for groups that may be too large for one task."""
+    keys = [column(key) for key in group]
+    if is_tiny(df):
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*map(column, order))))
+    numbered = number_rows(df, [*keys, *order], "_overall")
+    starts = numbered.groupBy(*keys).agg(F.expr("min(_overall) AS _group_start"))
+    within = lookup(numbered, starts, group, null_safe=True)
+    return within.withColumn(name, F.expr("int(_overall - _group_start + 1)")).drop("_overall", "_group_start")
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 by ``order``, ascending, without gathering them in one task.
+def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number all rows from 1 by ``order``, without gathering them in one task.
 
     Each partition of a distributed sort numbers its own rows and adds the sizes of those before it.
     """
     # An id holds its partition's number above bit 33 and the row's place in the partition below.
     placed = materialize(
-        sort_rows(df, ascending=order).selectExpr(
+        df.orderBy(*map(column, order)).selectExpr(
             "*", "spark_partition_id() AS _part", f"monotonically_increasing_id() % {2**33} AS _place"
         )
     )
-    starts, rows_before = [], 0
-    for part, size in sorted(placed.groupBy("_part").count().collect()):
-        starts.append(f"({part}, {rows_before + 1}L)")
-        rows_before += size
-    offsets = df.sparkSession.sql(f"VALUES {', '.join(starts) or '(0, 1L)'} AS offsets(_part, _start)")
-    numbered = lookup(placed, offsets, ["_part"]).withColumn(name, F.expr("_start + _place"))
-    return numbered.drop("_part", "_place", "_start")
+    sizes = dict(placed.groupBy("_part").count().collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
+    number = F.expr(f"array({', '.join(map(str, starts))})[_part] + _place")
+    return placed.withColumn(name, number).drop("_part", "_place")
 
 
 def _ordering(descending: Sequence[str], ascending: Sequence[str]) -> list[Column]:

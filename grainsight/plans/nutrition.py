@@ -39,12 +39,12 @@ def stunting_ranking(
 ) -> DataFrame:
     """The countries with the highest latest stunting rate, then the regional benchmark.
 
-    Writes ``stunting_top_countries_bar`` as one file in ranking order.
+    Writes ``stunting_top_countries_bar`` in ranking order.
     """
     rows = indicators.one_series(read_input(spark, data_dir, "indicator_wide", landed), series, db)
     ranking = indicators.country_ranking(rows, read_table(spark, data_dir, "countries"), count, benchmark)
     report = materialize(ranking.selectExpr("position", "iso_code", "country_name", "year", "value"))
-    write_csv(report.coalesce(1), f"{folder_or_new(spark, output_dir)}/{RANKING_OUTPUT}", order_by=["position"])
+    write_csv(report.orderBy("position"), f"{folder_or_new(spark, output_dir)}/{RANKING_OUTPUT}")
     return report
 
 

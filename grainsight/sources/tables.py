@@ -1,5 +1,6 @@
 """Parquet tables. An input folder holds each table as a file or folder called ``<name>.parquet``."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Some clusters switch the marker off, and stored state relies on it.
@@ -13,7 +14,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns that it really has, so that jobs can check them."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"The input table {name} is missing: there is no {path}.") from None
+        raise
 
 
 def write_table(df: DataFrame, path: str, **options) -> DataFrame:

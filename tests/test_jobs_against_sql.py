@@ -40,7 +40,14 @@ def test_on_sample_tables(spark, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["add_gdp", "commodity_prices", "pair_measures", "stream_link_downloads", "stunting_map"]
+    "name", [
+        "add_gdp",
+        "commodity_prices",
+        "pair_measures",
+        "stream_link_downloads",
+        "stunting_map",
+        "top_k_per_series",
+    ]
 )
 def test_when_nothing_fits_a_broadcast(spark, awkward_dir, no_broadcast, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), statement_of(name), awkward_dir)

@@ -66,6 +66,11 @@ def test_a_missing_column_stops_the_refresh_before_it_writes(spark, awkward_dir,
     assert not Path(out).exists()
 
 
+def test_a_missing_table_is_named(spark, tmp_path, out):
+    with pytest.raises(FileNotFoundError, match="The input table countries is missing"):
+        refresh_all_reports(spark, str(tmp_path), output_dir=out)
+
+
 def test_any_job_runs_from_the_command_line(spark, awkward_dir, out):
     main(["run", "import_dependence", awkward_dir, "years=[2013]", "fertilizers=Urea", "--save", out])
     assert {row["fertiliser"] for row in stored_rows(out)} == {"Urea"}

@@ -107,10 +107,10 @@ def test_the_history_is_extended_and_a_replay_adds_nothing(spark, tables, awkwar
     assert phase_history.new_versions(history, read_table(spark, awkward_dir, "phase_records")).isEmpty()
 
 
-@pytest.mark.parametrize("ids_per_block", [1, 10**7])
-def test_the_history_does_not_depend_on_the_block_size(spark, awkward_dir, ids_per_block):
+@pytest.mark.parametrize("blocks", [1, 500])
+def test_the_history_does_not_depend_on_the_block_size(spark, awkward_dir, blocks):
     records = read_table(spark, awkward_dir, "phase_records")
-    versions = phase_history.new_versions(no_rows(spark, phase_history.history_schema()), records, ids_per_block)
+    versions = phase_history.new_versions(no_rows(spark, phase_history.history_schema()), records, blocks)
     assert_matches_sql(versions, phases_sql.PHASE_SNAPSHOT_HISTORY, awkward_dir)
 
 
