@@ -13,7 +13,8 @@ from grainsight.operators.columns import compute_once, require_columns
 from grainsight.operators.filters import drop_missing, filter_range, filter_values
 from grainsight.operators.joins import lookup
 from grainsight.operators.latest import as_of_year
-from grainsight.operators.reshape import unpivot_years, year_columns
+from grainsight.operators.reshape import latest_year_cell, unpivot_years, year_columns
+from grainsight.runtime import materialize
 
 RELEASE = "2022_1"
 TARGET_YEAR = 2022
@@ -47,21 +48,17 @@ def figures(wide: DataFrame, min_year: int = 1, max_year: int = 9999) -> DataFra
 
     The columns are ``row_id``, ``release_code``, ``indicator``, ``iso_code``, ``year`` and ``value``.
     """
-    require_columns(wide.columns, KEY_COLUMNS, "outlook_wide")
-    years = year_columns(wide, "outlook_wide")
-    # A filter on the unpivoted year would not keep the other year columns from being read.
-    unwanted = [name for year, name in years.items() if not min_year <= year <= max_year]
-    if len(unwanted) < len(years):
-        wide = wide.drop(*unwanted)
-    cells = unpivot_years(drop_missing(wide, "iso", "subject_code"), KEY_COLUMNS)
+    cells = unpivot_years(_keyed_rows(wide, min_year, max_year), KEY_COLUMNS)
     numbers = compute_once(filter_range(cells, "year", min_year, max_year), "value", parse_number_lenient("value"))
     return drop_missing(numbers, "value").withColumnsRenamed(PANEL_NAMES)
 
 
 def latest_figures(wide: DataFrame, target_year: int = TARGET_YEAR, min_year: int = MIN_YEAR) -> DataFrame:
     """Per release, indicator and area, the :func:`figures` of the latest year up to ``target_year``."""
-    keys = ["release_code", "indicator", "iso_code"]
-    return as_of_year(figures(wide, min_year, target_year), keys, target_year, min_year)
+    rows = _keyed_rows(wide, min_year, target_year)
+    numbers = rows.withColumns({name: parse_number_lenient(name) for name in year_columns(rows).values()})
+    cells = materialize(latest_year_cell(numbers, KEY_COLUMNS).withColumnsRenamed(PANEL_NAMES))
+    return as_of_year(cells, ["release_code", "indicator", "iso_code"], target_year, min_year)
 
 
 def gdp_rows(wide: DataFrame, measures: Sequence[str], release: str = RELEASE) -> DataFrame:
@@ -97,6 +94,18 @@ def add_gdp(
     return lookup(df, gdp_by_area(wide, measures, **choice).withColumnRenamed("iso_code", code), [code])
 
 
+def _keyed_rows(wide: DataFrame, min_year: int, max_year: int) -> DataFrame:
+    """The rows with an area and a subject, without the year columns outside the span if any lie inside.
+
+    A filter on the unpivoted year alone would not keep those columns from being read.
+    """
+    require_columns(wide.columns, KEY_COLUMNS, "outlook_wide")
+    years = year_columns(wide, "outlook_wide")
+    outside = [name for year, name in years.items() if not min_year <= year <= max_year]
+    rows = drop_missing(wide, "iso", "subject_code")
+    return rows.drop(*outside) if len(outside) < len(years) else rows
+
+
 def _as_measures(cells: DataFrame) -> DataFrame:
     in_billions = column("indicator") == GDP_SUBJECTS["gdp"]
     return cells.withColumns(

@@ -11,6 +11,7 @@ from grainsight.operators.filters import filter_values
 from grainsight.operators.reshape import record_to_rows
 from grainsight.runtime import spread
 
+# The keys of a record that become rows.
 INDICATORS = (
     "projected_period_dates",
     "population",

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from grainsight.datasets.places import AREA_NAMES
 from grainsight.functions.numbers import parse_censored
 from grainsight.functions.text import recode, sentinel_to_null
-from grainsight.operators.columns import require_columns, select_strict
+from grainsight.operators.columns import compute_once, require_columns, select_strict
 from grainsight.operators.filters import filter_values
 from grainsight.operators.joins import pair_measures
+from grainsight.runtime import materialize
 
 # The publisher's labels of the two headline measures.
 RATE = "Prevalence of undernourishment (percent) (annual value)"
@@ -18,14 +19,10 @@ FACT_COLUMNS = ("area", "item", "year", "value")
 
 def clean(facts: DataFrame) -> DataFrame:
     """The facts with ``value`` as a number and the published ``value_text``, without :func:`bad_values`."""
-    parsed = select_strict(facts, FACT_COLUMNS, "undernourishment_facts").withColumns(
-        {
-            "area": recode("area", AREA_NAMES),
-            "value": parse_censored("value"),
-            "value_text": sentinel_to_null("value", ""),
-        }
+    named = select_strict(facts, FACT_COLUMNS, "undernourishment_facts").withColumns(
+        {"area": recode("area", AREA_NAMES), "value_text": sentinel_to_null("value", "")}
     )
-    return parsed.where("value_text IS NULL OR value IS NOT NULL")
+    return compute_once(named, "value", parse_censored("value")).where("value_text IS NULL OR value IS NOT NULL")
 
 
 def bad_values(facts: DataFrame) -> DataFrame:
@@ -36,5 +33,6 @@ def bad_values(facts: DataFrame) -> DataFrame:
 
 def rate_and_headcount(cleaned: DataFrame) -> DataFrame:
     """Every rate (``_pct``) beside every headcount (``_mil``) of the same area and year."""
-    rate, headcount = (filter_values(cleaned, "item", item).drop("item") for item in (RATE, HEADCOUNT))
+    both = materialize(filter_values(cleaned, "item", [RATE, HEADCOUNT]))
+    rate, headcount = (filter_values(both, "item", item).drop("item") for item in (RATE, HEADCOUNT))
     return pair_measures(rate, headcount, ["area", "year"], ("_pct", "_mil"))

@@ -25,6 +25,7 @@ MONTHLY_PRICES = f"""(
     SELECT path, commodity, period, arg_max(c.price, row_idx) AS price, 12 * year(period) + month(period) AS month_no
     FROM {_price_cells("name")} c WHERE c.price > 0 GROUP BY ALL)"""
 
+# The columns of an index sheet after the month code, in sheet order.
 INDEX_NAMES = (
     "energy",
     "non_energy",

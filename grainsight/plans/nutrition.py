@@ -120,7 +120,7 @@ def undernourishment_trend(
     facts = filter_values(read_input(spark, data_dir, "undernourishment_facts", landed), "area", area)
     report, _ = run_together(
         spark,
-        lambda: materialize(hunger.rate_and_headcount(hunger.clean(facts))),
+        lambda: hunger.rate_and_headcount(hunger.clean(facts)),
         lambda: report_rejects(hunger.bad_values(facts), output_dir, "undernourishment_trend"),
     )
     write_csv(report, f"{output_dir}/undernourishment_world", order_by=["year"])

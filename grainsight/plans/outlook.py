@@ -34,10 +34,16 @@ def outlook_panel(
 
 
 def as_of_year(
-    spark: SparkSession, data_dir: str, *, target_year: int = TARGET_YEAR, min_year: int = MIN_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    indicators: Collection[str] | None = None,
+    target_year: int = TARGET_YEAR,
+    min_year: int = MIN_YEAR,
 ) -> DataFrame:
-    """Every indicator's latest value up to the target year, per area, in every release."""
-    return outlook.latest_figures(read_table(spark, data_dir, "outlook_wide"), target_year, min_year)
+    """The latest value up to the target year, per area and release, of all indicators or those listed."""
+    wide = filter_values(read_table(spark, data_dir, "outlook_wide"), "subject_code", indicators)
+    return outlook.latest_figures(wide, target_year, min_year)
 
 
 def gdp_latest(

@@ -56,7 +56,8 @@ def phase_snapshot_valid(
     spark: SparkSession, data_dir: str, *, as_of: Day = AS_OF, landed: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """The latest analysis of every area, if still valid on the day ``as_of``. Writes ``IPC_table``."""
-    valid = materialize(phase_feed.filter_still_valid(phase_snapshot(spark, data_dir, landed=landed), as_of))
+    records = read_input(spark, data_dir, "phase_records", landed)
+    valid = materialize(phase_feed.snapshot(records, read_table(spark, data_dir, "countries"), valid_on=as_of))
     write_csv(valid, f"{folder_or_new(spark, output_dir)}/IPC_table", order_by=["iso_code"])
     return valid
 

@@ -19,14 +19,11 @@ def read_arrivals(
 ) -> DataFrame:
     """Stream the files of a table, in about ``batches`` micro-batches for what is there now.
 
-    A table that is a folder is watched in place. A single file can't be read in parts, so it is first
-    cut into several under ``job_dir``, once.
+    A table that is a folder is watched in place, and grows by new files.
     """
     path = table_path(data_dir, name)
     if filesystem.is_file(spark, path):
-        whole, path = spark.read.schema(schema).parquet(path), f"{job_dir}/arrivals"
-        if not filesystem.is_complete(spark, path):
-            write_table(whole, path, maxRecordsPerFile=math.ceil(whole.count() / batches))
+        path = _in_parts(spark, path, schema, f"{job_dir}/arrivals", batches)
     files = len(spark.read.schema(schema).parquet(path).inputFiles())
     per_batch = min(max(math.ceil(files / batches), 1), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
@@ -43,3 +40,15 @@ def process_available(stream: DataFrame, apply_batch: Callable[[DataFrame, int],
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _in_parts(spark: SparkSession, file: str, schema: str, folder: str, parts: int) -> str:
+    """A copy of a single file in several, since a stream takes whole files. A restart reuses the copy."""
+    version = f"{filesystem.stored_bytes(spark, file)}-bytes"
+    if set(filesystem.child_names(spark, folder)) - {version}:
+        raise ValueError(f"{file} has changed since this stream began. A table that grows must be a folder.")
+    path = f"{folder}/{version}"
+    if not filesystem.is_complete(spark, path):
+        whole = spark.read.schema(schema).parquet(file)
+        write_table(whole, path, maxRecordsPerFile=math.ceil(whole.count() / parts))
+    return path

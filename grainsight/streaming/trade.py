@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from grainsight.analysis.trade import flow_totals
 from grainsight.datasets.fertilizer import FLOWS, PAIR, dependence, usable_facts
-from grainsight.operators.filters import filter_range
-from grainsight.operators.joins import lookup
-from grainsight.runtime import folder_or_new, materialize
+from grainsight.runtime import folder_or_new
 from grainsight.sources.keyed_table import BatchLog, KeyedTable
 from grainsight.sources.schemas import FERTILIZER_FACTS
 from grainsight.streaming.arrivals import BATCHES, process_available, read_arrivals
@@ -70,12 +68,10 @@ def _with_dependence(totals: DataFrame) -> DataFrame:
 def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """The distinct rows of a batch that are not among the ``earlier`` ones.
 
-    A repeat has the same fetch day as its original, so files outside the batch's span of days are
-    skipped and only rows of its own days are shuffled.
+    A repeat has the same fetch day as its original, so only the batch's own days are read back.
     """
-    days = materialize(batch.select("fetch_date").distinct())
-    span = days.selectExpr("min(fetch_date)", "max(fetch_date)").first()
-    same_days = lookup(filter_range(earlier, "fetch_date", *span), days, ["fetch_date"], "left_semi")
+    days = [f"DATE '{day}'" for day in batch.selectExpr("collect_set(fetch_date)").first()[0]]
+    same_days = earlier.where(f"fetch_date IN ({', '.join(days) or 'NULL'})")
     both = batch.selectExpr("*", "true AS is_new").unionByName(same_days.selectExpr("*", "false AS is_new"))
     return both.groupBy(*batch.columns).agg(F.expr("every(is_new) AS is_new")).where("is_new").drop("is_new")
 

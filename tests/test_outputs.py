@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from grainsight.datasets import phase_feed
 from grainsight.datasets.fertilizer import FLOWS
 from grainsight.operators.columns import MissingColumnsError
 from grainsight.plans import commodities, fertilizer, indicators, nutrition, outlook, phases, price_index, spending
+from grainsight.sources.tables import read_table
 from tests.builders import COUNTRIES, NOON, POTASH, feed_record, indicator, price_sheet_cells, sheet
 from tests.support import assert_rows, read_csv_files, rejects, rows_of, stored_rows
 
@@ -102,6 +104,14 @@ def test_validity_depends_on_the_given_day_and_never_falls_back(spark, tables):
     )
 
 
+def test_a_snapshot_can_keep_all_valid_analyses_of_an_area(spark, tables):
+    records = [feed_record(i, "AL", 2020, end) for i, end in enumerate(["Jan 2019", "Dec 2019", "Jun 2020"])]
+    data_dir = tables(countries=COUNTRIES, phase_records=records)
+    inputs = (read_table(spark, data_dir, name) for name in ("phase_records", "countries"))
+    valid = phase_feed.snapshot(*inputs, latest=False, valid_on="2020-01-01")
+    assert_rows(valid.select("iso_code", "to_date"), [("ALD", date(2019, 12, 1)), ("ALD", date(2020, 6, 1))])
+
+
 def test_every_record_is_either_accepted_or_in_quarantine(spark, awkward_dir, out):
     phases.phase_record_validation(spark, awkward_dir, output_dir=out)
     accepted, quarantine = (stored_rows(f"{out}/phase_records_{name}") for name in ("accepted", "quarantine"))
@@ -197,6 +207,8 @@ def test_gdp_of_another_release_and_span(spark, tables):
         [("ALD", "gdp", 2015, 1002.5e9)],
     )
     assert outlook.gdp_latest(spark, data_dir, release="2021_2", target_year=2016).isEmpty()
+    assert_rows(outlook.as_of_year(spark, data_dir, indicators=["NGDPD"], min_year=2000).select("value"), [(3.0,)])
+    assert outlook.as_of_year(spark, data_dir, indicators=["DEBT"], min_year=2000).isEmpty()
 
 
 def test_an_export_leaves_no_folder_of_an_earlier_run(spark, tables, settings, out):

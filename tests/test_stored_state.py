@@ -145,3 +145,15 @@ def test_a_stream_goes_on_after_a_stop_without_losing_or_doubling_rows(
         note.unlink()
     arrive(2)
     assert_matches_sql(job(spark, data_dir, state_dir=out), sql, awkward_dir)
+
+
+def test_a_single_file_is_streamed_in_parts_once_and_must_not_change(spark, tables, out):
+    data_dir = tables(fertilizer_facts=ROWS["fertilizer_facts"])
+    for _ in range(2):
+        result = trade.stream_import_dependence(spark, data_dir, batches=3, state_dir=out)
+    assert len(list(Path(out).glob("*/progress/commits/[0-9]"))) == 3
+    assert_matches_sql(result, trade_sql.STREAM_IMPORT_DEPENDENCE, data_dir)
+
+    write_rows(f"{data_dir}/fertilizer_facts.parquet", "fertilizer_facts", ROWS["fertilizer_facts"][:5])
+    with pytest.raises(ValueError, match="must be a folder"):
+        trade.stream_import_dependence(spark, data_dir, state_dir=out)
