@@ -19,7 +19,7 @@ from grainsight.datasets.indicators import (
     year_values,
 )
 from grainsight.datasets.places import add_income_level
-from grainsight.functions.arithmetic import snap_to_zero
+from grainsight.functions.arithmetic import snap_to_zero, varies
 from grainsight.functions.names import column, quoted
 from grainsight.operators.aggregates import roll_up
 from grainsight.operators.columns import compute_once
@@ -106,18 +106,15 @@ def correlates(wide: DataFrame, series: str, db: int) -> DataFrame:
     target = mean_cells(one_series(wide, series, db), ["iso_code"]).selectExpr("iso_code", f"{year_values(wide)} AS y")
     others = wide.where((column("db") != db) | (column("series") != series))
     common_years = "filter(arrays_zip(x, y), p -> p.x IS NOT NULL AND p.y IS NOT NULL)"
+    # In ANSI mode, Spark's own ``corr`` fails the job on a constant series.
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    correlation = F.when(varies("x") & varies("y"), pearson)
     return (
         lookup(mean_cells(others).selectExpr(*AREA_SERIES, f"{year_values(wide)} AS x"), target, ["iso_code"], "inner")
         .selectExpr(*SERIES, f"posexplode({common_years}) AS (place, p)")
+        .selectExpr(*SERIES, "place", "p.*")
         .groupBy(*SERIES)
-        .agg(
-            F.expr("count(*) AS pairs"),
-            F.expr("count_if(place = 0) AS areas"),
-            F.expr(
-                """if(min(p.x) < max(p.x) AND min(p.y) < max(p.y),
-                      try_divide(covar_pop(p.x, p.y), stddev_pop(p.x) * stddev_pop(p.y)), NULL) AS correlation"""
-            ),
-        )
+        .agg(F.expr("count(*) AS pairs"), F.expr("count_if(place = 0) AS areas"), correlation.alias("correlation"))
         .withColumn("correlation", snap_to_zero("correlation"))
     )
 

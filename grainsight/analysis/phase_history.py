@@ -14,6 +14,8 @@ from grainsight.operators.joins import lookup
 from grainsight.operators.latest import latest_one, order_key
 from grainsight.runtime import materialize
 
+KEY = ("country", "version")
+
 _SCHEMA = (
     "country string, version int, record_id bigint, replaced_by bigint, is_current boolean, "
     "year int, to_date date, phase_3plus bigint"
@@ -30,10 +32,11 @@ def new_versions(history: DataFrame, records: DataFrame, blocks: int | None = No
     """The rows that ``records`` add to ``history``, and the versions that they close.
 
     Batches must come in feed order. Records up to an area's current one count as seen, so a batch
-    that is applied again gives no rows. By default there are four ``blocks`` per shuffle partition.
+    that is applied again gives no rows. Of ``history``, only each area's last open version is used, so
+    it needn't be merged. By default there are four ``blocks`` per shuffle partition.
     """
     blocks = blocks or 4 * int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    current = materialize(history.where("is_current"))
+    current = materialize(latest_one(history.where("is_current"), ["country"], ["version"]))
     batch = phase_feed.flatten(records).where("country IS NOT NULL").selectExpr(*_CONTENT)
     unseen = lookup(batch, current.selectExpr("country", "record_id AS seen_id"), ["country"]).where(
         "seen_id IS NULL OR record_id > seen_id"
@@ -60,7 +63,7 @@ def new_versions(history: DataFrame, records: DataFrame, blocks: int | None = No
 
 def merge_versions(rows: DataFrame) -> DataFrame:
     """One row per area and version; a closed version replaces its open self."""
-    return latest_one(rows, ["country", "version"], ["replaced_by"])
+    return latest_one(rows, KEY, ["replaced_by"])
 
 
 def _runs_within_blocks(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from grainsight.operators.countries import NOT_FOUND, convert_code, resolve_name
 from grainsight.operators.joins import lookup
 from grainsight.operators.latest import first_per_key, latest_one, order_key
 
+ALERT_KEY = ("country", "to_date", "kind")
+
 
 def crisis_series(records: DataFrame) -> DataFrame:
     """One row per ``country`` and ``to_date``, from its last usable record, with its ``crisis_share``.
@@ -111,9 +113,9 @@ def raise_alerts(records: DataFrame) -> DataFrame:
         'crisis', phase_3plus, 5 * phase_3plus >= analysed,
         'catastrophe', phase_5, phase_5 > 0) AS (kind, people, raised)"""
     alerts = phase_feed.measurable(records).selectExpr("*", kinds).where("raised")
-    return select_strict(alerts, ["country", "to_date", "kind", "record_id", "fetched_at", "people"], "phase_records")
+    return select_strict(alerts, [*ALERT_KEY, "record_id", "fetched_at", "people"], "phase_records")
 
 
 def first_alerts(alerts: DataFrame) -> DataFrame:
     """The earliest alert of each area, period and kind."""
-    return first_per_key(alerts, ["country", "to_date", "kind"], ["fetched_at", "record_id"])
+    return first_per_key(alerts, ALERT_KEY, ["fetched_at", "record_id"])

@@ -15,6 +15,7 @@ from grainsight.operators.reshape import year_columns
 
 OUTLOOK_KEY = ("iso_code", "indicator", "year")
 FERTILIZER_KEY = ("area", "item", "element", "year")
+PRICE_INDEX_KEY = ("url", "date")
 
 
 def outlook_changes(wide: DataFrame) -> DataFrame:
@@ -86,4 +87,4 @@ def merge_fertilizer(versions: DataFrame) -> DataFrame:
 
 def merge_price_index(lines: DataFrame) -> DataFrame:
     """Per address and date, the last line of the newest download wins as a whole."""
-    return latest_one(lines, ["url", "date"], ["fetched_at", "download_id", "line_no"])
+    return latest_one(lines, PRICE_INDEX_KEY, ["fetched_at", "download_id", "line_no"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from grainsight.functions.names import ColumnOrName, column
 
 NEGLIGIBLE = 1e-9
+_ROUNDING_ERROR = 1e-13
 
 
 def sum_columns(*terms: ColumnOrName) -> Column:
@@ -54,3 +55,9 @@ def snap_to_zero(value: ColumnOrName) -> Column:
     """Zero in place of floating-point residue."""
     value = column(value)
     return F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value)
+
+
+def varies(value: ColumnOrName) -> Column:
+    """An aggregate: whether the values differ by more than averaging or dividing equal ones could."""
+    value = column(value)
+    return F.max(value) - F.min(value) > F.max(F.abs(value)) * _ROUNDING_ERROR

@@ -3,23 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainsight.functions.arithmetic import percent_of
+from grainsight.functions.arithmetic import percent_of, varies
 from grainsight.operators.filters import filter_positive
 
-# Equal ratios can differ by this much after division, and still count as equal.
-_DIVISION_ERROR = 1e-14
-
 
 def fit_engel_curves(place_rows: DataFrame) -> DataFrame:
     """Per year, the least-squares ``intercept`` and ``slope`` with ``r_squared``; null where undefined."""
     points = filter_positive(place_rows, "total_cons_exp").select(
         "year", F.log("total_cons_exp").alias("x"), percent_of("food_exp", "total_cons_exp").alias("y")
     )
-    has_line = "min(x) < max(x)"
-    shares_vary = f"max(y) - min(y) > {_DIVISION_ERROR} * max(abs(y))"
     return points.groupBy("year").agg(
         F.expr("count(*) AS observations"),
-        F.expr(f"if({has_line}, regr_intercept(y, x), NULL) AS intercept"),
-        F.expr(f"if({has_line}, regr_slope(y, x), NULL) AS slope"),
-        F.expr(f"if({has_line} AND {shares_vary}, regr_r2(y, x), NULL) AS r_squared"),
+        F.when(varies("x"), F.regr_intercept("y", "x")).alias("intercept"),
+        F.when(varies("x"), F.regr_slope("y", "x")).alias("slope"),
+        F.when(varies("x") & varies("y"), F.regr_r2("y", "x")).alias("r_squared"),
     )

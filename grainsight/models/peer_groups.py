@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainsight.functions.names import quoted
+from grainsight.functions.arithmetic import varies
+from grainsight.functions.names import column, quoted
 from grainsight.operators.ranking import number_rows
 
 # The passes end when no more than this share of the rows lies nearer to another cluster's mean.
@@ -57,12 +58,11 @@ def _equal_groups(size: int, k: int) -> str:
 
 def _standardize(rows: DataFrame, measures: Sequence[str]) -> tuple[int, list[str]]:
     """The number of rows, and SQL for each measure's z-score."""
-    names = [quoted(name) for name in measures]
-    summaries = (f"(min({name}) < max({name}), avg({name}), stddev_pop({name}))" for name in names)
-    size, *moments = rows.selectExpr("count(*)", *summaries).first()
+    summaries = (F.struct(varies(name), F.avg(column(name)), F.stddev_pop(column(name))) for name in measures)
+    size, *moments = rows.agg(F.count("*"), *summaries).first()
     return size, [
-        f"({name} - {mean:.{_DIGITS}e}) / {deviation:.{_DIGITS}e}" if varies else "0D"
-        for name, (varies, mean, deviation) in zip(names, moments)
+        f"({quoted(name)} - {mean:.{_DIGITS}e}) / {deviation:.{_DIGITS}e}" if is_varying else "0D"
+        for name, (is_varying, mean, deviation) in zip(measures, moments)
     ]
 
 

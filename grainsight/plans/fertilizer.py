@@ -102,7 +102,8 @@ def fertilizer_revision_upsert(
     facts = read_table(spark, data_dir, "fertilizer_facts")
     versions = revisions.fertilizer_versions(facts)
     report_rejects(revisions.keyless_fertilizer_facts(facts), state_dir, "fertilizer_facts")
-    table = KeyedTable(spark, f"{state_dir}/fertilizer_current", versions.schema, revisions.merge_fertilizer)
+    path = f"{state_dir}/fertilizer_current"
+    table = KeyedTable(spark, path, versions.schema, revisions.FERTILIZER_KEY, revisions.merge_fertilizer)
     for batch in split_by_range(versions, "fetched_at", batches):
         table.upsert(batch)
     return table.read()

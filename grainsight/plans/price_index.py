@@ -69,7 +69,7 @@ def price_index_merge(
         for batch in split_by_range(downloads, "download_id", batches)
     ]
     path = f"{folder_or_new(spark, state_dir)}/price_index_current"
-    table = KeyedTable(spark, path, parts[0].schema, revisions.merge_price_index)
+    table = KeyedTable(spark, path, parts[0].schema, revisions.PRICE_INDEX_KEY, revisions.merge_price_index)
     for lines in parts:
         table.upsert(lines)
     return table.read().selectExpr("url", "date", *INDICES, "download_id")

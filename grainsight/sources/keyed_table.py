@@ -5,24 +5,28 @@ stopped job thus leaves a table as it was, and nothing that a reader may be usin
 One job at a time may write to a table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from grainsight.functions.names import quoted
+from grainsight.operators.joins import lookup
 from grainsight.sources import filesystem
 from grainsight.sources.tables import write_table
 
 _FULL, _CHANGES = "full", "changes"
 _MAX_PENDING_BATCHES = 32
-_MAX_PENDING_SHARE = 0.5
+
+# Sizes of the pending changes, as a share of the last full version.
+_FEW_CHANGES = 0.05
+_TOO_MANY_CHANGES = 0.5
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key.
+    """A table with one row per value of ``keys``.
 
     ``merge`` reduces rows of the table's ``schema`` to one per key. It must not matter to the result
     whether some of the rows have been merged before.
@@ -35,13 +39,25 @@ class KeyedTable:
     spark: SparkSession
     path: str
     schema: StructType
+    keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
-        """The current rows; none if nothing has been stored yet."""
+        """The current rows, if any. While changes are few, only the rows that they touch are shuffled."""
         folders = self._live_folders()
-        rows = self._scan(folders)
-        return self.merge(rows) if len(folders) > 1 else rows
+        if len(folders) < 2:
+            return self._scan(folders)
+        if self._pending_share(folders) > _FEW_CHANGES:
+            return self.merge(self._scan(folders))
+        full, changes = self._scan(folders[:1]), self._scan(folders[1:])
+        changed_keys = changes.select(*map(quoted, self.keys)).distinct().selectExpr("*", "true AS _changed")
+        marked = lookup(full, changed_keys, self.keys, null_safe=True)
+        touched, untouched = (marked.where(test).drop("_changed") for test in ("_changed", "_changed IS NULL"))
+        return untouched.unionByName(self.merge(touched.unionByName(changes)))
+
+    def read_unmerged(self) -> DataFrame:
+        """The last full version and the pending changes as stored, so a key may come more than once."""
+        return self._scan(self._live_folders())
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge ``rows`` into the table.
@@ -77,8 +93,11 @@ class KeyedTable:
     def _needs_full_version(self, folders: list[str]) -> bool:
         if len(folders) < 2:
             return not folders
+        return len(folders) > _MAX_PENDING_BATCHES or self._pending_share(folders) >= _TOO_MANY_CHANGES
+
+    def _pending_share(self, folders: list[str]) -> float:
         full, *pending = (filesystem.stored_bytes(self.spark, f"{self.path}/{name}") for name in folders)
-        return len(pending) >= _MAX_PENDING_BATCHES or sum(pending) >= full * _MAX_PENDING_SHARE
+        return sum(pending) / max(full, 1)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grainsight.analysis.phases import first_alerts, raise_alerts
+from grainsight.analysis.phases import ALERT_KEY, first_alerts, raise_alerts
 from grainsight.datasets import phase_feed
 from grainsight.runtime import folder_or_new
 from grainsight.sources.keyed_table import KeyedTable, no_rows
@@ -19,7 +19,7 @@ def stream_phase_snapshot(
     countries = read_table(spark, data_dir, "countries")
     records = read_arrivals(spark, data_dir, "phase_records", PHASE_RECORDS, job_dir, batches)
     schema = phase_feed.snapshot_candidates(no_rows(spark, records.schema), countries).schema
-    snapshot = KeyedTable(spark, f"{job_dir}/table", schema, lambda rows: phase_feed.keep_latest(rows, "iso_code"))
+    snapshot = KeyedTable(spark, f"{job_dir}/table", schema, ["iso_code"], _latest_per_area)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         snapshot.upsert(phase_feed.snapshot_candidates(batch, countries), batch_id)
@@ -34,6 +34,10 @@ def stream_phase_alerts(
     """One alert per area and period with a widespread crisis or any catastrophe; none is withdrawn."""
     job_dir = f"{folder_or_new(spark, state_dir)}/phase_alerts"
     raised = raise_alerts(read_arrivals(spark, data_dir, "phase_records", PHASE_RECORDS, job_dir, batches))
-    alerts = KeyedTable(spark, f"{job_dir}/table", raised.schema, first_alerts)
+    alerts = KeyedTable(spark, f"{job_dir}/table", raised.schema, ALERT_KEY, first_alerts)
     process_available(raised, alerts.upsert, job_dir)
     return alerts.read()
+
+
+def _latest_per_area(candidates: DataFrame) -> DataFrame:
+    return phase_feed.keep_latest(candidates, "iso_code")

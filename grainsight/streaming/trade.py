@@ -27,7 +27,7 @@ def stream_import_dependence(
     """
     job_dir = f"{folder_or_new(spark, state_dir)}/import_dependence"
     reports = usable_facts(read_arrivals(spark, data_dir, "fertilizer_facts", FERTILIZER_FACTS, job_dir, batches))
-    pairs = KeyedTable(spark, f"{job_dir}/table", _pair_totals(reports).schema, _add_pair_totals)
+    pairs = KeyedTable(spark, f"{job_dir}/table", _pair_totals(reports).schema, PAIR, _add_pair_totals)
     process_available(reports, lambda batch, batch_id: pairs.upsert(_pair_totals(batch), batch_id), job_dir)
     return pairs.read().select(*PAIR, "row_count", "last_fetched_at", "dependence")
 
@@ -40,7 +40,7 @@ def stream_feed_monitor(
     reports = read_arrivals(spark, data_dir, "fertilizer_facts", FERTILIZER_FACTS, job_dir, batches)
     reports = reports.selectExpr("*", "date(fetched_at) AS fetch_date")
     seen = BatchLog(spark, f"{job_dir}/seen", reports.schema)
-    days = KeyedTable(spark, f"{job_dir}/table", _quality_marks(reports).schema, _add_daily_counts)
+    days = KeyedTable(spark, f"{job_dir}/table", _quality_marks(reports).schema, ["fetch_date"], _add_daily_counts)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new_reports = seen.append(_unseen(batch, seen.read(before=batch_id)), batch_id)

@@ -68,9 +68,9 @@ def edit_distance(first: str, second: str) -> int:
 def test_suggestions_are_the_nearest_short_names(spark, tables):
     names = ["Adlora", "BÈVANIA", "Port,  Tiawan , Rep.", ",", "Cihna\t", "Dunholm", "😀hina", "x" * 150]
     data_dir = tables(
-        countries=COUNTRIES, undernourishment_facts=[(name,) for name in names], fertilizer_facts=ROWS[
-            "fertilizer_facts"
-        ]
+        countries=COUNTRIES,
+        undernourishment_facts=[(name,) for name in names],
+        fertilizer_facts=ROWS["fertilizer_facts"],
     )
     expected = []
     for (name,) in run_sql(f"SELECT name FROM ({countries_sql.RESOLVE_NAME}) WHERE match_count = 0", data_dir):

@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from grainsight.plans import models, models_sql
+from grainsight.plans import models, models_sql, nutrition, spending
 from grainsight.plans.models import PROFILE_SERIES
-from tests.builders import indicator
+from tests.builders import indicator, sheet
 from tests.support import assert_rows, rows_of, run_sql, sample_tables, stored_rows
 
 
@@ -94,6 +94,27 @@ def test_there_is_no_line_through_a_single_income(spark, tables):
     assert rows_of(models.stunting_gdp_robust_fit(spark, data_dir)) == [(2, None, None, None)]
 
 
+def test_repeats_of_one_value_do_not_make_a_correlation(spark, tables):
+    rates = [indicator(code, {2020: rate}) for code, rate in {"A": 1.0, "B": 2.0, "C": 4.0}.items()]
+    others = [indicator(code, {2020: 0.1}, "AVERAGED") for code in "AAABC"] + [
+        indicator(code, {2020: 7.0}, "FLAT") for code in "AB"
+    ]
+    result = nutrition.stunting_correlates(spark, tables(indicator_wide=rates + others))
+    assert_rows(result, [(2, "AVERAGED", 3, 3, None), (2, "FLAT", 2, 2, None)])
+
+
+def test_spending_curves_are_null_where_undefined(spark, tables):
+    def year(name: str, *amounts: tuple[str, str]) -> list[tuple]:
+        header = [None, "Expenditure on food2", "Consumer expenditures3"]
+        return sheet("budgets", name, [[], [], header, *(["place", *pair] for pair in amounts)])
+
+    rows = year("2001", ("1", "4"), ("2", "4")) + year("2002", ("0.07", "0.7"), ("1", "10")) + year(
+        "2003", ("1", "2"), ("2", "4")
+    )
+    curves = spending.food_share_curve(spark, tables(sheet_rows=rows))
+    assert_rows(curves, [(2001, 2, None, None, None), (2002, 2, 10.0, 0.0, None), (2003, 2, 50.0, 0.0, None)])
+
+
 def test_clusters_are_settled_ordered_and_tighter_than_quartiles(spark, tables, data_dir):
     result = sorted(rows_of(models.area_clusters(spark, data_dir)), key=lambda row: (row[1], row[0]))
     assert_rows([row[:5] for row in result], run_sql(models_sql.AREA_PROFILES, data_dir))

@@ -54,11 +54,15 @@ def test_small_batches_are_stored_as_changes_and_folded_in_later(spark, out):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = KeyedTable(spark, out, StructType.fromDDL("id bigint, n bigint"), add_up)
+    table = KeyedTable(spark, out, StructType.fromDDL("id bigint, n bigint"), ["id"], add_up)
     assert table.read().isEmpty()
     large, small = spark.range(50_000).selectExpr("id", "1L AS n"), frame(spark, "id bigint, n bigint", [(7, 10)])
-    for batch_id, batch in [(0, large), (1, small), (1, small), (0, large), (2, large), (3, small)]:
+    for batch_id, batch in [(0, large), (1, small), (1, small), (0, large)]:
         table.upsert(batch, batch_id)
+    assert_rows(table.read().groupBy("n").count(), [(1, 49_999), (11, 1)])
+
+    table.upsert(large, 2)
+    table.upsert(small, 3)
     kinds = [folder.name.partition("-")[2] for folder in sorted(Path(out).iterdir())]
     assert kinds == ["full", "changes", "changes", "full"]
     assert_rows(table.read().where("id IN (7, 8)"), [(7, 22), (8, 2)])
