@@ -4,8 +4,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Collection, Sequence
+from typing import Any, get_args, get_origin
 
 from grainsight.catalog import Job, jobs
 from grainsight.operators.columns import MissingColumnsError
@@ -83,10 +83,15 @@ def _parameter(job: Job, text: str) -> tuple[str, Any]:
     known = {p.name: p for p in inspect.signature(job).parameters.values() if p.kind is p.KEYWORD_ONLY}
     if name not in known:
         raise argparse.ArgumentTypeError(f"{job.__name__} has no parameter {name}; it takes: {', '.join(known)}")
-    # Text is taken as it is, since codes such as 2022_1 or 007 look like numbers.
-    if known[name].annotation not in (int, float, bool) and not value.startswith("["):
-        return name, value
     try:
-        return name, json.loads(value)
+        return name, _typed_value(value, known[name].annotation)
     except json.JSONDecodeError:
         raise argparse.ArgumentTypeError(f"the value of {name} must be JSON") from None
+
+
+def _typed_value(value: str, annotation: Any) -> Any:
+    """Text is taken as it is, since codes such as ``007`` look like numbers. One item may stand for a list."""
+    for option in (annotation, *get_args(annotation)):
+        if get_origin(option) in (Collection, Sequence):
+            return json.loads(value) if value.startswith("[") else [_typed_value(value, *get_args(option))]
+    return json.loads(value) if annotation in (int, float, bool) else value

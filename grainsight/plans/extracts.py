@@ -16,25 +16,15 @@ from grainsight.datasets import (
     phase_exports,
     phase_feed,
     places,
-    price_index,
     projections,
-    restrictions,
     spending,
     undernourishment,
 )
-from grainsight.datasets.downloads import files_of
 from grainsight.functions.arithmetic import sum_columns
 from grainsight.functions.phases import PHASES, RANKED_PHASES
 from grainsight.operators.aggregates import multi_year_mean, pivot_elements, pooled_share
-from grainsight.operators.columns import (
-    drop_unnamed,
-    lowercase_headers,
-    rename_positional,
-    select_existing,
-    select_strict,
-)
+from grainsight.operators.columns import rename_positional, select_existing, select_strict
 from grainsight.operators.countries import keep_countries
-from grainsight.operators.documents import csv_lines
 from grainsight.operators.filters import drop_missing, filter_not_equal, filter_positive, filter_range, filter_values
 from grainsight.operators.grids import cells_by_position, named_sheets, promote_header
 from grainsight.operators.joins import attach_geometry
@@ -90,29 +80,11 @@ def analysed_populations(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.withColumn("analysed", sum_columns(*PHASES)).select("record_id", "country", "analysed")
 
 
-# Lines of text files
-
-
 def phase_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-downloaded phase files as text fields, from below their title and header."""
     return phase_exports.raw_lines(read_table(spark, data_dir, "downloads"))
 
 
-def price_index_lines(spark: SparkSession, data_dir: str, *, width: int = 12) -> DataFrame:
-    """The price index files as text fields, without the blank-named columns that pad them to ``width``."""
-    named = ["date", *price_index.INDICES]
-    fields = [*named, *(f"_c{i}" for i in range(len(named), width))]
-    files = files_of(read_table(spark, data_dir, "downloads"), price_index.FILES)
-    return drop_unnamed(csv_lines(files, fields, skip_lines=price_index.TITLE_LINES + 1))
-
-
-def restriction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export restriction files as text fields, under lower-case headers."""
-    headers = ["Week", *(f"Crisis_{year}" for year in restrictions.CRISIS_YEARS)]
-    files = files_of(read_table(spark, data_dir, "downloads"), restrictions.DATASET)
-    return lowercase_headers(csv_lines(files, headers, skip_lines=1))
-
-
 # Rows
 
 

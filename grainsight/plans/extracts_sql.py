@@ -5,7 +5,7 @@ from grainsight.plans.commodities_sql import INDEX_NAMES
 from grainsight.plans.fertilizer_sql import IMPORT_DEPENDENCE, KEYED_FACTS, PAIR_MEANS
 from grainsight.plans.nutrition_sql import UNDERNOURISHMENT
 from grainsight.plans.phases_sql import EXPORT_LINES, FLAT_RECORDS, LATEST_RECORDS, NEWEST_FIRST
-from grainsight.plans.shared_sql import INDICATOR_MEANS, OUTLINES, OUTLOOK_TEXTS, csv_lines, fields
+from grainsight.plans.shared_sql import INDICATOR_MEANS, OUTLINES, OUTLOOK_TEXTS
 from grainsight.plans.spending_sql import PLACE_ROWS, POOLED, SPENDING_CELLS
 
 FERTILIZER_FIGURES = "SELECT area, element, item, year, value FROM fertilizer_facts"
@@ -29,14 +29,6 @@ ANALYSED_POPULATIONS = f"SELECT record_id, country, analysed FROM {FLAT_RECORDS}
 
 PHASE_EXPORT_LINES = f"SELECT * FROM {EXPORT_LINES}"
 
-PRICE_INDEX_LINES = f"""
-SELECT download_id, line_no, {fields("date", "food_price_index", "meat", "dairy", "cereals", "vegetable_oil", "sugar")}
-FROM {csv_lines("price_index")} WHERE line_no > 3"""
-
-RESTRICTION_LINES = f"""
-SELECT download_id, line_no, {fields("week", "crisis_2008", "crisis_2020", "crisis_2022")}
-FROM {csv_lines("restrictions")} WHERE line_no > 1"""
-
 COMPLETE_FERTILIZER_REPORTS = f"SELECT * EXCLUDE (fertiliser) FROM {KEYED_FACTS} WHERE value IS NOT NULL"
 
 FERTILIZER_FLOW_REPORTS = """

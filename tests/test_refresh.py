@@ -76,6 +76,11 @@ def test_any_job_runs_from_the_command_line(spark, awkward_dir, out):
     assert {row["fertiliser"] for row in stored_rows(out)} == {"Urea"}
 
 
+def test_one_item_on_the_command_line_stands_for_a_list(spark, awkward_dir, capsys):
+    main(["run", "commodity_price_history", awkward_dir, "commodities=Maize", "start_date=2022-12-01"])
+    assert "|maize|date_popup|" in capsys.readouterr().out
+
+
 def test_the_command_line_lists_jobs_and_rejects_unknown_parameters(capsys):
     main(["list"])
     assert "stunting_ranking" in capsys.readouterr().out
