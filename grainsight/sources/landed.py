@@ -98,7 +98,7 @@ def phase_records(spark: SparkSession, path: str) -> DataFrame:
 
 def population_responses(spark: SparkSession, path: str) -> DataFrame:
     """Answers of the projection service, one file each, in folders ``year=<year>``."""
-    files = scan_text_files(spark, path)
+    files = scan_text_files(spark, path, partitioned=True)
     require_columns(files.columns, ["year"], f"The folder layout of {path}")
     return files.selectExpr("file_no AS response_id", "int(year) AS year", "body")
 
@@ -108,7 +108,7 @@ def downloads(spark: SparkSession, path: str, dataset: str | None = None) -> Dat
 
     A file's name is its ``url``, percent-encoded.
     """
-    files = scan_text_files(spark, path)
+    files = scan_text_files(spark, path, partitioned=not dataset)
     if dataset:
         files = files.withColumn("dataset", F.lit(dataset))
     require_columns(files.columns, ["dataset"], f"The folder layout of {path}")

@@ -1,4 +1,4 @@
-"""Readers for file formats. Each takes a file, a folder or a glob."""
+"""Readers for file formats. Each takes a file, or a folder with all its subfolders."""
 
 import csv
 from collections.abc import Callable, Collection
@@ -18,20 +18,21 @@ from grainsight.operators.reshape import union_all
 Layout = Callable[[list[str]], list[StructField | None]]
 
 
-def scan_files(spark: SparkSession, path: str, name_glob: str = "*") -> DataFrame:
+def scan_files(spark: SparkSession, path: str, name_glob: str = "*", *, partitioned: bool = False) -> DataFrame:
     """Whole files as ``path``, ``modified_at`` and binary ``content``.
 
-    Folders called ``name=value`` add their columns, and filters on those skip whole folders.
+    If ``partitioned``, folders called ``name=value`` add their columns, and filters on those skip
+    whole folders.
     """
-    files = spark.read.load(str(path), "binaryFile", pathGlobFilter=name_glob)
+    files = spark.read.load(str(path), "binaryFile", pathGlobFilter=name_glob, recursiveFileLookup=not partitioned)
     return files.selectExpr(
         "* EXCEPT (modificationTime, length)", "CAST(modificationTime AS timestamp_ntz) AS modified_at"
     )
 
 
-def scan_text_files(spark: SparkSession, path: str, name_glob: str = "*") -> DataFrame:
+def scan_text_files(spark: SparkSession, path: str, *, partitioned: bool = False) -> DataFrame:
     """Like :func:`scan_files`, with the text as ``body`` and ``file_no`` counting from 1 by path."""
-    files = scan_files(spark, path, name_glob)
+    files = scan_files(spark, path, partitioned=partitioned)
     numbers = number_rows(files.select("path"), ["path"], "file_no")
     return lookup(files.selectExpr("* EXCEPT (content)", "string(content) AS body"), numbers, ["path"])
 
@@ -106,7 +107,7 @@ def scan_csv_by_header(
     def read(header_line: str, files: list[str]) -> DataFrame:
         fields = layout(next(csv.reader([header_line.lstrip("\N{BYTE ORDER MARK}")], delimiter=sep)))
         schema = [field or StructField(f"_c{i}", StringType()) for i, field in enumerate(fields)]
-        reader = spark.read.options(**dialect, **({"basePath": path} if folders else {}))
+        reader = spark.read.options(**dialect, **({"basePath": path} if folders else {"recursiveFileLookup": True}))
         rows = reader.csv(
             path if len(groups) == 1 else files,
             StructType(schema + folder_fields),

@@ -31,6 +31,13 @@ def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path):
     assert_rows(rows.drop("modified_at"), [(1, None, None), (2, 0.5, None)])
 
 
+def test_files_in_subfolders_and_long_files_are_read_whole(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4096"})
+    folder = write_files(tmp_path, {"a.csv": "week\n0", "older/may/b.csv": "week\n" + "1\n" * 10_000})
+    assert_rows(scan_csv(spark, folder, "week int").groupBy("week").count(), [(0, 1), (1, 10_000)])
+    assert_rows(landed.downloads(spark, folder, "restrictions").select("url"), [("a.csv",), ("b.csv",)])
+
+
 def test_a_csv_cell_of_the_wrong_type_fails_the_job(spark, tmp_path):
     with pytest.raises(Exception, match="MALFORMED"):
         scan_csv(spark, write_files(tmp_path, {"a.csv": "week\nfirst\n"}), "week int").collect()
@@ -164,7 +171,7 @@ def test_ingested_files_feed_the_reports(spark, tmp_path):
         "indicator_wide/db=2/series=X/a.csv": "code,name,2022\nBEV,Bévania,4\n",
         "downloads/dataset=price_page/page.html": '<a href="files/index.csv?a=1&amp;b=2">CSV</a>',
         f"downloads/dataset=price_index/{quote(url, safe='')}": "Title\nBase\nDate\n2010-01,99\n",
-        "workbooks/market.xlsx": workbook({"Monthly Prices": price_sheet_cells({"Maize": [150]})}),
+        "workbooks/markets/north.xlsx": workbook({"Monthly Prices": price_sheet_cells({"Maize": [150]})}),
     }
     data_dir = str(tmp_path / "tables")
     assert "sheet_rows" in ingest(spark, write_files(tmp_path / "landing", files), data_dir)
