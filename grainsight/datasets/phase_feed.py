@@ -97,6 +97,6 @@ def with_problems(records: DataFrame) -> DataFrame:
         "short_phases": f"phases IS NULL OR size(phases) < {len(PHASES)}",
         "bad_population": " OR ".join(bad_counts),
     }
-    broken = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in rules.items())
-    checked = compute_once(flatten(records), "problems", F.expr(f"array_compact(array({broken}))"))
+    broken = ", ".join(f"if({condition}, array('{name}'), array())" for name, condition in rules.items())
+    checked = compute_once(flatten(records), "problems", F.expr(f"concat({broken})"))
     return select_strict(checked, [*records.columns, "problems"])
