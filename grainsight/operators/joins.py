@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from grainsight.functions.names import quoted, quoted_list
 from grainsight.operators.columns import select_strict
 from grainsight.operators.reshape import union_all
-from grainsight.runtime import input_bytes, materialize
+from grainsight.runtime import materialize_with
 
 BROADCAST_LIMIT_SETTING = "spark.grainsight.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
@@ -20,34 +20,26 @@ ROWS_PER_SLICE = 100_000
 # Where both sides repeat a key, a task's work is the product of two slices.
 ROWS_PER_PAIRED_SLICE = 5_000
 
-# Allowance for how much larger than its compressed files a table may be in memory.
-_EXPANSION = 64
 _ROW_OVERHEAD_BYTES = 64
-_MAX_SLICES = 8192
-_MAX_HOT_KEYS = 10_000
-
-
-def is_tiny(table: DataFrame) -> bool:
-    """Whether everything that ``table`` reads is so small that it fits one task, even unpacked."""
-    return input_bytes(table) * _EXPANSION <= _broadcast_limit(table)
+# Slices grow with the data beyond this number, which bounds both the hot keys and the copies of a row.
+_SLICES = 10_000
 
 
 def lookup(
     df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, null_safe: bool = False
 ) -> DataFrame:
-    """Join ``df`` to a ``table`` that has one row per key, and keep ``df``'s columns first.
+    """Join ``df`` to a ``table`` that has one row per key, or few, and keep ``df``'s columns first.
 
-    ``table`` is broadcast if it fits ``spark.grainsight.broadcastLimitBytes``, so that ``df`` isn't
-    shuffled at all. One that is read from tiny files is known to fit; any other is computed once
-    and measured. Beyond the limit the join is a :func:`salted_join`.
+    ``table`` is computed once and measured. If it fits ``spark.grainsight.broadcastLimitBytes`` it is
+    broadcast, so that ``df`` isn't shuffled at all. Beyond the limit the join is a :func:`salted_join`.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Null keys match nothing unless
     ``null_safe`` is set.
     """
-    if not is_tiny(table):
-        table = materialize(table)
-        if _measured_bytes(table) > _broadcast_limit(table):
-            return salted_join(df, table, keys, how, null_safe=null_safe)
+    row_bytes = f"octet_length(string(struct({quoted_list(table.columns)}))) + {_ROW_OVERHEAD_BYTES}"
+    table, size = materialize_with(table, F.expr(f"coalesce(sum({row_bytes}), 0)"))
+    if size > int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+        return salted_join(df, table, keys, how, null_safe=null_safe)
     return _join(df, F.broadcast(table), keys, how, null_safe)
 
 
@@ -81,13 +73,23 @@ def many_to_many_join(
 
     Each side's rows of a hot key are cut into slices, and every pair of slices is joined on its own.
     """
-    if is_tiny(left) and is_tiny(right):
-        return _join(left, right, keys, "inner", null_safe)
     hot_keys = _hot_keys([left, right], keys, rows_per_slice)
     left, right = _cut(left, right, hot_keys, keys, side=0)
     right, left = _cut(right, left, hot_keys, keys, side=1)
+    if not null_safe:
+        left, right = (side.dropna(subset=[quoted(key) for key in keys]) for side in (left, right))
+
+    # Slices are small although their product is not, so adaptive execution would merge them into one task
+    # again. It leaves an explicit number of partitions alone, if the join is on exactly the same expression.
     salts = ("_salt_0", "_salt_1")
-    return _join(left, right.hint("merge"), [*keys, *salts], "inner", null_safe).drop(*salts)
+    cell = f"struct({quoted_list([*keys, *salts])})"
+    cell_type = left.selectExpr(cell).union(right.selectExpr(cell)).schema[0].dataType.toNullable()
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (
+        side.withColumn("_cell", F.expr(cell).cast(cell_type)).drop(*salts).repartition(partitions, "_cell")
+        for side in (left, right)
+    )
+    return _join(left, right.drop(*keys).hint("merge"), ["_cell"], "inner", null_safe=False).drop("_cell")
 
 
 def pair_measures(first: DataFrame, second: DataFrame, keys: Sequence[str], suffixes: tuple[str, str]) -> DataFrame:
@@ -118,19 +120,20 @@ def attach_geometry(df: DataFrame, shapes: DataFrame, key: str = "iso_code") ->
 def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int) -> DataFrame:
     """The keys that are too frequent for one slice, with the ``_slices`` that each side needs.
 
-    The limit bounds the broadcast of this table. A key beyond it holds no more than a ten-thousandth
-    of the rows, and is simply joined in one piece.
+    A slice is at least a ``_SLICES``-th of these keys' rows, so fewer keys than that can exceed one.
     """
     names = [quoted(key) for key in keys]
     counts = ", ".join(f"count_if(_side = {side})" for side in range(len(sides)))
-    return materialize(
+    frequent, total = materialize_with(
         union_all(rows.selectExpr(*names, f"{side} AS _side") for side, rows in enumerate(sides))
         .groupBy(*names)
         .agg(F.expr(f"array({counts}) AS _rows"))
-        .where(f"array_max(_rows) > {rows_per_slice}")
-        .orderBy(F.array_max("_rows").desc())
-        .limit(_MAX_HOT_KEYS)
-        .selectExpr(*names, f"transform(_rows, n -> least(1 + n div {rows_per_slice}, {_MAX_SLICES})) AS _slices")
+        .where(f"array_max(_rows) > {rows_per_slice}"),
+        F.expr("coalesce(sum(array_max(_rows)), 0)"),
+    )
+    size = max(rows_per_slice, -(-total // _SLICES))
+    return frequent.where(f"array_max(_rows) > {size}").selectExpr(
+        *names, f"transform(_rows, n -> 1 + n div {size}) AS _slices"
     )
 
 
@@ -157,12 +160,3 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null
     equals = "<=>" if null_safe else "="
     condition = " AND ".join(f"{quoted(key)} {equals} {quoted(other)}" for key, other in right_keys.items())
     return left.join(right.withColumnsRenamed(right_keys), F.expr(condition), how).drop(*right_keys.values())
-
-
-def _broadcast_limit(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = f"octet_length(CAST(struct(*) AS STRING)) + {_ROW_OVERHEAD_BYTES}"
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

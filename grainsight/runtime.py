@@ -9,7 +9,7 @@ from functools import partial
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Smaller inputs are done before a shuffle would pay off; larger ones come in enough splits anyway.
 _SPREAD_MIN_BYTES = 512 * 1024
@@ -43,6 +43,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_with(df: DataFrame, total: Column) -> tuple[DataFrame, Any]:
+    """:func:`materialize`, and the value of an aggregate over all rows, taken in the same pass."""
+    name = f"total_{uuid.uuid4().hex}"
+    observed = df.observe(name, total.alias(name))
+    stored = materialize(observed)
+    # An ``Observation`` would wait for a listener event, which a busy session may drop.
+    return stored, observed._jdf.queryExecution().observedMetrics().apply(name).get(0)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """:func:`materialize` several independent tables side by side."""
     return run_together(tables[0].sparkSession, *(partial(materialize, table) for table in tables))

@@ -53,6 +53,35 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, settings):
     assert "SortMergeJoin" not in physical_plan(lookup(facts, table.where("id < 5"), ["id"]))
 
 
+def test_a_large_table_in_a_small_file_is_not_broadcast(spark, tmp_path):
+    spark.range(5000).selectExpr("id", "repeat('x', 100000) AS text").write.parquet(str(tmp_path / "table"))
+    assert sum(file.stat().st_size for file in (tmp_path / "table").iterdir()) < 1_000_000
+    joined = lookup(spark.range(10), spark.read.parquet(str(tmp_path / "table")), ["id"])
+    assert "SortMergeJoin" in physical_plan(joined) and joined.count() == 10
+
+
+def test_a_key_repeated_on_both_sides_is_paired_in_several_tasks(spark):
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    side = spark.range(12_000).selectExpr("'World' AS area", "CAST(NULL AS STRING) AS year", "id AS value")
+    pairs = pair_measures(side, side, ["area", "year"], ("_pct", "_mil"))
+    sizes = [row["count"] for row in pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 12_000**2 and len(sizes) >= 4 and max(sizes) < sum(sizes) / 2
+
+
+def test_null_keys_pair_only_on_request_and_key_types_may_differ(spark):
+    left = frame(spark, "key int, a int", [(1, 1), (None, 2)])
+    right = frame(spark, "key bigint, b int", [(1, 10), (None, 20)])
+    assert_rows(many_to_many_join(left, right, ["key"]), [(1, 1, 10)])
+
+
+def test_slices_grow_so_that_the_hottest_key_is_cut_among_any_number_of_frequent_ones(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    facts = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id div 3) AS key", "id")
+    joined = salted_join(facts, spark.range(-1, 30_000).toDF("key"), ["key"], "inner", rows_per_slice=1)
+    tasks = joined.where("key = -1").selectExpr("spark_partition_id()").distinct().count()
+    assert joined.count() == 90_000 and tasks == 8
+
+
 def test_repeated_and_null_keys_pair_up(spark):
     rates = frame(spark, "area string, value int", [("a", 1), ("a", 2), (None, 3), ("alone", 4)])
     counts = frame(spark, "area string, value int", [("a", 10), ("a", 10), (None, 30)])
