@@ -193,11 +193,11 @@ def _score_block(order: int, backoff: float, leave_own_out: bool, block: pa.Tabl
         if leave_own_out:
             counts[ends] -= _occurrences(owners[ends] * len(owners) + which)
         if n == 0:
-            ratios = 1 / (counts + 1)
+            ratios, contexts = 1 / (counts + 1), counts
         else:
             known = (counts > 0) & (contexts > 0)
             matched[known], ratios[known] = n, counts[known] / contexts[known]
-        contexts = np.roll(counts, 1)
+            contexts = np.roll(counts, 1)
     scores = np.log10(ratios) + (longest - matched) * np.log10(backoff)
     return pa.table(
         {
