@@ -132,9 +132,11 @@ def _initial_model(hashed: list[np.ndarray], labels: np.ndarray, random: np.rand
     embeddings = random.normal(0, 0.01, (len(kept) + 2, DIMENSIONS))
     embeddings[:2], embeddings[2:, 0] = 0, 1 + np.tanh(log_odds / 2)
     filters = random.normal(0, 0.1, _FILTER_MASK.shape)
-    filters[:, 0] += 1
-    count = len(filters)
-    layers = embeddings, filters * _FILTER_MASK, -random.uniform(0.5, 1.5, count), np.full(count, 0.3)
+    # Every other filter starts as a detector of that evidence. The rest are free to find phrases.
+    primed = np.arange(len(filters)) % 2
+    filters[:, 0] += primed
+    biases, weights = -random.uniform(0.5, 1.5, len(filters)) * primed, np.where(primed, 0.6, 0.1)
+    layers = embeddings, filters * _FILTER_MASK, biases, weights
     return TextCnn(buckets[kept], *(np.float32(layer) for layer in (*layers, [np.log(prior / (1 - prior))])))
 
 
