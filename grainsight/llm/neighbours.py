@@ -32,7 +32,7 @@ def build_index(vectors: DataFrame, *, shard_values: int = 1 << 20, leaf_size: i
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int, *, relaxation: float = 2.0, block_values: int = 1 << 17
+    index: DataFrame, queries: DataFrame, k: int, *, relaxation: float = 1.25, block_values: int = 1 << 17
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
