@@ -38,9 +38,14 @@ def extract_text(pages: DataFrame, *, id_column: str = "page_id", html_column: s
     return markup.mapInArrow(_render_pages, markup.schema).toDF(id_column, "text")
 
 
+def render(html: str) -> str:
+    """The text of one page, as :func:`extract_text` describes it."""
+    return "\n".join(_lines_of(parse_visible(html)))
+
+
 def _render_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        texts = ["\n".join(_lines_of(parse_visible(html))) for html in batch["text"].to_pylist()]
+        texts = [render(html) for html in batch["text"].to_pylist()]
         yield pa.record_batch([batch["id"], pa.array(texts, batch["text"].type)], batch.schema)
 
 

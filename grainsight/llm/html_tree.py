@@ -58,7 +58,7 @@ def parse_visible(html: str) -> Element:
     """The body of a page, without anything that markup or inline styles hide. Any input gives a tree."""
     builder = _TreeBuilder()
     # Browsers read "<![" as the start of a comment, but the tokenizer may refuse it.
-    builder.feed(html.lstrip("﻿").replace("\r\n", "\n").replace("\0", "").replace("<![", "<! ["))
+    builder.feed(html.lstrip("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", "").replace("<![", "<! ["))
     builder.close()
     return builder.open[0]
 
