@@ -1,5 +1,6 @@
 """Linear and logistic regression, fitted by MLlib and applied as plain column expressions."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from grainsight.functions.names import column
 
+logger = logging.getLogger(__name__)
+
 _SCHEMA = "intercept double, weights map<string, double>"
-_MIN_ROWS_PER_FEATURE = 10
 _RIDGE = 1e-4
 
 # The last digits of a distributed sum depend on the order in which tasks finish. Dropping them from
@@ -49,16 +51,18 @@ class LinearModel:
 
 
 def fit_least_squares(cases: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Fit ``label`` on the features. With too few cases to learn from, the model gives zero."""
-    if cases.count() < _MIN_ROWS_PER_FEATURE * len(features):
+    """Fit ``label`` on the features. Without any case there is a warning, and the model gives zero."""
+    if cases.isEmpty():
+        logger.warning("There is no case to learn %s from; the model gives zero.", label)
         return LinearModel()
     return _fit(LinearRegression(labelCol=label, regParam=_RIDGE, solver="normal"), cases, features)
 
 
 def fit_logistic(cases: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Fit the odds of a boolean ``label``. With too few cases of either kind, the model gives their rate."""
+    """Fit the odds of a boolean ``label``. Unless both kinds occur there is a warning, and it gives their rate."""
     positive, negative = cases.agg(F.count_if(label), F.count_if(~column(label))).first()
-    if min(positive, negative) < _MIN_ROWS_PER_FEATURE * len(features) / 2:
+    if not positive or not negative:
+        logger.warning("%s is true in %d cases and false in %d; the model gives a constant.", label, positive, negative)
         return LinearModel(math.log((positive + 1) / (negative + 1)))
     numeric = cases.withColumn(label, column(label).cast("double"))
     return _fit(LogisticRegression(labelCol=label, regParam=_RIDGE, tol=1e-4), numeric, features)

@@ -29,7 +29,7 @@ def assign_clusters(profiles: DataFrame, key: str, measures: Sequence[str], k: i
     """Add ``cluster``, from 1 to ``k`` by rising mean of the first measure.
 
     Measures are scaled to unit variance, and constant ones are ignored. No cluster is empty unless
-    there are fewer than ``k`` distinct profiles.
+    there are fewer than ``k`` distinct profiles. Clusters that don't settle are an error.
     """
     ranked = number_rows(profiles, [measures[0], key], "_rank")
     size, scaled = _standardize(ranked, measures)
@@ -37,7 +37,10 @@ def assign_clusters(profiles: DataFrame, key: str, measures: Sequence[str], k: i
 
     assignment = _equal_groups(size, k)
     centres, _ = _reassign(points, assignment, assignment, len(measures))
-    for _ in range(_MAX_PASSES if size else 0):
+    passes = 0
+    while size:
+        if (passes := passes + 1) > _MAX_PASSES:
+            raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes.")
         seeded = _with_new_seeds(points, centres, k)
         nearest = _nearest(seeded)
         next_centres, moved = _reassign(points, assignment, nearest, len(measures))

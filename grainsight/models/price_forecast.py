@@ -9,17 +9,18 @@ from grainsight.models.linear import LinearModel, fit_least_squares
 
 _LAGS = {"return_1": 1, "return_2": 2, "return_3": 3}
 
-# Log returns are limited to this size, so that a misplaced decimal point neither bends the fit nor
-# throws the next forecasts.
-_MAX_MOVE = 0.5
+MAX_MOVE = 0.5
 
 
-def cases(prices: DataFrame) -> DataFrame:
+def cases(prices: DataFrame, max_move: float = MAX_MOVE) -> DataFrame:
     """One row per month that has a price (``actual``) and one for the month before (``baseline``).
 
-    The features are the returns of earlier months only; a missing one counts as no change.
+    The features are the returns of earlier months only; a missing one counts as no change. Log returns
+    are limited to ``max_move`` either way, so that a misplaced decimal point neither bends the fit nor
+    throws the next forecasts.
     """
-    moves = with_returns(prices).where("previous IS NOT NULL").withColumn("move", _limited(column("log_return")))
+    move = _limited(column("log_return"), max_move)
+    moves = with_returns(prices).where("previous IS NOT NULL").withColumn("move", move)
     features = (f"coalesce(max(move) {months_back(lag, lag)}, 0D) AS {name}" for name, lag in _LAGS.items())
     return moves.selectExpr(*SERIES, "period", "price AS actual", "previous AS baseline", "move", *features)
 
@@ -29,11 +30,11 @@ def train(training_cases: DataFrame) -> LinearModel:
     return fit_least_squares(training_cases, list(_LAGS), "move")
 
 
-def predict(test_cases: DataFrame, model: LinearModel) -> DataFrame:
-    """The cases with their ``forecast`` price."""
-    forecast = column("baseline") * F.exp(_limited(model.score()))
+def predict(test_cases: DataFrame, model: LinearModel, max_move: float = MAX_MOVE) -> DataFrame:
+    """The cases with their ``forecast`` price, at a log return of no more than ``max_move`` either way."""
+    forecast = column("baseline") * F.exp(_limited(model.score(), max_move))
     return test_cases.select(*SERIES, "period", "actual", "baseline", forecast.alias("forecast"))
 
 
-def _limited(move: Column) -> Column:
-    return F.least(F.greatest(move, F.lit(-_MAX_MOVE)), F.lit(_MAX_MOVE))
+def _limited(move: Column, max_move: float) -> Column:
+    return F.least(F.greatest(move, F.lit(-max_move)), F.lit(max_move))

@@ -75,14 +75,19 @@ def price_forecast(
     data_dir: str,
     *,
     test_year: int = 2022,
+    max_move: float = autoregression.MAX_MOVE,
     saved_model: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Each price of ``test_year`` forecast a month ahead, from earlier years. Saves ``price_forecast_model``."""
-    cases = materialize(autoregression.cases(commodities.monthly_prices(read_table(spark, data_dir, "sheet_rows"))))
+    """Each price of ``test_year`` forecast a month ahead, from earlier years. Saves ``price_forecast_model``.
+
+    Monthly log returns, observed or forecast, count up to ``max_move`` either way. Infinity lifts that limit.
+    """
+    prices = commodities.monthly_prices(read_table(spark, data_dir, "sheet_rows"))
+    cases = materialize(autoregression.cases(prices, max_move))
     past = cases.where(F.year("period") < test_year)
     model = _load_or_train(spark, saved_model, lambda: autoregression.train(past), output_dir, "price_forecast_model")
-    return autoregression.predict(cases.where(F.year("period") == test_year), model)
+    return autoregression.predict(cases.where(F.year("period") == test_year), model, max_move)
 
 
 def phase_worsening_model(

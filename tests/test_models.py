@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from grainsight.models import peer_groups
 from grainsight.plans import models, models_sql, nutrition, spending
 from grainsight.plans.models import PROFILE_SERIES
 from tests.builders import indicator, sheet
@@ -142,3 +143,9 @@ def test_clusters_are_settled_ordered_and_tighter_than_quartiles(spark, tables,
 def test_every_distinct_profile_can_get_a_cluster(spark, tables, stunting, clusters):
     data_dir = tables(indicator_wide=profile_rows([(value, 1.0, 1.0, 1.0) for value in stunting]))
     assert [row[-1] for row in sorted(rows_of(models.area_clusters(spark, data_dir)))] == clusters
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(peer_groups, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        models.area_clusters(spark, sample_tables("sf0.01"))

@@ -121,7 +121,7 @@ def test_the_worsening_model_beats_the_base_rate_without_seeing_the_outcome(spar
     assert before and before == after
 
 
-def test_without_a_past_the_models_fall_back_on_their_baselines(spark, tables, out):
+def test_without_a_past_the_models_fall_back_on_their_baselines(spark, tables, out, caplog):
     data_dir = tables(
         indicator_wide=[indicator("A", {2019: 30.0}), indicator("B", {2003: 140.0}), indicator("C", {2021: 5.0})],
         sheet_rows=sheet("m", "Monthly Prices", price_sheet_cells({"Maize": [2, 4, None, 8]}, first_year=2022)),
@@ -132,3 +132,17 @@ def test_without_a_past_the_models_fall_back_on_their_baselines(spark, tables, o
     assert_rows(models.stunting_nowcast(spark, data_dir, saved_model=f"{out}/stunting_nowcast_model"), expected)
     assert_rows(models.price_forecast(spark, data_dir).select("actual", "forecast"), [(4.0, 2.0)])
     assert_rows(models.phase_worsening_model(spark, data_dir).select("worsened", "probability"), [(False, 0.5)])
+    assert caplog.text.count("the model gives") == 3
+
+
+def test_a_handful_of_areas_is_enough_to_fit_the_nowcast(spark, tables):
+    falling = [indicator(f"A{i}", {year: 60.0 + i - (year - 2000) for year in INDICATOR_YEARS}) for i in range(3)]
+    result = models.stunting_nowcast(spark, tables(indicator_wide=falling)).collect()
+    assert len(result) == 3 and all(abs(row.predicted - row.actual) < 0.1 < row.baseline - row.actual for row in result)
+
+
+def test_the_limit_on_price_moves_is_a_parameter(spark, tables):
+    doubling = price_sheet_cells({"Maize": [2.0**month for month in range(13)]}, first_year=2021)
+    data_dir = tables(sheet_rows=sheet("m", "Monthly Prices", doubling))
+    assert models.price_forecast(spark, data_dir).first().forecast == pytest.approx(2048 * np.exp(0.5))
+    assert models.price_forecast(spark, data_dir, max_move=np.inf).first().forecast == pytest.approx(4096, rel=1e-3)
