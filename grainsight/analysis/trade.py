@@ -12,7 +12,9 @@ from grainsight.functions.names import column
 from grainsight.operators.aggregates import element_value, multi_year_mean, pivot_elements
 from grainsight.operators.countries import NOT_FOUND
 from grainsight.operators.filters import drop_missing, filter_not_equal, filter_positive, filter_range, filter_values
-from grainsight.operators.joins import lookup
+
+# The one area label that would otherwise be taken for another country.
+_RENAMES = {"China, Taiwan Province of": "Taiwan"}
 
 # 2^13 registers keep the standard error of a distinct count near 1%.
 _SKETCH_PRECISION = 13
@@ -47,7 +49,7 @@ def continent_dependence(facts: DataFrame, countries: DataFrame, years: Collecti
     users = filter_positive(drop_missing(pivot_elements(flows, PAIR, FLOWS), *FLOWS), "ag_use")
     imported = cap_value(net_floor_zero("import_quantity", "export_quantity"), column("ag_use"))
     return (
-        lookup(users, _known_areas(facts, countries, "continent"), ["area"], "inner")
+        _of_known_areas(users, countries, "continent")
         .groupBy("continent", "fertiliser")
         .agg(
             F.expr("count(*) AS areas"),
@@ -63,7 +65,7 @@ def export_concentration(facts: DataFrame, countries: DataFrame, years: Collecti
     """Per fertilizer, the leading exporter and the Herfindahl-Hirschman index over all countries."""
     reports = filter_values(usable_facts(facts, years), "element", FLOWS["export_quantity"])
     by_country = (
-        lookup(multi_year_mean(reports, PAIR, years), _known_areas(facts, countries, "iso3"), ["area"], "inner")
+        _of_known_areas(multi_year_mean(reports, PAIR, years), countries, "iso3")
         .groupBy("fertiliser", "iso3")
         .agg(F.expr("sum(value) AS exports"))
     )
@@ -102,5 +104,5 @@ def products_over(sketches: DataFrame, first_year: int | None = None, last_year:
     )
 
 
-def _known_areas(facts: DataFrame, countries: DataFrame, attribute: str) -> DataFrame:
-    return filter_not_equal(resolve_areas(facts, countries, {attribute: attribute}), attribute, NOT_FOUND)
+def _of_known_areas(summary: DataFrame, countries: DataFrame, attribute: str) -> DataFrame:
+    return filter_not_equal(resolve_areas(summary, countries, {attribute: attribute}, _RENAMES), attribute, NOT_FOUND)

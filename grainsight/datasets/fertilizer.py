@@ -10,7 +10,6 @@ from grainsight.functions.names import column
 from grainsight.operators.aggregates import pivot_elements
 from grainsight.operators.columns import require_columns, select_strict
 from grainsight.operators.filters import drop_missing, filter_values
-from grainsight.operators.joins import lookup
 
 YEARS = (2017, 2018, 2019)
 POTASH = "Nutrient potash K2O (total)"
@@ -52,7 +51,7 @@ def balance(facts: DataFrame, countries: DataFrame, years: Collection[int] = YEA
     """The mean of every element per area and fertilizer, with the area's country."""
     usable = usable_facts(facts, years)
     targets = {"country": "name_short", "iso_code": "iso3", "continent": "continent"}
-    means = lookup(pivot_elements(usable, PAIR, ELEMENTS), resolve_areas(facts, countries, targets), ["area"])
+    means = resolve_areas(pivot_elements(usable, PAIR, ELEMENTS), countries, targets)
     return select_strict(means, [*PAIR, *targets, *ELEMENTS])
 
 

@@ -12,6 +12,7 @@ from grainsight.operators.filters import drop_missing, filter_values
 from grainsight.operators.grids import SHEET, promote_header, sheets_lacking
 from grainsight.operators.joins import lookup
 from grainsight.operators.latest import first_per_key, latest_one
+from grainsight.runtime import materialize
 
 # Area labels of the agricultural statistics and the country that each stands for.
 AREA_NAMES = {"China, mainland": "China", "China, Taiwan Province of": "Taiwan"}
@@ -29,15 +30,20 @@ INCOME_COLUMNS = ("pos", "code", "income_group")
 SHAPE_COLUMNS = ("pos", "geom", "iso_code")
 
 
-def with_area_country(areas: DataFrame, countries: DataFrame, targets: Mapping[str, str]) -> DataFrame:
+def with_area_country(
+    areas: DataFrame, countries: DataFrame, targets: Mapping[str, str], renames: Mapping[str, str] = AREA_NAMES
+) -> DataFrame:
     """Add the ``targets`` of its country to a table that has each ``area`` label once."""
-    named = areas.withColumn("_name", recode("area", AREA_NAMES))
+    named = areas.withColumn("_name", recode("area", renames))
     return resolve_distinct_names(named, countries, "_name", targets).drop("_name", "match_count")
 
 
-def resolve_areas(facts: DataFrame, countries: DataFrame, targets: Mapping[str, str]) -> DataFrame:
-    """One row per distinct ``area`` label of the facts, with the ``targets`` of its country."""
-    return with_area_country(drop_missing(facts.select("area"), "area").distinct(), countries, targets)
+def resolve_areas(
+    summary: DataFrame, countries: DataFrame, targets: Mapping[str, str], renames: Mapping[str, str] = AREA_NAMES
+) -> DataFrame:
+    """:func:`with_area_country` for aggregated facts, in which an area comes often. They are computed once."""
+    summary = materialize(summary)
+    return lookup(summary, with_area_country(summary.select("area").distinct(), countries, targets, renames), ["area"])
 
 
 def economies(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
