@@ -6,6 +6,7 @@ record ids that are scanned on their own, and only summaries of the blocks meet
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grainsight.datasets import phase_feed
@@ -28,42 +29,50 @@ def history_schema() -> StructType:
     return StructType.fromDDL(_SCHEMA)
 
 
+def stored_schema() -> StructType:
+    """The columns of the history as it is stored: each row also has the ``revision`` that wrote it."""
+    return history_schema().add("revision", "long")
+
+
 def new_versions(history: DataFrame, records: DataFrame, blocks: int | None = None) -> DataFrame:
-    """The rows that ``records`` add to ``history``, and the versions that they close.
+    """The versions that ``records`` add to ``history`` or change in it. A withdrawn one has a null ``record_id``.
 
-    Batches must come in feed order. Records up to an area's current one count as seen, so a batch
-    that is applied again gives no rows. Of ``history``, only each area's last open version is used, so
-    it needn't be merged. By default there are four ``blocks`` per shuffle partition.
+    Batches may come in any order. Each area is rebuilt from the version that was current at its first record
+    in the batch. Records that never became current aren't needed for that, as no late one can promote them.
+    A batch that is applied again gives no rows. By default there are four ``blocks`` per shuffle partition.
     """
     blocks = blocks or 4 * int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    current = materialize(latest_one(history.where("is_current"), ["country"], ["version"]))
     batch = phase_feed.flatten(records).where("country IS NOT NULL").selectExpr(*_CONTENT)
-    unseen = lookup(batch, current.selectExpr("country", "record_id AS seen_id"), ["country"]).where(
-        "seen_id IS NULL OR record_id > seen_id"
-    )
-    # Summing the steps gives the version, as the stored row stands for all versions up to its own.
-    rows = current.selectExpr(*_CONTENT, "version AS step", "false AS is_new").unionByName(
-        unseen.selectExpr(*_CONTENT, "1 AS step", "true AS is_new")
+    starts = batch.groupBy("country").agg(F.min("record_id").alias("first_id"))
+    affected = materialize(lookup(history, starts, ["country"], "inner").where("is_current OR replaced_by > first_id"))
+    unseen = batch.join(affected.hint("merge"), "record_id", "left_anti")
+    # Summing the steps gives the version, as the first affected row stands for all versions up to its own.
+    rows = affected.selectExpr(*_CONTENT, "if(record_id <= first_id, version, 1) AS step").unionByName(
+        unseen.selectExpr(*_CONTENT, "1 AS step")
     )
     candidates = materialize(_runs_within_blocks(equal_blocks(records, "record_id", blocks).transform(rows)))
+    stored = affected.selectExpr(*KEY, "struct(record_id, replaced_by) AS stored")
     return (
         candidates.join(_surviving_runs(candidates), "run_id")
-        .selectExpr("*", "coalesce(next_in_run, next_run_id) AS replaced_by")
-        .where("is_new OR replaced_by IS NOT NULL")
         .selectExpr(
-            "country",
+            *_CONTENT,
             "int(steps_before_run + steps_in_run) AS version",
-            "record_id",
-            "replaced_by",
-            "replaced_by IS NULL AS is_current",
-            *_CONTENT[2:],
+            "coalesce(next_in_run, next_run_id) AS replaced_by",
         )
+        .join(stored, list(KEY), "full")
+        .where("NOT stored <=> struct(record_id, replaced_by)")
+        .selectExpr(*KEY, "record_id", "replaced_by", "replaced_by IS NULL AS is_current", *_CONTENT[2:])
     )
 
 
 def merge_versions(rows: DataFrame) -> DataFrame:
-    """One row per area and version; a closed version replaces its open self."""
-    return latest_one(rows, KEY, ["replaced_by"])
+    """One stored row per area and version: that of the last revision."""
+    return latest_one(rows, KEY, ["revision"])
+
+
+def live_versions(merged: DataFrame) -> DataFrame:
+    """The history that the stored rows stand for."""
+    return merged.where("record_id IS NOT NULL").drop("revision")
 
 
 def _runs_within_blocks(rows: DataFrame) -> DataFrame:
@@ -81,7 +90,6 @@ def _runs_within_blocks(rows: DataFrame) -> DataFrame:
         .where("recency = highest")
         .selectExpr(
             *_CONTENT,
-            "is_new",
             "recency",
             f"min(record_id) {in_run} AS run_id",
             f"sum(step) {in_run} AS steps_in_run",

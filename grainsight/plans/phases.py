@@ -141,10 +141,11 @@ def phase_snapshot_history(
 ) -> DataFrame:
     """Which analysis was each area's latest when: a stored history, extended by the feed in ``batches``."""
     path = f"{folder_or_new(spark, state_dir)}/phase_history"
-    history = KeyedTable(spark, path, phase_history.history_schema(), phase_history.KEY, phase_history.merge_versions)
+    history = KeyedTable(spark, path, phase_history.stored_schema(), phase_history.KEY, phase_history.merge_versions)
     for batch in split_by_range(read_table(spark, data_dir, "phase_records"), "record_id", batches):
-        history.upsert(phase_history.new_versions(history.read_unmerged(), batch))
-    return history.read()
+        changes = phase_history.new_versions(phase_history.live_versions(history.read()), batch)
+        history.upsert(changes.selectExpr("*", f"{history.next_batch_id()}L AS revision"))
+    return phase_history.live_versions(history.read())
 
 
 def phase_export(

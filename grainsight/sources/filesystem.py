@@ -1,7 +1,15 @@
-"""Read-only questions to whichever file system a path is on."""
+"""Whichever file system a path is on. Nothing here removes or replaces a file."""
+
+import re
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from itertools import batched
 
 from pyspark.sql import SparkSession
 
+_OPEN_FILES = 16
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -34,6 +42,45 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When the file at ``path`` was last written, in milliseconds since 1970."""
+    system, target = _locate(spark, path)
+    return system.getFileStatus(target).getModificationTime()
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths in ``folder`` that match a glob pattern, relative to the folder."""
+    system, target = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + "/" + pattern)
+    depth = pattern.count("/") + 1
+    found = system.globStatus(target) or []
+    return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+
+
+def first_bytes(spark: SparkSession, paths: Sequence[str], count: int) -> Iterator[bytes]:
+    """The start of each file, unpacked if its name says that it is compressed. All are on one file system."""
+    hadoop = spark._jvm.org.apache.hadoop
+    as_path, codecs = hadoop.fs.Path, hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    system, _ = _locate(spark, paths[0])
+
+    def read(path: str) -> bytes:
+        target = as_path(path)
+        codec, stream = codecs.getCodec(target), system.open(target)
+        with closing(stream if codec is None else codec.createInputStream(stream)) as content:
+            return content.readNBytes(count)
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        for some in batched(paths, 16 * _OPEN_FILES):
+            yield from pool.map(read, some)
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a path that is still free, in the same file system."""
+    system, target = _locate(spark, destination)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(_locate(spark, source)[1], target):
+        raise OSError(f"{source} could not be moved to {destination}.")
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

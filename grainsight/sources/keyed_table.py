@@ -5,19 +5,22 @@ stopped job thus leaves a table as it was, and nothing that a reader may be usin
 One job at a time may write to a table.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grainsight.functions.names import quoted
 from grainsight.operators.joins import lookup
 from grainsight.sources import filesystem
-from grainsight.sources.tables import write_table
+from grainsight.sources.tables import store_table
 
 _FULL, _CHANGES = "full", "changes"
 _MAX_PENDING_BATCHES = 32
+_MAX_PIECES_PER_DAY = 8
 
 # Sizes of the pending changes, as a share of the last full version.
 _FEW_CHANGES = 0.05
@@ -55,10 +58,6 @@ class KeyedTable:
         touched, untouched = (marked.where(test).drop("_changed") for test in ("_changed", "_changed IS NULL"))
         return untouched.unionByName(self.merge(touched.unionByName(changes)))
 
-    def read_unmerged(self) -> DataFrame:
-        """The last full version and the pending changes as stored, so a key may come more than once."""
-        return self._scan(self._live_folders())
-
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge ``rows`` into the table.
 
@@ -66,13 +65,17 @@ class KeyedTable:
         replay harmless even where merging twice would not be, as with sums.
         """
         folders = self._live_folders()
-        next_id = int(folders[-1].partition("-")[0]) + 1 if folders else 0
+        next_id = _id_after(folders)
         if batch_id is not None and batch_id < next_id:
             return
         kind = _FULL if self._needs_full_version(folders) else _CHANGES
         if folders and kind == _FULL:
             rows = self._scan(folders).unionByName(rows)
-        write_table(self.merge(rows), f"{self.path}/{batch_id or next_id:012d}-{kind}")
+        store_table(self.merge(rows), f"{self.path}/{batch_id or next_id:012d}-{kind}")
+
+    def next_batch_id(self) -> int:
+        """A number above that of every stored batch."""
+        return _id_after(self._live_folders())
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer needs, for a retention policy to remove."""
@@ -100,9 +103,7 @@ class KeyedTable:
         return sum(pending) / max(full, 1)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        return _scan_folders(self.spark, self.schema, self.path, folders)
 
 
 @dataclass(frozen=True)
@@ -113,19 +114,74 @@ class BatchLog:
     path: str
     schema: StructType
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of one batch and return them as stored."""
-        return write_table(rows, f"{self.path}/batch={batch_id}")
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
+        store_table(rows, f"{self.path}/batch={batch_id}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those ``before`` one."""
-        if before == 0 or not filesystem.exists(self.spark, self.path):
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        if not filesystem.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(StructType(list(self.schema)).add("batch", "long")).parquet(self.path)
-        return (rows if before is None else rows.where(f"batch < {before}")).drop("batch")
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+
+
+@dataclass(frozen=True)
+class DailyLog:
+    """Like :class:`BatchLog`, but filed by day too, so that a reader opens only the days that it asks for.
+
+    ``day`` is SQL for the number of a row's day. Once a day is spread over several batches, the next one that
+    adds to it also gathers its earlier rows, whose old folders are then no longer read.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    day: str
+
+    def days_of(self, rows: DataFrame) -> list[int]:
+        """The days on which the rows fall."""
+        return rows.selectExpr(f"collect_set({self.day})").first()[0]
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch. They are read more than once, so materialize them if they are costly."""
+        pieces = self._pieces(self.days_of(rows), batch_id).values()
+        gathered = self._scan([piece for day in pieces if len(day) >= _MAX_PIECES_PER_DAY for piece in day])
+        filed = rows.selectExpr("*", "'new' AS kind").unionByName(gathered.selectExpr("*", "'earlier' AS kind"))
+        # Ranges keep a quiet day in one file and still share a busy one among tasks.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        filed = filed.withColumn("day", F.expr(self.day)).repartitionByRange(tasks, "day", F.xxhash64(*rows.columns))
+        store_table(filed, f"{self.path}/batch={batch_id:012d}", ["day", "kind"])
+
+    def read(self, days: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all days or of some, from all batches or from those ``before`` one."""
+        return self._scan([piece for day in self._pieces(days, before).values() for piece in day])
+
+    def _pieces(self, days: Collection[int] | None, before: int | None) -> dict[str, list[str]]:
+        """Each day's folders from the last gathering on, which sorts ahead of its batch's own rows."""
+        pieces = defaultdict(list)
+        if days is None or days:
+            wanted = "*" if days is None else "{" + ",".join(map(str, days)) + "}"
+            for piece in filesystem.matching(self.spark, self.path, f"batch=*/day={wanted}/kind=*"):
+                batch, day, kind = (name.partition("=")[2] for name in piece.split("/"))
+                if before is None or int(batch) < before:
+                    pieces[day] = [piece] if kind == "earlier" else [*pieces[day], piece]
+        return pieces
+
+    def _scan(self, pieces: list[str]) -> DataFrame:
+        return _scan_folders(self.spark, self.schema, self.path, pieces)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
+def _scan_folders(spark: SparkSession, schema: StructType, path: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*(f"{path}/{name}" for name in folders))
+
+
+def _id_after(folders: list[str]) -> int:
+    return int(folders[-1].partition("-")[0]) + 1 if folders else 0

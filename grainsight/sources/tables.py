@@ -1,10 +1,19 @@
 """Parquet tables. An input folder holds each table as a file or folder called ``<name>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-# Some clusters switch the marker off, and stored state relies on it.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+from grainsight.operators.joins import lookup
+from grainsight.sources import filesystem
+
+# In a table loaded from landed files: the number of each row's file, and the folder with those of replaced files.
+FILE_NO = "_file_no"
+REPLACED = "_loads/replaced"
+
+# Some clusters switch the mark of completion off, and stored state relies on it.
+_WRITING = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,17 +22,31 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with the columns that it really has, so that jobs can check them."""
+    """An input table with the columns that it really has, so that jobs can check them.
+
+    In a table that was loaded from landed files, the rows of files that have since been replaced are left out.
+    """
     path = table_path(data_dir, name)
     try:
-        return spark.read.parquet(path)
+        rows = spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"The input table {name} is missing: there is no {path}.") from None
         raise
+    if FILE_NO not in rows.columns:
+        return rows
+    if filesystem.exists(spark, f"{path}/{REPLACED}"):
+        replaced = spark.read.schema(f"{FILE_NO} bigint").parquet(f"{path}/{REPLACED}")
+        rows = lookup(rows, replaced, [FILE_NO], "left_anti")
+    return rows.drop(FILE_NO)
+
+
+def store_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, **options) -> None:
+    """Overwrite the table at ``path``, and mark it as complete."""
+    df.write.options(**_WRITING, **options).parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
-def write_table(df: DataFrame, path: str, **options) -> DataFrame:
-    """Overwrite the table at ``path`` and return its stored rows."""
-    df.write.options(**_MARK_SUCCESS, **options).parquet(path, mode="overwrite")
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """:func:`store_table`, and return the stored rows."""
+    store_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from grainsight.sources import filesystem
-from grainsight.sources.tables import table_path, write_table
+from grainsight.sources.tables import store_table, table_path
 
 BATCHES = 2
 
@@ -44,11 +44,11 @@ def process_available(stream: DataFrame, apply_batch: Callable[[DataFrame, int],
 
 def _in_parts(spark: SparkSession, file: str, schema: str, folder: str, parts: int) -> str:
     """A copy of a single file in several, since a stream takes whole files. A restart reuses the copy."""
-    version = f"{filesystem.stored_bytes(spark, file)}-bytes"
+    version = f"{filesystem.stored_bytes(spark, file)}-bytes-at-{filesystem.modified_millis(spark, file)}"
     if set(filesystem.child_names(spark, folder)) - {version}:
         raise ValueError(f"{file} has changed since this stream began. A table that grows must be a folder.")
     path = f"{folder}/{version}"
     if not filesystem.is_complete(spark, path):
         whole = spark.read.schema(schema).parquet(file)
-        write_table(whole, path, maxRecordsPerFile=math.ceil(whole.count() / parts))
+        store_table(whole, path, maxRecordsPerFile=math.ceil(whole.count() / parts))
     return path

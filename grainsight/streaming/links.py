@@ -6,15 +6,15 @@ from pyspark.sql.types import StructType
 
 from grainsight.datasets.price_index import BASE_URL, FILES, LINK_LABEL, PAGES
 from grainsight.functions.links import extract_link
-from grainsight.operators.filters import filter_range
-from grainsight.operators.joins import many_to_many_join
-from grainsight.runtime import folder_or_new
-from grainsight.sources.keyed_table import BatchLog
+from grainsight.operators.joins import lookup, many_to_many_join
+from grainsight.runtime import folder_or_new, materialize
+from grainsight.sources.keyed_table import BatchLog, DailyLog
 from grainsight.sources.schemas import DOWNLOADS
 from grainsight.streaming.arrivals import BATCHES, process_available, read_arrivals
 
 _MATCH_SCHEMA = "page_id bigint, link string, file_id bigint, delay_seconds bigint"
 _MICROSECONDS = 1_000_000
+_DAY = 86_400 * _MICROSECONDS
 
 
 def stream_link_downloads(
@@ -35,13 +35,16 @@ def stream_link_downloads(
     max_delay = int(max_delay_seconds) * _MICROSECONDS
     downloads = read_arrivals(spark, data_dir, "downloads", DOWNLOADS, job_dir, batches)
     stream = _fetches(downloads, label, base_url, max_delay)
-    fetches = BatchLog(spark, f"{job_dir}/fetches", stream.schema)
+    slots_per_day = max(_DAY // max(max_delay, 1), 1)
+    fetches = DailyLog(spark, f"{job_dir}/fetches", stream.schema, f"slot div {slots_per_day}")
     matches = BatchLog(spark, f"{job_dir}/matches", StructType.fromDDL(_MATCH_SCHEMA))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        new = fetches.append(batch, batch_id)
-        nearby = new.selectExpr("min(slot) - 1", "max(slot) + 1").first()
-        old = filter_range(fetches.read(before=batch_id), "slot", *nearby)
+        new = materialize(batch)
+        nearby = new.selectExpr("link", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
+        same_days = fetches.read(fetches.days_of(nearby), before=batch_id)
+        old = materialize(lookup(same_days, nearby, ["link", "slot"], "left_semi"))
+        fetches.append(new, batch_id)
         matches.append(_new_pairs(new, old, max_delay), batch_id)
 
     process_available(stream, apply_batch, job_dir)
@@ -69,16 +72,22 @@ def _new_pairs(new: DataFrame, old: DataFrame, max_delay: int) -> DataFrame:
     """The matches among the fetches in which the page or the file is new.
 
     A page can only match files in its own slot or the next. Joining on the slot too keeps an address
-    that is fetched very often from pairing all its pages with all its files.
+    that is fetched very often from pairing all its pages with all its files. It is also on the file's
+    age: a new page asks for new and old files, and an old page for new ones only.
     """
     fetches = new.selectExpr("*", "true AS is_new").unionByName(old.selectExpr("*", "false AS is_new"))
-    pages = fetches.where("is_page").selectExpr(
-        "link", "explode(array(slot, slot + 1)) AS slot", "struct(download_id, micros, is_new) AS page"
+    pages = (
+        fetches.where("is_page")
+        .withColumn("file_is_new", F.expr("explode(if(is_new, array(true, false), array(true)))"))
+        .withColumn("slot", F.expr("explode(array(slot, slot + 1))"))
+        .selectExpr("link", "slot", "file_is_new", "struct(download_id, micros) AS page")
+    )
+    files = fetches.where("NOT is_page").selectExpr(
+        "link", "slot", "is_new AS file_is_new", "struct(download_id, micros) AS file"
     )
-    files = fetches.where("NOT is_page").selectExpr("link", "slot", "struct(download_id, micros, is_new) AS file")
     return (
-        many_to_many_join(pages, files, ["link", "slot"])
-        .where(f"(page.is_new OR file.is_new) AND file.micros - page.micros BETWEEN 0 AND {max_delay}")
+        many_to_many_join(pages, files, ["link", "slot", "file_is_new"])
+        .where(f"file.micros - page.micros BETWEEN 0 AND {max_delay}")
         .selectExpr(
             "page.download_id AS page_id",
             "link",

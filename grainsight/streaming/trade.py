@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from grainsight.analysis.trade import flow_totals
 from grainsight.datasets.fertilizer import FLOWS, PAIR, dependence, usable_facts
-from grainsight.runtime import folder_or_new
-from grainsight.sources.keyed_table import BatchLog, KeyedTable
+from grainsight.runtime import folder_or_new, materialize
+from grainsight.sources.keyed_table import DailyLog, KeyedTable
 from grainsight.sources.schemas import FERTILIZER_FACTS
 from grainsight.streaming.arrivals import BATCHES, process_available, read_arrivals
 
@@ -39,11 +39,13 @@ def stream_feed_monitor(
     job_dir = f"{folder_or_new(spark, state_dir)}/feed_monitor"
     reports = read_arrivals(spark, data_dir, "fertilizer_facts", FERTILIZER_FACTS, job_dir, batches)
     reports = reports.selectExpr("*", "date(fetched_at) AS fetch_date")
-    seen = BatchLog(spark, f"{job_dir}/seen", reports.schema)
+    seen = DailyLog(spark, f"{job_dir}/seen", reports.schema, "coalesce(unix_date(fetch_date), 0)")
     days = KeyedTable(spark, f"{job_dir}/table", _quality_marks(reports).schema, ["fetch_date"], _add_daily_counts)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        new_reports = seen.append(_unseen(batch, seen.read(before=batch_id)), batch_id)
+        # A repeat has the same fetch day as its original, so only the batch's own days are read back.
+        new_reports = materialize(_unseen(batch, seen.read(seen.days_of(batch), before=batch_id)))
+        seen.append(new_reports, batch_id)
         days.upsert(_quality_marks(new_reports), batch_id)
 
     process_available(reports, apply_batch, job_dir)
@@ -66,13 +68,8 @@ def _with_dependence(totals: DataFrame) -> DataFrame:
 
 
 def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The distinct rows of a batch that are not among the ``earlier`` ones.
-
-    A repeat has the same fetch day as its original, so only the batch's own days are read back.
-    """
-    days = [f"DATE '{day}'" for day in batch.selectExpr("collect_set(fetch_date)").first()[0]]
-    same_days = earlier.where(f"fetch_date IN ({', '.join(days) or 'NULL'})")
-    both = batch.selectExpr("*", "true AS is_new").unionByName(same_days.selectExpr("*", "false AS is_new"))
+    """The distinct rows of a batch that are not among the ``earlier`` ones."""
+    both = batch.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
     return both.groupBy(*batch.columns).agg(F.expr("every(is_new) AS is_new")).where("is_new").drop("is_new")
 
 

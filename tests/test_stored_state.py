@@ -1,5 +1,7 @@
 """Stored tables under late batches, replays, stops and restarts."""
 
+import os
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
@@ -19,13 +21,13 @@ from grainsight.plans import (
     price_index_sql,
 )
 from grainsight.sources import keyed_table
-from grainsight.sources.keyed_table import KeyedTable, no_rows
-from grainsight.sources.tables import read_table, write_table
+from grainsight.sources.keyed_table import DailyLog, KeyedTable, no_rows
+from grainsight.sources.tables import read_table, store_table
 from grainsight.streaming import links, links_sql, trade, trade_sql
 from grainsight.streaming import phases as phase_streams
 from grainsight.streaming import phases_sql as phase_streams_sql
 from tests.awkward_tables import awkward_tables
-from tests.builders import COUNTRIES, frame, write_rows
+from tests.builders import COUNTRIES, NOON, feed_record, frame, write_rows
 from tests.support import assert_matches_sql, assert_rows
 
 ROWS = awkward_tables(seed=1)
@@ -38,14 +40,13 @@ def stop_during_write(monkeypatch):
     def arm(nth: int) -> None:
         calls = count(1)
 
-        def write(df, path):
-            stored = write_table(df, path)
+        def store(df, path, *partition_by):
+            store_table(df, path, *partition_by)
             if next(calls) == nth:
                 Path(path, "_SUCCESS").unlink()
                 raise OSError("stopped on purpose")
-            return stored
 
-        monkeypatch.setattr(keyed_table, "write_table", write)
+        monkeypatch.setattr(keyed_table, "store_table", store)
 
     return arm
 
@@ -111,6 +112,20 @@ def test_the_history_is_extended_and_a_replay_adds_nothing(spark, tables, awkwar
     assert phase_history.new_versions(history, read_table(spark, awkward_dir, "phase_records")).isEmpty()
 
 
+def test_records_may_reach_the_history_in_any_order(spark, tables, awkward_dir, out):
+    records = sorted(ROWS["phase_records"], key=lambda record: record[0])
+    for part in (records[200::2], records[1::2], records[:201:2]):
+        history = phases.phase_snapshot_history(spark, tables(phase_records=part), batches=1, state_dir=out)
+    assert_matches_sql(history, phases_sql.PHASE_SNAPSHOT_HISTORY, awkward_dir)
+
+
+def test_a_late_record_withdraws_the_versions_that_it_outranks(spark, tables, out):
+    for years in ({1: 2019, 5: 2020, 6: 2021}, {3: 2022}):
+        records = [feed_record(record_id, "AL", year, "Jan 2022") for record_id, year in years.items()]
+        history = phases.phase_snapshot_history(spark, tables(phase_records=records), batches=1, state_dir=out)
+    assert_rows(history.select("version", "record_id", "replaced_by"), [(1, 1, 3), (2, 3, None)])
+
+
 @pytest.mark.parametrize("blocks", [1, 500])
 def test_the_history_does_not_depend_on_the_block_size(spark, awkward_dir, blocks):
     records = read_table(spark, awkward_dir, "phase_records")
@@ -158,6 +173,53 @@ def test_a_single_file_is_streamed_in_parts_once_and_must_not_change(spark, tabl
     assert len(list(Path(out).glob("*/progress/commits/[0-9]"))) == 3
     assert_matches_sql(result, trade_sql.STREAM_IMPORT_DEPENDENCE, data_dir)
 
+    # First as if it had been replaced by a file of the same size, then by a shorter one.
+    os.utime(f"{data_dir}/fertilizer_facts.parquet")
+    with pytest.raises(ValueError, match="must be a folder"):
+        trade.stream_import_dependence(spark, data_dir, state_dir=out)
     write_rows(f"{data_dir}/fertilizer_facts.parquet", "fertilizer_facts", ROWS["fertilizer_facts"][:5])
     with pytest.raises(ValueError, match="must be a folder"):
         trade.stream_import_dependence(spark, data_dir, state_dir=out)
+
+
+def test_after_many_batches_a_day_is_read_from_few_files_of_its_own(spark, out):
+    log = DailyLog(spark, out, StructType.fromDDL("id bigint"), "id div 100")
+    for batch_id in [*range(20), 19]:
+        log.append(frame(spark, "id bigint", [(batch_id,), (100 * (batch_id + 1),)]), batch_id)
+    busy, quiet = log.read([0]), log.read([5, 77])
+    assert_rows(busy, [(i,) for i in range(20)])
+    assert len({Path(file).parent for file in busy.inputFiles()}) <= 8 and len(quiet.inputFiles()) == 1
+    assert log.read().count() == 40 and log.read([0], before=9).count() == 9 and log.read([]).isEmpty()
+
+
+def test_a_small_batch_of_the_monitor_opens_only_its_own_day(spark, tables, out, monkeypatch):
+    data_dir, opened, unseen = tables(countries=COUNTRIES), [], trade._unseen
+    reports = [("a", "e", "i", 2018, 1.0, None, NOON + timedelta(days=day)) for day in range(30)]
+    monkeypatch.setattr(trade, "_unseen", lambda new, old: opened.append(old.inputFiles()) or unseen(new, old))
+    for part, rows in enumerate([reports, reports[3:4]]):
+        write_rows(f"{data_dir}/fertilizer_facts.parquet/{part}.parquet", "fertilizer_facts", rows)
+        counts = trade.stream_feed_monitor(spark, data_dir, state_dir=out)
+    assert [len(files) for files in opened] == [0, 1]
+    assert_rows(counts.select("row_count"), [(1,)] * 30)
+
+
+def test_a_late_fetch_meets_only_its_own_link_and_no_old_pair_is_formed(spark, tables, out, monkeypatch):
+    data_dir, joins, join = tables(countries=COUNTRIES), [], links.many_to_many_join
+
+    def page(download_id: int, name: str, days: int) -> tuple:
+        return download_id, "price_page", "page", NOON + timedelta(days), f'<a href="{name}">CSV</a>'
+
+    def file(download_id: int, name: str, days: int) -> tuple:
+        return download_id, "price_index", f"https://stats.example/{name}", NOON + timedelta(days, 60), "body"
+
+    def counted_join(pages, files, keys):
+        joins.append((files.count(), join(pages, files, keys).count()))
+        return join(pages, files, keys)
+
+    monkeypatch.setattr(links, "many_to_many_join", counted_join)
+    early = [page(1, "a", 0), file(2, "a", 0), file(3, "b", 0), page(4, "a", 9), file(5, "a", 9)]
+    for part, rows in enumerate([early, [page(6, "a", 0), page(7, "a", 20)], [(8, "restrictions", "u", NOON, "")]]):
+        write_rows(f"{data_dir}/downloads.parquet/{part}.parquet", "downloads", rows)
+        matches = links.stream_link_downloads(spark, data_dir, state_dir=out)
+    assert joins == [(3, 2), (1, 1), (0, 0)]
+    assert_rows(matches.select("page_id", "file_id"), [(1, 2), (4, 5), (6, 2), (7, None)])
