@@ -8,6 +8,7 @@ from collections.abc import Collection, Sequence
 from typing import Any, get_args, get_origin
 
 from grainsight.catalog import Job, jobs
+from grainsight.datasets.indicators import UnknownSeriesError
 from grainsight.operators.columns import MissingColumnsError
 from grainsight.plans.ingest import ingest
 from grainsight.plans.refresh import refresh_all_reports
@@ -24,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(options)
     except argparse.ArgumentTypeError as error:
         parser.error(str(error))
-    except (MissingColumnsError, FileNotFoundError) as error:
+    except (MissingColumnsError, UnknownSeriesError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -44,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", metavar="path", help="store the result as a new Parquet table")
     run.set_defaults(command=_run)
 
-    landing = commands.add_parser("ingest", help="turn publishers' files into input tables")
+    landing = commands.add_parser("ingest", help="load publishers' new and changed files into the input tables")
     landing.add_argument("landing_dir", help="folder with one subfolder of files per table")
     landing.add_argument("data_dir", help="folder for the tables")
     landing.set_defaults(command=_ingest)
@@ -70,7 +71,8 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _ingest(options: argparse.Namespace) -> None:
-    print("Wrote", ", ".join(ingest(build_session(), options.landing_dir, options.data_dir)))
+    for table, files in ingest(build_session(), options.landing_dir, options.data_dir).items():
+        print(f"{table:24}{files} file(s) loaded")
 
 
 def _list(_: argparse.Namespace) -> None:

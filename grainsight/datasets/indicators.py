@@ -28,6 +28,10 @@ AREA_SERIES = (*SERIES, "iso_code")
 ID_COLUMNS = (*AREA_SERIES, "country_name")
 
 
+class UnknownSeriesError(LookupError):
+    """A job was asked for a series that its input doesn't have."""
+
+
 def one_series(table: DataFrame, series: str = STUNTING, db: int = MAIN_DATABASE) -> DataFrame:
     """The rows, wide or long, of one series. The same code in another database is another series."""
     require_columns(table.columns, SERIES, "indicator_wide")
@@ -35,10 +39,10 @@ def one_series(table: DataFrame, series: str = STUNTING, db: int = MAIN_DATABASE
 
 
 def require_series(table: DataFrame, series: str = STUNTING, db: int = MAIN_DATABASE) -> DataFrame:
-    """Like :func:`one_series`, but a series that is not there is an error."""
+    """Like :func:`one_series`, but it is an error if the table has rows and none of this series."""
     rows = one_series(table, series, db)
-    if rows.isEmpty():
-        raise LookupError(f"There is no series {series} in database {db}.")
+    if rows.isEmpty() and not table.isEmpty():
+        raise UnknownSeriesError(f"There is no series {series} in database {db}.")
     return rows
 
 

@@ -17,6 +17,12 @@ HEADCOUNT = "Number of people undernourished (million) (annual value)"
 FACT_COLUMNS = ("area", "item", "year", "value")
 
 
+def of_area(facts: DataFrame, area: str) -> DataFrame:
+    """The facts that :func:`clean` gives to ``area``, under whichever label they were delivered."""
+    labels = [label for label in (area, *AREA_NAMES) if AREA_NAMES.get(label, label) == area]
+    return filter_values(facts, "area", labels)
+
+
 def clean(facts: DataFrame) -> DataFrame:
     """The facts with ``value`` as a number and the published ``value_text``, without :func:`bad_values`."""
     named = select_strict(facts, FACT_COLUMNS, "undernourishment_facts").withColumns(

@@ -19,6 +19,11 @@ def quoted_list(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def text_literal(value: str) -> str:
+    """The text as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(value: ColumnOrName) -> Column:
     """A column as it is, or the column with exactly this name."""
     return F.expr(quoted(value)) if isinstance(value, str) else value

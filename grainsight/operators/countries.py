@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from grainsight.functions.names import column, quoted, quoted_list
+from grainsight.functions.names import column, quoted, quoted_list, text_literal
 from grainsight.operators.columns import compute_once, require_columns, select_strict
 from grainsight.operators.filters import drop_missing, filter_values
 from grainsight.operators.joins import lookup
@@ -84,7 +84,7 @@ def match_names(names: DataFrame, countries: DataFrame, name: str) -> DataFrame:
     and names are never joined with countries pair by pair. Pass distinct names.
     """
     patterns = _read_dimension(countries, "name_pattern")
-    tests = (f"if({_occurs(pattern)}, {_text(iso3)}, NULL)" for iso3, pattern in patterns)
+    tests = (f"if({_occurs(pattern)}, {text_literal(iso3)}, NULL)" for iso3, pattern in patterns)
     matches = F.expr(f"array_compact(CAST(array({', '.join(tests)}) AS array<string>))")
     folded = names.withColumn("_folded", F.translate(column(name), ascii_uppercase, ascii_lowercase))
     return compute_once(folded, "matches", matches).drop("_folded")
@@ -118,7 +118,7 @@ def suggest_country(names: DataFrame, countries: DataFrame, name: str) -> DataFr
     ties go to the lowest ``iso3``.
     """
     candidates = ", ".join(
-        f"({_text(short.lower())}, {_text(iso3)}, {_text(short)})"
+        f"({text_literal(short.lower())}, {text_literal(iso3)}, {text_literal(short)})"
         for iso3, short in _read_dimension(countries, "name_short")
     )
     nearest = f"""array_min(transform(
@@ -146,15 +146,10 @@ def _occurs(pattern: str) -> str:
     """
     if re.fullmatch("[a-z]+", pattern):
         return f"contains(_folded, '{pattern}')"
-    search = f"_folded RLIKE {_text('(?iud)' + pattern)}"
+    search = f"_folded RLIKE {text_literal('(?iud)' + pattern)}"
     required = re.sub(r"\([\w| ]*\)|\.\*|\^", " ", pattern)
     if not re.fullmatch(r"[\w| ]*", required):
         return search
     words = (max(re.findall("[a-z]+", alternative), key=len, default="") for alternative in required.split("|"))
     has_word = " OR ".join(f"contains(_folded, '{word}')" for word in words)
     return f"({has_word}) AND {search}"
-
-
-def _text(value: str) -> str:
-    """A Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -66,11 +66,23 @@ def filter_by_attribute(
     return indicators.known_cells(countries.filter_by_attribute(wide, dimension, attribute, values))
 
 
-def add_gdp(spark: SparkSession, data_dir: str, *, year: int = 2022, release: str = outlook.RELEASE) -> DataFrame:
-    """Every indicator row's value in one ``year``, with its area's latest GDP and GDP per person."""
-    outlook_wide = read_table(spark, data_dir, "outlook_wide")
-    rows = _one_year(spark, data_dir, year)
-    return outlook.add_gdp(rows, outlook_wide, list(outlook.GDP_SUBJECTS), release=release, target_year=year)
+def add_gdp(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = 2022,
+    min_year: int = outlook.MIN_YEAR,
+    release: str = outlook.RELEASE,
+) -> DataFrame:
+    """Every indicator row's value in one ``year``, with its area's latest GDP and GDP per person.
+
+    Those are taken from ``min_year`` up to that year, so an earlier ``year`` needs an earlier ``min_year``.
+    """
+    if min_year > year:
+        raise ValueError(f"min_year ({min_year}) lies after year ({year}), so no row could get a GDP.")
+    rows, outlook_wide = _one_year(spark, data_dir, year), read_table(spark, data_dir, "outlook_wide")
+    measures = list(outlook.GDP_SUBJECTS)
+    return outlook.add_gdp(rows, outlook_wide, measures, release=release, target_year=year, min_year=min_year)
 
 
 def add_income_level(spark: SparkSession, data_dir: str, *, year: int = 2022) -> DataFrame:

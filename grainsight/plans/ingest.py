@@ -1,25 +1,70 @@
 """Turning a folder of publishers' files into the input tables that all other jobs read."""
 
-from pyspark.sql import SparkSession
+from functools import partial
+from urllib.parse import unquote
 
+from pyspark.sql import DataFrame, SparkSession
+
+from grainsight.datasets import places
+from grainsight.operators.filters import filter_values
+from grainsight.operators.joins import lookup
 from grainsight.plans.workbooks import workbook_scan
-from grainsight.sources import filesystem
+from grainsight.sources import filesystem, landed
 from grainsight.sources.inputs import LANDED_READERS
-from grainsight.sources.tables import table_path
+from grainsight.sources.listing import Listing, list_files
+from grainsight.sources.loads import load_new_files
+from grainsight.sources.scans import FILE_START
+from grainsight.sources.sinks import report_rejects
+from grainsight.sources.tables import FILE_NO, read_table, table_path
 
 
-def ingest(spark: SparkSession, landing_dir: str, data_dir: str) -> list[str]:
-    """Create an input table from every folder in ``landing_dir`` that is named after one.
+def ingest(spark: SparkSession, landing_dir: str, data_dir: str) -> dict[str, int]:
+    """Load every folder in ``landing_dir`` that is named after an input table, and count each table's new files.
 
-    Workbooks are also opened, into ``sheet_rows``. A table that already exists is an error, since
-    it may hold data that no publisher offers any more. Returns the names of the tables written.
+    It can be run again at any time, also after a failure; see :func:`load_new_files`. Workbooks are opened too,
+    into ``sheet_rows``, and their lists of economies are added to ``income_groups``.
     """
     names = [name for name in filesystem.child_names(spark, landing_dir) if name in LANDED_READERS]
     if not names:
         raise FileNotFoundError(f"{landing_dir} has none of the folders {', '.join(LANDED_READERS)}.")
-    for name in names:
-        LANDED_READERS[name](spark, f"{landing_dir}/{name}").write.parquet(table_path(data_dir, name))
-    if "workbooks" in names:
-        workbook_scan(spark, data_dir, output_dir=data_dir).write.parquet(table_path(data_dir, "sheet_rows"))
-        names.append("sheet_rows")
-    return names
+    offered = {
+        name: list_files(spark, f"{landing_dir}/{name}", landed.WORKBOOK_NAMES if name == "workbooks" else "*")
+        for name in names
+    }
+    loaded = {
+        name: load_new_files(spark, table_path(data_dir, name), files, partial(LANDED_READERS[name], spark))
+        for name, files in offered.items()
+    }
+    if "workbooks" in offered and filesystem.exists(spark, table_path(data_dir, "workbooks")):
+        sheet_rows, income_groups = (table_path(data_dir, name) for name in ("sheet_rows", "income_groups"))
+        loaded["sheet_rows"] = load_new_files(spark, sheet_rows, offered["workbooks"], partial(_open, spark, data_dir))
+        classifications = _classifications(spark, data_dir, offered["workbooks"])
+        if classifications.uris:
+            added = load_new_files(spark, income_groups, classifications, partial(_income_groups, spark, data_dir))
+            loaded["income_groups"] = loaded.get("income_groups", 0) + added
+    return loaded
+
+
+def _open(spark: SparkSession, data_dir: str, workbooks: Listing) -> DataFrame:
+    rows = workbook_scan(spark, data_dir, landed=workbooks, output_dir=data_dir)
+    return _of_workbooks(rows, workbooks)
+
+
+def _classifications(spark: SparkSession, data_dir: str, workbooks: Listing) -> Listing:
+    """Those of the opened workbooks that have a list of economies."""
+    lists = filter_values(read_table(spark, data_dir, "sheet_rows"), "sheet", places.ECONOMIES_SHEET)
+    paths = {path for (path,) in lists.select("path").distinct().collect()}
+    return Listing(workbooks.root, [uri for uri in workbooks.uris if unquote(uri) in paths])
+
+
+def _income_groups(spark: SparkSession, data_dir: str, classifications: Listing) -> DataFrame:
+    economies, unusable_sheets = places.economies(read_table(spark, data_dir, "sheet_rows"))
+    report_rejects(unusable_sheets, data_dir, "economy_sheets")
+    return _of_workbooks(economies, classifications).selectExpr(
+        f"{FILE_START} + row_idx AS pos", "code", "income_group", FILE_NO
+    )
+
+
+def _of_workbooks(rows: DataFrame, workbooks: Listing) -> DataFrame:
+    """The rows whose ``path`` is one of the workbooks, with its number."""
+    return lookup(rows, landed.workbooks(rows.sparkSession, workbooks).select("path", FILE_NO), ["path"], "inner")

@@ -8,7 +8,6 @@ from grainsight.datasets import indicators, outlook, places
 from grainsight.datasets import undernourishment as hunger
 from grainsight.datasets.indicators import MAIN_DATABASE, POPULATION, SERIES, STUNTING, SUB_SAHARAN_AFRICA
 from grainsight.operators.countries import keep_countries
-from grainsight.operators.filters import filter_values
 from grainsight.operators.joins import attach_geometry, lookup
 from grainsight.plans.indicators import RANKING_SIZE
 from grainsight.runtime import folder_or_new, materialize, run_together
@@ -22,7 +21,7 @@ RANKING_OUTPUT = "stunting_top_countries_bar"
 
 def stunting_panel(spark: SparkSession, data_dir: str, *, landed: str | None = None) -> DataFrame:
     """Every known stunting rate by area and year."""
-    wide = read_input(spark, data_dir, "indicator_wide", landed)
+    wide = read_input(spark, data_dir, "indicator_wide", landed, db=MAIN_DATABASE, series=STUNTING)
     return indicators.known_cells(indicators.one_series(wide), ["iso_code", "country_name"])
 
 
@@ -39,9 +38,10 @@ def stunting_ranking(
 ) -> DataFrame:
     """The countries with the highest latest stunting rate, then the regional benchmark.
 
-    Writes ``stunting_top_countries_bar`` in ranking order.
+    Writes ``stunting_top_countries_bar`` in ranking order. An unknown series is an error, and overwrites nothing.
     """
-    rows = indicators.one_series(read_input(spark, data_dir, "indicator_wide", landed), series, db)
+    wide = read_input(spark, data_dir, "indicator_wide", landed, db=db, series=series)
+    rows = indicators.require_series(wide, series, db)
     ranking = indicators.country_ranking(rows, read_table(spark, data_dir, "countries"), count, benchmark)
     report = materialize(ranking.selectExpr("position", "iso_code", "country_name", "year", "value"))
     write_csv(report.orderBy("position"), f"{folder_or_new(spark, output_dir)}/{RANKING_OUTPUT}")
@@ -57,9 +57,9 @@ def stunting_map(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Every map shape with its latest stunting rate. Writes ``stunting_map``."""
-    rows = indicators.one_series(read_input(spark, data_dir, "indicator_wide", landed))
+    wide = read_input(spark, data_dir, "indicator_wide", landed, db=MAIN_DATABASE, series=STUNTING)
     outlines = materialize(places.map_outlines(read_input(spark, data_dir, "map_shapes", landed_shapes)))
-    on_the_map = lookup(rows, outlines.select("iso_code"), ["iso_code"], "left_semi")
+    on_the_map = lookup(indicators.one_series(wide), outlines.select("iso_code"), ["iso_code"], "left_semi")
     report = attach_geometry(materialize(indicators.latest_cells(on_the_map).drop(*SERIES)), outlines)
     write_csv(report, f"{folder_or_new(spark, output_dir)}/stunting_map")
     return report
@@ -87,8 +87,10 @@ def stunting_vs_gdp(
 def stunting_correlates(
     spark: SparkSession, data_dir: str, *, db: int = MAIN_DATABASE, series: str = STUNTING
 ) -> DataFrame:
-    """Which other series go together with stunting across areas and years."""
-    return analysis.correlates(read_table(spark, data_dir, "indicator_wide"), series, db)
+    """Which other series go together with stunting across areas and years. An unknown series is an error."""
+    wide = read_table(spark, data_dir, "indicator_wide")
+    indicators.require_series(wide, series, db)
+    return analysis.correlates(wide, series, db)
 
 
 def district_stunting_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +119,7 @@ def undernourishment_trend(
 ) -> DataFrame:
     """The world's undernourishment rate and headcount by year. Writes ``undernourishment_world``."""
     output_dir = folder_or_new(spark, output_dir)
-    facts = filter_values(read_input(spark, data_dir, "undernourishment_facts", landed), "area", area)
+    facts = hunger.of_area(read_input(spark, data_dir, "undernourishment_facts", landed), area)
     report, _ = run_together(
         spark,
         lambda: hunger.rate_and_headcount(hunger.clean(facts)),

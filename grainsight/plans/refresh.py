@@ -69,3 +69,5 @@ def _check_input(spark: SparkSession, data_dir: str, name: str) -> None:
     require_columns(table.columns, NEEDED_COLUMNS[name], name)
     if name in _WIDE_TABLES:
         year_columns(table, name)
+    if name == "indicator_wide":
+        indicators.require_series(table)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from grainsight.analysis.layouts import check_layouts, detect_layouts
 from grainsight.datasets import commodities, places
 from grainsight.operators.grids import named_sheets
+from grainsight.operators.joins import lookup
 from grainsight.runtime import folder_or_new, materialize
 from grainsight.sources.inputs import read_input
+from grainsight.sources.listing import Files
 from grainsight.sources.sinks import report_rejects
 from grainsight.sources.tables import read_table, write_table
 from grainsight.sources.workbooks import open_workbooks, readable_rows, unreadable_workbooks
@@ -19,13 +21,11 @@ def workbook_scan(
     data_dir: str,
     *,
     sheets: Collection[str] | None = None,
-    landed: str | None = None,
+    landed: Files | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """All sheets, or those named, of many workbooks as one grid. Unreadable files are reported by path."""
-    opened = materialize(open_workbooks(read_input(spark, data_dir, "workbooks", landed), sheets))
-    report_rejects(unreadable_workbooks(opened), folder_or_new(spark, output_dir), "workbooks")
-    return readable_rows(opened)
+    return _open(read_input(spark, data_dir, "workbooks", landed), sheets, folder_or_new(spark, output_dir))
 
 
 def workbook_price_ingest(
@@ -48,15 +48,24 @@ def income_levels(
     return economies
 
 
-def sheet_layout_detection(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def sheet_layout_detection(
+    spark: SparkSession, data_dir: str, *, table: str = "sheet_rows", output_dir: str | None = None
+) -> DataFrame:
     """Where the header and the data of every sheet are, opened or not, found without fixed offsets.
 
-    A ``status`` other than ``ok`` or ``not_read`` means that a job would misread the sheet. Those
-    sheets are also reported.
+    The sheets are those of ``table``, and those of the workbooks that it doesn't hold yet. A ``status``
+    other than ``ok`` or ``not_read`` means that a job would misread the sheet. Those sheets are also reported.
     """
     output_dir = folder_or_new(spark, output_dir)
-    opened = named_sheets(read_table(spark, data_dir, "sheet_rows"), None)
-    grid = opened.unionByName(workbook_scan(spark, data_dir, output_dir=output_dir))
+    opened = named_sheets(read_table(spark, data_dir, table), None)
+    unopened = lookup(read_table(spark, data_dir, "workbooks"), opened.select("path").distinct(), ["path"], "left_anti")
+    grid = opened.unionByName(_open(unopened, None, output_dir))
     layouts = materialize(check_layouts(detect_layouts(grid)))
     report_rejects(layouts.where("status NOT IN ('ok', 'not_read')"), output_dir, "sheet_layouts")
     return layouts
+
+
+def _open(workbooks: DataFrame, sheets: Collection[str] | None, output_dir: str) -> DataFrame:
+    opened = materialize(open_workbooks(workbooks, sheets))
+    report_rejects(unreadable_workbooks(opened), output_dir, "workbooks")
+    return readable_rows(opened)

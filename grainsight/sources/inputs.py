@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grainsight.sources import landed as landed_files
-from grainsight.sources.tables import read_table
+from grainsight.sources.listing import Files
+from grainsight.sources.tables import FILE_NO, read_table
 
 LANDED_READERS = {
     "countries": landed_files.countries,
@@ -20,8 +21,8 @@ LANDED_READERS = {
 }
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, landed: str | None, **file_options) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str, name: str, landed: Files | None, **file_options) -> DataFrame:
     """The input ``name``, from the files at ``landed`` if given and otherwise from its table."""
     if landed is None:
         return read_table(spark, data_dir, name)
-    return LANDED_READERS[name](spark, landed, **file_options)
+    return LANDED_READERS[name](spark, landed, **file_options).drop(FILE_NO)

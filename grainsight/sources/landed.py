@@ -1,4 +1,7 @@
-"""Publishers' files, already fetched into storage, read into the shape of the input tables."""
+"""Publishers' files, already fetched into storage, read into the shape of the input tables.
+
+Each reader also gives every row the number of its file, as the last column.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,42 +9,55 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 
 from grainsight.operators.columns import require_columns, select_strict
 from grainsight.operators.documents import csv_lines
+from grainsight.operators.filters import filter_values
 from grainsight.operators.reshape import year_columns, year_of
 from grainsight.sources import schemas
-from grainsight.sources.scans import scan_csv, scan_csv_by_header, scan_files, scan_json_arrays, scan_text_files
-
-
-def countries(spark: SparkSession, path: str) -> DataFrame:
+from grainsight.sources.listing import Files, list_files
+from grainsight.sources.scans import (
+    FILE_START,
+    scan_csv,
+    scan_csv_by_header,
+    scan_files,
+    scan_json_arrays,
+    scan_text_files,
+)
+from grainsight.sources.tables import FILE_NO
+
+WORKBOOK_NAMES = "*.xlsx"
+_SERIES_FOLDERS = "db int, series string"
+
+
+def countries(spark: SparkSession, files: Files) -> DataFrame:
     """The country dimension from CSV."""
-    return scan_csv(spark, path, schemas.COUNTRIES_CSV, optional=["un_region"]).drop("modified_at")
+    return scan_csv(spark, files, schemas.COUNTRIES_CSV, optional=["un_region"]).drop("modified_at")
 
 
-def income_groups(spark: SparkSession, path: str) -> DataFrame:
+def income_groups(spark: SparkSession, files: Files) -> DataFrame:
     """The list of economies from CSV files with a header, the code first and the group second."""
-    lines = csv_lines(scan_text_files(spark, path), ["code", "income_group"], skip_lines=1)
-    return lines.selectExpr("shiftleft(file_no - 1, 32) + line_no AS pos", "code", "income_group")
+    lines = csv_lines(scan_text_files(spark, files), ["code", "income_group"], skip_lines=1)
+    return lines.selectExpr(f"{FILE_START} + line_no AS pos", "code", "income_group", FILE_NO)
 
 
-def map_shapes(spark: SparkSession, path: str) -> DataFrame:
+def map_shapes(spark: SparkSession, files: Files) -> DataFrame:
     """The map file, a JSON array of ``[outline, code]`` pairs, in file order."""
-    pairs = scan_json_arrays(spark, path, "array<string>")
-    return pairs.selectExpr("pos", "get(element, 0) AS geom", "get(element, 1) AS iso_code")
+    pairs = scan_json_arrays(spark, files, "array<string>")
+    return pairs.selectExpr("pos", "get(element, 0) AS geom", "get(element, 1) AS iso_code", FILE_NO)
 
 
-def fertilizer_facts(spark: SparkSession, path: str) -> DataFrame:
+def fertilizer_facts(spark: SparkSession, files: Files) -> DataFrame:
     """Fertilizer use and trade from CSV. A file's modification time counts as ``fetched_at``."""
-    facts = scan_csv(spark, path, schemas.FERTILIZER_CSV, optional=["flag"])
+    facts = scan_csv(spark, files, schemas.FERTILIZER_CSV, optional=["flag"])
     return facts.withColumnRenamed("modified_at", "fetched_at")
 
 
-def undernourishment_facts(spark: SparkSession, path: str) -> DataFrame:
+def undernourishment_facts(spark: SparkSession, files: Files) -> DataFrame:
     """Hunger measures from CSV. Values stay text, since some are bounds such as ``<2.5``."""
-    facts = scan_csv(spark, path, schemas.UNDERNOURISHMENT_CSV, optional=["unit", "note"], multiline=True)
+    facts = scan_csv(spark, files, schemas.UNDERNOURISHMENT_CSV, optional=["unit", "note"], multiline=True)
     return facts.drop("modified_at")
 
 
-def indicator_wide(spark: SparkSession, path: str) -> DataFrame:
-    """CSV extracts in folders ``db=<number>/series=<code>``.
+def indicator_wide(spark: SparkSession, files: Files, db: int | None = None, series: str | None = None) -> DataFrame:
+    """CSV extracts in folders ``db=<number>/series=<code>``: all of them, or only those named.
 
     An extract has the area's code and name first, whatever it calls them, and then its own years.
     """
@@ -51,39 +67,38 @@ def indicator_wide(spark: SparkSession, path: str) -> DataFrame:
         years = map(year_of, header[2:])
         return ids + [StructField(f"y{year}", DoubleType()) if year else None for year in years]
 
-    wide = scan_csv_by_header(spark, path, layout, folders="db int, series string")
-    return select_strict(wide, ["db", "series", "iso_code", "country_name", *year_columns(wide).values()])
+    wide = scan_csv_by_header(spark, list_files(spark, files, db=db, series=series), layout, folders=_SERIES_FOLDERS)
+    return select_strict(wide, ["db", "series", "iso_code", "country_name", *year_columns(wide).values(), FILE_NO])
 
 
 def outlook_wide(
-    spark: SparkSession, path: str, release: str | None = None, *, sep: str = "\t", encoding: str = "UTF-8"
+    spark: SparkSession, files: Files, release: str | None = None, *, sep: str = "\t", encoding: str = "UTF-8"
 ) -> DataFrame:
     """Outlook release files with all cells as text.
 
-    ``path`` holds the one ``release`` named or, without it, a folder ``release_code=<code>`` for each.
+    Of folders ``release_code=<code>``, all are read or only that of the ``release`` named. Files that lie in no
+    such folder are taken to be that release. ``row_id`` rises by path, then by place in the file.
     """
 
     def layout(header: list[str]) -> list[StructField | None]:
         names = [f"y{year_of(name)}" if year_of(name) else schemas.OUTLOOK_HEADERS.get(name, name) for name in header]
-        require_columns(names, ["iso", "subject_code"], f"The outlook file {path}")
+        require_columns(names, ["iso", "subject_code"], f"The outlook file {files}")
         known = schemas.OUTLOOK_HEADERS.values()
         return [StructField(name, StringType()) if name in known or year_of(name) else None for name in names]
 
-    folders = None if release else "release_code string"
+    listing = list_files(spark, files, release_code=release)
+    folders = "release_code string" if listing.has_folders(spark, "release_code") or not release else None
     wide = scan_csv_by_header(
-        spark, path, layout, folders=folders, sep=sep, encoding=encoding, multiline=True, strict=False
+        spark, listing, layout, folders=folders, sep=sep, encoding=encoding, strict=False, row_id="row_id"
     )
-    if release:
+    if not folders:
         wide = wide.withColumn("release_code", F.lit(release))
-    # Each file is read whole by one task, so the id rises with the row's place in its file.
-    return wide.selectExpr(
-        "monotonically_increasing_id() + 1 AS row_id", "release_code", "* EXCEPT (release_code, modified_at)"
-    )
+    return wide.selectExpr("row_id", "release_code", "* EXCEPT (row_id, release_code, modified_at)")
 
 
-def phase_records(spark: SparkSession, path: str) -> DataFrame:
+def phase_records(spark: SparkSession, files: Files) -> DataFrame:
     """The analysis feed from JSON array files. ``record_id`` rises by path, then by place in the array."""
-    return scan_json_arrays(spark, path, schemas.FEED_RECORD_JSON).selectExpr(
+    return scan_json_arrays(spark, files, schemas.FEED_RECORD_JSON).selectExpr(
         "pos + 1 AS record_id",
         "modified_at AS fetched_at",
         "element.country",
@@ -93,30 +108,36 @@ def phase_records(spark: SparkSession, path: str) -> DataFrame:
         "element.title",
         "element.condition",
         "element.phases",
+        FILE_NO,
     )
 
 
-def population_responses(spark: SparkSession, path: str) -> DataFrame:
+def population_responses(spark: SparkSession, files: Files) -> DataFrame:
     """Answers of the projection service, one file each, in folders ``year=<year>``."""
-    files = scan_text_files(spark, path, partitioned=True)
-    require_columns(files.columns, ["year"], f"The folder layout of {path}")
-    return files.selectExpr("file_no AS response_id", "int(year) AS year", "body")
+    answers = scan_text_files(spark, files, partitioned=True)
+    require_columns(answers.columns, ["year"], f"The folder layout of {files}")
+    return answers.selectExpr(f"{FILE_NO} AS response_id", "int(year) AS year", "body", FILE_NO)
 
 
-def downloads(spark: SparkSession, path: str, dataset: str | None = None) -> DataFrame:
-    """Fetched text files of one ``dataset`` or, without it, in a folder ``dataset=<name>`` each.
+def downloads(spark: SparkSession, files: Files, dataset: str | None = None) -> DataFrame:
+    """Fetched text files. A file's name is its ``url``, percent-encoded.
 
-    A file's name is its ``url``, percent-encoded.
+    Of folders ``dataset=<name>``, all are read or only that of the ``dataset`` named. Files that lie in no
+    such folder are taken to be of that dataset.
     """
-    files = scan_text_files(spark, path, partitioned=not dataset)
-    if dataset:
-        files = files.withColumn("dataset", F.lit(dataset))
-    require_columns(files.columns, ["dataset"], f"The folder layout of {path}")
+    listing = list_files(spark, files, dataset=dataset)
+    partitioned = listing.has_folders(spark, "dataset") or not dataset
+    texts = scan_text_files(spark, listing, partitioned=partitioned)
+    if not partitioned:
+        texts = texts.withColumn("dataset", F.lit(dataset))
+    require_columns(texts.columns, ["dataset"], f"The folder layout of {files}")
     name = "substring_index(path, '/', -1)"
     url = f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
-    return files.selectExpr("file_no AS download_id", "dataset", f"{url} AS url", "modified_at AS fetched_at", "body")
+    return filter_values(texts, "dataset", dataset).selectExpr(
+        f"{FILE_NO} AS download_id", "dataset", f"{url} AS url", "modified_at AS fetched_at", "body", FILE_NO
+    )
 
 
-def workbooks(spark: SparkSession, path: str) -> DataFrame:
+def workbooks(spark: SparkSession, files: Files) -> DataFrame:
     """Unopened ``.xlsx`` files."""
-    return scan_files(spark, path, "*.xlsx").select("path", "content")
+    return scan_files(spark, files, WORKBOOK_NAMES).select("path", "content", FILE_NO)

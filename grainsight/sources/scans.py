@@ -1,43 +1,51 @@
-"""Readers for file formats. Each takes a file, or a folder with all its subfolders."""
+"""Readers for file formats. Each adds ``modified_at`` and ``_file_no``, which counts the files by path."""
 
 import csv
+import re
+from collections import defaultdict
 from collections.abc import Callable, Collection
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from grainsight.functions.names import quoted
 from grainsight.functions.records import parse_json_array
 from grainsight.operators.columns import require_columns
-from grainsight.operators.joins import lookup
-from grainsight.operators.ranking import number_rows
+from grainsight.operators.filters import filter_values
 from grainsight.operators.reshape import union_all
+from grainsight.sources import filesystem
+from grainsight.sources.listing import Files, Listing, from_files, list_files
+from grainsight.sources.tables import FILE_NO
 
 # Given the names in a file's header, the field to read each column as, or None to leave it out.
 Layout = Callable[[list[str]], list[StructField | None]]
 
+# SQL for a number that, with a row's place in its file added, orders rows by file and then by place.
+FILE_START = f"shiftleft({FILE_NO} - 1, 32)"
 
-def scan_files(spark: SparkSession, path: str, name_glob: str = "*", *, partitioned: bool = False) -> DataFrame:
-    """Whole files as ``path``, ``modified_at`` and binary ``content``.
+_HEADER_BYTES = 4096
+_FIRST_LINE = re.compile("\N{BYTE ORDER MARK}?(?:[ \t]*[\r\n])*([^\r\n]*)([\r\n]?)")
+
+
+def scan_files(spark: SparkSession, files: Files, name_glob: str = "*", *, partitioned: bool = False) -> DataFrame:
+    """Whole files as ``path`` and binary ``content``.
 
     If ``partitioned``, folders called ``name=value`` add their columns, and filters on those skip
     whole folders.
     """
-    files = spark.read.load(str(path), "binaryFile", pathGlobFilter=name_glob, recursiveFileLookup=not partitioned)
-    return files.selectExpr(
-        "* EXCEPT (modificationTime, length)", "CAST(modificationTime AS timestamp_ntz) AS modified_at"
-    )
+    listing = list_files(spark, files, name_glob)
+    rows = spark.read.load(listing.root, "binaryFile", recursiveFileLookup=not partitioned)
+    return listing.numbered(from_files(rows, listing.uris)).drop("modificationTime", "length")
 
 
-def scan_text_files(spark: SparkSession, path: str, *, partitioned: bool = False) -> DataFrame:
-    """Like :func:`scan_files`, with the text as ``body`` and ``file_no`` counting from 1 by path."""
-    files = scan_files(spark, path, partitioned=partitioned)
-    numbers = number_rows(files.select("path"), ["path"], "file_no")
-    return lookup(files.selectExpr("* EXCEPT (content)", "string(content) AS body"), numbers, ["path"])
+def scan_text_files(spark: SparkSession, files: Files, *, partitioned: bool = False) -> DataFrame:
+    """Like :func:`scan_files`, with the text as ``body``."""
+    return scan_files(spark, files, partitioned=partitioned).selectExpr("* EXCEPT (content)", "string(content) AS body")
 
 
-def scan_json_arrays(spark: SparkSession, path: str, element_type: str) -> DataFrame:
+def scan_json_arrays(spark: SparkSession, files: Files, element_type: str) -> DataFrame:
     """One row per ``element`` of files that each hold a JSON array. Any other file fails the job.
 
     ``pos`` is unique and orders the rows by path and then by place in the array.
@@ -46,39 +54,37 @@ def scan_json_arrays(spark: SparkSession, path: str, element_type: str) -> DataF
         parse_json_array("body", element_type), F.expr("raise_error('Not the expected JSON array: ' || path)")
     )
     return (
-        scan_text_files(spark, path)
-        .select("file_no", "modified_at", F.posexplode(elements).alias("place", "element"))
-        .selectExpr("shiftleft(file_no - 1, 32) + place AS pos", "modified_at", "element")
+        scan_text_files(spark, files)
+        .select(FILE_NO, "modified_at", F.posexplode(elements).alias("place", "element"))
+        .selectExpr(f"{FILE_START} + place AS pos", "element", "modified_at", FILE_NO)
     )
 
 
-def scan_csv(
-    spark: SparkSession, path: str, schema: str, *, optional: Collection[str] = (), **options
-) -> DataFrame:
+def scan_csv(spark: SparkSession, files: Files, schema: str, *, optional: Collection[str] = (), **options) -> DataFrame:
     """The declared columns of CSV files, found by header name in any case and order.
 
     Other columns are left out. A file that lacks a declared column is an error, unless the column
-    is ``optional``. For the ``options`` and the added column, see :func:`scan_csv_by_header`.
+    is ``optional``. For the ``options``, see :func:`scan_csv_by_header`.
     """
     declared = {field.name.lower(): field for field in StructType.fromDDL(schema)}
 
     def layout(header: list[str]) -> list[StructField | None]:
         names = [name.strip().lower() for name in header]
         needed = [name for name, field in declared.items() if field.name not in optional]
-        require_columns(names, needed, f"A CSV file in {path}")
+        require_columns(names, needed, f"A CSV file in {files}")
         return [declared.get(name) if name not in names[:i] else None for i, name in enumerate(names)]
 
-    rows = scan_csv_by_header(spark, path, layout, **options)
+    rows = scan_csv_by_header(spark, files, layout, **options)
     columns = (
         quoted(field.name) if field.name in rows.columns else F.lit(None).cast(field.dataType).alias(field.name)
         for field in declared.values()
     )
-    return rows.select(*columns, "modified_at")
+    return rows.select(*columns, "modified_at", FILE_NO)
 
 
 def scan_csv_by_header(
     spark: SparkSession,
-    path: str,
+    files: Files,
     layout: Layout,
     *,
     folders: str | None = None,
@@ -87,50 +93,72 @@ def scan_csv_by_header(
     null_value: str = "",
     multiline: bool = False,
     strict: bool = True,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Read CSV files whose headers may differ, and stack them by column name.
 
     Spark applies one schema to all files by position, so files are grouped by header and ``layout``
-    gives each group's schema. ``modified_at`` is added from each row's file, and ``folders`` declares
-    the columns of ``name=value`` folders.
+    gives each group's schema. ``folders`` declares the columns of ``name=value`` folders.
 
+    ``null_value`` is missing in any column. ``NA`` is missing too, except in text, where it may be a code.
     If ``strict``, a line that doesn't fit the schema fails the job; otherwise its unfit cells are null.
     Only ``multiline`` allows line breaks inside fields; the price is that files can't be split.
+    ``row_id`` names a column to add, which rises by path and then by place in the file. It implies ``multiline``.
     """
-    path = str(path)
-    dialect = {"encoding": encoding, "multiLine": multiline}
+    listing = list_files(spark, files)
     folder_fields = list(StructType.fromDDL(folders)) if folders else []
-    groups = _files_by_header(spark, path, dialect)
+    groups = _files_by_header(spark, listing, encoding) if listing.uris else {}
     if not groups:
-        raise FileNotFoundError(f"There is no CSV file with a header in {path}.")
-
-    def read(header_line: str, files: list[str]) -> DataFrame:
-        fields = layout(next(csv.reader([header_line.lstrip("\N{BYTE ORDER MARK}")], delimiter=sep)))
-        schema = [field or StructField(f"_c{i}", StringType()) for i, field in enumerate(fields)]
-        reader = spark.read.options(**dialect, **({"basePath": path} if folders else {"recursiveFileLookup": True}))
-        rows = reader.csv(
-            path if len(groups) == 1 else files,
-            StructType(schema + folder_fields),
+        raise FileNotFoundError(f"There is no CSV file with a header among those asked for in {files}.")
+
+    def read(header_line: str, uris: list[str]) -> DataFrame:
+        fields = layout(next(csv.reader([header_line], delimiter=sep)))
+        texts = [StructField(field.name if field else f"_c{i}", StringType()) for i, field in enumerate(fields)]
+        rows = spark.read.csv(
+            listing.root,
+            StructType(texts + folder_fields),
             sep=sep,
+            encoding=encoding,
             header=True,
             escape='"',
             nullValue=null_value,
+            multiLine=multiline or row_id is not None,
             mode="FAILFAST" if strict else "PERMISSIVE",
+            recursiveFileLookup=not folders,
         )
-        names = (quoted(field.name) for field in fields + folder_fields if field)
-        return rows.selectExpr(*names, "CAST(_metadata.file_modification_time AS timestamp_ntz) AS modified_at")
-
-    return union_all(read(header_line, files) for header_line, files in groups)
-
-
-def _files_by_header(spark: SparkSession, path: str, dialect: dict) -> list[tuple[str, list[str]]]:
-    """Every distinct first line with its files: no more than the listing that Spark already holds."""
-    lines = spark.read.options(**dialect).csv(path, "line string", sep="\x1f", quote="", recursiveFileLookup=True)
-    first_lines = (
-        lines.where("_metadata.file_block_start = 0")
-        .selectExpr("line", "_metadata.file_path AS uri", "monotonically_increasing_id() AS place")
-        .groupBy("uri")
-        .agg(F.min_by("line", "place").alias("line"))
-    )
-    files = F.expr("collect_list(url_decode(replace(uri, '+', '%2B')))")
-    return sorted(map(tuple, first_lines.groupBy("line").agg(files).collect()))
+        for field in folder_fields:
+            rows = filter_values(rows, field.name, listing.folders.get(field.name))
+        columns = [*(_typed(field, strict) for field in fields if field), *(field.name for field in folder_fields)]
+        return from_files(rows, uris).selectExpr(*columns, "modified_at", "_uri")
+
+    stacked = union_all(read(header_line, uris) for header_line, uris in sorted(groups.items()))
+    if row_id is None:
+        return listing.numbered(stacked)
+    # Each file is read whole by one task, so the ids that Spark hands out rise with a row's place in it.
+    ordered = listing.numbered(stacked.withColumn(row_id, F.monotonically_increasing_id()))
+    place = F.row_number().over(Window.partitionBy(FILE_NO).orderBy(row_id))
+    return ordered.withColumn(row_id, F.expr(FILE_START) + place)
+
+
+def _typed(field: StructField, strict: bool) -> str:
+    """SQL that gives a column of text its declared type."""
+    name, kind = quoted(field.name), field.dataType.simpleString()
+    if kind == "string":
+        return name
+    unfit = f"raise_error('MALFORMED {kind} in ' || _uri || ': ' || {name})" if strict else "NULL"
+    return f"if(trim({name}) NOT IN ('', 'NA'), coalesce(try_cast({name} AS {kind}), {unfit}), NULL) AS {name}"
+
+
+def _files_by_header(spark: SparkSession, listing: Listing, encoding: str) -> dict[str, list[str]]:
+    """Every distinct first line with its files, of which only the start is read."""
+    groups, pending, count = defaultdict(list), listing.uris, _HEADER_BYTES
+    while pending:
+        cut_off = []
+        for uri, start in zip(pending, filesystem.first_bytes(spark, list(map(unquote, pending)), count)):
+            line, line_end = _FIRST_LINE.match(start.decode(encoding, "replace")).groups()
+            if len(start) == count and not line_end:
+                cut_off.append(uri)
+            elif line.strip():
+                groups[line].append(uri)
+        pending, count = cut_off, 16 * count
+    return groups

@@ -1,7 +1,10 @@
 """Jobs on publishers' own files in place of prepared tables. The files' contents are made up."""
 
+import gzip
 import json
+import re
 from datetime import date
+from itertools import count
 from urllib.parse import quote
 
 import pytest
@@ -9,10 +12,13 @@ import pytest
 from grainsight.operators.columns import MissingColumnsError
 from grainsight.plans import commodities, fertilizer, indicators, nutrition, outlook, phases, price_index
 from grainsight.plans.ingest import ingest
-from grainsight.sources import landed
+from grainsight.plans.workbooks import sheet_layout_detection
+from grainsight.sources import filesystem, landed, loads
 from grainsight.sources.scans import scan_csv
+from grainsight.sources.tables import FILE_NO, read_table
+from grainsight.streaming.trade import stream_import_dependence
 from tests.builders import COUNTRIES, POTASH, price_sheet_cells, workbook, write_files
-from tests.support import assert_rows, rejects, rows_of
+from tests.support import assert_rows, physical_plan, rejects, rows_of
 
 BOM = "\N{BYTE ORDER MARK}"
 NO_TABLES = "no tables are read"
@@ -28,7 +34,7 @@ def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path):
     rows = scan_csv(
         spark, write_files(tmp_path, files), "week int, share double, note string", optional=["note"], null_value="NA"
     )
-    assert_rows(rows.drop("modified_at"), [(1, None, None), (2, 0.5, None)])
+    assert_rows(rows.drop("modified_at", FILE_NO), [(1, None, None), (2, 0.5, None)])
 
 
 def test_files_in_subfolders_and_long_files_are_read_whole(spark, tmp_path, settings):
@@ -179,3 +185,116 @@ def test_ingested_files_feed_the_reports(spark, tmp_path):
     assert_rows(commodities.commodity_price_history(spark, data_dir).select("maize"), [(150.0,)])
     assert_rows(indicators.add_income_level(spark, data_dir).select("income_level"), [("Low income",)])
     assert_rows(indicators.filter_by_attribute(spark, data_dir).select("value"), [(4.0,)])
+
+
+def outlook_file(*figures: float, label: str = "GDP") -> str:
+    lines = (f"ALD\tNGDPDPC\t{label}\t\t\t{figure}" for figure in figures)
+    return "\n".join(["ISO\tWEO Subject Code\tSubject Descriptor\tUnits\tScale\t2022", *lines])
+
+
+def fact_file(*values: object) -> str:
+    return "Area,Element,Item,Year,Value\n" + "".join(f"NA,Production,Urea,2018,{value}\n" for value in values)
+
+
+def test_only_the_release_asked_for_is_read_from_a_folder(spark, tmp_path):
+    files = {
+        "release_code=2021_2/a.csv": outlook_file(1),
+        "release_code=2022_1/a.csv": outlook_file(2),
+        "release_code=2022_2/a.csv": "a header that would be refused",
+    }
+    folder = write_files(tmp_path, files)
+    panel = outlook.outlook_panel(spark, NO_TABLES, landed=folder)
+    assert_rows(panel.select("row_id", "value"), [(1, 2.0)])
+    assert re.search(r"PartitionFilters: .*release_code#\d+ = 2022_1", physical_plan(panel))
+    with pytest.raises(FileNotFoundError, match="among those asked for"):
+        outlook.outlook_panel(spark, NO_TABLES, release="1999_9", landed=folder)
+
+
+@pytest.mark.parametrize("long_file", ["a.csv", "b.csv"])
+def test_outlook_rows_are_numbered_by_path_and_line_whatever_the_sizes(spark, tmp_path, no_broadcast, long_file):
+    figures = {"a.csv": (1, 2), "b.csv": (3, 4)}
+    files = {name: outlook_file(*figures[name], label="x" * 9000 * (name == long_file)) for name in figures}
+    rows = landed.outlook_wide(spark, write_files(tmp_path, files), "2022_1")
+    assert_rows(rows.select("row_id", "y2022"), [(1, "1"), (2, "2"), (2**32 + 1, "3"), (2**32 + 2, "4")])
+
+
+def test_only_the_dataset_asked_for_is_read_from_a_folder(spark, tmp_path):
+    files = {"dataset=phase_export/a.csv": "Week\n7,7", "dataset=restrictions/b.csv": "Week\n1,6.5"}
+    rows = price_index.export_restrictions(spark, NO_TABLES, landed=write_files(tmp_path, files))
+    assert_rows(rows, [(1, 1, 6.5, None, None)])
+    assert price_index.food_price_index(spark, NO_TABLES, landed=str(tmp_path)).isEmpty()
+
+
+def test_na_is_missing_in_numbers_but_not_in_text(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": fact_file("NA", 2) + "NA,Production,Urea,NA,3\n"})
+    facts = landed.fertilizer_facts(spark, folder).select("area", "year", "value")
+    assert_rows(facts, [("NA", 2018, None), ("NA", 2018, 2.0), ("NA", None, 3.0)])
+
+
+def test_headers_are_taken_from_the_start_of_each_file(spark, tmp_path, monkeypatch):
+    read, first_bytes = [], filesystem.first_bytes
+    monkeypatch.setattr(filesystem, "first_bytes", lambda *given: [read.append(b) or b for b in first_bytes(*given)])
+    files = {
+        "it's [long] 100%.csv": "\n\nweek\n" + "1\n" * 500_000,
+        "wide é.csv": f"{'x' * 5000},week\n,2",
+        "zipped.csv.gz": gzip.compress(b"note,week\n,3"),
+        "empty.csv": "",
+    }
+    weeks = scan_csv(spark, write_files(tmp_path, files), "week int")
+    assert sum(map(len, read)) < 20_000
+    assert_rows(weeks.groupBy("week").count(), [(1, 500_000), (2, 1), (3, 1)])
+
+
+def test_another_ingest_adds_new_files_replaces_changed_ones_and_keeps_ids(spark, tmp_path):
+    landing, data_dir = tmp_path / "landing", str(tmp_path / "tables")
+
+    def load(files: dict[str, str]) -> tuple[int, dict]:
+        loaded = ingest(spark, write_files(landing, files), data_dir)["downloads"]
+        return loaded, dict(rows_of(read_table(spark, data_dir, "downloads").select("download_id", "body")))
+
+    assert load({"downloads/dataset=x/m": "m", "downloads/dataset=x/z": "z"}) == (2, {1: "m", 2: "z"})
+    assert load({}) == (0, {1: "m", 2: "z"})
+    assert load({"downloads/dataset=x/a": "a", "downloads/dataset=x/m": "m2"}) == (2, {2: "z", 3: "a", 4: "m2"})
+    assert FILE_NO not in read_table(spark, data_dir, "downloads").columns
+
+
+@pytest.mark.parametrize(("module", "step", "nth"), [(loads, "store_table", 3), (filesystem, "move", 2)])
+def test_a_stopped_ingest_resumes_and_feeds_a_stream(spark, tmp_path, out, monkeypatch, module, step, nth):
+    landing, data_dir = tmp_path / "landing", str(tmp_path / "tables")
+    ingest(spark, write_files(landing, {"fertilizer_facts/a.csv": fact_file(1)}), data_dir)
+    stream_import_dependence(spark, data_dir, state_dir=out)
+    write_files(landing, {"fertilizer_facts/b.csv": fact_file(2, 3), "fertilizer_facts/c.csv": fact_file(4)})
+    calls, original = count(1), getattr(module, step)
+
+    def stop(*arguments):
+        if next(calls) == nth:
+            raise OSError("stopped on purpose")
+        original(*arguments)
+
+    monkeypatch.setattr(module, step, stop)
+    with pytest.raises(OSError, match="on purpose"):
+        ingest(spark, str(landing), data_dir)
+    ingest(spark, str(landing), data_dir)
+    assert_rows(read_table(spark, data_dir, "fertilizer_facts").select("value"), [(1.0,), (2.0,), (3.0,), (4.0,)])
+    assert_rows(stream_import_dependence(spark, data_dir, state_dir=out).select("row_count"), [(4,)])
+
+
+def test_a_table_from_elsewhere_is_not_loaded_into(spark, tables, tmp_path):
+    with pytest.raises(FileExistsError, match="not loaded from landed files"):
+        ingest(spark, write_files(tmp_path, {"fertilizer_facts/a.csv": fact_file(1)}), tables(fertilizer_facts=[]))
+
+
+def test_ingested_workbooks_feed_the_income_lookup_and_count_once(spark, tmp_path):
+    def classification(group: str) -> bytes:
+        return workbook({"List of economies": [["Income group", "Code"], [group, "BEV"], ["High income", "ALD"]]})
+
+    landing, data_dir = tmp_path / "landing", str(tmp_path / "tables")
+    files = {
+        "indicator_wide/db=2/series=X/a.csv": "code,name,2022\nBEV,Bévania,4\n",
+        "workbooks/north.xlsx": workbook({"Monthly Prices": price_sheet_cells({"Maize": [1, 2, 3]})}),
+    }
+    write_files(landing, files)
+    for name, group in (("list 2021.xlsx", "Low income"), ("a later list.xlsx", "Upper middle income")):
+        ingest(spark, write_files(landing, {f"workbooks/{name}": classification(group)}), data_dir)
+        assert_rows(indicators.add_income_level(spark, data_dir).select("income_level"), [(group,)])
+    assert_rows(sheet_layout_detection(spark, data_dir).where("sheet = 'Monthly Prices'").select("data_rows"), [(3,)])

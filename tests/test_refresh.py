@@ -16,6 +16,7 @@ from grainsight.plans import (
     spending_sql,
 )
 from grainsight.plans.refresh import refresh_all_reports
+from tests.builders import indicator, write_rows
 from tests.support import assert_rows, read_csv_files, run_sql, stored_rows
 
 OUTPUTS = {
@@ -66,6 +67,18 @@ def test_a_missing_column_stops_the_refresh_before_it_writes(spark, awkward_dir,
     assert not Path(out).exists()
 
 
+def test_an_unknown_series_fails_before_anything_is_overwritten(spark, awkward_dir, tmp_path, out, capsys):
+    ranking = ["run", "stunting_ranking", awkward_dir, f"output_dir={out}"]
+    main(ranking)
+    published = sorted(Path(out).rglob("*"))
+    data_dir = shutil.copytree(awkward_dir, tmp_path / "tables")
+    write_rows(data_dir / "indicator_wide.parquet", "indicator_wide", [indicator("ALD", {}, series="RENAMED")])
+    for command in ([*ranking, "series=NOPE"], ["refresh", str(data_dir), out]):
+        with pytest.raises(SystemExit, match="1"):
+            main(command)
+        assert "There is no series" in capsys.readouterr().err and sorted(Path(out).rglob("*")) == published
+
+
 def test_a_missing_table_is_named(spark, tmp_path, out):
     with pytest.raises(FileNotFoundError, match="The input table countries is missing"):
         refresh_all_reports(spark, str(tmp_path), output_dir=out)
