@@ -28,6 +28,11 @@ def parse_number(text: ColumnOrName, data_type: str = "double") -> Column:
     )
 
 
+def is_no_number(text: ColumnOrName) -> Column:
+    """Whether :func:`parse_number` would refuse the text. Null and empty text are missing, not refused."""
+    return F.coalesce((F.trim(column(text)) != "") & ~_without(text, ",").rlike(PLAIN_DECIMAL), F.lit(False))
+
+
 def parse_number_lenient(text: ColumnOrName, *, strip_sign: bool = False) -> Column:
     """A number that may have thousands commas, or null. ``strip_sign`` drops every minus sign."""
     return parse_decimal(_without(text, ",-" if strip_sign else ","))

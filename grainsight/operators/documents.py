@@ -1,5 +1,7 @@
 """Rows from tables that hold whole text files in a ``body`` column."""
 
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -31,3 +33,24 @@ def csv_lines(files: DataFrame, fields: Sequence[str], skip_lines: int) -> DataF
         .select("*", parsed)
         .drop("_line")
     )
+
+
+def csv_by_header(files: DataFrame, title_lines: int) -> DataFrame:
+    """Like :func:`csv_lines`, with the fields named by each file's own header, which follows its titles.
+
+    Files are stacked by column name, and a blank name at position ``i`` becomes ``_c<i>``. Only the distinct
+    headers come to the driver, since they make up the schema.
+    """
+    lines = F.split(F.ltrim("body", F.lit(_BYTE_ORDER_MARK)), r"\r?\n", title_lines + 2)
+    files = files.withColumn("_header", F.get(lines, title_lines)).where("_header != ''")
+    layouts = {
+        header: [name if name.strip() else f"_c{i}" for i, name in enumerate(next(csv.reader([header])))]
+        for (header,) in sorted(files.select("_header").distinct().collect())
+    }
+    fields = [f"_field_{i}" for i in range(max(map(len, layouts.values()), default=1))]
+    sources = defaultdict(list)
+    for header, names in layouts.items():
+        for name in dict.fromkeys(names):
+            sources[name].append(F.when(F.col("_header") == header, F.col(fields[names.index(name)])))
+    named = (F.coalesce(*options).alias(name) for name, options in sources.items())
+    return csv_lines(files, fields, title_lines + 1).select("*", *named).drop("_header", *fields)

@@ -16,6 +16,7 @@ from grainsight.datasets import (
     phase_exports,
     phase_feed,
     places,
+    price_index,
     projections,
     spending,
     undernourishment,
@@ -23,8 +24,15 @@ from grainsight.datasets import (
 from grainsight.functions.arithmetic import sum_columns
 from grainsight.functions.phases import PHASES, RANKED_PHASES
 from grainsight.operators.aggregates import multi_year_mean, pivot_elements, pooled_share
-from grainsight.operators.columns import rename_positional, select_existing, select_strict
+from grainsight.operators.columns import (
+    drop_unnamed,
+    lowercase_headers,
+    rename_positional,
+    select_existing,
+    select_strict,
+)
 from grainsight.operators.countries import keep_countries
+from grainsight.operators.documents import csv_by_header
 from grainsight.operators.filters import drop_missing, filter_not_equal, filter_positive, filter_range, filter_values
 from grainsight.operators.grids import cells_by_position, named_sheets, promote_header
 from grainsight.operators.joins import attach_geometry
@@ -68,6 +76,17 @@ def index_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return rename_positional(cells, ["path", "sheet", "row_idx", *names])
 
 
+def price_index_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of the price index files under their own headers, without the columns that have no name."""
+    files = price_index.fetched_files(read_table(spark, data_dir, "downloads")).select("download_id", "body")
+    return drop_unnamed(csv_by_header(files, price_index.TITLE_LINES))
+
+
+def price_index_lowercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named columns of the price index files, with the publisher's headers in lower case."""
+    return lowercase_headers(price_index_columns(spark, data_dir))
+
+
 def spending_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text under the two spending headings of every year's sheet, wherever they stand."""
     sheets = spending.year_sheets(read_table(spark, data_dir, "sheet_rows"), years=None)

@@ -5,7 +5,7 @@ from grainsight.plans.commodities_sql import INDEX_NAMES
 from grainsight.plans.fertilizer_sql import IMPORT_DEPENDENCE, KEYED_FACTS, PAIR_MEANS
 from grainsight.plans.nutrition_sql import UNDERNOURISHMENT
 from grainsight.plans.phases_sql import EXPORT_LINES, FLAT_RECORDS, LATEST_RECORDS, NEWEST_FIRST
-from grainsight.plans.shared_sql import INDICATOR_MEANS, OUTLINES, OUTLOOK_TEXTS
+from grainsight.plans.shared_sql import INDICATOR_MEANS, OUTLINES, OUTLOOK_TEXTS, csv_lines
 from grainsight.plans.spending_sql import PLACE_ROWS, POOLED, SPENDING_CELLS
 
 FERTILIZER_FIGURES = "SELECT area, element, item, year, value FROM fertilizer_facts"
@@ -18,6 +18,14 @@ SELECT * RENAME (iso AS iso_code, subject_code AS indicator, subject_descriptor
 OUTLOOK_WITHOUT_NOTES = """
 SELECT * EXCLUDE (country_code, country, subject_notes, series_notes, estimates_start_after) FROM outlook_wide"""
 
+# The header of the price index files.
+_INDEX_HEADER = ("Date", "Food Price Index", "Meat", "Dairy", "Cereals", "Oils", "Sugar")
+_INDEX_FIELDS = ", ".join(f'f[{i}] AS "{name}"' for i, name in enumerate(_INDEX_HEADER, 1))
+
+PRICE_INDEX_COLUMNS = f"SELECT download_id, line_no, {_INDEX_FIELDS} FROM {csv_lines('price_index')} WHERE line_no > 3"
+
+PRICE_INDEX_LOWERCASE_COLUMNS = PRICE_INDEX_COLUMNS.replace(_INDEX_FIELDS, _INDEX_FIELDS.lower())
+
 INDEX_SHEET_CELLS = f"""
 SELECT path, sheet, row_idx, cells[1] AS period,
        {", ".join(f"cells[{place}] AS {name}" for place, name in enumerate(INDEX_NAMES, 2))}

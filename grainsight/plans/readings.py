@@ -16,16 +16,18 @@ from grainsight.operators.documents import csv_lines
 from grainsight.operators.filters import filter_values
 from grainsight.operators.grids import named_sheets, unpivot_by_header
 from grainsight.operators.reshape import unpivot_years
+from grainsight.runtime import folder_or_new
+from grainsight.sources.sinks import report_rejects
 from grainsight.sources.tables import read_table
 
 # Numbers
 
 
-def exact_hunger_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hunger values that are neither bounds nor words, read strictly."""
-    values = _hunger_texts(spark, data_dir)
-    exact = values.where(numbers.parse_number_lenient("value_text").isNotNull())
-    return exact.withColumn("value", numbers.parse_number("value_text"))
+def exact_hunger_values(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """The hunger values read strictly. Missing ones stay as nulls, and bounds and words are set aside."""
+    values, refused = _hunger_texts(spark, data_dir), numbers.is_no_number("value_text")
+    report_rejects(values.where(refused), folder_or_new(spark, output_dir), "inexact_hunger_values")
+    return values.where(~refused).withColumn("value", numbers.parse_number("value_text"))
 
 
 def hunger_values(spark: SparkSession, data_dir: str) -> DataFrame:

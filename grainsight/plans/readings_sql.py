@@ -17,7 +17,9 @@ from grainsight.plans.shared_sql import (
 
 HUNGER_VALUES = f"SELECT area, item, year, value AS value_text, {CENSORED_VALUE} AS value FROM undernourishment_facts"
 
-EXACT_HUNGER_VALUES = f"SELECT * FROM ({HUNGER_VALUES}) WHERE value IS NOT NULL AND NOT contains(value_text, '<')"
+EXACT_HUNGER_VALUES = f"""
+SELECT * FROM ({HUNGER_VALUES})
+WHERE coalesce(trim(value_text, ' '), '') = '' OR value IS NOT NULL AND NOT contains(value_text, '<')"""
 
 OUTLOOK_VALUES = f"SELECT row_id, year, cell, {comma_decimal('cell')} AS value FROM {OUTLOOK_TEXTS}"
 
