@@ -7,6 +7,7 @@ from grainsight.functions.dates import parse_iso_month
 from grainsight.functions.links import extract_link
 from grainsight.functions.numbers import parse_decimal
 from grainsight.operators.documents import csv_lines
+from grainsight.operators.joins import lookup
 from grainsight.operators.latest import latest_one
 
 PAGES = "price_page"
@@ -40,8 +41,10 @@ def fetched_files(downloads: DataFrame) -> DataFrame:
 def current_files(downloads: DataFrame, label: str = LINK_LABEL, base_url: str = BASE_URL) -> DataFrame:
     """The newest of the :func:`fetched_files` of every address that some page links to."""
     linked = page_links(downloads, label, base_url).selectExpr("link AS url").distinct()
-    newest = latest_one(fetched_files(downloads), ["url"], ["fetched_at", "download_id"])
-    return newest.join(linked, "url", "left_semi")
+    files = fetched_files(downloads)
+    # Bodies are large, so the winners are picked by id and only their bodies are fetched.
+    newest = latest_one(files.drop("body"), ["url"], ["fetched_at", "download_id"]).join(linked, "url", "left_semi")
+    return lookup(files, newest.select("download_id"), ["download_id"], "left_semi")
 
 
 def monthly_lines(files: DataFrame, title_lines: int = TITLE_LINES) -> DataFrame:
