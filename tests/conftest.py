@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from grainsight.operators.joins import BROADCAST_LIMIT_SETTING
 from grainsight.session import build_session
@@ -58,13 +59,19 @@ def no_broadcast(settings):
 
 @pytest.fixture
 def whole_plan(spark, monkeypatch):
-    """Gives a result's plan together with those of the checkpoints made during the test."""
-    frame_type = type(spark.range(0))
-    checkpoint, plans = frame_type.checkpoint, []
+    """Gives a result's plan together with those of all checkpoints and writes so far, also in stream batches."""
+    plans = []
 
-    def record(df):
-        plans.append(physical_plan(df))
-        return checkpoint(df)
+    def record(owner: type, action: str, frame_of) -> None:
+        run = getattr(owner, action)
 
-    monkeypatch.setattr(frame_type, "checkpoint", record)
+        def recorded(self, *arguments, **options):
+            plans.append(physical_plan(frame_of(self)))
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    record(type(spark.range(0)), "checkpoint", lambda df: df)
+    for file_format in ("parquet", "csv", "json"):
+        record(DataFrameWriter, file_format, lambda writer: writer._df)
     return lambda result: "\n".join([*plans, physical_plan(result)])

@@ -1,8 +1,6 @@
 """Reading and comparing results, and running SQL over a folder of tables."""
 
-import contextlib
 import csv
-import io
 import math
 import os
 import re
@@ -60,14 +58,16 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """A job's result has the columns, types and rows of its SQL statement."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, *, may_be_empty: bool = False) -> None:
+    """A job's result has the columns, types and rows of its SQL statement, which must give some."""
     with connect(data_dir) as database:
         expected = database.sql(sql)
         assert [(name, _SQL_TYPES[kind]) for name, kind in result.dtypes] == list(
             zip(expected.columns, map(str, expected.types))
         )
-        assert_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+        assert rows or may_be_empty, "the statement gives no rows, so the comparison shows nothing"
+        assert_rows(result, rows)
 
 
 def read_csv_files(folder: Path | str) -> tuple[list[str], list[list[str]]]:
@@ -93,10 +93,8 @@ def stored_rows(path: Path | str) -> list[dict]:
 
 
 def physical_plan(df: DataFrame) -> str:
-    """The text of ``explain("formatted")``."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    """The text of ``explain("formatted")``. Capturing what that prints would mix up threads."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def assert_scales(plan: str) -> None:

@@ -40,14 +40,20 @@ def test_on_sample_tables(spark, name):
 
 
 @pytest.mark.parametrize(
-    "name", [
+    "name",
+    [
         "add_gdp",
         "commodity_prices",
+        "continent_import_dependence",
+        "food_share_vs_income",
         "pair_measures",
+        "phase_export_reconciliation",
+        "phase_snapshot_history",
+        "price_index_history",
         "stream_link_downloads",
         "stunting_map",
         "top_k_per_series",
-    ]
+    ],
 )
 def test_when_nothing_fits_a_broadcast(spark, awkward_dir, no_broadcast, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), statement_of(name), awkward_dir)
@@ -64,7 +70,8 @@ def test_when_nothing_fits_a_broadcast(spark, awkward_dir, no_broadcast, name):
         "phase_validity_backfill",
         "stream_feed_monitor",
         "stream_link_downloads",
+        "stunting_ranking",
     ],
 )
 def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), statement_of(name), empty_dir)
+    assert_matches_sql(JOBS[name](spark, empty_dir), statement_of(name), empty_dir, may_be_empty=True)
