@@ -57,7 +57,10 @@ def salted_join(
     Only the rows of ``table`` that have a hot key are copied, once to each of its slices. The
     result equals that of a plain join.
     """
-    df, table = _cut(df, table, _hot_keys([df], keys, rows_per_slice), keys, side=0)
+    hot_keys = _hot_keys([df], keys, rows_per_slice)
+    if hot_keys is None:
+        return _join(df, table.hint("merge"), keys, how, null_safe)
+    df, table = _cut(df, table, hot_keys, keys, side=0)
     return _join(df, table.hint("merge"), [*keys, "_salt_0"], how, null_safe).drop("_salt_0")
 
 
@@ -74,6 +77,8 @@ def many_to_many_join(
     Each side's rows of a hot key are cut into slices, and every pair of slices is joined on its own.
     """
     hot_keys = _hot_keys([left, right], keys, rows_per_slice)
+    if hot_keys is None:
+        return _join(left, right.hint("merge"), keys, "inner", null_safe)
     left, right = _cut(left, right, hot_keys, keys, side=0)
     right, left = _cut(right, left, hot_keys, keys, side=1)
     if not null_safe:
@@ -117,8 +122,8 @@ def attach_geometry(df: DataFrame, shapes: DataFrame, key: str = "iso_code") ->
     return select_strict(union_all([filled, blank]), columns)
 
 
-def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """The keys that are too frequent for one slice, with the ``_slices`` that each side needs.
+def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int) -> DataFrame | None:
+    """The keys that are too frequent for one slice, if any, with the ``_slices`` that each side needs.
 
     A slice is at least a ``_SLICES``-th of these keys' rows, so fewer keys than that can exceed one.
     """
@@ -131,6 +136,8 @@ def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: i
         .where(f"array_max(_rows) > {rows_per_slice}"),
         F.expr("coalesce(sum(array_max(_rows)), 0)"),
     )
+    if not total:
+        return None
     size = max(rows_per_slice, -(-total // _SLICES))
     return frequent.where(f"array_max(_rows) > {size}").selectExpr(
         *names, f"transform(_rows, n -> 1 + n div {size}) AS _slices"

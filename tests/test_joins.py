@@ -69,9 +69,9 @@ def test_a_key_repeated_on_both_sides_is_paired_in_several_tasks(spark):
 
 
 def test_null_keys_pair_only_on_request_and_key_types_may_differ(spark):
-    left = frame(spark, "key int, a int", [(1, 1), (None, 2)])
+    left = frame(spark, "key int, a int", [(1, 1), (None, 2)] * 3)
     right = frame(spark, "key bigint, b int", [(1, 10), (None, 20)])
-    assert_rows(many_to_many_join(left, right, ["key"]), [(1, 1, 10)])
+    assert_rows(many_to_many_join(left, right, ["key"], rows_per_slice=2), [(1, 1, 10)] * 3)
 
 
 def test_slices_grow_so_that_the_hottest_key_is_cut_among_any_number_of_frequent_ones(spark, settings):
