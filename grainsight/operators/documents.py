@@ -39,7 +39,7 @@ def csv_by_header(files: DataFrame, title_lines: int) -> DataFrame:
     """Like :func:`csv_lines`, with the fields named by each file's own header, which follows its titles.
 
     Files are stacked by column name, and a blank name at position ``i`` becomes ``_c<i>``. Only the distinct
-    headers come to the driver, since they make up the schema.
+    headers are collected, since they make up the schema.
     """
     lines = F.split(F.ltrim("body", F.lit(_BYTE_ORDER_MARK)), r"\r?\n", title_lines + 2)
     files = files.withColumn("_header", F.get(lines, title_lines)).where("_header != ''")

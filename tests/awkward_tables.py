@@ -211,7 +211,8 @@ def _index_file(rng: Random) -> list[str]:
         "",
     ]
     lines = ([rng.choice(dates), *(_cell(rng, '"8"') or "" for _ in range(rng.choice([3, 6, 9])))] for _ in range(9))
-    return ["2001-01,1,1", rng.choice(['"Base, nominal"', ""]), "Date,Food Price Index", *map(",".join, lines)]
+    header = "Date,Food Price Index,Meat,Dairy,Cereals,Oils,Sugar,,"
+    return ["2001-01,1,1", rng.choice(['"Base, nominal"', ""]), header, *map(",".join, lines)]
 
 
 def _export_file(rng: Random) -> list[str]:
