@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grainsight.llm.documents import document_key, keyed_rows
 from grainsight.llm.groups import with_group_totals
-from grainsight.llm.text import WHITESPACE, lower_ascii, whole_text
+from grainsight.llm.text import SPACED_WORD, WHITESPACE, lower_ascii, whole_text
 from grainsight.operators.joins import salted_join
 
 
@@ -24,13 +24,14 @@ def dedup_lines(docs: DataFrame, *, min_documents: int = 2, min_length: int = 10
 
 
 def remove_repeated_lines(docs: DataFrame, *, min_documents: int = 2, min_length: int = 10) -> DataFrame:
-    """All rows and columns of ``docs``, with the texts that :func:`dedup_lines` leaves.
+    """The rows of ``docs`` with all their columns, and with the texts that :func:`dedup_lines` leaves.
 
-    A text that loses every line becomes empty, and a null text stays null.
+    A row goes if it loses lines and only whitespace is left. Texts that were null or empty before stay so.
     """
     text = F.when(F.col("n_dropped") > 0, F.col("text")).otherwise(F.col("row.text"))
     rewritten = F.col("row").withField("text", text).alias("row")
-    return _cut(docs, min_documents, min_length).select(rewritten).select("row.*")
+    survives = (F.col("n_dropped") == 0) | F.col("text").rlike(SPACED_WORD)
+    return _cut(docs, min_documents, min_length).where(survives).select(rewritten).select("row.*")
 
 
 def _cut(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:

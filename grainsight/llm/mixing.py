@@ -22,7 +22,8 @@ _BUCKET_BITS = 12
 def document_sizes(docs: DataFrame, *, seed: int = 0) -> DataFrame:
     """For each row: ``doc_id``, ``source``, ``size`` in whitespace-separated words, and the hash ``draw``.
 
-    A null text has size 0, and a text of any length is counted whole. Other columns are ignored.
+    Null and empty texts have size 0 and no draw, so no mix takes them. Texts of any length are counted whole,
+    repeated rows and null ids get results like any other, and other columns are ignored.
     """
     size = F.regexp_count(whole_text(), F.lit(SPACED_WORD)).cast("long")
     return materialize(docs.select("doc_id", "source", size.alias("size"), _draw(seed)))
@@ -77,7 +78,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame, *, budget: float = 1.0, seed: in
 
 
 def _draw(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 64 - _HASH_BITS).alias("draw")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 64 - _HASH_BITS)
+    return F.when(whole_text().rlike(SPACED_WORD), draw).alias("draw")
 
 
 def _targets(sources: DataFrame, budget: float, max_passes: int) -> DataFrame:
@@ -111,7 +113,7 @@ def _find_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
     for bits in range(_HASH_BITS, 0, -_BUCKET_BITS):
         inside = lookup(
-            sizes.where("size > 0").withColumn("prefix", F.shiftright("draw", bits)),
+            sizes.withColumn("prefix", F.shiftright("draw", bits)),
             searches.select("plan.source", "prefix", "plan", "missing"),
             ["source", "prefix"],
             "inner",

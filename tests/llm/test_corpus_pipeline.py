@@ -42,8 +42,7 @@ def test_each_stage_catches_its_case_and_leaves_the_rest(spark, tmp_path, stage_
 
     stages = {name: stored_rows(table_path(stage_dir, name)) for name, _ in corpus_pipeline.STAGES}
     ids = Counter(row[0] for row in rows)
-    gone = {"toxicity": TOXIC, "line_dedup": [], "near_dedup": [NEAR_COPY, 905], "decontamination": [CONTAMINATED]}
-    for name, dropped in gone.items():
+    for name, dropped in zip(stages, [TOXIC, [EXACT_COPY], [NEAR_COPY, 905], [CONTAMINATED]]):
         ids -= Counter(dropped)
         assert Counter(row["doc_id"] for row in stages[name]) == ids
         assert list(stages[name][0]) == ["doc_id", "text", "lang", "source", "n_chars", *CLASHING_NAMES]
@@ -51,11 +50,11 @@ def test_each_stage_catches_its_case_and_leaves_the_rest(spark, tmp_path, stage_
     kept = stages["decontamination"]
     assert [row["doc_id"] for row in kept if FOOTER in (row["text"] or "")] == [0]
     assert all(row["n_chars"] == (None if row["text"] is None else len(row["text"])) for row in kept)
-    assert [row["text"] for row in kept if row["doc_id"] == EXACT_COPY] == [""]
 
     # Beside the long document the other sources are so small that each is taken as often as it may be.
-    copies = Counter(row.doc_id for row in mix if spaced_words(row.text))
+    copies = Counter(row.doc_id for row in mix)
     assert copies[LONG] == 1 and all(copies[i] == 3 for i in CLEAN)
+    assert all(spaced_words(row.text) for row in mix)
 
 
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):

@@ -54,9 +54,10 @@ def test_lines_are_dropped_as_by_brute_force(spark, min_documents):
     assert_rows(dedup_lines(documents(spark, rows), min_documents=min_documents), brute_force(rows, min_documents))
 
 
-def test_only_the_text_changes_and_null_stays_null(spark):
-    docs = documents(spark, [(1, "a shared line"), (2, "a shared line\nmore"), (3, None)])
-    expected = [(1, "a shared line"), (2, "more"), (3, None)]
+def test_only_the_text_changes_and_only_emptied_rows_go(spark):
+    texts = ["a shared line", "a shared line\nmore", None, "a shared line\n ", ""]
+    docs = documents(spark, enumerate(texts, 1))
+    expected = [(1, "a shared line"), (2, "more"), (3, None), (5, "")]
     assert remove_repeated_lines(docs).dtypes == docs.dtypes
     assert_rows(remove_repeated_lines(docs), [(*row, *CLASHING_NAMES) for row in expected])
     assert dedup_lines(documents(spark, [])).isEmpty()

@@ -43,11 +43,12 @@ def test_thresholds_take_what_a_sort_by_hash_would_and_are_nested(spark, monkeyp
     copies = {}
     for budget in (0.1, 1.0):
         by_source = defaultdict(list)
-        for row in sorted(mixing.allocate(sizes, plan, budget=budget).collect(), key=lambda row: row.draw):
-            assert copies.get(row.draw, 0) <= row.copies <= 3
+        for row in sorted(mixing.allocate(sizes, plan, budget=budget).collect(), key=lambda row: row.draw or 0):
+            assert copies.get(row.draw, 0) <= row.copies <= (3 if row.size else 0)
             copies[row.draw] = row.copies
             by_source[row.source].append(row)
-        assert sum(rows[0].target - budget * rows[0].source_size for rows in by_source.values()) == pytest.approx(0, abs=1e-6)
+        sources = [rows[0] for rows in by_source.values()]
+        assert sum(row.target for row in sources) == pytest.approx(budget * sum(row.source_size for row in sources))
         for rows in by_source.values():
             words = Counter()
             for row in rows:
