@@ -28,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a line that several documents share only in the one with the smallest id, and recount ``n_chars``.
 
-    Every row stays, if need be with an empty text, and a null text stays null. Rows with the same id are one
-    document, and null ids come last.
+    A document goes only if it loses all its words; null and empty texts stay as they are. Rows with the same id
+    are one document, and null ids come last.
     """
     length_type = docs.schema["n_chars"].dataType
     return remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(length_type))
@@ -54,8 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, so that the sources weigh 1, 2, 3 in turn in as many words as before.
 
-    A null source is the last one. Null and empty texts are drawn like others but add no words, and repeated rows
-    are drawn together.
+    A null source is the last one. Null and empty texts are never taken, and repeated rows are drawn together.
     """
     sizes = mixing.document_sizes(docs)
     return mixing.apply_mix(docs, mixing.plan_mix(sizes, mixing.cyclic_weights(sizes)))
