@@ -1,15 +1,23 @@
 """Column expressions that cut texts into words and shingles."""
 
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITESPACE = " \t\n\x0b\x0c\r"
+_NOT_ALPHANUMERIC = "".join(chr(code) for code in range(128) if chr(code) not in digits + ascii_lowercase)
+
+
+def _runs_between(separators: str) -> str:
+    # Java looks listed characters up in one table, whereas it tests ranges one after another.
+    return "[^" + "".join(rf"\x{ord(separator):02X}" for separator in separators) + "]+"
+
+
 # Whatever stands between ASCII whitespace.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD = _runs_between(WHITESPACE)
 # In lower-cased text: a run of ASCII letters, digits and any characters beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+PLAIN_WORD = _runs_between(_NOT_ALPHANUMERIC)
 
 
 def whole_text(name: str = "text") -> Column:
