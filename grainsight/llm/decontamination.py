@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grainsight.llm.bloom import mark_possible_members
 from grainsight.llm.documents import document_key, without
 from grainsight.llm.text import plain_words, shingle_of, whole_text, word_runs
 from grainsight.operators.joins import lookup, salted_join
@@ -41,7 +42,7 @@ def find_contamination(
         raise ValueError("containment must be above 0 and at most 1.")
     windows = materialize(_windows(benchmark, window_words, shingle_words, containment))
     places = materialize(_places(docs, windows))
-    hits = materialize(places.where("token IS NOT NULL").select("doc", "n_words", "position", "token").distinct())
+    hits = materialize(lookup(places.drop("is_first"), _tokens(windows), ["token"], "left_semi").distinct())
     occurrences = materialize(_occurrences(hits, _prefixes(windows, hits), window_words))
 
     items = (
@@ -96,28 +97,32 @@ def _windows(benchmark: DataFrame, window_words: int, shingle_words: int, contai
 
 
 def _places(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """The only pass over the corpus: every ``position`` at which a ``token`` of the benchmark stands.
+    """The only pass over the corpus: every ``position`` whose ``token`` may be a shingle of the benchmark.
 
-    Other shingles can't add to any overlap. Each row's first place is kept anyway, to report clean documents.
+    Other shingles can't add to any overlap. A Bloom filter drops nearly all of them here, so that little is left to
+    shuffle even if the benchmark is too large to broadcast. Each row's first place stays, to report clean documents.
     """
     # Items shorter than a shingle bring widths of their own, of which there are at most ``shingle_words``.
     widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [1]
-    tokens = windows.select(F.explode("shingles").alias("shingle")).distinct().withColumn("known", F.lit(True))
     shingles = F.array(*(shingle_of(F.col("run"), width) for width in widths))
     every_place = (
         docs.select(document_key(), plain_words(whole_text()).alias("words"))
         .select("doc", F.size("words").cast("long").alias("n_words"), word_runs("words", widths[-1]).alias("runs"))
         .select("doc", "n_words", F.posexplode_outer("runs").alias("position", "run"))
-        .select("doc", "n_words", "position", F.posexplode_outer(shingles).alias("nth_width", "shingle"))
+        .select("doc", "n_words", "position", F.posexplode_outer(shingles).alias("nth_width", "token"))
     )
     return (
-        lookup(every_place, tokens, ["shingle"])
+        mark_possible_members(every_place, _tokens(windows), "token")
         .withColumn("is_first", F.expr("coalesce(position, 0) = 0 AND nth_width = 0"))
-        .where("known OR is_first")
-        .selectExpr("doc", "n_words", "position", "if(known, shingle, NULL) AS token", "is_first")
+        .where("possible OR is_first")
+        .select("doc", "n_words", "position", "token", "is_first")
     )
 
 
+def _tokens(windows: DataFrame) -> DataFrame:
+    return windows.select(F.explode("shingles").alias("token")).distinct()
+
+
 def _prefixes(windows: DataFrame, hits: DataFrame) -> DataFrame:
     """Each window's rarest tokens in the corpus: one more than an occurrence may lack."""
     frequencies = hits.groupBy("token").agg(F.count("*").alias("frequency"))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from grainsight.llm import packing
 from grainsight.llm import text as expressions
+from grainsight.llm.bloom import mark_possible_members
 from grainsight.llm.components import connected_components
 from grainsight.llm.documents import distinct_documents, document_key, without
 from grainsight.llm.groups import with_group_totals
@@ -74,11 +75,17 @@ def test_a_hot_group_gets_its_totals_in_several_tasks(spark, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(0, 30_000, 1, 32).selectExpr("if(id % 3 = 0, -1, id) AS key")
     marked = with_group_totals(rows, ["key"], "count(*) AS size", having="size > 1")
-    tasks = rows_of(marked.selectExpr("key", "size", "spark_partition_id() AS task").groupBy("key", "size", "task").count())
+    tasks = rows_of(marked.selectExpr("*", "spark_partition_id() AS task").groupBy("key", "size", "task").count())
     assert {task[:2] for task in tasks} == {(-1, 10_000)}
     assert sum(task[3] for task in tasks) == 10_000 and max(task[3] for task in tasks) < 4_000
 
 
+def test_the_bloom_filter_passes_all_members_and_few_others(spark):
+    marked = mark_possible_members(spark.range(110_000), spark.range(10_000), "id")
+    members, others = marked.where("possible").selectExpr("count_if(id < 10000)", "count_if(id >= 10000)").first()
+    assert members == 10_000 and others < 1_000
+
+
 def test_components_of_a_shuffled_chain_a_star_and_loops(spark):
     chain = random.Random(1).sample(range(100, 300), 200)
     links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 40)), (7, 7), (1, 2), (2, 1), (None, 3)]
