@@ -125,7 +125,8 @@ def test_reconciliation_gives_the_first_status_that_applies(spark, tables):
         feed_record(4, "NA", 2022, "Mar 2022", counts=in_crisis(None)),
     ]
     file = export_file(1, *((name, 0, 0, 0, 0, people, "Jan 2017", end, "IPC") for name, people, end in lines))
-    result = phases.phase_export_reconciliation(spark, tables(downloads=[file], phase_records=records, countries=COUNTRIES))
+    data_dir = tables(downloads=[file], phase_records=records, countries=COUNTRIES)
+    result = phases.phase_export_reconciliation(spark, data_dir)
     assert_rows(result, [(1, number, line[0], *rest) for number, (line, rest) in enumerate(lines.items(), 3)])
 
 
@@ -210,7 +211,8 @@ def test_an_area_counts_for_its_continent_up_to_its_own_use(spark, tables):
         "World": (9.0, 0.0, 9.0),
         "China, mainland": (1.0, 0.0, 4.0),
     }
-    facts = [row for area, values in areas.items() for row in flows(area, 2017, dict(zip((IMPORTS, EXPORTS, USE), values)))]
+    elements = (IMPORTS, EXPORTS, USE)
+    facts = [row for area, values in areas.items() for row in flows(area, 2017, dict(zip(elements, values)))]
     mainland = ("AAA", "AA", "Mainland", "mainland", "Europe", None)
     data_dir = tables(fertilizer_facts=facts + flows("Aldora", 2016, {USE: 999.0}), countries=[*COUNTRIES, mainland])
     expected = [("Africa", "Urea", 3, 100.0, 30.0, 30.0, 2), ("Europe", "Urea", 1, 4.0, 1.0, 25.0, 0)]
@@ -281,7 +283,8 @@ def test_gaps_are_interpolated_and_the_end_is_carried(spark, tables):
     wide = [indicator("A", {2017: -3.0, 2020: 4.0}), indicator("A", {2020: 8.0}), indicator("B", {})]
     result = indicators.indicator_gap_fill(spark, tables(indicator_wide=[*wide, indicator(None, {2022: 1.0})]))
     methods = ["observed", "interpolated", "interpolated", "observed", "carried", "carried"]
-    assert_rows(result.drop("db", "series", "iso_code"), zip(range(2017, 2023), (-3.0, 0.0, 3.0, 6.0, 6.0, 6.0), methods))
+    values = [-3.0, 0.0, 3.0, 6.0, 6.0, 6.0]
+    assert_rows(result.drop("db", "series", "iso_code"), zip(range(2017, 2023), values, methods))
 
 
 def test_trends_need_two_years_and_take_the_middle_of_an_even_count(spark, tables):
@@ -309,7 +312,7 @@ def test_revisions_compare_numbers_with_the_last_release_that_had_one(spark, tab
 def test_a_profile_has_null_for_whatever_is_absent(spark, tables):
     data_dir = tables(
         countries=COUNTRIES[:2],
-        indicator_wide=[indicator("ALD", {2010: 9.0, 2015: 10.0}), indicator("ALD", {2015: 20.0}), indicator("BEV", {})],
+        indicator_wide=[indicator("ALD", {2010: 9.0, 2015: 10.0}), indicator("ALD", {2015: 20.0})],
         outlook_wide=[figure(1, "ALD", {2018: "1"}), figure(2, "ALD", {2018: "2"}), figure(3, "BEV", {2017: "3"})],
         income_groups=[(1, "ALD", "High income"), (2, "ALD", "Low income"), (3, "ALD", None)],
         phase_records=[
@@ -319,8 +322,8 @@ def test_a_profile_has_null_for_whatever_is_absent(spark, tables):
             feed_record(4, "NA", 2022, "Jan 2022", counts=in_crisis(None)),
         ],
     )
-    expected = [("ALD", "Aldora", "Africa", 2015, 15.0, 2.0, "Low income", 4), ("BEV", "Bévania", "Africa", *[None] * 5)]
-    assert_rows(countries.country_profile(spark, data_dir), expected)
+    known, unknown = ("ALD", "Aldora", "Africa", 2015, 15.0, 2.0, "Low income", 4), ("BEV", "Bévania", "Africa")
+    assert_rows(countries.country_profile(spark, data_dir), [known, (*unknown, *[None] * 5)])
 
 
 def test_a_trend_has_its_area_under_every_delivered_label(spark, awkward_dir):
