@@ -24,8 +24,6 @@ MIN_DEPTH = 4
 EXTRA_DEPTH = 4
 # How many sorted neighbours a set is compared with. A region that has more others than this is crowded.
 REACH = 3
-# A region is sorted in slices of this many sets, as even full labels need not tell near copies apart.
-_SLICE_ROWS = 100_000
 
 
 def signatures(texts: DataFrame, shingle_words: int, trees: int) -> DataFrame:
@@ -55,9 +53,13 @@ def neighbour_pairs(entries: DataFrame) -> DataFrame:
     regions are descended as far as a set has company: on either side it takes the neighbour with the longest
     common prefix in any tree.
     """
-    order = Window.partitionBy("region", F.expr(f"pmod(xxhash64(node), 1 + size div {_SLICE_ROWS})")).orderBy(
-        "tail", "node"
+    # The order is cut into even stretches, so a crowded region may span many tasks. A sparse one stays whole.
+    stretches = (
+        entries.withColumn("crowded", F.col("size") > REACH + 1)
+        .repartitionByRange("region", F.expr("if(crowded, struct(tail, node), NULL)"))
+        .withColumn("stretch", F.spark_partition_id())
     )
+    order = Window.partitionBy("region", "stretch").orderBy("tail", "node")
     neighbours = [
         F.struct(
             F.lit(step).alias("step"),
@@ -67,7 +69,7 @@ def neighbour_pairs(entries: DataFrame) -> DataFrame:
         for step in (-1, *range(1, REACH + 1))
     ]
     return (
-        entries.select("node", (F.col("size") > REACH + 1).alias("crowded"), F.array(*neighbours).alias("neighbours"))
+        stretches.select("node", "crowded", F.array(*neighbours).alias("neighbours"))
         .select("node", "crowded", F.inline("neighbours"))
         .where("other IS NOT NULL AND if(crowded, abs(step) = 1, step > 0)")
         .groupBy("node", "crowded", F.expr("if(crowded, step, other)"))
