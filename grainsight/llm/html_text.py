@@ -19,7 +19,8 @@ _INDENTS = {"blockquote": "  ", "dd": "  "}
 _COLUMN_GAP = "  "
 # A longer cell is written in full, but doesn't widen its column for all other rows.
 _MAX_COLUMN_WIDTH = 80
-_MAX_COLUMN_SPAN = 100
+# A row with more columns goes on in the next line.
+_MAX_COLUMNS = 64
 
 
 def extract_text(pages: DataFrame, *, id_column: str = "page_id", html_column: str = "html") -> DataFrame:
@@ -30,11 +31,11 @@ def extract_text(pages: DataFrame, *, id_column: str = "page_id", html_column: s
     text keeps its whitespace. Scripts, styles, comments, templates, fallback content, closed dialogs and details,
     and whatever ``hidden`` or an inline style hides are left out. Style sheets are not applied.
 
-    Null and empty pages give an empty text, and broken markup gives its text all the same. Pages of any length
-    and depth are read whole. Repeated rows and null ids get results like any other, other columns are ignored,
-    and no rows give no rows. Nothing is shuffled.
+    Null and empty pages give an empty text, and broken markup or UTF-8 gives its text all the same. Pages of any
+    length and depth are read whole. Repeated rows and null ids get results like any other, other columns are
+    ignored, and no rows give no rows. Nothing is shuffled.
     """
-    markup = pages.select(F.col(id_column).alias("id"), whole_text(html_column).alias("text"))
+    markup = pages.select(F.col(id_column).alias("id"), F.make_valid_utf8(whole_text(html_column)).alias("text"))
     return markup.mapInArrow(_render_pages, markup.schema).toDF(id_column, "text")
 
 
@@ -148,13 +149,15 @@ def _sort_table_content(part: Element, loose: list, rows: list[list[Element]]) -
 def _grid(rows: list[list[Element]]) -> list[list[list[str]]]:
     """The lines of each cell by row and column. The places that a cell spans are empty."""
     grid, taken_until = [], {}
-    for row_number, cells in enumerate(rows):
+    for cells in rows:
         grid.append(row := [])
         for cell in cells:
-            while taken_until.get(len(row), 0) > row_number:
+            if len(row) >= _MAX_COLUMNS:
+                grid.append(row := [])
+            while len(row) < _MAX_COLUMNS and taken_until.get(len(row), 0) > len(grid):
                 row.append([])
-            span = min(max(_number(cell, "colspan", 1), 1), _MAX_COLUMN_SPAN)
-            taken_until |= dict.fromkeys(range(len(row), len(row) + span), row_number + _number(cell, "rowspan", 1))
+            span = min(max(_number(cell, "colspan", 1), 1), _MAX_COLUMNS)
+            taken_until |= dict.fromkeys(range(len(row), len(row) + span), len(grid) + _number(cell, "rowspan", 1))
             row += [_lines_of(cell)] + [[]] * (span - 1)
     return grid
 
@@ -182,5 +185,5 @@ def _width(text: str) -> int:
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
-    digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute) or "")
+    digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
     return int(digits[1]) if digits else default

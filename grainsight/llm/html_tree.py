@@ -1,9 +1,10 @@
 """A tree of the visible elements of a page, with the end tags that HTML implies."""
 
 import re
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from grainsight.llm.html_tokens import tokenize
+
 # Groups of elements from the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -48,7 +49,7 @@ class Element(NamedTuple):
     """``displayed`` is off for a whole subtree, whereas a descendant may turn ``visible`` on again."""
 
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     children: list["Element | str"]
     displayed: bool = True
     visible: bool = True
@@ -57,18 +58,24 @@ class Element(NamedTuple):
 def parse_visible(html: str) -> Element:
     """The body of a page, without anything that markup or inline styles hide. Any input gives a tree."""
     builder = _TreeBuilder()
-    # Browsers read "<![" as the start of a comment, but the tokenizer may refuse it.
-    builder.feed(html.lstrip("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", "").replace("<![", "<! ["))
-    builder.close()
+    for token in tokenize(html):
+        if isinstance(token, str):
+            builder.add_text(token)
+            continue
+        if token.starts:
+            builder.start_tag(token.name, token.attributes)
+        if token.ends and not (token.starts and token.name in _VOID):
+            builder.end_tag(token.name)
     return builder.open[0]
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
+    """The elements that are ``open`` at some point of a page, outermost first."""
+
     def __init__(self):
-        super().__init__()
         self.open = [Element("body", {}, [])]
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         # A head holds only elements that are unseen anyway, and anything else in it begins the body.
         if tag in ("html", "head", "body"):
             return
@@ -83,14 +90,9 @@ class _TreeBuilder(HTMLParser):
             self._return_to_table()
         if tag in CELLS and self.open[-1].tag in _TABLE_FRAME - {"tr"}:
             self._start("tr", {})
-        self._start(tag, dict(reversed(attrs)))
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if self.open[-1].tag == tag != "body":
-            self.open.pop()
+        self._start(tag, attributes)
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         if tag in _TABLE_PARTS or tag == "table":
             self._close({tag}, {"table", "template"})
         elif tag in _UNSEEN:
@@ -99,17 +101,19 @@ class _TreeBuilder(HTMLParser):
             self._start(tag, {})
         elif tag not in BLOCKS:
             self._close_inline(tag)
-        elif not self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPES | LISTS if tag == "li" else _SCOPES):
-            if tag == "p":
-                self.handle_startendtag(tag, [])
+        elif tag == "p" and not self._find({tag}, _SCOPES):
+            self._start(tag, {})
+            self.open.pop()
+        else:
+            self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPES | LISTS if tag == "li" else _SCOPES)
 
-    def handle_data(self, data):
+    def add_text(self, text: str) -> None:
         parent = self.open[-1]
         if parent.displayed and parent.visible and not _is_folded(parent):
-            parent.children.append(data)
+            parent.children.append(text)
 
-    def _start(self, tag: str, attributes: dict) -> None:
-        parent, style = self.open[-1], attributes.get("style") or ""
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
+        parent, style = self.open[-1], attributes.get("style", "")
         hidden = (
             tag in _UNSEEN
             or "hidden" in attributes

@@ -86,7 +86,7 @@ def score_documents(
 
 def _blocks(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
     """The documents in blocks of about ``block_bytes`` of text, and the number of blocks."""
-    texts = distinct_documents(docs.select("doc_id", whole_text().alias("text")))
+    texts = distinct_documents(docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text")))
     count = 1 + (texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0) // block_bytes
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
     schema = dealt.selectExpr("block", "doc_id", "bigint(0) AS bytes", "binary(text) AS zipped").schema

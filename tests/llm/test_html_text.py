@@ -31,6 +31,8 @@ LAYOUTS = {
     "visibility": ('<div style="visibility:hidden">a<b style="visibility: visible">b</b>c</div>', "b"),
     "closed parts": ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     "options": ("<select><option>a<option>b</select><template><td>c</template><svg><title>d</title></svg>", "a\nb"),
+    "attributes": ("<P title='a>b' HIDDEN>a</p><a href=/x/ id='hidden'>b</a><textarea><b>&lt;</textarea>", "b<b><"),
+    "references": (f"&#{'1' * 5000};&#xd800;&copy&nope;", "\ufffd\ufffd©&nope;"),
     "stray marks": ("1 < 2 </span></table> & 3 > 2", "1 < 2 & 3 > 2"),
 }
 
@@ -59,6 +61,21 @@ def test_very_deep_pages_keep_their_text(opening):
     assert render(f"{opening}x " * 3000).count("x") == 3000
 
 
+@pytest.mark.parametrize("opening", ["<a ", '<a b="', "<!--", "</a ", "<? ", "<script></"])
+def test_what_is_left_open_runs_to_the_end_of_the_page(opening):
+    assert render("before" + opening * 200_000) == "before"
+
+
+def test_the_text_of_a_wide_and_tall_table_does_not_grow_with_its_area():
+    rendered = render("<table>" + "<td rowspan=9999>x" * 3000 + "<tr><td>y" * 3000)
+    assert rendered.count("x") == rendered.count("y") == 3000 and len(rendered) < 200 * 6000
+
+
+def test_broken_utf8_is_replaced(spark):
+    # The byte FF is deliberately corrupted text.
+    assert_rows(extract_text(spark.sql("SELECT 1 AS page_id, string(X'61FF') AS html")), [(1, "a\ufffd")])
+
+
 def test_every_row_gets_its_text_without_a_shuffle(spark):
     long = text(1, 200_000)
     rows = [(1, "<p>a", "a"), (1, "<p>a", "a"), (None, "b", "b"), (2, None, ""), (3, "", ""), (4, f"<p>{long}", long)]

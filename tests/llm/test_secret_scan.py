@@ -71,7 +71,7 @@ def test_spans_equal_those_of_a_full_scan(spark):
     chance = random.Random(6)
     rows = [(i, "".join(chance.choices(PIECES, k=chance.randint(1, 30)))) for i in range(600)]
     rows += [*ODD_ROWS, rows[3], (None, rows[4][1]), (1000, f"{text(1, 100_000)} " + "token=made_up_é " * 3)]
-    rows += [(1001, "é token=made_up_1 " * 30_000)]
+    rows += [(1001, "é token=made_up_1 " * 30_000), (1002, "\N{GRINNING FACE}x" * 20_000 + " token=made_up_1")]
     expected = [(doc_id, brute_force(value)) for doc_id, value in rows]
     assert {span[0] for _, spans in expected for span in spans} == {rule.kind for rule in RULES}
     assert_rows(scanned(documents(spark, rows)), expected)
