@@ -5,6 +5,8 @@ returns rows with the same columns, whatever further ones they have. Texts of an
 empty table stays empty. Each stage's docstring says what becomes of nulls, empty texts and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from grainsight.llm.line_dedup import remove_repeated_lines
 from grainsight.llm.near_duplicates import remove_near_duplicates
 from grainsight.llm.toxicity import remove_toxic
 from grainsight.runtime import folder_or_new
+from grainsight.session import build_session
 from grainsight.sources.tables import read_table, table_path, write_table
 
 
@@ -76,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), table_path(folder, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="path for the mix, a new Parquet table")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
