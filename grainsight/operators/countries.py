@@ -1,21 +1,22 @@
 """Aligning codes and free-text names with the country dimension.
 
 The dimension has one row per country: ``iso3``, ``iso2``, ``name_short``, ``name_pattern`` (a
-regular expression) and any number of attributes such as ``continent``.
+regular expression) and any number of attributes such as ``continent``. It doesn't grow with the data,
+so it is collected, after a check against ``MAX_COUNTRIES``.
 """
 
 import re
 from collections.abc import Collection, Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from grainsight.functions.names import column, quoted, quoted_list, text_literal
-from grainsight.operators.columns import compute_once, require_columns, select_strict
+from grainsight.functions.names import column, quoted, text_literal
+from grainsight.operators.columns import compute_once, require_columns
 from grainsight.operators.filters import drop_missing, filter_values
 from grainsight.operators.joins import lookup
-from grainsight.operators.latest import first_per_key
 
 NOT_FOUND = "not found"
 MAX_COUNTRIES = 2000
@@ -27,10 +28,8 @@ def keep_countries(
     df: DataFrame, countries: DataFrame, code: str = "iso_code", *, also: Sequence[str] = ()
 ) -> DataFrame:
     """Keep the rows whose code is a country's ``iso3`` or in ``also``; drop other aggregates and districts."""
-    codes = select_strict(countries, ["iso3"], "countries")
-    if also:
-        codes = codes.union(df.sparkSession.tvf.explode(F.lit(list(also))))
-    return lookup(df, codes.toDF(code), [code], "left_semi")
+    codes = [*(iso3 for (iso3,) in _read_dimension(countries, ["iso3"]) if iso3 is not None), *also]
+    return df.where(f"{quoted(code)} IN ({', '.join(map(text_literal, codes)) or 'NULL'})")
 
 
 def filter_by_attribute(
@@ -57,13 +56,10 @@ def convert_code(
     for codes and names itself, and other attributes are ``not found``.
     """
     attributes = list(dict.fromkeys(targets.values()))
-    require_columns(countries.columns, [*match_on, *attributes], "countries")
-    known = countries.selectExpr(
-        f"posexplode(array({quoted_list(match_on)})) AS (_precedence, {quoted(code)})",
-        f"struct({quoted_list(attributes)}) AS _country",
-    )
-    if len(match_on) > 1:
-        known = first_per_key(known, [code], ["_precedence"])
+    rows = _read_dimension(countries, [*match_on, *attributes])
+    by_code = {row[name]: row.asDict() for name in reversed(match_on) for row in rows}
+    described = pa.array(by_code.values(), pa.struct(dict.fromkeys(attributes, pa.string())))
+    known = pa.table({code: pa.array(list(by_code), pa.string()), "_country": described})
 
     def default(attribute: str) -> Column:
         if fallback is not None:
@@ -74,7 +70,7 @@ def convert_code(
         name: F.coalesce(F.expr(f"string(_country.{quoted(attribute)})"), default(attribute))
         for name, attribute in targets.items()
     }
-    return lookup(df, known.drop("_precedence"), [code]).withColumns(converted).drop("_country")
+    return lookup(df, df.sparkSession.createDataFrame(known), [code]).withColumns(converted).drop("_country")
 
 
 def match_names(names: DataFrame, countries: DataFrame, name: str) -> DataFrame:
@@ -83,7 +79,7 @@ def match_names(names: DataFrame, countries: DataFrame, name: str) -> DataFrame:
     Case is ignored. The patterns become part of one expression, so each is compiled once per task
     and names are never joined with countries pair by pair. Pass distinct names.
     """
-    patterns = _read_dimension(countries, "name_pattern")
+    patterns = sorted(_read_dimension(countries, ["iso3", "name_pattern"]))
     tests = (f"if({_occurs(pattern)}, {text_literal(iso3)}, NULL)" for iso3, pattern in patterns)
     matches = F.expr(f"array_compact(CAST(array({', '.join(tests)}) AS array<string>))")
     folded = names.withColumn("_folded", F.translate(column(name), ascii_uppercase, ascii_lowercase))
@@ -119,7 +115,7 @@ def suggest_country(names: DataFrame, countries: DataFrame, name: str) -> DataFr
     """
     candidates = ", ".join(
         f"({text_literal(short.lower())}, {text_literal(iso3)}, {text_literal(short)})"
-        for iso3, short in _read_dimension(countries, "name_short")
+        for iso3, short in sorted(_read_dimension(countries, ["iso3", "name_short"]))
     )
     nearest = f"""array_min(transform(
         CAST(array({candidates}) AS array<struct<lowered: string, iso3: string, short: string>>),
@@ -131,11 +127,14 @@ def suggest_country(names: DataFrame, countries: DataFrame, name: str) -> DataFr
     return names.selectExpr("*", parts).selectExpr("* EXCEPT (_parts)", f"inline(array({nearest}))")
 
 
-def _read_dimension(countries: DataFrame, attribute: str) -> list[Row]:
-    rows = select_strict(countries, ["iso3", attribute], "countries").limit(MAX_COUNTRIES + 1).collect()
+def _read_dimension(countries: DataFrame, names: Sequence[str]) -> list[Row]:
+    """Some columns of every country, as text."""
+    require_columns(countries.columns, names, "countries")
+    texts = (f"string({quoted(name)}) AS {quoted(name)}" for name in dict.fromkeys(names))
+    rows = countries.selectExpr(*texts).limit(MAX_COUNTRIES + 1).collect()
     if len(rows) > MAX_COUNTRIES:
         raise ValueError(f"countries has over {MAX_COUNTRIES} rows; it should have one per country.")
-    return sorted(rows)
+    return rows
 
 
 def _occurs(pattern: str) -> str:

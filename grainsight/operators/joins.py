@@ -4,6 +4,7 @@ This is the only module that asks Spark to broadcast, and it always checks the s
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from grainsight.functions.names import quoted, quoted_list
 from grainsight.operators.columns import select_strict
 from grainsight.operators.reshape import union_all
-from grainsight.runtime import materialize_with
+from grainsight.runtime import materialize, materialize_with, run_together
 
 BROADCAST_LIMIT_SETTING = "spark.grainsight.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
@@ -36,11 +37,7 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Null keys match nothing unless
     ``null_safe`` is set.
     """
-    row_bytes = f"octet_length(string(struct({quoted_list(table.columns)}))) + {_ROW_OVERHEAD_BYTES}"
-    table, size = materialize_with(table, F.expr(f"coalesce(sum({row_bytes}), 0)"))
-    if size > int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
-        return salted_join(df, table, keys, how, null_safe=null_safe)
-    return _join(df, F.broadcast(table), keys, how, null_safe)
+    return _lookup(df, *_measured(table), keys, how, null_safe)
 
 
 def salted_join(
@@ -113,15 +110,29 @@ def attach_geometry(df: DataFrame, shapes: DataFrame, key: str = "iso_code") ->
     """Every shape with its rows of ``df``. Shapes without data stay; data without a shape is lost.
 
     Spark cannot broadcast the preserved side of an outer join, so a plain one would shuffle ``df``
-    on a few hundred codes. Instead the blank shapes are added to an inner join. That reads both inputs
-    twice, so materialize them if they are costly.
+    on a few hundred codes. Instead the blank shapes are added to an inner join. Both inputs are computed once.
     """
-    filled = lookup(df, shapes, [key], "inner", null_safe=True)
+    df, (shapes, size) = run_together(df.sparkSession, partial(materialize, df), partial(_measured, shapes))
+    filled = _lookup(df, shapes, size, [key], "inner", null_safe=True)
     blank = _join(shapes, df.select(quoted(key)).distinct(), [key], "left_anti", null_safe=True)
     columns = [*shapes.columns, *(name for name in df.columns if name != key)]
     return select_strict(union_all([filled, blank]), columns)
 
 
+def _measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """The table, stored unless its rows are in local memory already, and its size in bytes."""
+    row_bytes = f"octet_length(string(struct({quoted_list(table.columns)}))) + {_ROW_OVERHEAD_BYTES}"
+    if table.isLocal():
+        return table, sum(size for (size,) in table.selectExpr(row_bytes).collect())
+    return materialize_with(table, F.expr(f"coalesce(sum({row_bytes}), 0)"))
+
+
+def _lookup(df: DataFrame, table: DataFrame, size: int, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    if size > int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+        return salted_join(df, table, keys, how, null_safe=null_safe)
+    return _join(df, F.broadcast(table), keys, how, null_safe)
+
+
 def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int) -> DataFrame | None:
     """The keys that are too frequent for one slice, if any, with the ``_slices`` that each side needs.
 

@@ -11,7 +11,7 @@ from grainsight.operators.batches import split_by_range
 from grainsight.operators.countries import NOT_FOUND, convert_code
 from grainsight.operators.filters import filter_not_equal
 from grainsight.operators.joins import attach_geometry
-from grainsight.runtime import folder_or_new, materialize_all
+from grainsight.runtime import folder_or_new
 from grainsight.sources.inputs import read_input
 from grainsight.sources.keyed_table import KeyedTable
 from grainsight.sources.sinks import report_rejects, write_csv
@@ -57,7 +57,7 @@ def dependence_map(
     shapes = convert_code(outlines, countries, "iso_code", names, match_on=["iso3"], fallback=NOT_FOUND)
     by_area = import_dependence(spark, data_dir, years=years, fertilizers=[item], landed=landed)
     figures = places.with_area_country(by_area, countries, {"iso_code": "iso3"}).select("iso_code", "dependence")
-    report = attach_geometry(*materialize_all(filter_not_equal(figures, "iso_code", NOT_FOUND), shapes))
+    report = attach_geometry(filter_not_equal(figures, "iso_code", NOT_FOUND), shapes)
     write_csv(report, f"{folder_or_new(spark, output_dir)}/{MAP_OUTPUT}")
     return report
 

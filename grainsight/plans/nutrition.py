@@ -7,7 +7,7 @@ from grainsight.analysis import indicators as analysis
 from grainsight.datasets import indicators, outlook, places
 from grainsight.datasets import undernourishment as hunger
 from grainsight.datasets.indicators import MAIN_DATABASE, POPULATION, SERIES, STUNTING, SUB_SAHARAN_AFRICA
-from grainsight.operators.countries import keep_countries
+from grainsight.operators.countries import convert_code, keep_countries
 from grainsight.operators.joins import attach_geometry, lookup
 from grainsight.plans.indicators import RANKING_SIZE
 from grainsight.runtime import folder_or_new, materialize, run_together
@@ -60,7 +60,7 @@ def stunting_map(
     wide = read_input(spark, data_dir, "indicator_wide", landed, db=MAIN_DATABASE, series=STUNTING)
     outlines = materialize(places.map_outlines(read_input(spark, data_dir, "map_shapes", landed_shapes)))
     on_the_map = lookup(indicators.one_series(wide), outlines.select("iso_code"), ["iso_code"], "left_semi")
-    report = attach_geometry(materialize(indicators.latest_cells(on_the_map).drop(*SERIES)), outlines)
+    report = attach_geometry(indicators.latest_cells(on_the_map).drop(*SERIES), outlines)
     write_csv(report, f"{folder_or_new(spark, output_dir)}/stunting_map")
     return report
 
@@ -76,10 +76,9 @@ def stunting_vs_gdp(
     rows = keep_countries(indicators.one_series(read_table(spark, data_dir, "indicator_wide")), countries)
     outlook_wide = keep_countries(read_table(spark, data_dir, "outlook_wide"), countries, "iso")
     with_gdp = outlook.add_gdp(indicators.latest_cells(rows).drop(*SERIES), outlook_wide)
-    marks = countries.select(
-        F.col("iso3").alias("iso_code"), F.when(F.col("continent") == highlight, highlight).alias("continent")
-    )
-    report = materialize(lookup(with_gdp.where("gdp_per_capita IS NOT NULL"), marks, ["iso_code"]))
+    placed = convert_code(with_gdp, countries, "iso_code", {"continent": "continent"}, match_on=["iso3"])
+    marked = placed.withColumn("continent", F.when(F.col("continent") == highlight, highlight))
+    report = materialize(marked.where("gdp_per_capita IS NOT NULL"))
     write_csv(report, f"{folder_or_new(spark, output_dir)}/stunting_vs_gdppc")
     return report
 

@@ -40,15 +40,16 @@ def food_share_vs_income(
     output_dir = folder_or_new(spark, output_dir)
     countries = read_table(spark, data_dir, "countries")
     sheets = spending.year_sheets(read_table(spark, data_dir, "sheet_rows"), years)
-    shares = (
-        spending.pooled_by_spelling(sheets, countries)
-        .transform(outlook.add_gdp, keep_countries(read_table(spark, data_dir, "outlook_wide"), countries, "iso"))
-        .transform(places.add_income_level, read_table(spark, data_dir, "income_groups"))
-    )
+
+    def shares() -> DataFrame:
+        return materialize(
+            spending.pooled_by_spelling(sheets, countries)
+            .transform(outlook.add_gdp, keep_countries(read_table(spark, data_dir, "outlook_wide"), countries, "iso"))
+            .transform(places.add_income_level, read_table(spark, data_dir, "income_groups"))
+        )
+
     report, _ = run_together(
-        spark,
-        lambda: materialize(shares),
-        lambda: report_rejects(spending.unusable_sheets(sheets), output_dir, "spending_sheets"),
+        spark, shares, lambda: report_rejects(spending.unusable_sheets(sheets), output_dir, "spending_sheets")
     )
     write_csv(report, f"{output_dir}/{SHARE_OUTPUT}", order_by=["country"])
     return report

@@ -5,7 +5,6 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -52,11 +51,6 @@ def materialize_with(df: DataFrame, total: Column) -> tuple[DataFrame, Any]:
     return stored, observed._jdf.queryExecution().observedMetrics().apply(name).get(0)
 
 
-def materialize_all(*tables: DataFrame) -> list[DataFrame]:
-    """:func:`materialize` several independent tables side by side."""
-    return run_together(tables[0].sparkSession, *(partial(materialize, table) for table in tables))
-
-
 def input_bytes(df: DataFrame) -> int:
     """Stored size of everything that ``df`` reads. Spark reports unknown sizes as huge."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()

@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh compiles several hundred classes, which the default cache of 100 would keep evicting.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and hash table starts by clearing a memory page, of up to 64 MB by default.
+    "spark.buffer.pageSize": "4m",
+    # Spark renders the plan anew after each stage, for a web page that is switched off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording Python call sites makes every column expression several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

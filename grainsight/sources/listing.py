@@ -36,7 +36,7 @@ class Listing:
         """Each file's ``_uri`` and number."""
         numbers = range(self.first_no, self.first_no + len(self.uris))
         table = pa.table({"_uri": pa.array(self.uris, pa.string()), FILE_NO: pa.array(numbers, pa.int64())})
-        return spark.createDataFrame(table).coalesce(1)
+        return spark.createDataFrame(table)
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """The rows with their file's number in place of its ``_uri``."""
