@@ -1,9 +1,10 @@
 """Finding the table in a sheet from its content, and checking it against what the readers assume.
 
-A *figure row* has a label in column A and mostly numbers or missing-value marks beside it. A *text
-row* has mostly other text there. The header is the first text row above the figures that fills over
-half of the table's width, which passes over banners and comes before rows of units or codes. In a
-sheet without figures, the equally full text rows below the header are the data.
+A *figure row* has a label in the sheet's first used column and mostly numbers or missing-value marks
+beside it. A *text row* has mostly other text there. The header is the first text row above the figures
+that fills over half of the table's width, which passes over banners and comes before rows of units or
+codes. In a sheet with hardly any figures, the rows of several cells below the header are the data; if
+the header leaves the first column to labels, only those that have one.
 """
 
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from grainsight.operators.grids import SHEET
 from grainsight.operators.joins import lookup
 from grainsight.runtime import materialize
 
+_MIN_FIGURE_SHARE = 0.2
+
 
 class Expectation(NamedTuple):
     """What the reader of one kind of sheet relies on."""
@@ -27,75 +30,90 @@ class Expectation(NamedTuple):
     header_row: int | None = None
     headings: tuple[str, ...] = ()
     width: int | None = None
+    reads_column_a: bool = True
 
 
 EXPECTATIONS = (
     Expectation(commodities.PRICES_SHEET, commodities.PRICES_FIRST_DATA_ROW, commodities.PRICES_HEADER_ROW),
     Expectation(commodities.INDICES_SHEET, commodities.INDICES_FIRST_DATA_ROW, width=len(commodities.INDICES) + 1),
     Expectation("[0-9]{4}", spending.HEADER_ROW + 1, spending.HEADER_ROW, tuple(spending.HEADINGS.values())),
-    Expectation(places.ECONOMIES_SHEET, 1, 0, tuple(places.ECONOMY_HEADINGS.values())),
+    Expectation(places.ECONOMIES_SHEET, 1, 0, tuple(places.ECONOMY_HEADINGS.values()), reads_column_a=False),
 )
 
 
 def detect_layouts(grid: DataFrame) -> DataFrame:
-    """Per sheet: ``header_row``, ``headings``, ``first_data_row``, ``last_data_row``, ``data_rows``, ``width``."""
+    """Per sheet: ``header_row``, ``headings``, ``first_data_row``, ``last_data_row`` and ``data_rows``.
+
+    ``width`` counts the columns up to the last that holds anything, and ``first_column`` is the first, from 0.
+    """
     rows = materialize(_profile_rows(grid))
     sheets = rows.groupBy(*SHEET).agg(
-        F.expr("min(if(is_figures, row_idx, NULL)) AS first_figures"), F.expr("max(filled) AS most_filled")
+        F.expr("min(first_filled) AS first_column"),
+        F.expr("min(if(has_figures, struct(first_filled, row_idx), NULL)) AS leftmost"),
+        F.expr("max(filled) AS most_filled"),
+        F.expr(f"count_if(has_figures) >= {_MIN_FIGURE_SHARE} * count_if(filled > 1) AS is_numeric"),
     )
-    marked = lookup(rows, sheets, SHEET).selectExpr(
-        "*", "NOT is_figures AND 2 * filled > most_filled AND coalesce(row_idx < first_figures, true) AS is_full_text"
+    marked = (
+        lookup(rows, sheets, SHEET)
+        .selectExpr(
+            "*",
+            "has_figures AND first_filled = first_column AS is_figures",
+            "if(is_numeric AND leftmost.first_filled = first_column, leftmost.row_idx, NULL) AS first_figures",
+            "2 * (filled - int(first_filled <=> first_column)) >= greatest(most_filled, 1) AS is_full",
+        )
+        .selectExpr("*", "is_full AND coalesce(row_idx < first_figures, true) AS is_full_text")
     )
+    header = F.expr("min(struct(row_idx, labels, first_filled)) AS header")
+    headers = marked.where("is_full_text").groupBy(*SHEET).agg(header)
+    is_entry = "filled > 1 AND row_idx > header.row_idx AND first_column IN (first_filled, header.first_filled)"
     return (
-        marked.groupBy(*SHEET, "first_figures")
+        lookup(marked, headers, SHEET)
+        .selectExpr("*", f"if(if(first_figures IS NULL, {is_entry}, is_figures), row_idx, NULL) AS data_row")
+        .groupBy(*SHEET, F.expr("header.row_idx AS header_row"), F.expr("header.labels AS headings"))
         .agg(
-            F.expr("min(if(is_full_text, struct(row_idx, labels), NULL)) AS header"),
-            F.expr("max(if(is_figures OR is_full_text, row_idx, NULL)) AS last_row"),
-            F.expr("count_if(is_figures) AS figure_rows"),
-            F.expr("count_if(is_full_text) AS text_rows"),
+            F.expr("min(data_row) AS first_data_row"),
+            F.expr("max(data_row) AS last_data_row"),
+            F.expr("count(data_row) AS data_rows"),
             F.expr("max(width) AS width"),
-        )
-        .selectExpr("*", "if(figure_rows > 0, figure_rows, greatest(text_rows - 1, 0)) AS data_rows")
-        .selectExpr(
-            *SHEET,
-            "header.row_idx AS header_row",
-            "header.labels AS headings",
-            "if(data_rows > 0, coalesce(first_figures, header.row_idx + 1), NULL) AS first_data_row",
-            "if(data_rows > 0, last_row, NULL) AS last_data_row",
-            "data_rows",
-            "width",
+            F.expr("min(first_column) AS first_column"),
         )
     )
 
 
 def check_layouts(layouts: DataFrame, expectations: tuple[Expectation, ...] = EXPECTATIONS) -> DataFrame:
-    """Add a ``status``: ``ok``, the first way in which a sheet would mislead its reader, or ``not_read``."""
-    statuses = (
-        F.when(column("sheet").rlike(rf"\A(?:{expected.sheet_pattern})\z"), _status(expected))
-        for expected in expectations
-    )
-    return layouts.withColumn("status", F.coalesce(*statuses, F.lit("not_read")))
+    """Add a ``status``: ``ok``, the first way in which a sheet would mislead its reader, or ``not_read``.
+
+    A sheet with data whose name merely contains one that a reader looks for is ``sheet_renamed``.
+    """
+    name = column("sheet")
+    statuses = (F.when(name.rlike(rf"\A(?:{known.sheet_pattern})\z"), _status(known)) for known in expectations)
+    resembles = name.rlike("(?i)" + "|".join(known.sheet_pattern for known in expectations))
+    unread = F.when(resembles & F.expr("data_rows > 0"), "sheet_renamed").otherwise("not_read")
+    return layouts.withColumn("status", F.coalesce(*statuses, unread))
 
 
 def _profile_rows(grid: DataFrame) -> DataFrame:
-    is_figure = F.filter("values", lambda cell: cell.rlike(PLAIN_DECIMAL) | (cell == ".."))
+    figures = F.filter("values", lambda cell, i: (i > 0) & (cell.rlike(PLAIN_DECIMAL) | (cell == "..")))
     return (
-        grid.selectExpr("*", "filter(cells, (cell, i) -> i > 0 AND trim(cell) != '') AS values")
-        .withColumns({"filled": F.size("values"), "figures": F.size(is_figure)})
-        .selectExpr("*", "coalesce(get(cells, 0) != '', false) AND figures > 0 AND 2 * figures >= filled AS is_figures")
+        grid.selectExpr("*", "array_compact(transform(cells, (cell, i) -> if(trim(cell) != '', i, NULL))) AS places")
+        .selectExpr("*", "transform(places, i -> cells[i]) AS values", "size(places) AS filled")
+        .withColumn("has_figures", 2 * F.size(figures) >= F.expr("greatest(filled - 1, 1)"))
         .selectExpr(
             *SHEET,
             "row_idx",
             "filled",
-            "is_figures",
-            "size(cells) AS width",
-            "if(is_figures OR filled = 0, NULL, cells) AS labels",
+            "has_figures",
+            "array_min(places) AS first_filled",
+            "coalesce(array_max(places) + 1, 0) AS width",
+            "if(has_figures AND array_min(places) = 0, NULL, cells) AS labels",
         )
     )
 
 
 def _status(expected: Expectation) -> Column:
     status = F.when(F.expr("data_rows = 0"), "no_data")
+    if expected.reads_column_a:
+        status = status.when(F.expr("first_column > 0"), "columns_shifted")
     if expected.header_row is not None:
         status = status.when(F.expr(f"header_row IS DISTINCT FROM {expected.header_row}"), "header_moved")
     status = status.when(F.expr(f"first_data_row < {expected.first_data_row}"), "data_starts_early")

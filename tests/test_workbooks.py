@@ -100,17 +100,22 @@ def test_changed_layouts_are_found_and_flagged(spark, tables, out):
         *sheet("usual", "Monthly Prices", prices),
         *sheet("new banner", "Monthly Prices", [[None, "Revised"], *prices]),
         *sheet("no units", "Monthly Prices", prices[:5] + prices[7:]),
-        *sheet("emptied", "Monthly Prices", prices[:5]),
+        *sheet("emptied", "Monthly Prices", prices[:6]),
         *sheet("renamed", "2020", budgets),
         *sheet("narrow", "Monthly Indices", [*[[]] * 10, ["2020M01", "1", "2"]]),
         *sheet("prose", "Notes", [["Some text"]]),
+        *sheet("indented", "Monthly Prices", [["", *row] for row in prices]),
+        *sheet("copy", "Monthly Prices (2)", prices),
+        *sheet("numbered", "Members", [["Code", "Name", "Number"], *[["A", "a", "b"]] * 9, ["B", "", "2"]]),
+        *sheet("padded", "Monthly Indices", [*[[]] * 10, ["2020M01", *["1"] * 15, None, ""]]),
+        *sheet("noted", "List of economies", [["", "Code", "Income group"], ["", "A note"], ["", "ALD", "Low"]]),
     ]
     economies = workbook(
         {"List of economies": [["Code", "Income group"], ["ALD", "Low income"], [], ["BEV", "High income"]]}
     )
     data_dir = tables(sheet_rows=rows, workbooks=[("unopened", economies)])
     layouts = workbooks.sheet_layout_detection(spark, data_dir, output_dir=out)
-    assert len(rejects(out, "sheet_layouts", "path")) == 5
+    assert len(rejects(out, "sheet_layouts", "path")) == 7
     assert_rows(
         layouts.select("path", "header_row", "first_data_row", "last_data_row", "data_rows", "status"),
         [
@@ -121,6 +126,11 @@ def test_changed_layouts_are_found_and_flagged(spark, tables, out):
             ("renamed", 2, 4, 4, 1, "heading_missing"),
             ("narrow", None, 10, 10, 1, "width_changed"),
             ("prose", None, None, None, 0, "not_read"),
+            ("indented", 4, 7, 9, 3, "columns_shifted"),
+            ("copy", 4, 7, 9, 3, "sheet_renamed"),
+            ("numbered", 0, 1, 10, 10, "not_read"),
+            ("padded", None, 10, 10, 1, "ok"),
+            ("noted", 0, 2, 2, 1, "ok"),
             ("unopened", 0, 1, 3, 2, "ok"),
         ],
     )
