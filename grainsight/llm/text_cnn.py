@@ -5,7 +5,7 @@ inflections resemble their stem. Filters of several widths slide over these vect
 response in the whole text, and a logistic layer turns the responses into a score.
 """
 
-from itertools import pairwise
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +29,9 @@ _UNKNOWN, _PADDING = 0, 1
 # Each filter is stored at the greatest width; this zeroes the part beyond its own.
 _FILTER_MASK = np.arange(_SPAN * DIMENSIONS) < DIMENSIONS * np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
 _WINDOWS_AT_ONCE = 1 << 14
+
 _BATCH_TEXTS = 16
+_MAX_EPOCHS = 64
 _LEARNING_RATE = 0.1
 _EMBEDDING_RATE = 0.03
 _WORD_DROPOUT = 0.3
@@ -53,17 +55,15 @@ def predict(model: TextCnn, texts: pa.Array) -> np.ndarray:
     buckets, bounds = _hashed(texts)
     rows = _embedding_rows(model.buckets, buckets)
     pooled = np.full((len(texts), len(model.filters)), -np.inf, np.float32)
-    for start in range(0, bounds[-1], _WINDOWS_AT_ONCE):
-        end = min(start + _WINDOWS_AT_ONCE, bounds[-1])
-        responses = model.filters @ _windows(model, rows[start : end + _SPAN - 1])[: end - start].T
-        first, last = np.searchsorted(bounds, [start, end - 1], side="right") - 1
+    for start, responses in _responses(model, rows):
+        first, last = np.searchsorted(bounds, [start, start + responses.shape[1] - 1], side="right") - 1
         strongest = np.maximum.reduceat(responses, np.maximum(bounds[first : last + 1] - start, 0), axis=1)
         np.maximum(pooled[first : last + 1], strongest.T, out=pooled[first : last + 1])
     return _output(model, pooled)[1]
 
 
 def train(texts: pa.ChunkedArray, labels: np.ndarray, *, steps: int = 1000, seed: int = 0) -> TextCnn:
-    """Fit to whole texts and their labels, 0 or 1, by AdaGrad. The same input gives the same model."""
+    """Fit to whole texts and their labels, 0 or 1, in up to ``steps`` of AdaGrad. Reruns give the same model."""
     random = np.random.default_rng(seed)
     slices = [_hashed(batch["text"]) for batch in small_batches(pa.table({"text": texts}).to_batches())]
     hashed = [text for buckets, bounds in slices for text in np.split(buckets, bounds[1:-1])]
@@ -72,9 +72,9 @@ def train(texts: pa.ChunkedArray, labels: np.ndarray, *, steps: int = 1000, seed
         text for buckets, bounds in slices for text in np.split(_embedding_rows(model.buckets, buckets), bounds[1:-1])
     ]
     squares = TextCnn(*(np.full_like(weights, 0.1) for weights in model))
-    for _ in range(steps if examples else 0):
+    for _ in range(min(steps, _MAX_EPOCHS * len(examples) // _BATCH_TEXTS)):
         chosen = random.integers(len(examples), size=_BATCH_TEXTS)
-        _learn(model, squares, [examples[i] for i in chosen], labels[chosen], random)
+        _learn(model, squares, [_with_dropout(examples[i], random) for i in chosen], labels[chosen])
     return model
 
 
@@ -102,6 +102,29 @@ def _windows(model: TextCnn, rows: np.ndarray) -> np.ndarray:
     return sliding_window_view(vectors.ravel(), _SPAN * DIMENSIONS)[::DIMENSIONS] * (rows[:, 1:] != _PADDING)
 
 
+def _responses(model: TextCnn, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Every filter's response at every position, a bounded stretch at a time, with the stretch's start."""
+    for start in range(0, len(rows), _WINDOWS_AT_ONCE):
+        windows = _windows(model, rows[start : start + _WINDOWS_AT_ONCE + _SPAN - 1])
+        yield start, model.filters @ windows[:_WINDOWS_AT_ONCE].T
+
+
+def _strongest_words(model: TextCnn, rows: np.ndarray) -> np.ndarray:
+    """For each filter, the embedding rows of the window of one text to which it responds most."""
+    best, places = -np.inf, 0
+    for start, responses in _responses(model, rows):
+        top = responses.max(axis=1)
+        best, places = np.maximum(best, top), np.where(top > best, start + responses.argmax(axis=1), places)
+    return rows.take(places[:, None] + np.arange(_SPAN), axis=0, mode="clip")
+
+
+def _with_dropout(rows: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A text in which some words are known by their stem only, as unseen ones will be."""
+    rows = rows.copy()
+    rows[random.random(len(rows)) < _WORD_DROPOUT, 0] = _UNKNOWN
+    return rows
+
+
 def _output(model: TextCnn, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rectified responses of each text, and its score."""
     hidden = np.maximum(pooled + model.filter_biases, 0)
@@ -140,26 +163,22 @@ def _initial_model(hashed: list[np.ndarray], labels: np.ndarray, random: np.rand
     return TextCnn(buckets[kept], *(np.float32(layer) for layer in (*layers, [np.log(prior / (1 - prior))])))
 
 
-def _learn(model: TextCnn, squares: TextCnn, texts: list[np.ndarray], labels: np.ndarray, random) -> None:
+def _learn(model: TextCnn, squares: TextCnn, texts: list[np.ndarray], labels: np.ndarray) -> None:
     """One step on the logistic loss, in place. ``squares`` sums each weight's squared gradients."""
-    rows, bounds = np.concatenate(texts), bounds_of([len(text) for text in texts])
-    rows[random.random(len(rows)) < _WORD_DROPOUT, 0] = _UNKNOWN
-    windows = _windows(model, rows)
-    responses = model.filters @ windows.T
-    strongest = np.stack([start + responses[:, start:end].argmax(axis=1) for start, end in pairwise(bounds)])
-    hidden, scores = _output(model, responses[np.arange(len(responses)), strongest])
+    used = np.stack([_strongest_words(model, rows) for rows in texts])
+    windows = model.embeddings[used].sum(axis=-2).reshape(len(texts), *model.filters.shape)
+    hidden, scores = _output(model, (windows * model.filters).sum(axis=-1))
 
     errors = scores - labels
     by_response = errors[:, None] * model.weights * (hidden > 0)
     by_vector = (by_response[:, :, None] * model.filters).reshape(-1, 1, DIMENSIONS)
-    used = rows.take(strongest[:, :, None] + np.arange(_SPAN), axis=0, mode="clip").reshape(-1, rows.shape[1])
-    touched, which = np.unique(used, return_inverse=True)
+    touched, which = np.unique(used.reshape(-1, used.shape[-1]), return_inverse=True)
     by_embedding = np.zeros((len(touched), DIMENSIONS))
     np.add.at(by_embedding, which, by_vector)
 
     for name, where, gradient, rate in (
         ("embeddings", touched, by_embedding * (touched > _PADDING)[:, None], _EMBEDDING_RATE),
-        ("filters", ..., np.einsum("tf,tfw->fw", by_response, windows[strongest]) * _FILTER_MASK, _LEARNING_RATE),
+        ("filters", ..., np.einsum("tf,tfw->fw", by_response, windows) * _FILTER_MASK, _LEARNING_RATE),
         ("filter_biases", ..., by_response.sum(axis=0), _LEARNING_RATE),
         ("weights", ..., errors @ hidden, _LEARNING_RATE),
         ("bias", ..., errors.sum(), _LEARNING_RATE),

@@ -55,6 +55,12 @@ def test_a_score_covers_the_whole_text_and_nothing_else(model, monkeypatch):
     assert [text_cnn.predict(model, pa.array([text]))[0] for text in texts] == pytest.approx(together, abs=1e-5)
 
 
+def test_a_very_long_text_is_learned_from_whole():
+    texts = [" ".join(VOCABULARY * 500) + " quux", "quux", "quux a", "b quux", *VOCABULARY[:60]]
+    few = text_cnn.train(pa.chunked_array([texts]), np.array([1] * 4 + [0] * 60))
+    assert (text_cnn.predict(few, pa.array([texts[0], texts[0][:-5]])) >= 0.5).tolist() == [True, False]
+
+
 def test_each_language_gets_the_threshold_that_its_labels_call_for(spark):
     rows = [("harsh", 0.745, 0), ("harsh", 0.9, 1), (None, 0.1, 0), (None, 0.305, 1)] * 20 + [("rare", 0.9, 0)]
     thresholds = calibrate(frame(spark, "lang string, score double, toxic int", rows))
