@@ -1,22 +1,22 @@
 """The exact check of crowded regions, where the forest compares a set with only a few of the others.
 
-Only links between different components are still of interest. A set outside its hub's component, a stray, is
-ruled out if too few of its shingles occur in other components. That leaves nothing to do for large groups of
-near copies, nor for texts that merely share boilerplate. The strays that remain are compared with their crowd
-in tiles of bounded size, which emit only links that join two components.
+Only links between different components are still of interest, so one end lies outside its hub's component: a
+stray. Prefix and positional bounds tell which shingles a stray would have to share with a partner. In large groups
+of near copies, and among texts that merely share boilerplate, those are none or have few holders. The sets that
+remain are compared in tiles of bounded size, which emit only links that join two components.
 """
 
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainsight.llm.groups import with_group_totals
 from grainsight.llm.word_hashes import bounds_of
-from grainsight.operators.joins import salted_join
-from grainsight.runtime import materialize_with
+from grainsight.operators.joins import lookup, salted_join
+from grainsight.runtime import materialize, materialize_with
 
 # A block holds about this many shingles, with each set counting for a hundred more than it has.
 _BLOCK_LOAD = 100_000
@@ -42,33 +42,37 @@ def missed_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
         F.count_if("stray"),
     )
     if not strays:
-        return members.selectExpr("node", "hub AS other")
+        return members.selectExpr("node", "hub AS other").limit(0)
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(threshold, tile)
 
-    contenders = members.join(_ruled_out(members, threshold).hint("merge"), ["hub", "node"], "left_anti")
+    contenders = members.join(_contenders(members, threshold).hint("merge"), ["hub", "node"], "left_semi")
     tiles = _tiles(contenders).groupBy("hub", "row_block", "column_block")
     return tiles.applyInArrow(link_tile, "node long, other long")
 
 
-def _ruled_out(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The strays that would miss the threshold even if one smallest partner held all that they share."""
+def _contenders(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """``hub`` and ``node`` of the members that may be at either end of a missed link.
+
+    If a shingle is the rarest that a stray has in common with a partner, they share at most the ``rest`` of its
+    shingles from that one on. The shingle is promising if this would be enough for its smallest holder.
+    """
     held = members.selectExpr("* EXCEPT (shingles)", "size(shingles) AS size", "explode(shingles) AS shingle")
     contested = (
         held.groupBy("hub", "shingle")
-        .agg(F.expr("min(component) < max(component) AS contested"), F.min("size").alias("smallest_holder"))
-        .where("contested")
+        .agg(*map(F.expr, ("count(*) AS holders", "min(size) AS smallest", "min(component) < max(component) AS split")))
+        .where("split")
     )
-    return (
-        salted_join(held.where("stray"), contested, ["hub", "shingle"])
-        .groupBy("hub", "node", "size")
-        .agg(F.count("contested").alias("shared"), F.min("smallest_holder").alias("smallest_partner"))
-        .where(
-            f"shared * {threshold.denominator}"
-            f" < (size + greatest(smallest_partner - shared, 0)) * {threshold.numerator}"
-        )
+    commonest_first = Window.partitionBy("hub", "node").orderBy(F.desc("holders"), "shingle")
+    promising = materialize(
+        salted_join(held.where("stray"), contested, ["hub", "shingle"], "inner")
+        .withColumn("rest", F.row_number().over(commonest_first))
+        .where(f"rest * {threshold.denominator}L >= (size + greatest(smallest - rest, 0)) * {threshold.numerator}L")
+        .select("hub", "node", "shingle")
     )
+    partners = lookup(held.where("NOT stray"), promising.drop("node").distinct(), ["hub", "shingle"], "left_semi")
+    return promising.select("hub", "node").union(partners.select("hub", "node")).distinct()
 
 
 def _tiles(contenders: DataFrame) -> DataFrame:
