@@ -7,6 +7,7 @@ from grainsight.functions.numbers import parse_count
 from grainsight.functions.phases import RANKED_PHASES
 from grainsight.functions.text import recode
 from grainsight.operators.documents import csv_lines
+from grainsight.runtime import materialize
 
 DATASET = "phase_export"
 FIELDS = ("country", *RANKED_PHASES, "period_start", "period_end", "source")
@@ -29,18 +30,22 @@ def raw_lines(downloads: DataFrame) -> DataFrame:
 
 def sound_lines(downloads: DataFrame) -> DataFrame:
     """The country lines whose counts are whole numbers or empty, with names as delivered."""
-    counts = (f"{name}_count AS {name}" if name in RANKED_PHASES else name for name in FIELDS)
-    return _country_lines(downloads).where(f"NOT ({_HAS_BAD_COUNT})").selectExpr("download_id", "line_no", *counts)
+    return _sound(_country_lines(downloads))
+
 
+def clean_and_bad_lines(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass over the files: the :func:`sound_lines` with short names, and the other country lines as text.
 
-def bad_lines(downloads: DataFrame) -> DataFrame:
-    """The country lines that have any other count, as text, with their file and line number."""
-    return _country_lines(downloads).where(_HAS_BAD_COUNT).selectExpr("download_id", "url", "line_no", *FIELDS)
+    ``phase_3plus`` is read and never computed.
+    """
+    lines = materialize(_country_lines(downloads))
+    bad = lines.where(_HAS_BAD_COUNT).selectExpr("download_id", "url", "line_no", *FIELDS)
+    return _sound(lines).withColumn("country", recode("country", SHORT_NAMES)), bad
 
 
-def clean(downloads: DataFrame) -> DataFrame:
-    """The :func:`sound_lines` with short names. ``phase_3plus`` is read and never computed."""
-    return sound_lines(downloads).withColumn("country", recode("country", SHORT_NAMES))
+def _sound(lines: DataFrame) -> DataFrame:
+    counts = (f"{name}_count AS {name}" if name in RANKED_PHASES else name for name in FIELDS)
+    return lines.where(f"NOT ({_HAS_BAD_COUNT})").selectExpr("download_id", "line_no", *counts)
 
 
 def _country_lines(downloads: DataFrame) -> DataFrame:

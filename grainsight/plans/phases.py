@@ -153,8 +153,9 @@ def phase_export(
 ) -> DataFrame:
     """The cleaned lines of the hand-downloaded files. Those with a bad count are set aside."""
     downloads = read_input(spark, data_dir, "downloads", landed, dataset=phase_exports.DATASET)
-    report_rejects(phase_exports.bad_lines(downloads), folder_or_new(spark, output_dir), "phase_export_lines")
-    return phase_exports.clean(downloads)
+    lines, bad_lines = phase_exports.clean_and_bad_lines(downloads)
+    report_rejects(bad_lines, folder_or_new(spark, output_dir), "phase_export_lines")
+    return lines
 
 
 def phase_rankings_export(
@@ -190,7 +191,7 @@ def phase_totals(spark: SparkSession, data_dir: str, *, landed: str | None = Non
 
 def phase_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the hand-downloaded files, checked against the live feed."""
-    lines = phase_exports.sound_lines(read_table(spark, data_dir, "downloads"))
+    lines = materialize(phase_exports.sound_lines(read_table(spark, data_dir, "downloads")))
     records = read_table(spark, data_dir, "phase_records")
     return phases.reconcile(lines, records, read_table(spark, data_dir, "countries"))
 
