@@ -1,26 +1,28 @@
 """The exact check of crowded regions, where the forest compares a set with only a few of the others.
 
 Only links between different components are still of interest, so one end lies outside its hub's component: a
-stray. Prefix and positional bounds tell which shingles a stray would have to share with a partner. In large groups
-of near copies, and among texts that merely share boilerplate, those are none or have few holders. The sets that
-remain are compared in tiles of bounded size, which emit only links that join two components.
+stray. Prefix and positional bounds, on just the shingles by which sets differ from their hub, rule out most near
+copies and texts that merely share boilerplate. The sets that remain are compared in tiles of bounded size, which
+emit only links that join two components.
 """
 
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainsight.llm.groups import with_group_totals
 from grainsight.llm.word_hashes import bounds_of
-from grainsight.operators.joins import lookup, salted_join
+from grainsight.operators.joins import ROWS_PER_PAIRED_SLICE, salted_join
 from grainsight.runtime import materialize, materialize_with
 
-# A block holds about this many shingles, with each set counting for a hundred more than it has.
+# The shingles in a block, with each set counting for a hundred more than it has.
 _BLOCK_LOAD = 100_000
 _LOAD = "size(shingles) + 100"
+_SPLIT = "min(component) < max(component) AS split"
+_HUB_TOKEN = "0L"
 
 
 def missed_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -28,17 +30,11 @@ def missed_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
 
     ``members`` has ``node``, ``hub`` and ``component``, and ``sets`` has their ``shingles``.
     """
-    divided = with_group_totals(
-        members,
-        ["hub"],
-        "max(if(node = hub, component, NULL)) AS hub_component",
-        "min(component) < max(component) AS is_divided",
-        having="is_divided",
-    )
+    cores = sets.toDF("hub", "core")
     members, strays = materialize_with(
-        divided.join(sets.hint("merge"), "node").selectExpr(
-            "hub", "node", "component", "component != hub_component AS stray", "shingles"
-        ),
+        salted_join(_divided_crowds(members), cores, ["hub"], "inner", rows_per_slice=ROWS_PER_PAIRED_SLICE)
+        .join(sets.hint("merge"), "node")
+        .selectExpr("* EXCEPT (core)", "array_except(shingles, core) AS extras"),
         F.count_if("stray"),
     )
     if not strays:
@@ -52,27 +48,40 @@ def missed_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
     return tiles.applyInArrow(link_tile, "node long, other long")
 
 
+def _divided_crowds(members: DataFrame) -> DataFrame:
+    """The members of crowds that have a ``stray``. Crowds whose hubs are connected join the largest of them."""
+    divided = with_group_totals(
+        members, ["hub"], "max(if(node = hub, component, NULL)) AS home", "count(*) AS size", _SPLIT, having="split"
+    )
+    joined = with_group_totals(divided, ["home"], "max(struct(size, hub)).hub AS main_hub")
+    columns = "main_hub AS hub", "node", "component", "component != home AS stray"
+    return materialize(joined.selectExpr(*columns).distinct())
+
+
 def _contenders(members: DataFrame, threshold: Fraction) -> DataFrame:
     """``hub`` and ``node`` of the members that may be at either end of a missed link.
 
-    If a shingle is the rarest that a stray has in common with a partner, they share at most the ``rest`` of its
-    shingles from that one on. The shingle is promising if this would be enough for its smallest holder.
+    A member's tokens are its ``extras``, the shingles that its hub lacks, and one that stands for all the others.
+    If a token is the rarest that two members have in common, they share at most the ``rest`` of either's shingles
+    from that one on. This must be enough for the token's smallest holder, at both ends.
     """
-    held = members.selectExpr("* EXCEPT (shingles)", "size(shingles) AS size", "explode(shingles) AS shingle")
-    contested = (
-        held.groupBy("hub", "shingle")
-        .agg(*map(F.expr, ("count(*) AS holders", "min(size) AS smallest", "min(component) < max(component) AS split")))
-        .where("split")
+    held = members.selectExpr(
+        "hub",
+        "node",
+        "component",
+        "size(shingles) AS size",
+        "size(shingles) - size(extras) AS in_hub",
+        f"explode(array_append(extras, {_HUB_TOKEN})) AS token",
     )
-    commonest_first = Window.partitionBy("hub", "node").orderBy(F.desc("holders"), "shingle")
-    promising = materialize(
-        salted_join(held.where("stray"), contested, ["hub", "shingle"], "inner")
-        .withColumn("rest", F.row_number().over(commonest_first))
+    token = ["hub", "token"]
+    commonest_first = f"PARTITION BY hub, node ORDER BY token = {_HUB_TOKEN} DESC, holders DESC, token"
+    promising = (
+        with_group_totals(held, token, "count(*) AS holders", "min(size) AS smallest", _SPLIT, having="split")
+        .withColumn("rest", F.expr(f"in_hub - 1 + row_number() OVER ({commonest_first})"))
         .where(f"rest * {threshold.denominator}L >= (size + greatest(smallest - rest, 0)) * {threshold.numerator}L")
-        .select("hub", "node", "shingle")
+        .select(*token, "node", "component")
     )
-    partners = lookup(held.where("NOT stray"), promising.drop("node").distinct(), ["hub", "shingle"], "left_semi")
-    return promising.select("hub", "node").union(partners.select("hub", "node")).distinct()
+    return with_group_totals(promising, token, _SPLIT, having="split").select("hub", "node").distinct()
 
 
 def _tiles(contenders: DataFrame) -> DataFrame:

@@ -104,12 +104,13 @@ def test_shared_boilerplate_is_ruled_out_without_comparing_pairs(spark, monkeypa
     assert crowd_check.missed_links(members, sets, Fraction(4, 5)).isEmpty()
 
 
-def test_a_stray_meets_only_the_members_that_hold_its_rare_shingles(spark):
-    core = list(range(100))
-    sets = {node: [*core[:96], *range(1000 * node, 1000 * node + 4)] for node in range(1, 300)}
-    sets[300] = [*core[:86], *sets[7][96:], *range(-10, 0)]
-    rows = [(1, node, 300 if node == 300 else 1, node == 300, shingles) for node, shingles in sets.items()]
-    members = frame(spark, "hub bigint, node bigint, component bigint, stray boolean, shingles array<bigint>", rows)
-    assert_rows(crowd_check._contenders(members, Fraction(4, 5)), [(1, 7), (1, 300)])
-    links = crowd_check.missed_links(members.drop("stray", "shingles"), members["node", "shingles"], Fraction(4, 5))
-    assert_rows(links, [(300, 1)])
+def test_a_stray_meets_only_the_members_that_hold_its_rare_shingles(spark, monkeypatch):
+    compared, tiles = [], crowd_check._tiles
+    monkeypatch.setattr(crowd_check, "_tiles", lambda contenders: compared.append(contenders) or tiles(contenders))
+    sets = {node: [*range(96), *range(1000 * node, 1000 * node + 4)] for node in range(1, 300)}
+    sets[300] = [*range(86), *sets[7][96:], *range(-10, 0)]
+    rows = [(hub, node, 300 if node == 300 else 1) for hub in (1, 2) for node in sets]
+    members = frame(spark, "hub bigint, node bigint, component bigint", rows)
+    shingles = frame(spark, "node bigint, shingles array<bigint>", list(sets.items()))
+    assert_rows(crowd_check.missed_links(members, shingles, Fraction(4, 5)), [(300, 1)])
+    assert_rows(compared[0].select("node"), [(7,), (300,)])
