@@ -19,7 +19,7 @@ from grainsight.operators.joins import ROWS_PER_PAIRED_SLICE, salted_join
 from grainsight.runtime import materialize, materialize_with
 
 # The shingles in a block, with each set counting for a hundred more than it has.
-_BLOCK_LOAD = 100_000
+_MIN_BLOCK_LOAD, _MAX_BLOCK_LOAD = 10_000, 100_000
 _LOAD = "size(shingles) + 100"
 _SPLIT = "min(component) < max(component) AS split"
 _HUB_TOKEN = "0L"
@@ -85,12 +85,17 @@ def _contenders(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _tiles(contenders: DataFrame) -> DataFrame:
-    """Deal each crowd into blocks, those of strays first, and copy a block to each tile that has strays."""
+    """Deal each crowd into blocks, those of strays first, and copy a block to each tile that has strays.
+
+    Within the bounds on a block, a crowd gets about as many tiles as there are shuffle partitions.
+    """
+    partitions = int(contenders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_load = f"least(greatest(sum({_LOAD}) / sqrt({partitions}), {_MIN_BLOCK_LOAD}), {_MAX_BLOCK_LOAD})"
     crowds = with_group_totals(
         contenders,
         ["hub"],
-        f"ceil(sum(if(stray, {_LOAD}, 0)) / {_BLOCK_LOAD}) AS stray_blocks",
-        f"ceil(sum(if(stray, 0, {_LOAD})) / {_BLOCK_LOAD}) AS other_blocks",
+        f"ceil(sum(if(stray, {_LOAD}, 0)) / {block_load}) AS stray_blocks",
+        f"ceil(sum(if(stray, 0, {_LOAD})) / {block_load}) AS other_blocks",
         having="stray_blocks > 0",
     )
     return crowds.selectExpr(

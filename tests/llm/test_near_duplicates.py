@@ -61,7 +61,7 @@ def test_groups_equal_those_of_all_pairs(spark, whole_plan):
 
 def test_groups_depend_neither_on_broadcasts_nor_on_stretches_and_tiles(spark, no_broadcast, settings, monkeypatch):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(crowd_check, "_BLOCK_LOAD", 2000)
+    monkeypatch.setattr(crowd_check, "_MAX_BLOCK_LOAD", 2000)
     assert_rows(grouped(spark, families()), brute_force(families(), 5))
 
 
