@@ -1,13 +1,14 @@
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from grainsight.llm.language_model import count_ngrams, score_documents
-from grainsight.sources.tables import write_table
+from grainsight.sources.tables import read_table, write_table
 from tests.llm.corpus import ODD_ROWS, documents, plain_words, prose, runs
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan, sample_tables
 
 
 def ngrams(words: list[str], order: int) -> Counter:
@@ -59,3 +60,10 @@ def test_a_stored_model_scores_other_documents(spark, out):
 def test_corpora_without_documents_or_words(spark):
     assert score_documents(documents(spark, [])).isEmpty()
     assert_rows(score_documents(documents(spark, [(1, None)])), [(1, 0, 0, 0.0, None)])
+
+
+def test_texts_and_ngrams_are_each_shuffled_once(spark):
+    scores = score_documents(read_table(spark, sample_tables("sf0.001"), "documents"))
+    scores.collect()
+    final_plan = physical_plan(scores).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"\bExchange\b", final_plan)) == 4 and "ReusedExchange" in final_plan
