@@ -54,8 +54,14 @@ def search(tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int, relax
 
     A branch is skipped if ``relaxation`` times its least possible distance exceeds that of the ``k``-th row
     found so far. Every query first visits the leaf that it falls into, to start with a tight bound.
+
+    The extra coordinate puts short vectors far from every query, however well they match it. So both distances
+    count only beyond an offset: the least distance that the length of the branch's longest vector allows, or
+    that of the nearest row so far if it is greater. The nearest row of all is thus never skipped.
     """
     points, longest = _on_sphere(tree.vectors)
+    # The squared distance of each row from a query that points exactly its way.
+    floors = 2 - 2 * np.linalg.norm(tree.vectors, axis=1) / longest
     lengths = np.linalg.norm(queries, axis=1)
     targets, scale = np.pad(queries / lengths[:, None], ((0, 0), (0, 1))), lengths * longest
     count = len(queries)
@@ -74,10 +80,15 @@ def search(tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int, relax
             _merge(found, askers, tree.ids[rows], _inner_products(queries, askers, tree.vectors, rows))
 
     def visit(start: int, end: int, asking: np.ndarray, bounds: np.ndarray, at_home: np.ndarray, homing: bool):
-        reach = np.sqrt(np.maximum(2 - 2 * found.scores[asking, -1] / scale[asking], 0))
-        go_on = at_home if homing else (bounds - _DISTANCE_SLACK) * relaxation <= reach
+        if start == end:
+            return
+        nearest, reach = (2 - 2 * (found.scores[asking, place] / scale[asking] - _PRODUCT_SLACK) for place in (0, -1))
+        floor = floors[start:end].min()
+        least = np.maximum(np.maximum(bounds - _DISTANCE_SLACK, 0) ** 2, floor)
+        offset = np.clip(nearest, floor, least)
+        go_on = at_home if homing else (least - offset) * relaxation**2 <= reach - offset
         asking, bounds, at_home = asking[go_on], bounds[go_on], at_home[go_on]
-        if start == end or not len(asking):
+        if not len(asking):
             return
         is_leaf = end - start <= tree.leaf_size
         compare(asking[at_home == homing], start, end if is_leaf else start + 1)

@@ -49,6 +49,32 @@ def test_the_default_factor_finds_nearly_all_neighbours(spark, dimensions):
     assert recall(found.where("rank <= 10"), found) == 0.5
 
 
+def test_one_long_vector_does_not_hide_the_rest_of_its_shard(spark):
+    points = np.random.default_rng(3).normal(size=(3000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[1] *= 10
+    rows = list(enumerate(points.tolist()))
+    table = frame(spark, COLUMNS, rows)
+    found = nearest_neighbours(build_index(table), table.where("vec_id % 100 = 0"), 20)
+    exact = frame(spark, "query_id bigint, rank int, vec_id bigint, score double", brute_force(rows[::100], rows, 20))
+    assert recall(found, exact) >= 0.9
+
+
+@pytest.mark.parametrize("dimensions", [4, 64])
+@pytest.mark.parametrize(("long_rows", "length", "lean"), [(1, 10, 0), (10, 30, 0), (1, 1e12, 0), (2400, 10, 7)])
+def test_skewed_lengths_keep_the_recall_of_a_tree(dimensions, long_rows, length, lean):
+    points = np.random.default_rng(4).normal(size=(4000, dimensions))
+    points[-long_rows:, 0] += lean
+    ids, points = np.arange(4000), points / np.linalg.norm(points, axis=1, keepdims=True)
+    points[-long_rows:] *= length
+    products = points[:100] @ points.T
+    np.fill_diagonal(products, -np.inf)
+    best, tree = np.argsort(-products)[:, :20], vp_tree.build(ids, points, leaf_size=64)
+    exact, relaxed = (vp_tree.search(tree, ids[:100], points[:100], 20, factor) for factor in (1, 1.25))
+    assert (exact.ids == best).all()
+    assert np.mean([np.isin(wanted, got) for wanted, got in zip(best, relaxed.ids)]) >= 0.9
+
+
 def test_larger_factors_compare_fewer_rows():
     points = np.random.default_rng(2).normal(size=(4000, 4))
     ids, points = np.arange(4000), points / np.linalg.norm(points, axis=1, keepdims=True)
