@@ -1,6 +1,5 @@
 """Whichever file system a path is on. Nothing here removes or replaces a file."""
 
-import re
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
@@ -48,14 +47,6 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(target).getModificationTime()
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths in ``folder`` that match a glob pattern, relative to the folder."""
-    system, target = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + "/" + pattern)
-    depth = pattern.count("/") + 1
-    found = system.globStatus(target) or []
-    return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
-
-
 def first_bytes(spark: SparkSession, paths: Sequence[str], count: int) -> Iterator[bytes]:
     """The start of each file, unpacked if its name says that it is compressed. All are on one file system."""
     hadoop = spark._jvm.org.apache.hadoop

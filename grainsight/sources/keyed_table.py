@@ -1,11 +1,10 @@
 """Stored tables that are kept up to date batch by batch, on plain Parquet.
 
-Every batch is written to a new folder, which counts only once Spark has marked it complete. A
-stopped job thus leaves a table as it was, and nothing that a reader may be using is ever removed.
+A keyed table writes every batch to a new folder, which counts only once Spark has marked it complete. A
+stopped job thus leaves it as it was, and nothing that a reader may be using is ever removed.
 One job at a time may write to a table.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from grainsight.sources.tables import store_table
 
 _FULL, _CHANGES = "full", "changes"
 _MAX_PENDING_BATCHES = 32
-_MAX_PIECES_PER_DAY = 8
 
 # Sizes of the pending changes, as a share of the last full version.
 _FEW_CHANGES = 0.05
@@ -127,10 +125,10 @@ class BatchLog:
 
 @dataclass(frozen=True)
 class DailyLog:
-    """Like :class:`BatchLog`, but filed by day too, so that a reader opens only the days that it asks for.
+    """An append-only Parquet table partitioned by day, so that a reader opens only the days that it asks for.
 
-    ``day`` is SQL for the number of a row's day. Once a day is spread over several batches, the next one that
-    adds to it also gathers its earlier rows, whose old folders are then no longer read.
+    ``day`` is SQL for the number of a row's day. Each distinct row of a batch is stored with the batch's id and
+    its number of copies. A replay, also of a half-stored batch, thus adds only exact repeats, which reading drops.
     """
 
     spark: SparkSession
@@ -144,31 +142,28 @@ class DailyLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch. They are read more than once, so materialize them if they are costly."""
-        pieces = self._pieces(self.days_of(rows), batch_id).values()
-        gathered = self._scan([piece for day in pieces if len(day) >= _MAX_PIECES_PER_DAY for piece in day])
-        filed = rows.selectExpr("*", "'new' AS kind").unionByName(gathered.selectExpr("*", "'earlier' AS kind"))
+        columns = list(map(quoted, rows.columns))
+        filed = rows.withColumns({"day": F.expr(self.day), "_hash": F.xxhash64(*columns)})
         # Ranges keep a quiet day in one file and still share a busy one among tasks.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        filed = filed.withColumn("day", F.expr(self.day)).repartitionByRange(tasks, "day", F.xxhash64(*rows.columns))
-        store_table(filed, f"{self.path}/batch={batch_id:012d}", ["day", "kind"])
+        same_rows = filed.repartitionByRange(tasks, "day", "_hash").groupBy("day", "_hash", *columns)
+        counted = same_rows.agg(F.expr(f"{batch_id}L AS _batch"), F.expr("count(*) AS _copies"))
+        store_table(counted.drop("_hash"), self.path, ["day"], "append")
 
     def read(self, days: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """The rows of all days or of some, from all batches or from those ``before`` one."""
-        return self._scan([piece for day in self._pieces(days, before).values() for piece in day])
-
-    def _pieces(self, days: Collection[int] | None, before: int | None) -> dict[str, list[str]]:
-        """Each day's folders from the last gathering on, which sorts ahead of its batch's own rows."""
-        pieces = defaultdict(list)
-        if days is None or days:
-            wanted = "*" if days is None else "{" + ",".join(map(str, days)) + "}"
-            for piece in filesystem.matching(self.spark, self.path, f"batch=*/day={wanted}/kind=*"):
-                batch, day, kind = (name.partition("=")[2] for name in piece.split("/"))
-                if before is None or int(batch) < before:
-                    pieces[day] = [piece] if kind == "earlier" else [*pieces[day], piece]
-        return pieces
-
-    def _scan(self, pieces: list[str]) -> DataFrame:
-        return _scan_folders(self.spark, self.schema, self.path, pieces)
+        folders = {name for name in filesystem.child_names(self.spark, self.path) if not name.startswith(("_", "."))}
+        if not all(name.startswith("day=") for name in folders):
+            raise ValueError(f"{self.path} is not partitioned by day. Run the stream with a new state_dir.")
+        if days is not None:
+            # For a filter on the whole table, Spark would first list the files of every day.
+            folders &= {f"day={day}" for day in days}
+        schema = StructType([*self.schema]).add("_batch", "long").add("_copies", "long")
+        stored = _scan_folders(self.spark, schema, self.path, sorted(folders))
+        if before is not None:
+            stored = stored.where(F.col("_batch") < before)
+        copies = stored.distinct().withColumn("_copies", F.expr("explode(sequence(1, _copies))"))
+        return copies.drop("_batch", "_copies")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -41,9 +41,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.drop(FILE_NO)
 
 
-def store_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, **options) -> None:
-    """Overwrite the table at ``path``, and mark it as complete."""
-    df.write.options(**_WRITING, **options).parquet(path, mode="overwrite", partitionBy=partition_by)
+def store_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] | None = None, mode: str = "overwrite", **options
+) -> None:
+    """Overwrite the table at ``path``, or add to it if ``mode`` is ``append``, and mark it as complete."""
+    df.write.options(**_WRITING, **options).parquet(path, mode=mode, partitionBy=partition_by)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

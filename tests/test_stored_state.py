@@ -192,6 +192,28 @@ def test_after_many_batches_a_day_is_read_from_few_files_of_its_own(spark, out):
     assert log.read().count() == 40 and log.read([0], before=9).count() == 9 and log.read([]).isEmpty()
 
 
+def test_a_daily_log_is_plain_parquet_that_holds_each_row_once(spark, out):
+    log = DailyLog(spark, out, StructType.fromDDL("id bigint"), "id div 100")
+    for batch_id in range(9):
+        log.append(frame(spark, "id bigint", [(batch_id,), (100 + batch_id,)]), batch_id)
+    assert_rows(spark.read.parquet(out).where("day = 0").select("id"), [(i,) for i in range(9)])
+
+
+def test_a_half_stored_batch_is_replayed_without_losing_or_adding_repeats(spark, out):
+    log = DailyLog(spark, out, StructType.fromDDL("id bigint"), "id div 100")
+    rows = [(1,), (1,), (100,), (None,)]
+    for batch_id, batch in [(0, [(1,)]), (1, rows[:2]), (1, rows)]:
+        log.append(frame(spark, "id bigint", batch), batch_id)
+    assert_rows(log.read(), [(1,), *rows])
+    assert_rows(log.read([0, 1], before=1), [(1,)])
+
+
+def test_a_log_filed_by_batch_is_refused_rather_than_read_as_empty(spark, out):
+    Path(out, "batch=000000000000", "day=0").mkdir(parents=True)
+    with pytest.raises(ValueError, match="not partitioned by day"):
+        DailyLog(spark, out, StructType.fromDDL("id bigint"), "id div 100").read([0])
+
+
 def test_a_small_batch_of_the_monitor_opens_only_its_own_day(spark, tables, out, monkeypatch):
     data_dir, opened, unseen = tables(countries=COUNTRIES), [], trade._unseen
     reports = [("a", "e", "i", 2018, 1.0, None, NOON + timedelta(days=day)) for day in range(30)]
