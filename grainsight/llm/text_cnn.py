@@ -66,11 +66,11 @@ def train(texts: pa.ChunkedArray, labels: np.ndarray, *, steps: int = 1000, seed
     """Fit to whole texts and their labels, 0 or 1, in up to ``steps`` of AdaGrad. Reruns give the same model."""
     random = np.random.default_rng(seed)
     slices = [_hashed(batch["text"]) for batch in small_batches(pa.table({"text": texts}).to_batches())]
-    hashed = [text for buckets, bounds in slices for text in np.split(buckets, bounds[1:-1])]
-    model = _initial_model(hashed, labels, random)
-    examples = [
-        text for buckets, bounds in slices for text in np.split(_embedding_rows(model.buckets, buckets), bounds[1:-1])
-    ]
+    examples = [text for buckets, bounds in slices for text in np.split(buckets, bounds[1:-1])]
+    model = _initial_model(examples, labels, random)
+    # The examples are views of the slices, so their buckets become embedding rows without a second copy.
+    for buckets, _ in slices:
+        buckets[:] = _embedding_rows(model.buckets, buckets)
     squares = TextCnn(*(np.full_like(weights, 0.1) for weights in model))
     for _ in range(min(steps, _MAX_EPOCHS * len(examples) // _BATCH_TEXTS)):
         chosen = random.integers(len(examples), size=_BATCH_TEXTS)
@@ -132,17 +132,27 @@ def _output(model: TextCnn, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return hidden, 0.5 + 0.5 * np.tanh(logits / 2)
 
 
+def _bucket_counts(hashed: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets in use, in order, with how many texts hold each and how many of those have label 1."""
+    in_use = np.zeros(BUCKETS, bool)
+    for text in hashed:
+        in_use[text[text >= 0]] = True
+    buckets = np.flatnonzero(in_use).astype(np.int32)
+    texts, positives = np.zeros((2, len(buckets)), np.int32)
+    for text, label in zip(hashed, labels, strict=True):
+        held = np.searchsorted(buckets, np.unique(text[text >= 0]))
+        texts[held] += 1
+        positives[held] += label == 1
+    return buckets, texts, positives
+
+
 def _initial_model(hashed: list[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> TextCnn:
     """Random weights, except that the first dimension of an embedding starts as its evidence for label 1.
 
     Gradients pass through one window per filter only. From a blind start they would rarely meet the few words
     that matter in a long text.
     """
-    present = [np.unique(buckets[buckets >= 0]) for buckets in hashed]
-    held = np.concatenate([np.zeros(0, np.int32), *present])
-    buckets, texts = np.unique(held, return_counts=True)
-    by_positives = held[np.repeat(labels == 1, [len(buckets) for buckets in present])]
-    positives = np.bincount(np.searchsorted(buckets, by_positives), minlength=len(buckets))
+    buckets, texts, positives = _bucket_counts(hashed, labels)
     kept = np.sort(np.argsort(-texts, kind="stable")[: min(MAX_EMBEDDINGS, np.count_nonzero(texts > 1))])
 
     prior = (labels.sum() + 0.5) / (len(labels) + 2)

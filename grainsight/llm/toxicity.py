@@ -1,8 +1,11 @@
 """Toxicity scores from a convolutional classifier, and rejection by thresholds calibrated for each language."""
 
+import ctypes
+import platform
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -20,6 +23,8 @@ _CALIBRATION_FOLDS = 5
 _SCORE_BINS = 100
 # A threshold leaves one half only if it saves more errors than this many times the distance.
 _ERRORS_PER_SHIFT = 10
+# Task results of over 1 MB are fetched through network buffers that Spark never gives back.
+_SAMPLE_PART_BYTES = 1 << 19
 
 
 def judge_toxicity(docs: DataFrame, labels: DataFrame, **sample_bounds) -> DataFrame:
@@ -61,19 +66,11 @@ def train_classifier(
     """Fit the classifier to a sample of at most ``max_rows`` whole texts, of ``max_bytes`` in all.
 
     ``labels`` has one row per ``doc_id``. The sample is drawn by a hash of the id, so reruns agree.
+    Of the memory that fitting takes, only the model's stays with the process.
     """
-    labelled = labels.join(docs.select("doc_id").distinct().hint("merge"), "doc_id")
-    drawn = labelled.withColumn("draw", F.xxhash64("doc_id", F.lit("sample"))).orderBy("draw").limit(max_rows)
-    texts = materialize(
-        lookup(docs.select("doc_id", whole_text().alias("text")), drawn, ["doc_id"], "inner")
-        .where(F.octet_length("text") <= max_bytes)
-        .groupBy("draw", "toxic")
-        .agg(F.min("text").alias("text"))
-    )
-    sizes = texts.select("draw", F.octet_length("text").cast("long").alias("bytes")).toArrow().sort_by("draw")
-    beyond = sizes["draw"].to_numpy()[sizes["bytes"].to_numpy().cumsum() > max_bytes]
-    sample = (texts.where(F.col("draw") < int(beyond[0])) if len(beyond) else texts).toArrow().sort_by("draw")
-    return text_cnn.train(sample["text"], sample["toxic"].to_numpy())
+    model = text_cnn.train(*_sample(docs, labels, max_rows, max_bytes))
+    _release_freed_memory()
+    return model
 
 
 def score_texts(rows: DataFrame, model: text_cnn.TextCnn) -> DataFrame:
@@ -102,6 +99,32 @@ def calibrate(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The drawn texts and their labels. Spark puts them in order, since sorting them here would copy them twice."""
+    labelled = labels.join(docs.select("doc_id").distinct().hint("merge"), "doc_id")
+    drawn = labelled.withColumn("draw", F.xxhash64("doc_id", F.lit("sample"))).orderBy("draw").limit(max_rows)
+    texts = materialize(
+        lookup(docs.select("doc_id", whole_text().alias("text")), drawn, ["doc_id"], "inner")
+        .where(F.octet_length("text") <= max_bytes)
+        .groupBy("draw", "toxic")
+        .agg(F.min("text").alias("text"))
+    )
+    sizes = texts.select("draw", F.octet_length("text").cast("long").alias("bytes")).toArrow().sort_by("draw")
+    lengths = sizes["bytes"].to_numpy()
+    beyond = sizes["draw"].to_numpy()[lengths.cumsum() > max_bytes]
+    within = texts.where(F.col("draw") < int(beyond[0])) if len(beyond) else texts
+    parts = 1 + int(min(lengths.sum(), max_bytes)) // _SAMPLE_PART_BYTES
+    sample = within.repartitionByRange(parts, "draw").sortWithinPartitions("draw").toArrow()
+    return sample["text"], sample["toxic"].to_numpy()
+
+
+def _release_freed_memory() -> None:
+    """Arrow's allocator and glibc's would otherwise keep freed pages for the rest of the job."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _score(weights: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = text_cnn.TextCnn(*weights.value)
     for batch in small_batches(batches):

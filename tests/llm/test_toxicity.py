@@ -1,6 +1,8 @@
 """The "toxic" words in this module are made up for the tests."""
 
 import random
+import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +63,18 @@ def test_a_very_long_text_is_learned_from_whole():
     assert (text_cnn.predict(few, pa.array([texts[0], texts[0][:-5]])) >= 0.5).tolist() == [True, False]
 
 
+def test_training_holds_the_hashed_words_only_once():
+    texts, labels = pa.chunked_array([[" ".join(VOCABULARY)] * 10_000]), np.arange(10_000) % 2
+    tracemalloc.start()
+    try:
+        text_cnn.train(texts, labels, steps=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    hashed_bytes = 8 * len(VOCABULARY) * len(texts)
+    assert peak < 2 * hashed_bytes
+
+
 def test_each_language_gets_the_threshold_that_its_labels_call_for(spark):
     rows = [("harsh", 0.745, 0), ("harsh", 0.9, 1), (None, 0.1, 0), (None, 0.305, 1)] * 20 + [("rare", 0.9, 0)]
     thresholds = calibrate(frame(spark, "lang string, score double, toxic int", rows))
@@ -86,6 +100,18 @@ def test_the_sample_keeps_to_its_bounds_and_is_the_same_each_time(spark, monkeyp
     assert len(samples[0]) == 20 and samples[1:] == [samples[0], samples[0][:7]]
 
 
+def test_the_memory_that_fitting_took_is_given_back(spark, monkeypatch):
+    def resident_mb() -> int:
+        return int(Path("/proc/self/status").read_text().split("RssAnon:")[1].split()[0]) >> 10
+
+    # Takes 256 MB in small arrays, of which a few scattered ones stay in use.
+    monkeypatch.setattr(text_cnn, "train", lambda texts, labels: [np.ones(8192) for _ in range(4096)][::-64])
+    docs, labels = documents(spark, [(1, "quux")]), documents(spark, [(1, 1)], LABELS)
+    before = resident_mb()
+    kept = train_classifier(docs, labels)
+    assert len(kept) == 64 and resident_mb() - before < 64
+
+
 def test_without_labels_nothing_is_rejected_and_no_rows_give_none(spark):
     docs, labels = documents(spark, [(*row, "en") for row in ODD_ROWS], COLUMNS), frame(spark, LABELS, [])
     assert_rows(judge_toxicity(docs, labels).select("rejected"), [(False,)] * len(ODD_ROWS))
