@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 # Smaller inputs are done before a shuffle would pay off; larger ones come in enough splits anyway.
 _SPREAD_MIN_BYTES = 512 * 1024
 _SPREAD_MAX_BYTES_PER_CORE = 32 * 1024 * 1024
+# So many rows of a few short fields can be grouped and sorted in a few hundred MB.
+_ROWS_PER_RANGE = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,6 +69,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if compact else df
 
 
+def in_ranges(df: DataFrame, *keys: str) -> DataFrame:
+    """Cut ``df`` into ranges of ``keys``, enough of them that a task can group its rows without spilling.
+
+    Grouping by these keys then needs no further shuffle. ``df`` is read more than once.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(max(least, -(-df.count() // _ROWS_PER_RANGE)), *keys)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle.
 

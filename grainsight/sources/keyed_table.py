@@ -5,6 +5,7 @@ stopped job thus leaves it as it was, and nothing that a reader may be using is
 One job at a time may write to a table.
 """
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from grainsight.functions.names import quoted
 from grainsight.operators.joins import lookup
+from grainsight.runtime import in_ranges
 from grainsight.sources import filesystem
 from grainsight.sources.tables import store_table
 
@@ -145,25 +147,43 @@ class DailyLog:
         columns = list(map(quoted, rows.columns))
         filed = rows.withColumns({"day": F.expr(self.day), "_hash": F.xxhash64(*columns)})
         # Ranges keep a quiet day in one file and still share a busy one among tasks.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        same_rows = filed.repartitionByRange(tasks, "day", "_hash").groupBy("day", "_hash", *columns)
+        same_rows = in_ranges(filed, "day", "_hash").groupBy("day", "_hash", *columns)
         counted = same_rows.agg(F.expr(f"{batch_id}L AS _batch"), F.expr("count(*) AS _copies"))
         store_table(counted.drop("_hash"), self.path, ["day"], "append")
 
+    def append_distinct(self, rows: DataFrame, days: Collection[int], batch_id: int) -> DataFrame:
+        """Store a batch of distinct rows that fall on ``days``, and return them as stored.
+
+        The rows are computed once and not shuffled, so those of a day should lie in few partitions.
+        """
+        # Tells these rows from the ones that a stopped attempt at the same batch has left.
+        attempt = uuid.uuid4().hex
+        marks = f"{self.day} AS day", f"{batch_id}L AS _batch", "1L AS _copies", f"'{attempt}' AS _attempt"
+        store_table(rows.selectExpr("*", *marks), self.path, ["day"], "append")
+        return self._scan(days, "_attempt string").where(F.col("_attempt") == attempt).drop("_attempt")
+
     def read(self, days: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """The rows of all days or of some, from all batches or from those ``before`` one."""
+        stored = self._scan(days, "_batch long, _copies long")
+        if before is not None:
+            stored = stored.where(F.col("_batch") < before)
+        copies = stored.distinct().withColumn("_copies", F.expr("explode(sequence(1, _copies))"))
+        return copies.drop("_batch", "_copies")
+
+    def read_at_least_once(self, days: Collection[int], before: int) -> DataFrame:
+        """:meth:`read` without its shuffle, where it doesn't matter how many times a row comes."""
+        return self._scan(days, "_batch long").where(F.col("_batch") < before).drop("_batch")
+
+    def _scan(self, days: Collection[int] | None, marks: str) -> DataFrame:
+        """The stored rows of these days, with those of the log's own columns that the DDL ``marks`` lists."""
         folders = {name for name in filesystem.child_names(self.spark, self.path) if not name.startswith(("_", "."))}
         if not all(name.startswith("day=") for name in folders):
             raise ValueError(f"{self.path} is not partitioned by day. Run the stream with a new state_dir.")
         if days is not None:
             # For a filter on the whole table, Spark would first list the files of every day.
             folders &= {f"day={day}" for day in days}
-        schema = StructType([*self.schema]).add("_batch", "long").add("_copies", "long")
-        stored = _scan_folders(self.spark, schema, self.path, sorted(folders))
-        if before is not None:
-            stored = stored.where(F.col("_batch") < before)
-        copies = stored.distinct().withColumn("_copies", F.expr("explode(sequence(1, _copies))"))
-        return copies.drop("_batch", "_copies")
+        schema = StructType([*self.schema, *StructType.fromDDL(marks)])
+        return _scan_folders(self.spark, schema, self.path, sorted(folders))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

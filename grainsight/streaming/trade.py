@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grainsight.analysis.trade import flow_totals
 from grainsight.datasets.fertilizer import FLOWS, PAIR, dependence, usable_facts
-from grainsight.runtime import folder_or_new, materialize
+from grainsight.runtime import folder_or_new, in_ranges
 from grainsight.sources.keyed_table import DailyLog, KeyedTable
 from grainsight.sources.schemas import FERTILIZER_FACTS
 from grainsight.streaming.arrivals import BATCHES, process_available, read_arrivals
@@ -44,8 +44,9 @@ def stream_feed_monitor(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # A repeat has the same fetch day as its original, so only the batch's own days are read back.
-        new_reports = materialize(_unseen(batch, seen.read(seen.days_of(batch), before=batch_id)))
-        seen.append(new_reports, batch_id)
+        own_days = seen.days_of(batch)
+        earlier = seen.read_at_least_once(own_days, before=batch_id)
+        new_reports = seen.append_distinct(_unseen(batch, earlier), own_days, batch_id)
         days.upsert(_quality_marks(new_reports), batch_id)
 
     process_available(reports, apply_batch, job_dir)
@@ -68,9 +69,11 @@ def _with_dependence(totals: DataFrame) -> DataFrame:
 
 
 def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The distinct rows of a batch that are not among the ``earlier`` ones."""
+    """The distinct rows of a batch that are not among the ``earlier`` ones, partitioned in order of their days."""
     both = batch.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
-    return both.groupBy(*batch.columns).agg(F.expr("every(is_new) AS is_new")).where("is_new").drop("is_new")
+    # Nearly all reports differ, so grouping them before the shuffle as well would only fill memory and spill.
+    by_day = in_ranges(both, "fetch_date", *batch.drop("fetch_date").columns)
+    return by_day.groupBy(*batch.columns).agg(F.expr("every(is_new) AS is_new")).where("is_new").drop("is_new")
 
 
 def _quality_marks(reports: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stored tables under late batches, replays, stops and restarts."""
 
 import os
+import re
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from grainsight import runtime
 from grainsight.analysis import phase_history
 from grainsight.plans import (
     fertilizer,
@@ -208,6 +210,31 @@ def test_a_half_stored_batch_is_replayed_without_losing_or_adding_repeats(spark,
     assert_rows(log.read([0, 1], before=1), [(1,)])
 
 
+def test_a_replay_of_distinct_rows_returns_each_of_them_once(spark, out):
+    log = DailyLog(spark, out, StructType.fromDDL("id bigint"), "id div 100")
+    log.append(frame(spark, "id bigint", [(0,)]), 0)
+    rows = [(1,), (2,), (100,)]
+    for batch in (rows[:2], rows):
+        assert_rows(log.append_distinct(frame(spark, "id bigint", batch), [0, 1], 1), batch)
+    assert_rows(log.read(), [(0,), *rows])
+    assert_rows(log.read_at_least_once([0, 1], before=1), [(0,)])
+
+
+def test_a_busy_day_gets_more_tasks_the_more_rows_it_has(spark, tables, out, monkeypatch):
+    monkeypatch.setattr(runtime, "_ROWS_PER_RANGE", 50)
+    reports = [("a", "e", "i", 2018, float(value), None, NOON) for value in range(1000)]
+    counts = trade.stream_feed_monitor(spark, tables(fertilizer_facts=reports), batches=1, state_dir=out)
+    assert_rows(counts.select("row_count"), [(1000,)])
+    DailyLog(spark, f"{out}/log", StructType.fromDDL("id bigint"), "id div 5000").append(spark.range(1500), 0)
+    files = [len(list(Path(out, log).glob("day=*/*.parquet"))) for log in ("feed_monitor/seen", "log")]
+    assert files == [20, 30]
+
+
+def test_the_monitor_shuffles_reports_once_a_batch(spark, awkward_dir, whole_plan):
+    plan = whole_plan(trade.stream_feed_monitor(spark, awkward_dir, batches=3))
+    assert len(re.findall(r"Arguments: \w+partitioning\(.*(fetched_at|_hash)#", plan)) == 3
+
+
 def test_a_log_filed_by_batch_is_refused_rather_than_read_as_empty(spark, out):
     Path(out, "batch=000000000000", "day=0").mkdir(parents=True)
     with pytest.raises(ValueError, match="not partitioned by day"):
