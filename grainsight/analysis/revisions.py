outlook_release_upsert: shuffle by series, and only to merge

Symptom: Applying 13 MB of releases wrote and read 150 MB of shuffle.
Evidence: Five merges shuffled by area, indicator and year, which scattered each series and cost 25 bytes a figure. Two of them merged a release only with itself, before it was merged again with the table.
Fix: Merge in a shuffle by series, whose years compress together, and store changes without a merge of their own. One more scan of the two key columns finds hot series, which are still reduced before the shuffle. The stored columns are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 515 -> 553 s, shuffle 1.84 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 38 MB; at 6 GB of input CPU 2285 -> 1657 s, shuffle 11.02 -> 4.04 GB, spill 3.75 -> 0.00 GB, read 3.31 -> 2.17 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 1208 -> 134 MB; with hot keys, at 1 GB of input CPU 607 -> 446 s, shuffle 1.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.53 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 369 -> 38 MB.

@@ -4,7 +4,7 @@ The ``merge_*`` functions reduce rows to one per key. None depends on the order
 seeing one twice, so batches can come late or be applied again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainsight.datasets import outlook
@@ -12,8 +12,10 @@ from grainsight.operators.columns import select_strict
 from grainsight.operators.filters import drop_missing
 from grainsight.operators.latest import latest_one
 from grainsight.operators.reshape import year_columns
+from grainsight.operators.skew import count_keys, reduce_where
 
-OUTLOOK_KEY = ("iso_code", "indicator", "year")
+OUTLOOK_SERIES = ("iso_code", "indicator")
+OUTLOOK_KEY = (*OUTLOOK_SERIES, "year")
 FERTILIZER_KEY = ("area", "item", "element", "year")
 PRICE_INDEX_KEY = ("url", "date")
 
@@ -52,14 +54,25 @@ def outlook_versions(figures: DataFrame) -> DataFrame:
 
 
 def merge_outlook(versions: DataFrame) -> DataFrame:
-    """The last row of the latest release wins; ``first_release`` stays the earliest."""
-    return (
-        versions.groupBy(*OUTLOOK_KEY)
-        .agg(
-            F.expr("max(struct(release_code, row_id, value)) AS newest"), F.expr("min(first_release) AS first_release")
-        )
-        .selectExpr(*OUTLOOK_KEY, "newest.value", "newest.release_code", "first_release", "newest.row_id")
-    )
+    """The last row of the latest release wins; ``first_release`` stays the earliest.
+
+    The shuffle is by series, so that its years stay side by side and all that they share compresses away.
+    A series thus goes to one task: new figures should pass through :func:`merge_hot_series` first.
+    """
+    # Adaptive execution goes by compressed size, and would give a task more rows to sort.
+    partitions = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _newest_figures(versions.repartition(partitions, *OUTLOOK_SERIES))
+
+
+def hot_series(wide: DataFrame) -> Column:
+    """A test for the figures of the series that fill a large share of the wide rows."""
+    series = drop_missing(wide.withColumnsRenamed(outlook.PANEL_NAMES), *OUTLOOK_SERIES)
+    return count_keys(series, OUTLOOK_SERIES).is_hot
+
+
+def merge_hot_series(versions: DataFrame, is_hot: Column) -> DataFrame:
+    """Merge only the figures of the :func:`hot_series`, which every task reduces before the shuffle."""
+    return reduce_where(versions, is_hot, _newest_figures)
 
 
 def fertilizer_versions(facts: DataFrame) -> DataFrame:
@@ -88,3 +101,13 @@ def merge_fertilizer(versions: DataFrame) -> DataFrame:
 def merge_price_index(lines: DataFrame) -> DataFrame:
     """Per address and date, the last line of the newest download wins as a whole."""
     return latest_one(lines, PRICE_INDEX_KEY, ["fetched_at", "download_id", "line_no"])
+
+
+def _newest_figures(versions: DataFrame) -> DataFrame:
+    return (
+        versions.groupBy(*OUTLOOK_KEY)
+        .agg(
+            F.expr("max(struct(release_code, row_id, value)) AS newest"), F.expr("min(first_release) AS first_release")
+        )
+        .selectExpr(*OUTLOOK_KEY, "newest.value", "newest.release_code", "first_release", "newest.row_id")
+    )

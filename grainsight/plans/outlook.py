@@ -73,8 +73,11 @@ def outlook_release_upsert(
     wide = filter_values(read_table(spark, data_dir, "outlook_wide"), "release_code", releases)
     versions = revisions.outlook_versions(outlook.figures(wide))
     path = f"{folder_or_new(spark, state_dir)}/outlook_current"
-    table = KeyedTable(spark, path, versions.schema, revisions.OUTLOOK_KEY, revisions.merge_outlook)
+    table = KeyedTable(
+        spark, path, versions.schema, revisions.OUTLOOK_KEY, revisions.merge_outlook, merge_changes=False
+    )
+    is_hot = revisions.hot_series(wide)
     # There are two releases a year, so their codes are a short list however large each one is.
     for (release,) in sorted(wide.select("release_code").distinct().collect()):
-        table.upsert(filter_values(versions, "release_code", release))
+        table.upsert(revisions.merge_hot_series(filter_values(versions, "release_code", release), is_hot))
     return table.read().drop("row_id")

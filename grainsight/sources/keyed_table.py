@@ -37,6 +37,9 @@ class KeyedTable:
     Rewriting a large table for every small batch would be wasteful. So a batch is stored as changes
     beside the last full version and merged in on reading, until the changes reach half that
     version's size. Then the next batch writes a new full version.
+
+    Changes are also merged among themselves before they are stored. Where a batch seldom repeats a key,
+    that shuffle gains nothing, and ``merge_changes`` can turn it off.
     """
 
     spark: SparkSession
@@ -44,6 +47,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
+    merge_changes: bool = True
 
     def read(self) -> DataFrame:
         """The current rows, if any. While changes are few, only the rows that they touch are shuffled."""
@@ -71,7 +75,9 @@ class KeyedTable:
         kind = _FULL if self._needs_full_version(folders) else _CHANGES
         if folders and kind == _FULL:
             rows = self._scan(folders).unionByName(rows)
-        store_table(self.merge(rows), f"{self.path}/{batch_id or next_id:012d}-{kind}")
+        if kind == _FULL or self.merge_changes:
+            rows = self.merge(rows)
+        store_table(rows, f"{self.path}/{batch_id or next_id:012d}-{kind}")
 
     def next_batch_id(self) -> int:
         """A number above that of every stored batch."""

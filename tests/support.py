@@ -103,6 +103,11 @@ def assert_scales(plan: str) -> None:
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
 
 
+def shuffle_keys(plan: str) -> list[tuple[str, ...]]:
+    """The columns of each shuffle by hash in a plan."""
+    return [tuple(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"Arguments: hashpartitioning\((.*)\)", plan)]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return [value is None for value in row], exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
