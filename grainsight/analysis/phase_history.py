phase_snapshot_history: shuffle each batch of records once

Symptom: Building the history from 10 MB of records wrote and read 68 MB of shuffle.
Evidence: A batch crossed up to five shuffles: to drop known records, to scan blocks, to join its runs, to compare with stored versions, and to merge keys that were already unique. The two batches took 56 MB, and reading the history the other 12.
Fix: Number the versions in the block scan. Only busy areas are cut into blocks, and only their run summaries are looked up. The two joins with stored versions run only for late or replayed batches, versions are stored without a merge of their own, and reading no longer sorts before its shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 478 -> 359 s, shuffle 0.61 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 117 -> 42 MB; at 6 GB of input CPU 1059 -> 725 s, shuffle 3.47 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.02 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 336 -> 168 MB; with hot keys, at 1 GB of input CPU 444 -> 350 s, shuffle 0.55 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 111 -> 38 MB.

@@ -1,8 +1,9 @@
 """The history of which analysis was each area's latest.
 
 A record becomes current if it is at least as recent as every earlier record of its area. A window
-over the area would send a busy area's whole feed to one task. So the feed is cut into blocks of
-record ids that are scanned on their own, and only summaries of the blocks meet per area.
+over the area would send a busy area's whole feed to one task. So such an area is cut into blocks of
+record ids that are scanned on their own, and only summaries of its blocks meet. Any other area is
+scanned whole. Either way, a batch that follows the history is shuffled once.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from grainsight.datasets import phase_feed
 from grainsight.operators.batches import equal_blocks
 from grainsight.operators.joins import lookup
 from grainsight.operators.latest import latest_one, order_key
-from grainsight.runtime import materialize
+from grainsight.runtime import materialize, materialize_with
 
 KEY = ("country", "version")
 
@@ -22,6 +23,7 @@ _SCHEMA = (
     "year int, to_date date, phase_3plus bigint"
 )
 _CONTENT = ("country", "record_id", "year", "to_date", "phase_3plus")
+_RUN = ("country", "block", "year", "to_date")
 
 
 def history_schema() -> StructType:
@@ -39,35 +41,39 @@ def new_versions(history: DataFrame, records: DataFrame, blocks: int | None = No
 
     Batches may come in any order. Each area is rebuilt from the version that was current at its first record
     in the batch. Records that never became current aren't needed for that, as no late one can promote them.
-    A batch that is applied again gives no rows. By default there are four ``blocks`` per shuffle partition.
+    A batch that is applied again gives no rows, and no version comes twice. By default there are four ``blocks``
+    per shuffle partition.
     """
     blocks = blocks or 4 * int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     batch = phase_feed.flatten(records).where("country IS NOT NULL").selectExpr(*_CONTENT)
-    starts = batch.groupBy("country").agg(F.min("record_id").alias("first_id"))
-    affected = materialize(lookup(history, starts, ["country"], "inner").where("is_current OR replaced_by > first_id"))
-    unseen = batch.join(affected.hint("merge"), "record_id", "left_anti")
+    summary = ("min(record_id) AS first_id", "any(record_id IS NULL) AS lacks_id", "count(*) AS size")
+    areas, lowest_id = materialize_with(batch.groupBy("country").agg(*map(F.expr, summary)), F.min("first_id"))
+    # Late and replayed records overlap the stored versions, as do those without an id, which come first.
+    affected, overlap = materialize_with(
+        lookup(history, areas.drop("size"), ["country"], "inner").where("is_current OR replaced_by > first_id"),
+        F.bool_or((F.col("record_id") >= lowest_id) | F.col("lacks_id")),
+    )
+    unseen = batch.join(affected.hint("merge"), "record_id", "left_anti") if overlap else batch
     # Summing the steps gives the version, as the first affected row stands for all versions up to its own.
     rows = affected.selectExpr(*_CONTENT, "if(record_id <= first_id, version, 1) AS step").unionByName(
         unseen.selectExpr(*_CONTENT, "1 AS step")
     )
-    candidates = materialize(_runs_within_blocks(equal_blocks(records, "record_id", blocks).transform(rows)))
-    stored = affected.selectExpr(*KEY, "struct(record_id, replaced_by) AS stored")
-    return (
-        candidates.join(_surviving_runs(candidates), "run_id")
-        .selectExpr(
-            *_CONTENT,
-            "int(steps_before_run + steps_in_run) AS version",
-            "coalesce(next_in_run, next_run_id) AS replaced_by",
-        )
-        .join(stored, list(KEY), "full")
-        .where("NOT stored <=> struct(record_id, replaced_by)")
-        .selectExpr(*KEY, "record_id", "replaced_by", "replaced_by IS NULL AS is_current", *_CONTENT[2:])
-    )
+    in_blocks = equal_blocks(records, "record_id", blocks).transform(rows)
+    is_busy = F.col("country").isin(_busy_areas(areas, affected, blocks))
+    versions = _numbered(in_blocks.withColumn("block", F.when(is_busy, F.expr("coalesce(block, -1)"))))
+    if overlap:
+        stored = affected.selectExpr(*KEY, "struct(record_id, replaced_by) AS stored")
+        changes = versions.join(stored, list(KEY), "full").where("NOT stored <=> struct(record_id, replaced_by)")
+    else:
+        # A batch that follows all stored versions can close the current ones, but not renumber or withdraw any.
+        changes = versions.where((F.col("record_id") >= lowest_id) | F.col("replaced_by").isNotNull())
+    return changes.selectExpr(*KEY, "record_id", "replaced_by", "replaced_by IS NULL AS is_current", *_CONTENT[2:])
 
 
 def merge_versions(rows: DataFrame) -> DataFrame:
     """One stored row per area and version: that of the last revision."""
-    return latest_one(rows, KEY, ["revision"])
+    # A revision has each version once, so sorting and reducing the rows before the shuffle would gain little.
+    return latest_one(rows.repartition(*KEY), KEY, ["revision"])
 
 
 def live_versions(merged: DataFrame) -> DataFrame:
@@ -75,39 +81,53 @@ def live_versions(merged: DataFrame) -> DataFrame:
     return merged.where("record_id IS NOT NULL").drop("revision")
 
 
-def _runs_within_blocks(rows: DataFrame) -> DataFrame:
-    """The rows that no earlier row of their block outranks.
+def _busy_areas(areas: DataFrame, affected: DataFrame, blocks: int) -> list[str]:
+    """The areas with over a block's share of the new and affected rows, of which there are fewer than ``blocks``."""
+    parts = areas.select("country", "size").unionByName(affected.selectExpr("country", "1 AS size"))
+    sizes, total = materialize_with(parts.groupBy("country").agg(F.sum("size").alias("size")), F.sum("size"))
+    return [area.country for area in sizes.where(F.col("size") * blocks > total).collect()]
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The rows that became current, with ``version`` and ``replaced_by``. A null ``block`` is a whole area.
 
-    Those of equal recency form a run, which is named by its first record. Earlier blocks can only
-    rule out a run as a whole.
+    Only the runs of busy areas are looked up: per area, at most one for each block and each rise in recency.
     """
-    in_block = "OVER (PARTITION BY country, block ORDER BY record_id)"
-    in_run = "OVER (PARTITION BY country, block, recency ORDER BY record_id)"
-    recency = order_key(["year", "to_date"], nulls_high=True)
+    candidates = materialize(_runs_within_blocks(rows))
     return (
-        rows.selectExpr("*", f"{recency} AS recency")
-        .selectExpr("*", f"max(recency) {in_block} AS highest")
-        .where("recency = highest")
+        lookup(candidates, _surviving_runs(candidates.where("block IS NOT NULL")), _RUN, null_safe=True)
+        .where("block IS NULL OR shift IS NOT NULL")
+        # Copies of a record share a version, which the last of them stands for.
+        .where("record_id IS NOT NULL AND NOT record_id <=> next_in_block")
         .selectExpr(
             *_CONTENT,
-            "recency",
-            f"min(record_id) {in_run} AS run_id",
-            f"sum(step) {in_run} AS steps_in_run",
-            f"lead(record_id) {in_run} AS next_in_run",
+            "int(version_in_block + coalesce(shift, 0)) AS version",
+            "coalesce(next_in_block, next_run_id) AS replaced_by",
         )
     )
 
 
+def _runs_within_blocks(rows: DataFrame) -> DataFrame:
+    """The rows that no earlier row of their block outranks, numbered as if there were no other blocks.
+
+    Those of equal recency form a run. Earlier blocks can only rule out a run as a whole.
+    """
+    in_block = "OVER (PARTITION BY country, block ORDER BY record_id)"
+    return _not_outranked(rows, in_block).selectExpr(
+        "*", f"sum(step) {in_block} AS version_in_block", f"lead(record_id) {in_block} AS next_in_block"
+    )
+
+
 def _surviving_runs(candidates: DataFrame) -> DataFrame:
-    """The runs that no earlier run of their area outranks, with what comes before and after each."""
+    """The runs that no earlier run of their area outranks, with the ``shift`` of their versions and what follows."""
     in_area = "OVER (PARTITION BY country ORDER BY run_id)"
-    return (
-        candidates.where("next_in_run IS NULL")
-        .selectExpr("country", "run_id", "recency", "steps_in_run", f"max(recency) {in_area} AS highest")
-        .where("recency = highest")
-        .selectExpr(
-            "run_id",
-            f"sum(steps_in_run) {in_area} - steps_in_run AS steps_before_run",
-            f"lead(run_id) {in_area} AS next_run_id",
-        )
+    summary = ("min(record_id) AS run_id", "sum(step) AS steps", "max(version_in_block) AS last_version")
+    runs = candidates.groupBy(*_RUN).agg(*map(F.expr, summary))
+    return _not_outranked(runs, in_area).selectExpr(
+        *_RUN, f"sum(steps) {in_area} - last_version AS shift", f"lead(run_id) {in_area} AS next_run_id"
     )
+
+
+def _not_outranked(rows: DataFrame, window: str) -> DataFrame:
+    recency = order_key(["year", "to_date"], nulls_high=True)
+    return rows.selectExpr("*", f"max({recency}) {window} AS highest").where(f"{recency} = highest").drop("highest")

@@ -144,7 +144,7 @@ def phase_snapshot_history(
     history = KeyedTable(spark, path, phase_history.stored_schema(), phase_history.KEY, phase_history.merge_versions)
     for batch in split_by_range(read_table(spark, data_dir, "phase_records"), "record_id", batches):
         changes = phase_history.new_versions(phase_history.live_versions(history.read()), batch)
-        history.upsert(changes.selectExpr("*", f"{history.next_batch_id()}L AS revision"))
+        history.upsert(changes.selectExpr("*", f"{history.next_batch_id()}L AS revision"), unique=True)
     return phase_history.live_versions(history.read())
 
 

@@ -62,8 +62,8 @@ class KeyedTable:
         touched, untouched = (marked.where(test).drop("_changed") for test in ("_changed", "_changed IS NULL"))
         return untouched.unionByName(self.merge(touched.unionByName(changes)))
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge ``rows`` into the table.
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, *, unique: bool = False) -> None:
+        """Merge ``rows`` into the table. If their keys are ``unique``, they aren't merged among themselves.
 
         With a stream's rising ``batch_id``, a batch that is already stored is skipped. That makes a
         replay harmless even where merging twice would not be, as with sums.
@@ -74,8 +74,8 @@ class KeyedTable:
             return
         kind = _FULL if self._needs_full_version(folders) else _CHANGES
         if folders and kind == _FULL:
-            rows = self._scan(folders).unionByName(rows)
-        if kind == _FULL or self.merge_changes:
+            rows = self.merge(self._scan(folders).unionByName(rows))
+        elif not unique and (kind == _FULL or self.merge_changes):
             rows = self.merge(rows)
         store_table(rows, f"{self.path}/{batch_id or next_id:012d}-{kind}")
 

@@ -3,7 +3,8 @@
 import pytest
 
 from grainsight.operators.skew import count_keys
-from grainsight.plans import outlook, outlook_sql
+from grainsight.plans import outlook, outlook_sql, phases, phases_sql
+from tests.builders import COUNTRIES, feed_record
 from tests.support import assert_matches_sql, assert_rows, shuffle_keys, stored_rows
 
 
@@ -57,3 +58,39 @@ def test_a_hot_series_is_reduced_before_it_is_stored(spark, tables, out):
     result = outlook.outlook_release_upsert(spark, data_dir, state_dir=out)
     assert_matches_sql(result, outlook_sql.OUTLOOK_RELEASE_UPSERT, data_dir)
     assert len(stored_rows(f"{out}/outlook_current")) == 3
+
+
+def test_batches_in_feed_order_reach_the_history_in_one_shuffle_each(spark, tables, whole_plan):
+    # One area is busy enough to be cut into blocks. Recency rises, with setbacks.
+    records = [feed_record(i, "AL" if i % 3 else f"Z{i % 50}", 2000 + i // 60 - i % 4, "Jan 2022") for i in range(900)]
+    data_dir = tables(phase_records=records, countries=COUNTRIES)
+    history = phases.phase_snapshot_history(spark, data_dir)
+    of_summaries = [("country",), ("country", "block", "year", "to_date")]
+    shuffles = [keys for keys in shuffle_keys(whole_plan(history)) if keys not in of_summaries]
+    assert shuffles == [("country", "block"), ("country", "block"), ("country", "version")]
+    assert_matches_sql(history, phases_sql.PHASE_SNAPSHOT_HISTORY, data_dir)
+
+
+@pytest.mark.parametrize("other_areas", [0, 500], ids=["busy area", "quiet area"])
+def test_the_history_of_repeated_and_incomplete_records(spark, tables, out, other_areas):
+    records = [
+        feed_record(1, "AL", 2020, "Jan 2020"),
+        *[feed_record(2, "AL", 2021, "Jan 2021")] * 2,
+        feed_record(3, None, 2022, "Jan 2022"),
+        feed_record(4, "AL", 2021, "soon", counts=()),
+        feed_record(5, "AL", None, None),
+        feed_record(6, "AL", 2023, "Jan 2023"),
+        *(feed_record(10 + i, f"Z{i}", 2020, "Jan 2020") for i in range(other_areas)),
+    ]
+    history = phases.phase_snapshot_history(spark, tables(phase_records=records), batches=1, state_dir=out)
+    versions = history.where("record_id < 10")
+    expected = [(1, 1, 2, 15), (3, 2, 4, 15), (4, 4, 5, None), (5, 5, None, 15)]
+    assert_rows(versions.select("version", "record_id", "replaced_by", "phase_3plus"), expected)
+
+
+def test_a_batch_stores_only_the_versions_that_it_adds_or_closes(spark, tables, out):
+    for part in ([(1, "AL", 2021), (2, "CN", 2021)], [(3, "AL", 2020), (4, "CN", 2022)], [(5, None, 2023)], []):
+        records = [feed_record(*record, "Jan 2022") for record in part]
+        history = phases.phase_snapshot_history(spark, tables(phase_records=records), batches=1, state_dir=out)
+    assert sorted(row["record_id"] for row in stored_rows(f"{out}/phase_history/000000000001-changes")) == [2, 4]
+    assert_rows(history.select("record_id", "replaced_by"), [(1, None), (2, 4), (4, None)])
