indicator_by_income_bucket: take medians after the shuffle

Symptom: Comparing income buckets over 15 MB of indicators wrote and read 76 MB of shuffle.
Evidence: 44 MB of it were partial medians. They reduce nothing, as they hold every value with a count, and so were larger than the 32 MB of rows that they were made from.
Fix: Shuffle the averaged rows by series and bucket, and take the exact medians there. Repeats are still averaged in every task first, so a group has at most one row per economy.
Effect: at 1 GB of input CPU 376 -> 335 s, shuffle 0.86 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 1178 -> 737 s, shuffle 6.39 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 311 -> 371 s, shuffle 0.75 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -42,12 +42,15 @@ def quantiles(wide: DataFrame, levels: Mapping[str, float]) -> DataFrame:
 def by_income_bucket(wide: DataFrame, income_groups: DataFrame) -> DataFrame:
     """Per series, year and income bucket: the number of countries, their mean and their median.
 
-    The exact median is safe, as a group has no more values than there are economies.
+    The exact median is safe, as a group has no more values than there are economies. Each group is brought
+    together first: partial medians would carry every value through the shuffle too, at about twice the size.
     """
     keys = (*SERIES, "income_level_agg")
     economies = mean_cells(drop_missing(add_income_level(wide, income_groups), "income_level"), (*keys, "iso_code"))
     summary = "count({cell}) AS n, avg({cell}) AS mean, median({cell}) AS median"
-    return _summarize_years(economies, keys, summary).select(
+    # Adaptive execution goes by compressed size, and would give a task more values to hold.
+    partitions = int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _summarize_years(economies.repartition(partitions, *keys), keys, summary).select(
         *SERIES,
         "year",
         "income_level_agg",

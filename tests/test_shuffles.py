@@ -1,11 +1,13 @@
 """What the costlier jobs shuffle, and that hot keys and odd rows don't change their results."""
 
+import re
+
 import pytest
 
 from grainsight.operators.skew import count_keys
-from grainsight.plans import outlook, outlook_sql, phases, phases_sql
-from tests.builders import COUNTRIES, feed_record
-from tests.support import assert_matches_sql, assert_rows, shuffle_keys, stored_rows
+from grainsight.plans import indicators, outlook, outlook_sql, phases, phases_sql
+from tests.builders import COUNTRIES, feed_record, indicator
+from tests.support import assert_matches_sql, assert_rows, physical_plan, shuffle_keys, stored_rows
 
 
 def outlook_row(row_id: int, release: str, iso: str | None, subject: str | None = "NGDPD", **cells) -> dict:
@@ -94,3 +96,19 @@ def test_a_batch_stores_only_the_versions_that_it_adds_or_closes(spark, tables,
         history = phases.phase_snapshot_history(spark, tables(phase_records=records), batches=1, state_dir=out)
     assert sorted(row["record_id"] for row in stored_rows(f"{out}/phase_history/000000000001-changes")) == [2, 4]
     assert_rows(history.select("record_id", "replaced_by"), [(1, None), (2, 4), (4, None)])
+
+
+def test_repeats_are_averaged_before_any_shuffle_and_medians_after_the_last(spark, awkward_dir):
+    plan = physical_plan(indicators.indicator_by_income_bucket(spark, awkward_dir))
+    steps = re.findall(r"Functions .*(partial_avg|partial_percentile)|Arguments: (hash)partitioning\(db#", plan)
+    assert ["".join(step) for step in steps] == ["partial_avg", "hash", "hash", "partial_percentile"]
+
+
+def test_income_buckets_of_repeated_keyless_and_empty_rows(spark, tables):
+    groups = [(0, "A", "Low income"), (1, "", "Low income"), (2, None, "Low income"), (3, "B", "High income")]
+    wide = [indicator("A", {2020: 1.0}), indicator("A", {2020: 3.0, 2021: 5.0})] * 3_000
+    wide += [indicator("", {2020: 8.0}), indicator(None, {2020: 99.0}), indicator("B", {})]
+    result = indicators.indicator_by_income_bucket(spark, tables(indicator_wide=wide, income_groups=groups))
+    expected = [(2020, "Low/lower middle income", 2, 5.0, 5.0), (2021, "Low/lower middle income", 1, 5.0, 5.0)]
+    assert_rows(result.drop("db", "series"), expected)
+    assert indicators.indicator_by_income_bucket(spark, tables(indicator_wide=[], income_groups=groups)).isEmpty()
